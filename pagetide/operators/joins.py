@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Rows of a few ids and counts each: some tens of megabytes at most.
 BROADCAST_ROWS = 500_000
 MAX_SALTED_KEYS = 500
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 16
+MAX_SALTS = 4096
 
 
 def lookup_join(
@@ -32,11 +35,12 @@ def lookup_join(
     if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), list(on), how)
 
-    slices = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*on)
-    share = 1 / min(2 * slices, MAX_SALTED_KEYS)
+    share = 1 / min(2 * partitions, MAX_SALTED_KEYS)
     is_common = key.isin(facts.select(key.alias("key")).freqItems(["key"], share).first()[0])
 
+    slices = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
     salt = F.when(is_common, F.pmod(F.hash(*facts.columns), F.lit(slices))).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_common, slices - 1).otherwise(0))
     return (
