@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.times import hour_floor, seconds_between
 from pagetide.operators.latest import filled
-from pagetide.operators.periods import in_sliding_windows
+from pagetide.operators.windows import WINDOW, in_sliding_windows
 from pagetide.schemas import BYTES, LONG, TIME, record
 from pagetide.session import checkpoint_and_measure
-from pagetide.store.keyed import TableSpec
+from pagetide.tables import TableSpec
 
 # Sketch sizes as powers of two. The standard errors are about 0.6% and 0.8%.
 HLL_BITS = 15
@@ -37,7 +37,7 @@ def active_users(sketches: DataFrame, hours: int = 6) -> DataFrame:
     """Estimate the distinct users of every sliding window by merging its hourly sketches."""
     return (
         in_sliding_windows(sketches, "hour", hours)
-        .groupBy("start_hour", "end_hour")
+        .groupBy(*WINDOW)
         .agg(
             F.sum("row_count").alias("row_count"),
             F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),

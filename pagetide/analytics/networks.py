@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.operators.graphs import connected_components, follow_links
-from pagetide.operators.joins import lookup_join
+from pagetide.operators.joins import lookup_join, salted_join
 from pagetide.operators.latest import current_pages, filled
 from pagetide.session import checkpoint, checkpoint_and_measure
 
@@ -35,7 +35,7 @@ def redirect_targets(creations: DataFrame) -> DataFrame:
         .agg(F.max("page_id").alias("target"), F.max_by("is_redirect", "page_id").alias("leads_on"))
     )
     redirects = pages.where("is_redirect").select("domain", F.col("page_id").alias("node"), "title")
-    links = lookup_join(redirects, named, ["domain", "title"], "left")
+    links = salted_join(redirects, named, ["domain", "title"], "left")
     ended = ~F.coalesce("leads_on", F.lit(False))
 
     resolved = F.col("ended") & F.isnotnull("target")
@@ -62,7 +62,7 @@ def linked_accounts(user_time_table: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("lowest"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    holdings = checkpoint(lookup_join(holdings, shared_names, ["user_text"], "left"))
+    holdings = checkpoint(salted_join(holdings, shared_names, ["user_text"], "left"))
     roots = connected_components(holdings.select("user_id", "lowest").toDF("a", "b"))
 
     # A name is counted for its lowest holder, and so once per group.
@@ -78,7 +78,8 @@ def linked_accounts(user_time_table: DataFrame) -> DataFrame:
         F.sum("names").alias("group_names"),
         F.sum("pages").alias("group_pages"),
     )
-    grouped = lookup_join(accounts, groups, ["group_id"], lookup_rows=found["count"])
+    # There are no more groups than accounts, and their rows are as wide.
+    grouped = lookup_join(accounts, groups, ["group_id"], lookup_bytes=found["bytes"])
     return grouped.select("user_id", *groups.columns)
 
 
@@ -106,8 +107,11 @@ def creator_domain_rank(
         .agg(F.min("user_id").alias("circle"), F.count("*").alias("members"))
         .select("circle", "members", degree, F.explode("domains").alias("domain"))
     )
-    domain_count = edges.select("domain").distinct().count()
-    start = 1 / max(1, found["count"] + domain_count)
+    user_count = found["count"]
+    domains, found = checkpoint_and_measure(
+        edges.groupBy("domain").agg(F.sum("members").alias("edge_count"))
+    )
+    start = 1 / max(1, user_count + found["count"])
 
     def score(received: Column) -> Column:
         return (1 - damping) * start + damping * received
@@ -119,14 +123,12 @@ def creator_domain_rank(
         return F.sum(F.col("members") * F.col(user_score) / F.col("degree"))
 
     circle = Window.partitionBy("circle")
-    domains = edges.groupBy("domain").agg(
-        F.sum("members").alias("edge_count"), F.lit(start).alias("score")
-    )
+    domains = domains.withColumn("score", F.lit(start))
     earlier = F.lit(start)
     for _ in range(iterations // 2):
         later = score(given(F.col("score")).over(circle))
-        domains = checkpoint(
-            lookup_join(edges, domains, ["domain"], lookup_rows=domain_count)
+        domains, found = checkpoint_and_measure(
+            lookup_join(edges, domains, ["domain"], lookup_bytes=found["bytes"])
             .withColumns({"earlier": earlier, "later": later})
             .groupBy("domain", "edge_count")
             .agg(
@@ -138,7 +140,7 @@ def creator_domain_rank(
 
     user_edges = users.select("user_id", degree, F.explode("domains").alias("domain"))
     user_scores = (
-        lookup_join(user_edges, domains, ["domain"], lookup_rows=domain_count)
+        lookup_join(user_edges, domains, ["domain"], lookup_bytes=found["bytes"])
         .groupBy("user_id")
         .agg(F.count("*").alias("edge_count"), score(given(F.col("previous_score"))).alias("score"))
     )

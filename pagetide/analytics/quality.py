@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from pagetide.functions.times import HOUR, hour_floor
+from pagetide.functions.times import HOUR, MINUTE, hour_floor, hour_number
 from pagetide.operators.decode import with_event
-from pagetide.operators.joins import lookup_join
+from pagetide.operators.joins import lookup_join, salted_join
 from pagetide.operators.latest import current_pages, filled
-from pagetide.operators.ordered import even_chunks, with_previous
+from pagetide.operators.ordered import even_chunks, short_spans, with_previous
+from pagetide.operators.stacking import stack
 from pagetide.reports.schedule import reported_hours
 from pagetide.schemas import EVENT, TEXT
 
@@ -35,6 +37,31 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def arrival_outages(creations: DataFrame, silence: timedelta = 30 * MINUTE) -> DataFrame:
+    """Find the stretches of over ``silence`` in which nothing arrived although pages were created.
+
+    ``delayed_pages`` counts those pages. A stretch without any is a quiet spell, not an outage.
+    """
+    spans = short_spans(creations, [], "arrived_at", silence)
+    steps = with_previous(spans, [], "first_at", F.to_date("first_at"), ["last_at"])
+    began, ended = F.col("previous.last_at"), F.col("first_at")
+    silent_hours = steps.where(ended > began + F.lit(silence)).select(
+        began.alias("last_arrival"),
+        ended.alias("next_arrival"),
+        F.explode(F.sequence(hour_number(began), hour_number(ended))).alias("hour"),
+    )
+    created = F.col("rev_timestamp")
+    events = creations.where(filled("domain", "page_id", "rev_timestamp")).select(
+        "seq", "domain", "page_id", created, hour_number(created).alias("hour")
+    )
+    return (
+        lookup_join(events, silent_hours, ["hour"])
+        .where((created > F.col("last_arrival")) & (created < F.col("next_arrival")))
+        .groupBy("last_arrival", "next_arrival")
+        .agg(F.count_distinct("domain", "page_id").alias("delayed_pages"))
+    )
+
+
 def repeated_deliveries(creations: DataFrame) -> DataFrame:
     """Split each arrival hour's rows into replays, redeliveries, rows without an id and the rest.
 
@@ -128,7 +155,7 @@ def pages_missed_by_reports(creations: DataFrame, runs: DataFrame) -> DataFrame:
     )
     missed = F.isnull("reported_at") | (F.col("arrived_at") > F.col("reported_at"))
     return (
-        lookup_join(entries, reports, ["start_hour"], "left", lookup_rows=runs.count())
+        lookup_join(entries, reports, ["start_hour"], "left")
         .groupBy("start_hour")
         .agg(
             F.count("*").alias("created_pages"),
@@ -141,20 +168,22 @@ def pages_missed_by_reports(creations: DataFrame, runs: DataFrame) -> DataFrame:
 def missing_writes(read_table: Callable[[str], DataFrame]) -> DataFrame:
     """List the pages that reached one serving table but not another that should hold them too."""
 
-    def absent(found_in: str, missing_from: str, owner: str, matched_on: list[str]) -> DataFrame:
-        return (
-            read_table(found_in)
-            .where(filled(owner, "page_id"))
-            .select(owner, "page_id")
-            .distinct()
-            .join(read_table(missing_from), matched_on, "anti")
-            .withColumns({"found_in": F.lit(found_in), "missing_from": F.lit(missing_from)})
-        )
-
-    by_domain = absent("page_time_table", "domain_table", "domain", ["domain", "page_id"])
-    by_domain = by_domain.unionByName(absent("domain_table", "page_table", "domain", ["page_id"]))
-    by_user = absent("user_time_table", "user_table", "user_id", ["user_id", "page_id"])
-    by_user = by_user.unionByName(absent("user_table", "page_table", "user_id", ["page_id"]))
-    return by_domain.unionByName(by_user, allowMissingColumns=True).select(
+    def pages(table: str, owner: str) -> DataFrame:
+        return read_table(table).where(filled(owner, "page_id")).select(owner, "page_id")
+
+    def without_pair(found_in: str, missing_from: str, owner: str) -> DataFrame:
+        pairs = pages(found_in, owner).distinct()
+        absent = pairs.join(read_table(missing_from), [owner, "page_id"], "anti")
+        return absent.withColumn("found_in", F.lit(found_in))
+
+    # These pairs are the keys of their tables, so they are distinct as they stand.
+    owners = {"domain_table": "domain", "user_table": "user_id"}
+    owned = stack({table: pages(table, owner) for table, owner in owners.items()}, "found_in")
+    missing = {
+        "domain_table": without_pair("page_time_table", "domain_table", "domain"),
+        "user_table": without_pair("user_time_table", "user_table", "user_id"),
+        "page_table": salted_join(owned, read_table("page_table"), ["page_id"], "anti"),
+    }
+    return stack(missing, "missing_from").select(
         "found_in", "missing_from", "domain", "user_id", "page_id"
     )

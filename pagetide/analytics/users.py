@@ -1,7 +1,7 @@
 """Who the creators are and how they work.
 
 One bot may own a third of all rows, so no window here runs over a user's raw rows: they are
-first cut by hour or reduced to one row per slot of time.
+first cut into slots of a few minutes, or reduced to one row per slot.
 """
 
 from __future__ import annotations
@@ -11,35 +11,35 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import MINUTE, hour_floor, hour_number, seconds_between
+from pagetide.functions.times import MICROSECOND, MINUTE, microseconds_between, minutes_floor
 from pagetide.operators.latest import current_pages, filled
 from pagetide.operators.ordered import short_spans, with_run_number
 from pagetide.operators.ranking import top_creators
 
-MICROSECOND = timedelta(microseconds=1)
+SLOT_MINUTES = 10
 
 
 def name_history(user_time_table: DataFrame) -> DataFrame:
     """Return the periods during which each account held a name; a name that returns is a new one.
 
-    Stints under one name are found hour by hour. A summary of each hour then says how many
-    periods began before it, which numbers the stints and joins those that cross an hour's end.
+    Stints under one name are found slot by slot. A summary of each slot then says how many
+    periods began before it, which numbers the stints and joins those that cross a slot's end.
     """
-    user_hour = Window.partitionBy("user_id", "hour")
-    by_time = user_hour.orderBy("rev_timestamp", "user_text")
+    user_slot = Window.partitionBy("user_id", "slot")
+    by_time = user_slot.orderBy("rev_timestamp", "user_text")
     stints = (
-        user_time_table.withColumn("hour", hour_number("rev_timestamp"))
+        user_time_table.withColumn("slot", minutes_floor("rev_timestamp", SLOT_MINUTES))
         .withColumn("renamed", F.col("user_text") != F.lag("user_text").over(by_time))
         .withColumn("renames", F.count_if("renamed").over(by_time))
-        .groupBy("user_id", "hour", "renames", "user_text")
+        .groupBy("user_id", "slot", "renames", "user_text")
         .agg(F.min("rev_timestamp").alias("since"), F.count("*").alias("row_count"))
     )
 
-    by_hour = Window.partitionBy("user_id").orderBy("hour")
-    carries_on = F.equal_null("first_name", F.lag("last_name").over(by_hour))
-    periods_begun = F.sum(F.col("opens") + F.col("renames")).over(by_hour)
-    hours = (
-        stints.groupBy("user_id", "hour")
+    by_slot = Window.partitionBy("user_id").orderBy("slot")
+    carries_on = F.equal_null("first_name", F.lag("last_name").over(by_slot))
+    periods_begun = F.sum(F.col("opens") + F.col("renames")).over(by_slot)
+    slots = (
+        stints.groupBy("user_id", "slot")
         .agg(
             F.min_by("user_text", "renames").alias("first_name"),
             F.max_by("user_text", "renames").alias("last_name"),
@@ -49,21 +49,21 @@ def name_history(user_time_table: DataFrame) -> DataFrame:
         .withColumn("opens", (~carries_on).cast("int"))
         .select(
             "user_id",
-            "hour",
+            "slot",
             (periods_begun - F.col("renames")).alias("first_period"),
-            F.lead("since").over(by_hour).alias("next_hour_since"),
+            F.lead("since").over(by_slot).alias("next_slot_since"),
         )
     )
 
-    until = F.coalesce(F.lead("since").over(user_hour.orderBy("renames")), "next_hour_since")
+    until = F.coalesce(F.lead("since").over(user_slot.orderBy("renames")), "next_slot_since")
     period_number = (F.col("first_period") + F.col("renames")).cast("int")
     return (
-        stints.join(hours, ["user_id", "hour"])
+        stints.join(slots, ["user_id", "slot"])
         .withColumns({"until": until, "period_number": period_number})
         .groupBy("user_id", "period_number", "user_text")
         .agg(
             F.min("since").alias("valid_from"),
-            F.max_by("until", "hour").alias("valid_to"),
+            F.max_by("until", "slot").alias("valid_to"),
             F.sum("row_count").alias("row_count"),
         )
     )
@@ -142,28 +142,29 @@ def retention(user_time_table: DataFrame) -> DataFrame:
 def unflagged_fast_creators(creations: DataFrame, min_pages: int = 5) -> DataFrame:
     """Return accounts without the bot flag that made at least ``min_pages`` within 60 seconds.
 
-    Each hour is searched on its own, together with a copy of the first minute of the next.
+    Each slot is searched on its own, together with a copy of the first minute of the next.
     """
     time = F.col("rev_timestamp")
-    searched_with = F.array_distinct(F.array(hour_floor(time), hour_floor(time - F.lit(MINUTE))))
+    own_slot = minutes_floor(time, SLOT_MINUTES)
+    searched_with = F.array(own_slot, minutes_floor(time - F.lit(MINUTE), SLOT_MINUTES))
     moments = (
         current_pages(creations, "user_id", "user_is_bot", "rev_timestamp")
         .where(filled("user_id", "rev_timestamp"))
         .groupBy("user_id", "rev_timestamp")
         .agg(F.count("*").alias("pages"), F.count_if("user_is_bot").alias("bot_pages"))
-        .withColumn("hour", F.explode(searched_with))
-        .withColumn("microsecond", (seconds_between(F.col("hour"), time) * 1_000_000).cast("long"))
+        .withColumn("slot", F.explode(F.array_distinct(searched_with)))
+        .withColumn("microsecond", microseconds_between(F.col("slot"), time))
     )
 
     def pages_before(offset: timedelta) -> Column:
         """A growing frame is summed in one sweep; a sliding one is summed anew for each row."""
-        in_order = Window.partitionBy("user_id", "hour").orderBy("microsecond")
+        in_order = Window.partitionBy("user_id", "slot").orderBy("microsecond")
         frame = in_order.rangeBetween(Window.unboundedPreceding, offset // MICROSECOND - 1)
         return F.coalesce(F.sum("pages").over(frame), F.lit(0))
 
     return (
         moments.withColumn("burst", pages_before(MINUTE) - pages_before(timedelta(0)))
-        .where(F.col("hour") == hour_floor(time))
+        .where(F.col("slot") == own_slot)
         .groupBy("user_id")
         .agg(
             F.max("burst").alias("peak_pages"),

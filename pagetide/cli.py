@@ -1,136 +1,77 @@
-"""The command line: one command per job. Results are printed as JSON lines or saved as Parquet."""
+"""Ingest page-creation events, report on them and query them."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide import commands
 from pagetide.functions.times import to_utc
 from pagetide.plans.catalog import PLANS
 from pagetide.reads import single
 from pagetide.reports import recent
-from pagetide.reports.jobs import ReportJob
-from pagetide.reports.store import ReportStore
-from pagetide.schemas import FEED_RECORDS, REPORT_RUNS
+from pagetide.reports.store import REPORT_TABLES
 from pagetide.session import build_session
-from pagetide.sources.files import read_table, stream_folder
-from pagetide.sources.kafka import KafkaTopic
-from pagetide.sources.landing import LandingFolder
-from pagetide.store.serving import ServingStore
-from pagetide.streaming.archive import EventArchive
-from pagetide.streaming.feed import start_publishing
-from pagetide.streaming.ingest import start_ingest
-from pagetide.system import run_all_stages
+from pagetide.store.cassandra import table_statements
+from pagetide.tables import SERVING_TABLES
 
-Arguments = argparse.Namespace
-Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
-
-def publish(spark: SparkSession, given: Arguments) -> None:
-    """Publish the messages of a raw feed to the message log."""
-    feed = stream_folder(spark, given.feed, FEED_RECORDS)
-    start_publishing(feed, _message_log(given), given.progress, given.every).awaitTermination()
-
-
-def ingest(spark: SparkSession, given: Arguments) -> None:
-    """Keep the five serving tables up to date with the message log."""
-    records, store = _message_log(given).stream(spark), ServingStore(spark, given.store)
-    start_ingest(records, store, given.progress, given.every).awaitTermination()
-
-
-def archive(spark: SparkSession, given: Arguments) -> None:
-    """Archive the whole events of the message log in daily folders."""
-    records = _message_log(given).stream(spark)
-    EventArchive(spark, given.archive).start(records, given.every).awaitTermination()
-
-
-def load(spark: SparkSession, given: Arguments) -> None:
-    """Start a store from Parquet exports of the five serving tables."""
-    store = ServingStore(spark, given.store).create()
-    store.load({name: read_table(spark, given.data, name) for name in store.tables})
-
-
-def report(spark: SparkSession, given: Arguments) -> None:
-    """Store the three reports that end at the last whole hour. Run this every hour."""
-    _report_job(spark, given).run_hourly(given.as_of, given.run_id)
-
-
-def backfill(spark: SparkSession, given: Arguments) -> None:
-    """Store the reports of the hours that a log of runs skipped or failed."""
-    _report_job(spark, given).backfill(spark.read.schema(REPORT_RUNS).parquet(given.runs))
-
-
-def rebuild(spark: SparkSession, given: Arguments) -> None:
-    """Store the reports of every hour of history."""
-    _report_job(spark, given).rebuild()
-
-
-def compact(spark: SparkSession, given: Arguments) -> None:
-    """Fold the logged writes of a store into snapshots, which keeps reads fast."""
-    ServingStore(spark, given.store).compact()
-    ReportStore(spark, given.store).create().compact()
-
-
-def all_stages(spark: SparkSession, given: Arguments) -> None:
-    """Run every stage once, from a raw feed to the reports of all hours."""
-    run_all_stages(stream_folder(spark, given.feed, FEED_RECORDS), given.store)
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command named by ``argv``."""
-    given = build_parser().parse_args(argv)
-    result = given.run(build_session(f"pagetide {given.command}"), given)
-    if result is None:
-        return
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        lines = result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-        for (line,) in lines.toLocalIterator():
-            print(line)
-
-
-def _moment(text: str):
+def _moment(text: str) -> datetime:
     try:
         return to_utc(text)
     except ValueError as problem:
         raise argparse.ArgumentTypeError(str(problem)) from None
 
 
+TIME_OPTION = {"type": _moment, "help": "ISO 8601 date or time, UTC without an offset"}
 OPTIONS = {
-    "--feed": {"required": True, "help": "folder in which raw feed records land as Parquet"},
+    "--feed": {"required": True, "help": "folder in which the raw feed lands"},
+    "--sse": {"action": "store_true", "help": "the feed is server-sent event text, not Parquet"},
     "--log": {"required": True, "help": "message log: a folder, or a topic if --kafka is given"},
     "--kafka": {"metavar": "SERVERS", "help": "bootstrap servers"},
-    "--store": {"required": True, "help": "folder of the serving and report tables"},
+    "--store": {"required": True, "help": "folder of the tables and the quarantine"},
+    "--cassandra": {"metavar": "HOSTS", "help": "keep the tables in Cassandra instead"},
+    "--keyspace": {"default": "pagetide", "help": "Cassandra keyspace (default: %(default)s)"},
     "--archive": {"required": True, "help": "folder of the archive"},
+    "--since": {"type": date.fromisoformat, "help": "first day of creation to take"},
     "--progress": {"required": True, "help": "folder in which the job records its progress"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--data": {"required": True, "help": "folder of tables named <table>.parquet"},
     "--runs": {"required": True, "help": "Parquet table of run_id, started_at and exit_code"},
-    "--as-of": {"type": _moment, "help": "ISO 8601 time, UTC without an offset (default: now)"},
     "--run-id": {"type": int, "help": "id to record in the reports"},
     "--output": {"help": "save the result as Parquet in this new folder instead of printing it"},
+    "--location": {"help": "folder to store in, or to resume from"},
+    "--model-location": {"help": "new folder to save the model in"},
+    "--seed": {"type": int},
+    **dict.fromkeys(["--as-of", "--before", "--reported-at", "--train-before"], TIME_OPTION),
+    **dict.fromkeys(["--day", "--start", "--end", "start", "end"], TIME_OPTION),
     "user_id": {"type": int},
     "page_id": {"type": int},
     "domain": {},
-    "start": {"type": _moment},
-    "end": {"type": _moment},
 }
 
+FEED = ["--feed", "--sse"]
+LOG = ["--log", "--kafka"]
+STORE = ["--store", "--cassandra", "--keyspace"]
 JOBS = {
-    publish: ["--feed", "--log", "--kafka", "--progress", "--every"],
-    ingest: ["--log", "--kafka", "--store", "--progress", "--every"],
-    archive: ["--log", "--kafka", "--archive", "--every"],
-    load: ["--data", "--store"],
-    report: ["--store", "--as-of", "--run-id"],
-    backfill: ["--store", "--runs"],
-    rebuild: ["--store"],
-    compact: ["--store"],
-    all_stages: ["--feed", "--store"],
+    commands.publish: [*FEED, *LOG, "--progress", "--every"],
+    commands.ingest: [*LOG, *STORE, "--progress", "--every"],
+    commands.report: [*STORE, "--as-of", "--run-id"],
+    commands.backfill: [*STORE, "--runs"],
+    commands.rebuild: STORE,
+    commands.all_stages: [*FEED, "--store"],
+    commands.archive: [*LOG, "--archive", "--every"],
+    commands.replay: ["--archive", *STORE, "--since"],
+    commands.load: ["--data", "--store"],
+    commands.settle: ["--store", "--as-of"],
+    commands.superseded: ["--store"],
 }
 REPORT_READS = (recent.domain_stats, recent.bot_stats, recent.top_users)
 # Each ad-hoc read with its table, followed by its parameters.
@@ -144,55 +85,75 @@ TABLE_READS = {
 }
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command named by ``argv``. A result is printed as JSON lines or saved as Parquet."""
+    given = build_parser().parse_args(argv)
+    if given.command == "cql":
+        for statement in table_statements(given.keyspace, SERVING_TABLES + REPORT_TABLES):
+            print(f"{statement};")
+        return
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("pagetide").setLevel(logging.INFO)
+    result = given.run(build_session(f"pagetide {given.command}"), given)
+    if result is None:
+        return
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        lines = result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+        for (line,) in lines.toLocalIterator():
+            print(line)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """Return the parser. Each command's help is the first line of its function's docstring."""
     parser = argparse.ArgumentParser(prog="pagetide", description=__doc__)
-    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+    jobs = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for job, options in JOBS.items():
-        _add(commands, job, job, options)
+        _add(jobs, job, job, options)
+    cql = jobs.add_parser("cql", help="Print the CQL that makes the tables in Cassandra.")
+    cql.add_argument("--keyspace", **OPTIONS["--keyspace"])
 
-    reading = commands.add_parser("read", help="Answer one question from a store.")
+    reading = jobs.add_parser("read", help="Answer one question from a store.")
     questions = reading.add_subparsers(metavar="QUESTION", required=True)
     for read in REPORT_READS:
-        _add(questions, read, _report_read(read), ["--store", "--as-of", "--output"])
+        _add(questions, read, partial(_read_report, read), [*STORE, "--as-of", "--output"])
     for read, (table, *names) in TABLE_READS.items():
-        _add(questions, read, _table_read(read, table, names), [*names, "--store", "--output"])
+        run = partial(_read_table, read, table, names)
+        _add(questions, read, run, [*names, *STORE, "--output"])
 
-    planning = commands.add_parser("plan", help="Run a plan over a folder of tables.")
+    planning = jobs.add_parser("plan", help="Run a plan over a folder of tables.")
     plans = planning.add_subparsers(metavar="PLAN", required=True)
     for plan in PLANS.values():
-        _add(plans, plan, _plan_run(plan), ["--data", "--output"])
+        names = list(inspect.signature(plan).parameters)[2:]
+        options = [f"--{name.replace('_', '-')}" for name in names]
+        _add(plans, plan, partial(_run_plan, plan, names), ["--data", *options, "--output"])
     return parser
 
 
-def _add(commands, described: Callable, run: Command, options: Sequence[str]) -> None:
+def _add(siblings, described: Callable, run: Callable, options: Sequence[str]) -> None:
     summary = inspect.getdoc(described).splitlines()[0].replace("``", "")
     name = described.__name__.replace("_", "-")
-    command = commands.add_parser(name, help=summary, description=summary)
+    command = siblings.add_parser(name, help=summary, description=summary)
     command.set_defaults(run=run)
     for option in options:
         command.add_argument(option, **OPTIONS[option])
 
 
-def _report_read(read: Callable) -> Command:
-    return lambda spark, given: read(ReportStore(spark, given.store), given.as_of)
-
-
-def _table_read(read: Callable, table: str, names: Sequence[str]) -> Command:
-    def run(spark: SparkSession, given: Arguments) -> DataFrame:
-        rows = ServingStore(spark, given.store).read(table)
-        return read(rows, *(getattr(given, name) for name in names))
-
-    return run
-
-
-def _plan_run(plan: Callable) -> Command:
-    return lambda spark, given: plan(spark, given.data)
+def _read_report(read: Callable, spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    return read(commands.report_store(spark, given), given.as_of)
 
 
-def _message_log(given: Arguments) -> KafkaTopic | LandingFolder:
-    return KafkaTopic(given.kafka, given.log) if given.kafka else LandingFolder(given.log)
+def _read_table(
+    read: Callable, table: str, names: Sequence[str], spark: SparkSession, given: argparse.Namespace
+) -> DataFrame:
+    rows = commands.serving_store(spark, given).read(table)
+    return read(rows, *(getattr(given, name) for name in names))
 
 
-def _report_job(spark: SparkSession, given: Arguments) -> ReportJob:
-    return ReportJob(ReportStore(spark, given.store), ServingStore(spark, given.store).read)
+def _run_plan(
+    plan: Callable, names: Sequence[str], spark: SparkSession, given: argparse.Namespace
+) -> DataFrame:
+    chosen = {name: getattr(given, name) for name in names if getattr(given, name) is not None}
+    return plan(spark, given.data, **chosen)

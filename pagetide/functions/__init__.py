@@ -1 +1 @@
-"""Column expressions for times and JSON payloads."""
+"""Column expressions for times, JSON payloads and row sizes."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pagetide.schemas import TIME
 
+MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -70,9 +71,19 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(18,6)")
 
 
-def wall_clock(instant: Column | str) -> Column:
+def microseconds_between(earlier: Column, later: Column) -> Column:
+    """Return ``later - earlier`` in whole microseconds."""
+    return (seconds_between(earlier, later) * 1_000_000).cast("long")
+
+
+def wall_clock(zoned: Column | str) -> Column:
     """Return the UTC wall-clock value of a zoned ``timestamp``."""
-    return time_literal(EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
+    return time_literal(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(zoned)
+
+
+def instant(time: str) -> Column:
+    """Return the zoned ``timestamp`` of a UTC wall-clock value."""
+    return F.timestamp_micros(microseconds_between(time_literal(EPOCH), F.col(time)))
 
 
 def parse_event_time(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pagetide.functions.times import minutes_floor
 from pagetide.operators.joins import lookup_join
 from pagetide.operators.latest import current_pages, filled
 from pagetide.operators.ranking import top_per_group
-from pagetide.session import checkpoint, checkpoint_and_measure
+from pagetide.session import checkpoint
 
 # A domain's norm leans on the norm of all domains as if that were this many further accounts.
 PRIOR_ACCOUNTS = 30
@@ -27,7 +27,7 @@ def unusual_creators(creations: DataFrame, size: int = 20, min_score: float = 3.
     """
     traits = _traits()
     accounts = checkpoint(_account_figures(creations).withColumns(traits))
-    norms, found = checkpoint_and_measure(_domain_norms(accounts, list(traits)))
+    norms = _domain_norms(accounts, list(traits))
 
     excess = {
         name: F.greatest((F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_spread"), F.lit(0))
@@ -38,7 +38,7 @@ def unusual_creators(creations: DataFrame, size: int = 20, min_score: float = 3.
         *(F.struct(value.alias("by"), F.lit(name).alias("trait")) for name, value in excess.items())
     )
     unusual = (
-        lookup_join(accounts, norms, ["domain"], lookup_rows=found["count"])
+        lookup_join(accounts, norms, ["domain"])
         .withColumns({"score": score, "main_trait": standing_out["trait"]})
         .where(F.col("score") >= min_score)
     )
@@ -56,14 +56,14 @@ def unusual_creators(creations: DataFrame, size: int = 20, min_score: float = 3.
 
 def _account_figures(creations: DataFrame) -> DataFrame:
     """Describe each account's work in each domain, by way of subtotals per minute and content."""
-    account = ["domain", "user_id"]
+    account, details = ["domain", "user_id"], ["minute", "rev_sha1"]
     minute = minutes_floor("rev_timestamp").alias("minute")
     subtotals = (
         current_pages(
             creations, "user_id", "user_is_bot", "page_is_redirect", "rev_len", "rev_sha1", minute
         )
         .where(filled("user_id"))
-        .groupingSets([[*account, "minute"], [*account, "rev_sha1"]], *account, "minute", "rev_sha1")
+        .groupingSets([[*account, detail] for detail in details], *account, *details)
         .agg(
             (F.grouping("minute") == 0).alias("by_minute"),
             F.count("*").alias("pages"),

@@ -32,9 +32,9 @@ def suggest_domains(creations: DataFrame, cutoff: Moment, size: int = 3) -> Data
     domains, found = checkpoint_and_measure(
         pairs.groupBy("domain").agg(F.count("*").alias("creators"))
     )
-    domain_count = found["count"]
+    domain_bytes = found["bytes"]
     of_user = Window.partitionBy("user_id")
-    placed = lookup_join(pairs, domains, ["domain"], lookup_rows=domain_count).select(
+    placed = lookup_join(pairs, domains, ["domain"], lookup_bytes=domain_bytes).select(
         "user_id",
         "domain",
         F.min(F.struct("creators", "domain")).over(of_user)["domain"].alias("niche"),
@@ -42,7 +42,7 @@ def suggest_domains(creations: DataFrame, cutoff: Moment, size: int = 3) -> Data
     )
     placed, found = checkpoint_and_measure(placed, depth=F.max("depth"))
     lists, found = checkpoint_and_measure(
-        _ranked_lists(placed, domains, domain_count, found["depth"] or size)
+        _ranked_lists(placed, domains, domain_bytes, found["depth"] or size)
     )
 
     wanted = (
@@ -55,7 +55,7 @@ def suggest_domains(creations: DataFrame, cutoff: Moment, size: int = 3) -> Data
         )
     )
     offers = (
-        lookup_join(wanted, lists, ["list", "position"], lookup_rows=found["count"])
+        lookup_join(wanted, lists, ["list", "position"], lookup_bytes=found["bytes"])
         .groupBy("user_id", "domain")
         .agg(F.min(F.struct(F.isnull("list.niche"), "position")).alias("order"))
         .join(pairs, ["user_id", "domain"], "anti")
@@ -63,11 +63,13 @@ def suggest_domains(creations: DataFrame, cutoff: Moment, size: int = 3) -> Data
     return top_per_group(offers, ["user_id"], ["order"], size).select("user_id", "place", "domain")
 
 
-def _ranked_lists(placed: DataFrame, domains: DataFrame, domain_count: int, depth: int) -> DataFrame:
+def _ranked_lists(
+    placed: DataFrame, domains: DataFrame, domain_bytes: int, depth: int
+) -> DataFrame:
     """Rank the domains tied to each niche. The list of the null niche ranks by popularity alone."""
     one_way = placed.where(F.col("domain") != F.col("niche")).select("niche", "domain")
     ties = one_way.union(one_way.select("domain", "niche")).groupBy("niche", "domain").count()
-    entries = lookup_join(ties, domains, ["domain"], lookup_rows=domain_count).unionByName(
+    entries = lookup_join(ties, domains, ["domain"], lookup_bytes=domain_bytes).unionByName(
         domains, allowMissingColumns=True
     )
     order = [F.desc("count"), F.desc("creators"), "domain"]

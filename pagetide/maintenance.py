@@ -1,0 +1,39 @@
+"""The daily care of a store on Parquet."""
+
+from __future__ import annotations
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pagetide.functions.times import Moment
+from pagetide.reports.jobs import ReportJob
+from pagetide.reports.store import ReportStore
+from pagetide.session import run_together
+from pagetide.store.serving import ServingStore
+
+
+def settle(spark: SparkSession, location: str, as_of: Moment | None = None) -> None:
+    """Correct the reports that the logged writes touch, then fold those writes into snapshots.
+
+    The ingest may go on meanwhile: what it writes after the start is left for the next time. As
+    the writes are folded last, a run that stops early leaves them to be picked up again.
+    """
+    serving, reports = ServingStore(spark, location), ReportStore(spark, location)
+    times, compactions = [], []
+    for table in serving.tables.values():
+        rows, writes = table.pending()
+        if table.spec.by_day:
+            times.append(rows.select("rev_timestamp"))
+        if writes:
+            compactions.append(partial(table.compact, through=writes[-1]))
+
+    ReportJob(reports, serving.read).refresh(reduce(DataFrame.union, times), as_of)
+    run_together(spark, [*compactions, *(table.compact for table in reports.tables.values())])
+
+
+def superseded_folders(spark: SparkSession, location: str) -> list[str]:
+    """List the folders of a store that no new read opens. The library never removes them."""
+    stores = (ServingStore(spark, location), ReportStore(spark, location).create())
+    tables = (table for store in stores for table in store.tables.values())
+    return [folder for table in tables for folder in table.superseded()]

@@ -69,9 +69,14 @@ def decode_and_check(records: DataFrame, columns: Sequence[str] = ()) -> DataFra
     return decoded.withColumn("reason", first_failure).drop("event")
 
 
-def _with_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    paths = {name: EVENT_COLUMNS[name] for name in columns}
-    values: dict[str, Column] = {name: F.col(f"event.{path}") for name, path in paths.items()}
+def flat_columns(columns: Sequence[str], prefix: str = "") -> dict[str, Column]:
+    """Return the named columns of the flat event, from a nested one found below ``prefix``."""
+    values = {name: F.col(prefix + EVENT_COLUMNS[name]) for name in columns}
     if "rev_timestamp" in values:
         values["rev_timestamp"] = parse_event_time(values["rev_timestamp"])
-    return with_event(records, narrow(EVENT, paths.values())).withColumns(values)
+    return values
+
+
+def _with_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    schema = narrow(EVENT, [EVENT_COLUMNS[name] for name in columns])
+    return with_event(records, schema).withColumns(flat_columns(columns, "event."))

@@ -24,14 +24,14 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """
     step = links.select(*scope, "node", "target", "ended", F.lit(1).cast("long").alias("hops"))
     step, found = checkpoint_and_measure(step, ended=F.count_if("ended"))
-    nodes, settled = found["count"], []
+    all_bytes, settled = found["bytes"], []
     made_progress = True
     while made_progress and found["ended"] < found["count"]:
         onward = reduce(DataFrame.union, settled, step).select(
             *scope, F.col("node").alias("target"), F.struct("target", "ended", "hops").alias("next")
         )
         settled.append(step.where("ended"))
-        joined = lookup_join(step.where("NOT ended"), onward, [*scope, "target"], "left", nodes)
+        joined = lookup_join(step.where("NOT ended"), onward, [*scope, "target"], "left", all_bytes)
         arrived = F.isnull("next")
         step = joined.select(
             *scope,
@@ -61,7 +61,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return edges.toDF("node", "root")
 
     def contracted(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-        joined = lookup_join(rows, roots.toDF(column, "_root"), [column], "left", found["count"])
+        joined = lookup_join(rows, roots.toDF(column, "_root"), [column], "left", found["bytes"])
         return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
 
     hooks = edges.groupBy(F.col("a").alias("node")).agg(

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key is very common, and broadcasts with a checked size."""
+"""Joins that stay balanced when one key is very common, and broadcasts with a measured size."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a few ids and counts each: some tens of megabytes at most.
-BROADCAST_ROWS = 500_000
+from pagetide.functions.sizes import FIELD_BYTES
+from pagetide.session import checkpoint_and_measure
+
+BROADCAST_BYTES = 32 * 2**20
 MAX_SALTED_KEYS = 500
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 16
@@ -20,21 +22,33 @@ def lookup_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    lookup_rows: int | None = None,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
-    """Join ``facts``, in which one key may dominate, to a ``lookup`` with few rows per key.
+    """Join ``facts`` to a ``lookup`` that is usually small, but need not be.
 
-    A lookup whose counted ``lookup_rows`` are few is broadcast. Otherwise one pass over the keys
-    of ``facts`` finds those that would overfill a shuffle partition; their rows are salted over
-    all partitions and only their lookup rows are copied. Adaptive skew handling is no substitute:
-    it leaves a join alone when the lookup is an aggregate on the join key.
+    The lookup is checkpointed and measured, unless the caller has ``lookup_bytes`` already. A
+    small one is broadcast, so that the facts are not shuffled; any other takes ``salted_join``.
+    """
+    if lookup_bytes is None:
+        lookup, found = checkpoint_and_measure(lookup)
+        lookup_bytes = found["bytes"]
+    if lookup_bytes <= BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return salted_join(facts, lookup, on, how)
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``facts``, in which one key may dominate, to a large ``lookup`` with few rows per key.
+
+    One pass over the keys of ``facts`` finds those that would overfill a shuffle partition. Their
+    rows are salted over all partitions, and only their lookup rows are copied. Adaptive skew
+    handling is no substitute: it leaves a join alone when the lookup is an aggregate on the key.
 
     The salt is a hash of the row, so a retried task sends each row where it went before. Key
     columns must have the same types on both sides. ``how`` is inner, left, semi or anti.
     """
-    if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
-        return facts.join(F.broadcast(lookup), list(on), how)
-
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*on)
     share = 1 / min(2 * partitions, MAX_SALTED_KEYS)
@@ -55,10 +69,10 @@ def rows_that_may_match(
 ) -> DataFrame:
     """Return at least those rows of a large ``table`` whose key is in ``wanted``.
 
-    If ``wanted_rows`` are few, their key hashes (eight bytes each) filter the scan and the table
-    is not shuffled. Otherwise all of it is returned; the caller's own join decides either way.
+    If ``wanted_rows`` are few, their key hashes filter the scan and the table is not shuffled.
+    Otherwise all of it is returned; the caller's own join or grouping decides either way.
     """
-    if wanted_rows > BROADCAST_ROWS:
+    if wanted_rows * FIELD_BYTES > BROADCAST_BYTES:
         return table
     hashes = F.broadcast(wanted.select(F.xxhash64(*on).alias("_wanted")))
     return table.join(hashes, F.xxhash64(*on) == F.col("_wanted"), "semi")

@@ -36,4 +36,5 @@ def current_pages(creations: DataFrame, *values: Column | str) -> DataFrame:
 
     Expressions are evaluated before the shuffle: ask for a comment's length, not the comment.
     """
-    return latest_per_key(creations, ["domain", "page_id"], values)
+    # The id comes first because it decides nearly every comparison of the aggregation's sort.
+    return latest_per_key(creations, ["page_id", "domain"], values)

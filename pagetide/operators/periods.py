@@ -1,14 +1,14 @@
-"""Time filters that skip day folders, and sliding windows over hourly figures."""
+"""Time filters that reach the files and skip day folders."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import EPOCH, HOUR, hour_number, time_literal
+from pagetide.functions.times import EPOCH, HOUR, MICROSECOND, hour_number, time_literal
 
 # The folder column of tables that are stored by day. Catalyst can't derive a bound on it from a
 # bound on the time, so the filters here state both wherever the column is present.
@@ -25,29 +25,18 @@ def between(rows: DataFrame, time: str, first: datetime, last: datetime) -> Data
 
 def before(moment: datetime) -> datetime:
     """Return the last time before ``moment``, which makes ``between`` half-open."""
-    return moment - timedelta(microseconds=1)
+    return moment - MICROSECOND
 
 
 def in_hours(rows: DataFrame, time: str, hours: Collection[datetime]) -> DataFrame:
     """Keep rows whose ``time`` lies in a clock hour that starts at one of ``hours``."""
     if not hours:
-        return rows.limit(0)
+        return rows.where(F.lit(False))
     rows = between(rows, time, min(hours), before(max(hours) + HOUR))
     numbers = sorted({(hour - EPOCH) // HOUR for hour in hours})
     if len(numbers) == numbers[-1] - numbers[0] + 1:
         return rows
     if DAY_COLUMN in rows.columns:
-        rows = rows.where(F.unix_date(DAY_COLUMN).isin(sorted({number // 24 for number in numbers})))
+        days = sorted({number // 24 for number in numbers})
+        rows = rows.where(F.unix_date(DAY_COLUMN).isin(days))
     return rows.where(hour_number(time).isin(numbers))
-
-
-def in_sliding_windows(rows: DataFrame, time: str, hours: int) -> DataFrame:
-    """Repeat each row for every window of so many ``hours`` that holds its ``time``.
-
-    A window starts at every whole hour. Adds ``start_hour`` and the excluded ``end_hour``.
-    """
-    return (
-        rows.withColumn("_window", F.window(time, f"{hours} hours", "1 hour"))
-        .withColumns({"start_hour": F.col("_window.start"), "end_hour": F.col("_window.end")})
-        .drop("_window")
-    )

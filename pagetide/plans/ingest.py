@@ -16,7 +16,8 @@ from pagetide.store.serving import CHECKED_RECORD, ServingStore
 from pagetide.streaming.archive import EventArchive
 from pagetide.streaming.drill import rehearse_restart
 from pagetide.streaming.feed import start_publishing
-from pagetide.streaming.ingest import SERVED_COLUMNS, start_ingest
+from pagetide.streaming.ingest import start_ingest
+from pagetide.tables import SERVED_COLUMNS
 
 
 def feed_publish(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -40,11 +41,11 @@ def decode_page_create(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the log's faulty and sound records apart, in one pass, and list the faulty ones."""
     location = location or new_folder(spark, "checked")
-    log = WriteLog(spark, location, extend(CHECKED_RECORD, status=TEXT), ["status"]).create()
+    log = WriteLog(spark, location, extend(CHECKED_RECORD, status=TEXT), ["status"])
     checked = decode_and_check(read_table(spark, data_dir, "topic_records"))
     status = F.when(F.isnull("reason"), "passed").otherwise("failed")
     write = log.append(checked.withColumn("status", status))
-    failed = log.read_folders([write.folder]).where(F.col("status") == "failed")
+    failed = log.read([write]).where(F.col("status") == "failed")
     return failed.select("seq", "msg_partition", "msg_offset", "reason")
 
 
@@ -54,8 +55,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, location: str | None = Non
     store = ServingStore(spark, location)
     records = stream_table(spark, data_dir, "topic_records")
     start_ingest(records, store, f"{location}/progress").awaitTermination()
-    rows = stack({name: store.read(name) for name in store.tables}, "table_name")
-    return rows.select("table_name", *SERVED_COLUMNS)
+    return _all_rows(store)
 
 
 def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +85,17 @@ def archive_events_by_day(
     archive = EventArchive(spark, location or new_folder(spark, "archive"))
     archive.start(stream_table(spark, data_dir, "topic_records")).awaitTermination()
     return archive.summary()
+
+
+def archive_replay(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Archive the log, rebuild the serving tables from the archive alone, and return their rows."""
+    location = location or new_folder(spark, "replay")
+    archive, store = EventArchive(spark, f"{location}/archive"), ServingStore(spark, location)
+    archive.start(stream_table(spark, data_dir, "topic_records")).awaitTermination()
+    archive.replay(store)
+    return _all_rows(store)
+
+
+def _all_rows(store: ServingStore) -> DataFrame:
+    rows = stack({name: store.read(name) for name in store.tables}, "table_name")
+    return rows.select("table_name", *SERVED_COLUMNS)

@@ -10,14 +10,9 @@ from pagetide.sources.files import read_table, stream_table
 from pagetide.streaming.bot_runs import BotRuns
 from pagetide.streaming.changes import PageChanges
 from pagetide.streaming.closed_hours import ClosedHours
-from pagetide.streaming.counts import (
-    CREATION,
-    BotWindowCounts,
-    DomainDirectory,
-    DomainHourlyCounts,
-    TopUsers,
-)
+from pagetide.streaming.counts import CREATION, BotWindowCounts, DomainHourlyCounts, TopUsers
 from pagetide.streaming.deliveries import FirstDeliveries
+from pagetide.streaming.directory import DomainDirectory
 
 
 def stream_domain_hourly_counts(
@@ -46,7 +41,7 @@ def stream_domain_directory(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Keep the domain list and page counts current, on top of the stored domain table."""
-    stored = read_table(spark, data_dir, "domain_table")
+    stored = stream_table(spark, data_dir, "domain_table")
     view = DomainDirectory(spark, location or new_folder(spark, "directory"), stored)
     return view.catch_up(stream_table(spark, data_dir, "page_creations"))
 

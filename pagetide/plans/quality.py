@@ -15,6 +15,11 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.offset_gaps(read_table(spark, data_dir, "topic_records"))
 
 
+def arrival_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches in which no event arrived although pages were being created."""
+    return quality.arrival_outages(read_table(spark, data_dir, "page_creations"))
+
+
 def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each hour's traffic is replays and redeliveries."""
     return quality.repeated_deliveries(read_table(spark, data_dir, "page_creations"))

@@ -7,12 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import Moment, time_literal, to_utc
+from pagetide.functions.times import HOUR, Moment, time_literal
 from pagetide.operators.latest import filled
-from pagetide.operators.periods import between
+from pagetide.operators.periods import before, between
+from pagetide.operators.windows import WINDOW
 from pagetide.plans import defaults
+from pagetide.reads.bulk import report_answers
 from pagetide.reports import recent
-from pagetide.reports.build import WINDOW, domain_differences
+from pagetide.reports.build import domain_differences
 from pagetide.reports.jobs import ReportJob
 from pagetide.reports.store import (
     DOMAIN_BOT_STATS,
@@ -23,8 +25,9 @@ from pagetide.reports.store import (
 )
 from pagetide.session import new_folder
 from pagetide.sources.files import read_table, stream_table
-from pagetide.store.serving import PAGE_TIME_TABLE, ServingStore
+from pagetide.store.serving import ServingStore
 from pagetide.system import run_all_stages
+from pagetide.tables import PAGE_TIME_TABLE
 
 
 def hourly_reports(
@@ -67,16 +70,15 @@ def report_refresh(
     pages = serving.tables[PAGE_TIME_TABLE.name].create()
     job = ReportJob(ReportStore(spark, location), serving.read, [DOMAIN_STATS])
     events = read_table(spark, data_dir, "page_creations").where(filled(*PAGE_TIME_TABLE.key))
+    is_late = F.col("arrived_at") >= time_literal(reported_at)
 
-    def reports_after(arrivals: DataFrame) -> DataFrame:
-        pages.upsert(arrivals)
-        job.refresh(arrivals, reported_at)
-        return job.store.read(DOMAIN_STATS)
+    pages.upsert(events.where(~is_late))
+    job.rebuild(reported_at)
+    as_reported = job.store.read(DOMAIN_STATS)
 
-    in_time = F.col("arrived_at") < time_literal(reported_at)
-    old = reports_after(events.where(in_time))
-    new = reports_after(events.where(~in_time))
-    return domain_differences(old, new)
+    pages.upsert(events.where(is_late))
+    job.refresh(events.where(is_late), reported_at)
+    return domain_differences(as_reported, job.store.read(DOMAIN_STATS))
 
 
 def domain_stats_all_hours(
@@ -130,6 +132,14 @@ def recent_top_users(
     return recent.top_users(_recently_stored(spark, data_dir, USER_STATS, as_of), as_of)
 
 
+def report_request_answers(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Show what every request for a recent report is given, and how many reports that lacks."""
+    totals = scheduled_report_runs(spark, data_dir, location)
+    return report_answers(read_table(spark, data_dir, "read_requests"), totals)
+
+
 def _job(spark: SparkSession, data_dir: str, location: str | None, *reports: str) -> ReportJob:
     store = ReportStore(spark, location or new_folder(spark, "reports"))
     return ReportJob(store, partial(read_table, spark, data_dir), reports or tuple(REPORT_HOURS))
@@ -142,9 +152,9 @@ def _rebuilt(spark: SparkSession, data_dir: str, location: str | None, report: s
 
 
 def _recently_stored(spark: SparkSession, data_dir: str, report: str, as_of: Moment) -> ReportStore:
-    """Return a store filled by the runs that started between the recent period's start and now."""
-    since, _ = recent.recent_period(as_of)
-    runs = between(read_table(spark, data_dir, "report_runs"), "started_at", since, to_utc(as_of))
+    """Return a new store, filled by those runs whose report lies within the recent period."""
+    start, end = recent.recent_period(as_of)
+    first, last = start + REPORT_HOURS[report] * HOUR, before(end + HOUR)
     job = _job(spark, data_dir, None, report)
-    job.run_schedule(runs)
+    job.run_schedule(between(read_table(spark, data_dir, "report_runs"), "started_at", first, last))
     return job.store

@@ -2,55 +2,60 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import Moment, time_literal
 from pagetide.plans import defaults
-from pagetide.session import new_folder, run_together
+from pagetide.session import new_folder
 from pagetide.sources.files import read_table
-from pagetide.store import serving
-from pagetide.store.keyed import KeyedTable, TableSpec
+from pagetide.store.keyed import KeyedTable
+from pagetide.tables import (
+    DOMAIN_TABLE,
+    PAGE_TABLE,
+    PAGE_TIME_TABLE,
+    USER_TABLE,
+    USER_TIME_TABLE,
+    TableSpec,
+)
 
 
 def upsert_domain_table(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Merge the events into the table of pages by domain."""
-    return _merged(spark, data_dir, serving.DOMAIN_TABLE, location)
+    return _merged(spark, data_dir, DOMAIN_TABLE, location)
 
 
 def upsert_user_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge the events into the table of pages by registered user."""
-    return _merged(spark, data_dir, serving.USER_TABLE, location)
+    return _merged(spark, data_dir, USER_TABLE, location)
 
 
 def upsert_user_time_table(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Merge the events into the table of user activity by time."""
-    return _merged(spark, data_dir, serving.USER_TIME_TABLE, location)
+    return _merged(spark, data_dir, USER_TIME_TABLE, location)
 
 
 def upsert_page_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge the events into the table of pages by id."""
-    return _merged(spark, data_dir, serving.PAGE_TABLE, location)
+    return _merged(spark, data_dir, PAGE_TABLE, location)
 
 
 def upsert_page_time_table(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Merge the events into the table of pages by time."""
-    return _merged(spark, data_dir, serving.PAGE_TIME_TABLE, location)
+    return _merged(spark, data_dir, PAGE_TIME_TABLE, location)
 
 
 def compact_write_log(
     spark: SparkSession, data_dir: str, before: Moment = defaults.COMPACT_BEFORE
 ) -> DataFrame:
     """Log the events as writes to the user table, and fold those that arrived ``before`` a time."""
-    table = KeyedTable(spark, new_folder(spark, "compaction"), serving.USER_TABLE).create()
+    table = KeyedTable(spark, new_folder(spark, "compaction"), USER_TABLE).create()
     events = read_table(spark, data_dir, "page_creations")
     is_older = F.col("arrived_at") < time_literal(before)
     older = table.upsert(events.where(is_older))
@@ -60,9 +65,7 @@ def compact_write_log(
 
 
 def _merged(spark: SparkSession, data_dir: str, spec: TableSpec, location: str | None) -> DataFrame:
-    """Return the merged table, each row with its outcome: inserted, updated or unchanged."""
+    """Store the merged table, and read it back with each row's outcome."""
     table = KeyedTable(spark, location or new_folder(spark, "merge"), spec).create()
-    load = partial(table.load, read_table(spark, data_dir, spec.name))
-    upsert = partial(table.upsert, read_table(spark, data_dir, "page_creations"))
-    run_together(spark, [load, upsert])
-    return table.read_with_origin().select(*spec.key, *spec.values, "outcome")
+    events = read_table(spark, data_dir, "page_creations")
+    return table.merge(events, start_from=read_table(spark, data_dir, spec.name))

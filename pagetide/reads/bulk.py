@@ -1,23 +1,38 @@
-"""The ad-hoc reads for a table of requests: one join instead of one lookup per request."""
+"""The reads for a whole table of requests: one join instead of one lookup per request."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import hour_number, parse_request_time
-from pagetide.operators.joins import lookup_join
+from pagetide.functions.times import (
+    EPOCH,
+    HOUR,
+    hour_floor,
+    parse_request_time,
+    seconds_between,
+    time_literal,
+)
+from pagetide.operators.joins import lookup_join, salted_join
 from pagetide.operators.ordered import with_running_total
+from pagetide.reports.recent import RECENT_HOURS, SKIPPED_HOURS
+from pagetide.reports.store import DOMAIN_BOT_STATS, DOMAIN_STATS, REPORT_HOURS, USER_STATS
 from pagetide.session import checkpoint, checkpoint_and_measure
 
 # The values of ``endpoint`` by which a request names its question.
+REPORT_ENDPOINTS = {
+    "created_pages_statistics": DOMAIN_STATS,
+    "bots_statistics": DOMAIN_BOT_STATS,
+    "top_users_statistics": USER_STATS,
+}
 PAGES_OF_USER = "get_pages_created_by_user"
 ARTICLE_COUNT = "get_articles_number_for_domain"
 PAGE_BY_ID = "get_page_by_id"
 ACTIVE_USERS = "get_users_active_in_time_range"
 
+# A task sums up at most 2 ** 16 ticks in a row, which is about nine hours.
+TICK_CHUNK_BITS = 16
+
 
 def pages_of_users(requests: DataFrame, user_table: DataFrame) -> DataFrame:
     """Return every page of the users asked for, once however often they were asked for."""
@@ -37,7 +52,37 @@ def article_counts(requests: DataFrame, domain_table: DataFrame) -> DataFrame:
 def pages_by_id(requests: DataFrame, page_table: DataFrame) -> DataFrame:
     """Give each request for a known id its page."""
     asked = _asking(requests, PAGE_BY_ID).select("request_id", "page_id")
-    return lookup_join(asked, page_table, ["page_id"]).select("request_id", "page_id", "page_title")
+    return salted_join(asked, page_table, ["page_id"]).select("request_id", "page_id", "page_title")
+
+
+def report_answers(requests: DataFrame, report_totals: DataFrame) -> DataFrame:
+    """Sum up what each request for a recent report is given, as of its own ``requested_at``.
+
+    ``report_totals`` has one row per stored report. ``reports_missing`` counts the reports that the
+    answer lacks, because their run failed or their window was empty; the reads don't show that.
+    """
+    in_period = {report: RECENT_HOURS - hours + 1 for report, hours in REPORT_HOURS.items()}
+    reports_due = _translated("report", in_period)
+    answers = (
+        report_totals.withColumn("later", F.explode(F.sequence(F.lit(0), reports_due - 1)))
+        .groupBy("report", (F.col("end_hour") + F.lit(HOUR) * F.col("later")).alias("period_end"))
+        .agg(F.count("*").alias("reports_found"), F.sum("created_pages").alias("created_pages"))
+    )
+    asked = _asking(requests, *REPORT_ENDPOINTS).select(
+        "request_id",
+        _translated("endpoint", REPORT_ENDPOINTS).alias("report"),
+        (hour_floor("requested_at") - F.lit(SKIPPED_HOURS * HOUR)).alias("period_end"),
+    )
+    answered = lookup_join(asked, answers, ["report", "period_end"], "left")
+    return answered.fillna(0, ["reports_found", "created_pages"]).select(
+        "request_id",
+        "report",
+        (F.col("period_end") - F.lit(RECENT_HOURS * HOUR)).alias("period_start"),
+        "period_end",
+        "reports_found",
+        (reports_due - F.col("reports_found")).alias("reports_missing"),
+        "created_pages",
+    )
 
 
 def range_totals(requests: DataFrame, user_time_table: DataFrame) -> DataFrame:
@@ -47,44 +92,58 @@ def range_totals(requests: DataFrame, user_time_table: DataFrame) -> DataFrame:
     rows. Joining each range to its rows would grow with their product.
     """
     start, end = F.col("range_start"), F.col("range_end")
+    edges = {"before": _tick(start) - 1, "through": _tick(end)}
     ranges = _asking(requests, ACTIVE_USERS).select(
         "request_id",
         parse_request_time(F.col("start_time")).alias("range_start"),
         parse_request_time(F.col("end_time")).alias("range_end"),
     )
-    edges = F.array(
-        F.struct((start - F.lit(timedelta(microseconds=1))).alias("time"), F.lit(-1).alias("sign")),
-        F.struct(end.alias("time"), F.lit(1).alias("sign")),
-    )
-    bounds = ranges.select("*", F.inline_outer(F.when(start <= end, edges)))
-    totals, found = checkpoint_and_measure(_pages_through(bounds, user_time_table))
+    ranges = ranges.withColumns(edges)
+    asked = ranges.select(F.explode(F.array_compact(F.array(*edges))).alias("tick"))
+    totals, found = checkpoint_and_measure(_pages_through(asked, user_time_table))
+    for edge in edges:
+        at_edge = totals.toDF(edge, f"pages_{edge}")
+        ranges = lookup_join(ranges, at_edge, [edge], "left", found["bytes"])
 
     status = F.when(start <= end, "ok").when(start > end, "reversed").otherwise("unreadable")
-    difference = F.sum(F.col("sign") * F.col("running_total"))
-    return (
-        lookup_join(bounds, totals, ["time"], "left", lookup_rows=found["count"])
-        .groupBy("request_id", "range_start", "range_end")
-        .agg(
-            status.alias("status"),
-            F.when(start > end, 0).otherwise(difference).alias("created_pages"),
-        )
+    within = F.col("pages_through") - F.col("pages_before")
+    return ranges.select(
+        "request_id",
+        "range_start",
+        "range_end",
+        status.alias("status"),
+        F.when(start > end, 0).otherwise(within).alias("created_pages"),
     )
 
 
-def _pages_through(times: DataFrame, user_time_table: DataFrame) -> DataFrame:
-    """Return each distinct ``time`` with the ``running_total`` of pages created by then."""
+def _tick(time: Column) -> Column:
+    """Number each whole second, and each stretch between two, in order of time.
+
+    Requests name whole seconds, so this is all the precision that they can tell apart, and the
+    timeline has two rows per second at most however many pages there are.
+    """
+    seconds = seconds_between(time_literal(EPOCH), time)
+    return (F.floor(seconds) + F.ceil(seconds)).cast("long")
+
+
+def _pages_through(asked: DataFrame, user_time_table: DataFrame) -> DataFrame:
+    """Return each distinct ``tick`` of ``asked`` with the ``running_total`` of pages by then."""
     pages = user_time_table.where(F.isnotnull("page_id")).select(
-        F.col("rev_timestamp").alias("time"), F.lit(False).alias("asked")
+        _tick(F.col("rev_timestamp")).alias("tick"), F.lit(False).alias("asked")
     )
-    asked = times.where(F.isnotnull("time")).select("time", F.lit(True).alias("asked"))
     timeline = checkpoint(
-        pages.union(asked)
-        .groupBy("time")
+        pages.union(asked.withColumn("asked", F.lit(True)))
+        .groupBy("tick")
         .agg(F.count_if(~F.col("asked")).alias("pages"), F.bool_or("asked").alias("asked"))
     )
-    totals = with_running_total(timeline, [], "time", hour_number("time"), "pages")
-    return totals.where("asked").select("time", "running_total")
+    chunk = F.shiftright("tick", TICK_CHUNK_BITS)
+    totals = with_running_total(timeline, [], "tick", chunk, "pages")
+    return totals.where("asked").select("tick", "running_total")
+
+
+def _asking(requests: DataFrame, *endpoints: str) -> DataFrame:
+    return requests.where(F.col("endpoint").isin(*endpoints))
 
 
-def _asking(requests: DataFrame, endpoint: str) -> DataFrame:
-    return requests.where(F.col("endpoint") == endpoint)
+def _translated(column: str, meanings: dict) -> Column:
+    return F.coalesce(*(F.when(F.col(column) == key, value) for key, value in meanings.items()))

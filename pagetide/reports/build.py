@@ -1,47 +1,40 @@
 """The figures of the three reports, computed from the two serving tables keyed by time.
 
 Each report covers a window ``[start_hour, end_hour)``. The builders take ``ends``, the end hours
-of the windows that are wanted, and read only the hours that those need. ``None`` asks for every
-window of history. A window without rows has no report.
+of the windows that are wanted, or ``None`` for all of history. A window without rows has no report.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, hour_floor
 from pagetide.operators.joins import lookup_join
-from pagetide.operators.periods import in_hours, in_sliding_windows
 from pagetide.operators.ranking import top_creators
 from pagetide.operators.stacking import stack
-
-WINDOW = ("start_hour", "end_hour")
-
-Ends = Collection[datetime] | None
+from pagetide.operators.windows import WINDOW, Ends, rows_of_windows, window_totals
 
 
 def domain_statistics(pages: DataFrame, hours: int, ends: Ends = None) -> DataFrame:
     """Return one row per window, with its pages per domain as a list sorted by domain."""
-    entry = F.struct("domain", "created_pages")
-    counts = _pages_per_window(pages, "domain", hours, ends)
+    counts = window_totals(pages, "rev_timestamp", "domain", hours, ends, pages=F.lit(1))
+    entry = F.struct("domain", F.col("pages").cast("int").alias("created_pages"))
     return counts.groupBy(*WINDOW).agg(F.sort_array(F.collect_list(entry)).alias("statistics"))
 
 
 def domain_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """Return the counts that differ between two versions of a domain report; absent means 0."""
-    versions = stack({"old": old, "new": new}, "version")
-    counts = [
-        F.max(F.when(F.col("version") == version, F.col("created_pages")).otherwise(0))
-        for version in ("old", "new")
-    ]
+
+    def pages_in(version: str) -> Column:
+        pages = F.when(F.col("version") == version, F.col("created_pages")).otherwise(0)
+        return F.max(pages).alias(f"{version}_pages")
+
     return (
-        versions.select("version", "start_hour", F.inline("statistics"))
+        stack({"old": old, "new": new}, "version")
+        .select("version", "start_hour", F.inline("statistics"))
         .groupBy("start_hour", "domain")
-        .agg(counts[0].alias("old_pages"), counts[1].alias("new_pages"))
+        .agg(pages_in("old"), pages_in("new"))
         .where(F.col("old_pages") != F.col("new_pages"))
     )
 
@@ -51,23 +44,25 @@ def leading_users(activity: DataFrame, hours: int, ends: Ends = None) -> DataFra
 
     No name or title is read here; ``leaders_activity`` fetches them for the few who are listed.
     """
-    return top_creators(_pages_per_window(activity, "user_id", hours, ends), *WINDOW)
+    amounts = {"created_pages": F.isnotnull("page_id").cast("int"), "row_count": F.lit(1)}
+    counts = window_totals(activity, "rev_timestamp", "user_id", hours, ends, **amounts)
+    return top_creators(counts, *WINDOW)
 
 
 def leaders_activity(
-    activity: DataFrame, leaders: DataFrame, leader_count: int, hours: int, ends: Ends = None
+    activity: DataFrame, leaders: DataFrame, leaders_bytes: int, hours: int, ends: Ends = None
 ) -> DataFrame:
-    """Join each of the ``leader_count`` leaders to their rows within their window."""
-    last_hour = F.col("end_hour") - F.lit(HOUR)
-    each_hour = F.array(*(last_hour - F.lit(back * HOUR) for back in range(hours)))
-    leader_hours = leaders.withColumn("hour", F.explode(each_hour))
-    rows = _rows_by_hour(activity, hours, ends)
-    return lookup_join(
-        rows.select("user_id", "hour", "rev_timestamp", "user_text", "page_title"),
-        leader_hours,
-        ["user_id", "hour"],
-        lookup_rows=leader_count * hours,
+    """Join each of the ``leaders`` to their rows within their window."""
+    each_hour = F.array(*(F.col("start_hour") + F.lit(hour * HOUR) for hour in range(hours)))
+    rows = rows_of_windows(activity, "rev_timestamp", hours, ends).select(
+        "user_id",
+        hour_floor("rev_timestamp").alias("hour"),
+        "rev_timestamp",
+        "user_text",
+        "page_title",
     )
+    leader_hours = leaders.withColumn("hour", F.explode(each_hour))
+    return lookup_join(rows, leader_hours, ["user_id", "hour"], lookup_bytes=leaders_bytes * hours)
 
 
 def user_statistics(leader_rows: DataFrame, keeps_titles: Column) -> DataFrame:
@@ -77,34 +72,11 @@ def user_statistics(leader_rows: DataFrame, keeps_titles: Column) -> DataFrame:
     ``keeps_titles`` holds, and are null otherwise.
     """
     titles = F.sort_array(F.collect_list(F.when(keeps_titles, F.col("page_title"))))
-    entries = leader_rows.groupBy(*WINDOW, "place", "user_id", "created_pages").agg(
+    entries = leader_rows.groupBy(*WINDOW, "place", "user_id").agg(
+        F.max("created_pages").cast("int").alias("created_pages"),
         F.max(F.struct("rev_timestamp", "user_text"))["user_text"].alias("user_name"),
         F.when(F.bool_and(keeps_titles), titles).alias("page_titles"),
     )
     entry = F.struct("user_name", "user_id", "created_pages", "page_titles")
     by_place = F.sort_array(F.collect_list(F.struct("place", entry.alias("entry"))))
     return entries.groupBy(*WINDOW).agg(by_place["entry"].alias("statistics"))
-
-
-def _rows_by_hour(rows: DataFrame, hours: int, ends: Ends) -> DataFrame:
-    if ends is not None:
-        needed = {end - back * HOUR for end in ends for back in range(1, hours + 1)}
-        rows = in_hours(rows, "rev_timestamp", needed)
-    return rows.withColumn("hour", hour_floor("rev_timestamp"))
-
-
-def _pages_per_window(rows: DataFrame, key: str, hours: int, ends: Ends) -> DataFrame:
-    """Count per hour first, so that only the counts are repeated for overlapping windows."""
-    counts = (
-        _rows_by_hour(rows, hours, ends)
-        .groupBy("hour", key)
-        .agg(F.count("page_id").alias("pages"), F.count("*").alias("row_count"))
-    )
-    counts = in_sliding_windows(counts, "hour", hours)
-    if hours > 1:
-        wanted = counts if ends is None else in_hours(counts, "end_hour", ends)
-        counts = wanted.groupBy(*WINDOW, key).agg(
-            F.sum("pages").alias("pages"), F.sum("row_count").alias("row_count")
-        )
-    created_pages = F.col("pages").cast("int").alias("created_pages")
-    return counts.select(*WINDOW, key, created_pages, "row_count")

@@ -9,25 +9,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import Moment, hour_as_of, hour_floor, time_literal
-from pagetide.operators.periods import in_sliding_windows
+from pagetide.functions.times import Moment, hour_as_of, time_literal
+from pagetide.operators.windows import WINDOW, Ends, listed_ends, touched_windows
 from pagetide.reports import build
-from pagetide.reports.build import Ends
 from pagetide.reports.schedule import missed_hours, reported_hours
 from pagetide.reports.store import DOMAIN_BOT_STATS, REPORT_HOURS, USER_STATS, ReportStore
-from pagetide.schemas import LONG
 from pagetide.session import checkpoint, checkpoint_and_measure, run_together
 
-# Up to this many wanted hours become a filter on the scan. For more, all of history is built and
-# a join picks the wanted reports.
-MAX_LISTED_HOURS = 1_000
-
 
 @dataclass(frozen=True)
 class ReportJob:
-    """Builds ``reports`` into ``store`` from the serving tables that ``read_table`` returns by name.
+    """Builds ``reports`` into ``store``. ``read_table`` returns a serving table by name.
 
     Each method replaces the reports of the hours that it builds and leaves all others alone.
+    The reports are built side by side.
     """
 
     store: ReportStore
@@ -36,53 +31,59 @@ class ReportJob:
 
     def run_hourly(self, as_of: Moment | None = None, run_id: int | None = None) -> None:
         """Build the reports that end at the last whole hour, as of now or of the given time."""
-        self._for_each_report(self._save, [hour_as_of(as_of)], run_id)
+        ends = [hour_as_of(as_of)]
+        self._save_each(lambda name: self._build(name, ends).withColumn("run_id", F.lit(run_id)))
+
+    def rebuild(self, as_of: Moment | None = None) -> None:
+        """Build the reports of every window of history, or of all that had ended by ``as_of``."""
+
+        def history(report: str) -> DataFrame:
+            rows = self._build(report, None)
+            return rows if as_of is None else _ended_by(rows, as_of)
 
-    def rebuild(self) -> None:
-        """Build the reports of every window of history."""
-        self._for_each_report(self._save, None, None)
+        self._save_each(history)
 
     def run_schedule(self, runs: DataFrame) -> None:
         """Store what all the successful ``runs`` would, in one pass rather than one per run."""
-        self._for_each_report(self._save_due, checkpoint(reported_hours(runs)))
+        due = checkpoint(reported_hours(runs))
+        ends = listed_ends(due)
+        self._save_each(lambda report: self._build(report, ends).join(due, "end_hour"))
 
     def backfill(self, runs: DataFrame) -> None:
         """Build the reports of hours that ``runs`` skipped or failed, unless they are stored."""
-        self._for_each_report(self._backfill, missed_hours(runs))
+        missed = checkpoint(missed_hours(runs))
+
+        def missing(report: str) -> DataFrame | None:
+            due = missed.join(self.store.stored_ends(report), "end_hour", "anti")
+            ends = listed_ends(due)
+            if ends is None:
+                return self._build(report, None).join(due, "end_hour")
+            return self._build(report, ends) if ends else None
+
+        self._save_each(missing)
 
-    def refresh(self, late_events: DataFrame, as_of: Moment) -> None:
-        """Rebuild the reports that start before ``as_of`` and whose window holds a late event.
+    def refresh(self, late_events: DataFrame, as_of: Moment | None = None) -> None:
+        """Rebuild the reports that had ended by ``as_of`` and whose window holds a late event.
 
-        The serving tables must have taken the events already.
+        The serving tables must have taken the events already. If an event has emptied a window,
+        as by taking the bot flag off its last bot page, the report is withdrawn.
         """
-        hours = late_events.select(hour_floor("rev_timestamp").alias("hour")).distinct()
-        self._for_each_report(self._refresh, checkpoint(hours), as_of)
 
-    def _for_each_report(self, step: Callable[..., None], *arguments: object) -> None:
+        def corrected(report: str) -> DataFrame:
+            touched = touched_windows(late_events, "rev_timestamp", REPORT_HOURS[report])
+            due = checkpoint(_ended_by(touched, as_of))
+            return due.join(self._build(report, listed_ends(due)), list(WINDOW), "left")
+
+        self._save_each(corrected)
+
+    def _save_each(self, rows_of: Callable[[str], DataFrame | None]) -> None:
+        def save(report: str) -> None:
+            rows = rows_of(report)
+            if rows is not None:
+                self.store.save(report, rows)
+
         self.store.create()
-        run_together(self.store.spark, [partial(step, name, *arguments) for name in self.reports])
-
-    def _backfill(self, report: str, missed: DataFrame) -> None:
-        self._save_due(report, checkpoint(missed.join(self.store.read(report), "end_hour", "anti")))
-
-    def _refresh(self, report: str, hours: DataFrame, as_of: Moment) -> None:
-        windows = in_sliding_windows(hours, "hour", REPORT_HOURS[report])
-        begun = windows.where(F.col("start_hour") < time_literal(as_of))
-        self._save_due(report, begun.select("end_hour").distinct())
-
-    def _save(self, report: str, ends: Ends, run_id: int | None) -> None:
-        rows = self._build(report, ends).withColumn("run_id", F.lit(run_id).cast(LONG))
-        self.store.tables[report].upsert(rows)
-
-    def _save_due(self, report: str, due: DataFrame) -> None:
-        """Build the reports of ``due``: distinct ``end_hour`` values, perhaps with a ``run_id``."""
-        first = due.select("end_hour").take(MAX_LISTED_HOURS + 1)
-        if not first:
-            return
-        ends = [row.end_hour for row in first] if len(first) <= MAX_LISTED_HOURS else None
-        if "run_id" not in due.columns:
-            due = due.withColumn("run_id", F.lit(None).cast(LONG))
-        self.store.tables[report].upsert(self._build(report, ends).join(due, "end_hour"))
+        run_together(self.store.spark, [partial(save, report) for report in self.reports])
 
     def _build(self, report: str, ends: Ends) -> DataFrame:
         if report == USER_STATS:
@@ -100,9 +101,13 @@ class ReportJob:
         leaders, found = checkpoint_and_measure(
             build.leading_users(activity, hours, ends), long_lists=F.count_if(~fits)
         )
-        rows = build.leaders_activity(activity, leaders, found["count"], hours, ends)
-        write = None
-        if found["long_lists"]:
-            write = self.store.long_lists.append(rows.where(~fits & F.isnotnull("page_title")))
-        pointer = F.lit(write.number if write else None).cast(LONG)
-        return build.user_statistics(rows, fits).withColumn("long_lists_write", pointer)
+        rows = build.leaders_activity(activity, leaders, found["bytes"], hours, ends)
+        reports = build.user_statistics(rows, fits)
+        if not found["long_lists"]:
+            return reports
+        write = self.store.long_lists.append(rows.where(~fits & F.isnotnull("page_title")))
+        return reports.withColumn("long_lists_write", F.lit(write.number))
+
+
+def _ended_by(windows: DataFrame, as_of: Moment | None) -> DataFrame:
+    return windows.where(F.col("end_hour") <= time_literal(hour_as_of(as_of)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.times import HOUR, Moment, hour_as_of
 from pagetide.operators.periods import between
-from pagetide.reports.build import WINDOW
+from pagetide.operators.windows import WINDOW
 from pagetide.reports.store import (
     DOMAIN_BOT_STATS,
     DOMAIN_STATS,

@@ -9,7 +9,7 @@ from pagetide.functions.times import EPOCH, HOUR, hour_floor, hour_number, time_
 
 
 def reported_hours(runs: DataFrame) -> DataFrame:
-    """Return each ``end_hour`` with a successful run, with ``started_at`` and ``run_id`` of the last."""
+    """Return each ``end_hour`` with ``started_at`` and ``run_id`` of its last successful run."""
     return (
         runs.where(F.col("exit_code") == 0)
         .groupBy(hour_floor("started_at").alias("end_hour"))
@@ -21,10 +21,7 @@ def reported_hours(runs: DataFrame) -> DataFrame:
 def missed_hours(runs: DataFrame) -> DataFrame:
     """Return each ``end_hour`` from the first run's through the last's without a successful run."""
     number = hour_number("started_at")
-    due = runs.agg(F.sequence(F.min(number), F.max(number)).alias("numbers"))
-    end_hour = time_literal(EPOCH) + F.lit(HOUR) * F.col("number")
-    return (
-        due.select(F.explode("numbers").alias("number"))
-        .select(end_hour.alias("end_hour"))
-        .join(reported_hours(runs), "end_hour", "anti")
-    )
+    first, last = runs.agg(F.min(number), F.max(number)).first()
+    due = runs.sparkSession.range(0) if first is None else runs.sparkSession.range(first, last + 1)
+    end_hour = time_literal(EPOCH) + F.lit(HOUR) * F.col("id")
+    return due.select(end_hour.alias("end_hour")).join(reported_hours(runs), "end_hour", "anti")

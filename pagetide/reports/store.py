@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from pagetide.functions.times import HOUR
 from pagetide.operators.joins import lookup_join
 from pagetide.operators.stacking import stack
-from pagetide.reports.build import WINDOW
+from pagetide.operators.windows import WINDOW
 from pagetide.schemas import INT, LONG, TEXT, TIME, record
-from pagetide.session import run_together
-from pagetide.store.keyed import KeyedTable, TableSpec
+from pagetide.store.cassandra import Keyspace
 from pagetide.store.log import WriteLog
+from pagetide.store.serving import open_tables
+from pagetide.tables import TableSpec
 
 DOMAIN_STATS = "domain_stats"
 DOMAIN_BOT_STATS = "domain_bot_stats"
@@ -33,7 +35,7 @@ def _report_table(name: str, entry: StructType, **further: DataType) -> TableSpe
     columns = record(
         start_hour=TIME, end_hour=TIME, statistics=ArrayType(entry), run_id=LONG, **further
     )
-    return TableSpec(name, columns, key=("start_hour",), by_day="start_hour")
+    return TableSpec(name, columns, key=("start_hour",), by_day=True)
 
 
 REPORT_TABLES = (
@@ -44,7 +46,7 @@ REPORT_TABLES = (
 
 
 class ReportStore:
-    """The report tables below one location.
+    """The report tables, below ``location`` or in a ``keyspace``.
 
     A busy bot can create more pages in six hours than one row can list. An entry with over
     ``max_nested_titles`` rows has null ``page_titles``; all its titles are then in ``long_lists``,
@@ -52,26 +54,36 @@ class ReportStore:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, max_nested_titles: int = MAX_NESTED_TITLES
+        self,
+        spark: SparkSession,
+        location: str,
+        keyspace: Keyspace | None = None,
+        max_nested_titles: int = MAX_NESTED_TITLES,
     ) -> None:
         self.spark = spark
         self.max_nested_titles = max_nested_titles
-        self.tables = {spec.name: KeyedTable(spark, location, spec) for spec in REPORT_TABLES}
+        self.tables = open_tables(spark, location, REPORT_TABLES, keyspace)
         self.long_lists = WriteLog(spark, f"{location}/{USER_STATS}/long_lists", LONG_LIST_TITLE)
 
     def create(self) -> ReportStore:
         """Make whichever tables are absent."""
-        for table in (*self.tables.values(), self.long_lists):
+        for table in self.tables.values():
             table.create()
         return self
 
+    def save(self, report: str, rows: DataFrame) -> None:
+        """Replace the reports of the hours in ``rows``. Null ``statistics`` withdraw a report."""
+        table = self.tables[report]
+        table.upsert(rows.to(table.spec.schema))
+
     def read(self, report: str) -> DataFrame:
         """Return a report's nested rows."""
-        return self.tables[report].read()
+        return self.tables[report].read().where(F.isnotnull("statistics"))
 
-    def compact(self) -> None:
-        """Fold every table's log into its snapshot."""
-        run_together(self.spark, [table.compact for table in self.tables.values()])
+    def stored_ends(self, report: str) -> DataFrame:
+        """Return the ``end_hour`` of each window that was saved, without reading any list."""
+        end_hour = F.col("start_hour") + F.lit(REPORT_HOURS[report] * HOUR)
+        return self.tables[report].read().select(end_hour.alias("end_hour"))
 
     def entries(self, with_titles: bool = False) -> DataFrame:
         """Return one row per entry of all three reports; what a report lacks is null."""
@@ -104,6 +116,7 @@ class ReportStore:
                 self._long_titles(user_reports)
                 .groupBy("start_hour", "user_id")
                 .agg(F.sort_array(F.collect_list("page_title")).alias("long_list"))
+                .hint("merge")
             )
             entries = entries.join(lists, ["start_hour", "user_id"], "left").withColumn(
                 "page_titles", F.coalesce("page_titles", "long_list", F.array())

@@ -5,15 +5,28 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.functions.sizes import row_bytes
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # With these two, streams and repeated runs share generated code instead of compiling it anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each expression costs more than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "pagetide",
@@ -21,11 +34,27 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Return a session in UTC. Sizing is left to ``spark-submit`` and ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
+    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of a session for the length of a ``with`` block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and point checkpoints at it.
 
@@ -35,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="pagetide-")
     if context.getCheckpointDir() is None:
@@ -56,11 +85,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``rows``, taking their ``count`` and the given aggregates in the same pass."""
+    """Checkpoint ``rows``, taking their ``count``, ``bytes`` and other figures in the same pass."""
+    size = F.coalesce(F.sum(row_bytes(rows.schema)), F.lit(0))
+    figures = {"count": F.count("*"), "bytes": size, **figures}
     observation = Observation()
-    named = [figure.alias(name) for name, figure in figures.items()]
-    stored = checkpoint(rows.observe(observation, F.count("*").alias("count"), *named))
-    return stored, observation.get
+    observed = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+    return checkpoint(observed), observation.get
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

@@ -1 +1 @@
-"""Where records come from: folders of Parquet files and Kafka topics."""
+"""Where records come from: Parquet folders, captured event streams and Kafka topics."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pagetide import schemas
-from pagetide.store.serving import SERVING_TABLES
+from pagetide.tables import SERVING_TABLES
 
 # The tables that a data folder may hold, each as a file or folder named <table>.parquet.
 TABLE_SCHEMAS = {

@@ -1 +1 @@
-"""Where results go: append-only Parquet logs and the keyed tables made of them."""
+"""Where results go: keyed tables on append-only Parquet, or in a Cassandra keyspace."""

@@ -1,44 +1,21 @@
-"""Keyed tables on plain Parquet: an upsert is an append, and a read keeps the last write."""
+"""Keyed tables on plain Parquet, which has no ``MERGE``: an upsert appends, and a read folds."""
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pagetide.operators.latest import filled
 from pagetide.operators.periods import DAY_COLUMN
-from pagetide.schemas import DATE, LONG, extend
+from pagetide.operators.versions import fold_versions
+from pagetide.schemas import DATE, LONG, TEXT, extend
 from pagetide.store.log import Write, WriteLog
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """What a keyed table holds.
-
-    ``by_day`` names a time column of the key whose date splits the table into folders.
-
-    In a ``sequenced`` table the row with the highest ``seq`` wins, whenever it was written. In
-    any other the later write wins, and each write must hold a key only once.
-    """
-
-    name: str
-    schema: StructType
-    key: tuple[str, ...]
-    by_day: str | None = None
-    sequenced: bool = False
-
-    def __post_init__(self) -> None:
-        if self.by_day and self.by_day not in self.key:
-            raise ValueError(f"{self.name}: {self.by_day} must be in the key to split by day")
-
-    @property
-    def values(self) -> list[str]:
-        return [name for name in self.schema.names if name not in self.key]
+from pagetide.tables import Rule, TableSpec
 
 
 @dataclass
@@ -52,38 +29,65 @@ class _Part:
 class KeyedTable:
     """One row per key, held as a snapshot plus a log of the writes made since.
 
-    An upsert costs as much as its own rows, however large the table is. ``compact`` folds the
-    log into a new snapshot so that reads stay cheap; it may run beside the table's one writer.
+    ``upsert`` costs as much as its own rows, however large the table is, and suits micro-batches.
+    ``compact`` folds the log into a new snapshot so that reads stay cheap; it may run beside the
+    table's one writer. ``merge`` does both in one pass, for a bulk of rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         self.spec = spec
         self._days = [DAY_COLUMN] if spec.by_day else []
-        schema = extend(spec.schema, seq=LONG, **dict.fromkeys(self._days, DATE))
-        self._log = WriteLog(spark, f"{root}/{spec.name}/log", schema, self._days)
-        self._snapshots = WriteLog(spark, f"{root}/{spec.name}/snapshots", schema, self._days)
+        logged = extend(spec.schema, seq=LONG, **dict.fromkeys(self._days, DATE))
+        folded = extend(logged, outcome=TEXT)
+        self._log = WriteLog(spark, f"{root}/{spec.name}/log", logged, self._days)
+        self._snapshots = WriteLog(spark, f"{root}/{spec.name}/snapshots", folded, self._days)
 
     def create(self) -> KeyedTable:
         """Make the table if it is absent."""
-        self._log.create()
-        self._snapshots.create()
+        self._log.folder.create()
         return self
 
     def load(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, one per key, unless it has a snapshot already."""
         if not self._snapshots.writes():
-            self._snapshots.append(self._laid_out(self._storable(rows, sequenced=False)), "0")
+            self._save_snapshot(self._storable(rows, with_seq=False), reach=0)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> Write:
         """Write ``rows``, skipping those with a null in the key; once only for each ``label``."""
-        return self._log.append(self._laid_out(self._storable(rows, self.spec.sequenced)), label)
+        return self._log.append(self._storable(rows), label)
+
+    def merge(self, rows: DataFrame, start_from: DataFrame | None = None) -> DataFrame:
+        """Rewrite the table with ``rows`` merged in, and return it with each key's ``outcome``.
+
+        ``start_from`` is taken as by ``load``, but without being copied first.
+        """
+        snapshots, pending = self._writes()
+        reach = pending[-1].number if pending else _reach(snapshots)
+        newest = self._storable(rows).withColumn("write", F.lit(reach + 1))
+        versions = self._scan(self._parts(snapshots, pending)).unionByName(newest)
+        if start_from is not None and not snapshots:
+            oldest = self._storable(start_from, with_seq=False).withColumn("write", F.lit(0))
+            versions = versions.unionByName(oldest)
+        snapshot = self._save_snapshot(self._fold(versions), reach)
+        return self._snapshots.read([snapshot]).select(*self.spec.key, *self.spec.values, "outcome")
+
+    def compact(self, through: Write | None = None, min_writes: int = 1) -> None:
+        """Fold the logged writes, up to ``through``, into a snapshot if there are enough of them.
+
+        Of a table that is split by day, only the days that they touch are rewritten.
+        """
+        snapshots, pending = self._writes()
+        pending = [write for write in pending if through is None or write <= through]
+        if len(pending) >= min_writes:
+            touched = [part for part in self._parts(snapshots, pending) if part.logged]
+            self._save_snapshot(self._fold(self._scan(touched)), pending[-1].number)
 
     def read(self) -> DataFrame:
         """Return the table, with the column ``day`` if it is split by day.
 
         Filters on key columns and on ``day`` reach the files.
         """
-        return self.read_with_origin().select(*self.spec.schema.names, *self._days)
+        return self._current().select(*self.spec.schema.names, *self._days)
 
     def read_with_origin(self) -> DataFrame:
         """Return the table with the origin of each row.
@@ -91,59 +95,83 @@ class KeyedTable:
         That is its ``seq``, whether it is ``held_in`` the snapshot or the log, and the ``outcome``
         of the logged writes for its key: inserted, updated or unchanged.
         """
-        parts, _ = self._layout()
-        plain = [part for part in parts if self._holds_keys_once(part)]
-        mixed = [part for part in parts if not self._holds_keys_once(part)]
-        if not mixed:
-            return self._as_stored(plain)
-        folded = self._folded(mixed)
-        return folded.unionByName(self._as_stored(plain)) if plain else folded
+        held_in = F.when(F.col("write") > 0, "log").otherwise("snapshot").alias("held_in")
+        return self._current().select(*self.spec.schema.names, "seq", held_in, "outcome")
 
-    def compact(self, through: Write | None = None, min_writes: int = 1) -> None:
-        """Fold the logged writes, up to ``through``, into a snapshot if there are enough of them.
+    def pending(self) -> tuple[DataFrame, list[Write]]:
+        """Return the logged rows that no snapshot covers yet, and the writes that hold them."""
+        _, pending = self._writes()
+        return self._log.read(pending), pending
+
+    def superseded(self) -> list[str]:
+        """List the folders that no new read opens, for a retention policy to remove.
 
-        Only the days that they touch are rewritten. The snapshot is labelled with the number of
-        its last write, so it and the record of how far it reaches appear in one step.
+        The newest folder of the log and of the snapshots always stays: numbering goes on from it.
         """
-        parts, pending = self._layout(through)
-        if len(pending) >= min_writes:
-            rows = self._folded([part for part in parts if part.logged])
-            if not self._days:
-                rows = rows.repartitionByRange(*self.spec.key)
-            self._snapshots.append(self._laid_out(rows), str(pending[-1].number))
-
-    def _storable(self, rows: DataFrame, sequenced: bool) -> DataFrame:
-        seq = F.col("seq") if sequenced else F.lit(None).cast(LONG)
-        days = [F.to_date(self.spec.by_day).alias(name) for name in self._days]
+        snapshots, _ = self._writes()
+        in_use = {part.snapshot for part in self._parts(snapshots, [])}
+        folded = [write for write in self._log.attempts() if write.number < _reach(snapshots)]
+        folders = [f"{self._log.folder.location}/{write.folder}" for write in folded]
+        for write in snapshots[:-1]:
+            parts = list(self._folders_of(self._snapshots, write).values())
+            replaced = [folder for folder in parts if folder not in in_use]
+            for folder in [write.folder] if replaced == parts else replaced:
+                folders.append(f"{self._snapshots.folder.location}/{folder}")
+        return folders
+
+    def _storable(self, rows: DataFrame, with_seq: bool = True) -> DataFrame:
+        seq = F.col("seq") if with_seq and self.spec.rule is Rule.HIGHEST_SEQ else F.lit(None)
+        days = [F.to_date(self.spec.key[0]).alias(name) for name in self._days]
         kept = rows.where(filled(*self.spec.key))
-        return kept.select(*self.spec.schema.names, seq.alias("seq"), *days)
+        return kept.select(*self.spec.schema.names, seq.cast(LONG).alias("seq"), *days)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Give each day few files (a large day is split), sorted so that lookups can skip."""
-        if self._days:
-            rows = rows.hint("rebalance", DAY_COLUMN)
-        return rows.sortWithinPartitions(*self._days, *self.spec.key)
+    def _save_snapshot(self, rows: DataFrame, reach: int) -> Write:
+        """Store ``rows`` sorted by key, so that lookups can skip most of each file.
 
-    def _layout(self, through: Write | None = None) -> tuple[list[_Part], list[Write]]:
-        """Return the table's parts, and the logged writes that no snapshot covers yet."""
+        Ranges of keys give every day few files and share a busy day out evenly. The label holds
+        ``reach``, the last logged write that is covered, so that both appear in one step.
+        """
+        if self._days:
+            rows = rows.repartitionByRange(*self.spec.key)
+        in_order = rows.sortWithinPartitions(*self._days, *self.spec.key)
+        return self._snapshots.append(in_order, f"{reach}-{uuid.uuid4().hex}")
+
+    def _writes(self) -> tuple[list[Write], list[Write]]:
+        """Return the snapshots, and the logged writes that none of them covers."""
+        if not self._log.folder.exists():
+            raise FileNotFoundError(f"No table has been created at {self._log.folder.location}")
         snapshots = self._snapshots.writes()
-        pending = self._log.writes(after=int(snapshots[-1].label) if snapshots else 0)
-        pending = [write for write in pending if through is None or write <= through]
+        return snapshots, self._log.writes(after=_reach(snapshots))
+
+    def _parts(self, snapshots: Sequence[Write], pending: Sequence[Write]) -> list[_Part]:
         parts: dict[str, _Part] = defaultdict(_Part)
         for write in snapshots:
-            for name in self._part_names(self._snapshots, write):
-                parts[name].snapshot = f"{write.folder}/{name}"
+            for day, folder in self._folders_of(self._snapshots, write).items():
+                parts[day].snapshot = folder
         for write in pending:
-            for name in self._part_names(self._log, write):
-                parts[name].logged.append(f"{write.folder}/{name}")
-        return list(parts.values()), pending
-
-    def _part_names(self, log: WriteLog, write: Write) -> list[str]:
-        return log.folder.names(f"{DAY_COLUMN}=", write.folder) if self._days else [""]
+            for day, folder in self._folders_of(self._log, write).items():
+                parts[day].logged.append(folder)
+        return list(parts.values())
+
+    def _folders_of(self, log: WriteLog, write: Write) -> dict[str, str]:
+        if not self._days:
+            return {"all days": write.folder}
+        days = log.folder.names(f"{DAY_COLUMN}=", write.folder)
+        return {day: f"{write.folder}/{day}" for day in days}
+
+    def _current(self) -> DataFrame:
+        """Fold only the parts that may hold a key twice; the others are read without a shuffle."""
+        parts = self._parts(*self._writes())
+        plain = [part for part in parts if self._holds_keys_once(part)]
+        mixed = [part for part in parts if not self._holds_keys_once(part)]
+        if not mixed:
+            return self._as_stored(plain)
+        folded = self._fold(self._scan(mixed))
+        return folded.unionByName(self._as_stored(plain)) if plain else folded
 
     def _holds_keys_once(self, part: _Part) -> bool:
         lone_write = part.snapshot is None and len(part.logged) == 1
-        return not part.logged or (lone_write and not self.spec.sequenced)
+        return not part.logged or (lone_write and self.spec.rule is not Rule.HIGHEST_SEQ)
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         """Return every stored version of the parts' rows; ``write`` is 0 in a snapshot."""
@@ -151,35 +179,18 @@ class KeyedTable:
         folders = [part.snapshot for part in parts if part.snapshot]
         if not folders:
             return logged
-        return logged.union(self._snapshots.read_folders(folders).withColumn("write", F.lit(0)))
+        stored = self._snapshots.read_folders(folders).drop("outcome")
+        return logged.unionByName(stored.withColumn("write", F.lit(0)))
 
     def _as_stored(self, parts: Sequence[_Part]) -> DataFrame:
-        rows = self._scan(parts)
-        return self._described(rows.withColumns({"new": rows["write"] > 0, "same": F.lit(True)}))
-
-    def _folded(self, parts: Sequence[_Part]) -> DataFrame:
-        values = F.struct(*self.spec.values)
-        precedence = F.struct("seq", "write")
-        same = F.equal_null("last", "first") if self.spec.values else F.lit(True)
-        return self._described(
-            self._scan(parts)
-            .groupBy(*self.spec.key, *self._days)
-            .agg(
-                F.max(precedence).alias("winner"),
-                F.max_by(values, precedence).alias("last"),
-                F.min_by(values, "write").alias("first"),
-                (F.min("write") > 0).alias("new"),
-            )
-            .select(*self.spec.key, *self._days, "winner.*", "last.*", "new", same.alias("same"))
-        )
-
-    def _described(self, rows: DataFrame) -> DataFrame:
-        held_in = F.when(rows["write"] > 0, "log").otherwise("snapshot")
-        outcome = F.when(rows["new"], "inserted").when(rows["same"], "unchanged")
-        return rows.select(
-            *self.spec.schema.names,
-            *self._days,
-            "seq",
-            held_in.alias("held_in"),
-            outcome.otherwise("updated").alias("outcome"),
-        )
+        outcome = F.when(F.col("write") > 0, "inserted").otherwise("unchanged")
+        return self._scan(parts).withColumn("outcome", outcome)
+
+    def _fold(self, versions: DataFrame) -> DataFrame:
+        key = [*self.spec.key, *self._days]
+        return fold_versions(versions, key, self.spec.values, add_up=self.spec.rule is Rule.SUM)
+
+
+def _reach(snapshots: Sequence[Write]) -> int:
+    """Return the number of the last logged write that the snapshots cover."""
+    return int(snapshots[-1].label.partition("-")[0]) if snapshots else 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from pagetide.schemas import TEXT, extend
 from pagetide.store.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 
 class Write(NamedTuple):
     """One append: its position in the log and the label that its writer gave it."""
@@ -22,6 +25,7 @@ class Write(NamedTuple):
 
     @property
     def folder(self) -> str:
+        """The name of the folder that holds the rows."""
         return f"write={self.number:010d}-{self.label}"
 
 
@@ -40,16 +44,12 @@ class WriteLog:
         self._split_by = list(split_by)
         self.folder = Folder(spark, location)
 
-    def create(self) -> WriteLog:
-        """Make the log if it is absent."""
-        self.folder.create()
-        return self
-
     def append(self, rows: DataFrame, label: str | None = None) -> Write:
         """Add ``rows``, unless a write with this ``label`` is complete already."""
         attempts = self.attempts()
         for write in attempts:
             if write.label == label and self._is_complete(write):
+                logger.info("Skipped the repeat of %s/%s", self.folder.location, write.folder)
                 return write
         write = Write(attempts[-1].number + 1 if attempts else 1, label or uuid.uuid4().hex)
         (
@@ -57,28 +57,31 @@ class WriteLog:
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(f"{self.folder.location}/{write.folder}", partitionBy=self._split_by)
         )
+        logger.info("Stored %s/%s", self.folder.location, write.folder)
         return write
 
     def attempts(self) -> list[Write]:
         """List every write that was begun, oldest first."""
-        if not self.folder.exists():
-            raise FileNotFoundError(f"No table has been created at {self.folder.location}")
-        names = (name.removeprefix("write=").partition("-") for name in self.folder.names("write="))
-        return [Write(int(number), label) for number, _, label in names]
+        names = self.folder.names("write=") if self.folder.exists() else []
+        pieces = (name.removeprefix("write=").partition("-") for name in names)
+        return [Write(int(number), label) for number, _, label in pieces]
 
     def writes(self, after: int = 0) -> list[Write]:
         """List the complete writes numbered above ``after``, oldest first."""
         later = (write for write in self.attempts() if write.number > after)
         return [write for write in later if self._is_complete(write)]
 
-    def read(self) -> DataFrame:
-        """Return the rows of all complete writes."""
-        return self.read_folders([write.folder for write in self.writes()]).drop("write")
+    def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
+        """Return the rows of the given ``writes``, by default of all complete ones."""
+        chosen = self.writes() if writes is None else writes
+        return self.read_folders([write.folder for write in chosen]).drop("write")
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """Return the rows below some of the log's folders, with the number of their ``write``."""
         root = self.folder.location
-        reader = self._spark.read.schema(extend(self._schema, write=TEXT)).option("basePath", root)
+        reader = self._spark.read.schema(extend(self._schema, write=TEXT))
+        if folders:
+            reader = reader.option("basePath", root)
         rows = reader.parquet(*(f"{root}/{folder}" for folder in folders))
         number = F.substring_index("write", "-", 1).cast("long")
         return rows.select(*self._schema.names, number.alias("write"))

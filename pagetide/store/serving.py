@@ -1,81 +1,58 @@
-"""The five serving tables, each keyed for the question it answers, and the quarantine."""
+"""The five serving tables of one store, and its quarantine."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.schemas import BYTES, FLAG, INT, LONG, TEXT, TIME, record
+from pagetide.schemas import BYTES, INT, LONG, TEXT, record
 from pagetide.session import run_together
-from pagetide.store.keyed import KeyedTable, TableSpec
+from pagetide.store.cassandra import CassandraTable, Keyspace
+from pagetide.store.keyed import KeyedTable
 from pagetide.store.log import WriteLog
-
-DOMAIN_TABLE = TableSpec(
-    "domain_table",
-    record(domain=TEXT, page_id=LONG),
-    key=("domain", "page_id"),
-    sequenced=True,
-)
-USER_TABLE = TableSpec(
-    "user_table",
-    record(user_id=LONG, page_id=LONG, page_title=TEXT),
-    key=("user_id", "page_id"),
-    sequenced=True,
-)
-# The page is not in this key: pages that one user creates at the same time collapse into one row.
-USER_TIME_TABLE = TableSpec(
-    "user_time_table",
-    record(user_id=LONG, user_text=TEXT, page_id=LONG, rev_timestamp=TIME, page_title=TEXT),
-    key=("rev_timestamp", "user_id", "user_text"),
-    by_day="rev_timestamp",
-    sequenced=True,
-)
-# Ids are counted per domain, so pages of different domains overwrite each other here.
-PAGE_TABLE = TableSpec(
-    "page_table",
-    record(page_id=LONG, page_title=TEXT),
-    key=("page_id",),
-    sequenced=True,
-)
-PAGE_TIME_TABLE = TableSpec(
-    "page_time_table",
-    record(rev_timestamp=TIME, domain=TEXT, page_id=LONG, user_is_bot=FLAG),
-    key=("rev_timestamp", "page_id"),
-    by_day="rev_timestamp",
-    sequenced=True,
-)
-SERVING_TABLES = (DOMAIN_TABLE, USER_TABLE, USER_TIME_TABLE, PAGE_TABLE, PAGE_TIME_TABLE)
+from pagetide.tables import SERVING_TABLES, TableSpec
 
 CHECKED_RECORD = record(
     seq=LONG, msg_topic=TEXT, msg_partition=INT, msg_offset=LONG, reason=TEXT, msg_value=BYTES
 )
 
 
+def open_tables(
+    spark: SparkSession, location: str, specs: Iterable[TableSpec], keyspace: Keyspace | None
+) -> dict[str, KeyedTable | CassandraTable]:
+    """Return tables by name: those of the ``keyspace`` if one is given, else below ``location``."""
+    if keyspace:
+        return {spec.name: CassandraTable(spark, keyspace, spec) for spec in specs}
+    return {spec.name: KeyedTable(spark, location, spec) for spec in specs}
+
+
 class ServingStore:
-    """The serving tables below one location, with the records that they couldn't all take."""
+    """The serving tables, with the records that they couldn't all take."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
-        self.tables = {spec.name: KeyedTable(spark, location, spec) for spec in SERVING_TABLES}
+    def __init__(
+        self, spark: SparkSession, location: str, keyspace: Keyspace | None = None
+    ) -> None:
+        self.spark = spark
+        self.tables = open_tables(spark, location, SERVING_TABLES, keyspace)
         self.quarantine = WriteLog(spark, f"{location}/quarantine", CHECKED_RECORD)
 
     def create(self) -> ServingStore:
         """Make whichever tables are absent."""
-        for table in (*self.tables.values(), self.quarantine):
+        for table in self.tables.values():
             table.create()
         return self
 
     def load(self, contents: Mapping[str, DataFrame]) -> None:
-        """Start tables from existing rows, given by table name."""
+        """Start tables on Parquet from existing rows, given by table name."""
         loads = [partial(self.tables[name].load, rows) for name, rows in contents.items()]
-        run_together(self._spark, loads)
+        run_together(self.spark, loads)
+
+    def upserts(self, events: DataFrame, label: str | None = None) -> list[Callable[[], object]]:
+        """Return the five writes that put ``events`` into the tables, to be run side by side."""
+        return [partial(table.upsert, events, label) for table in self.tables.values()]
 
     def read(self, name: str) -> DataFrame:
         """Return a serving table."""
         return self.tables[name].read()
-
-    def compact(self) -> None:
-        """Fold every table's log into its snapshot."""
-        run_together(self._spark, [table.compact for table in self.tables.values()])

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.functions.times import parse_event_time
-from pagetide.operators.decode import with_event
+from pagetide.operators.decode import flat_columns, with_event
 from pagetide.schemas import DATE, EVENT, LONG, extend
+from pagetide.session import run_together
+from pagetide.store.serving import ServingStore
 from pagetide.streaming import runner
+from pagetide.tables import SERVED_COLUMNS
 
 ARCHIVED_EVENT = extend(EVENT, seq=LONG, rev_date=DATE)
 
@@ -40,6 +45,17 @@ class EventArchive:
         """Return the archived events. A filter on ``rev_date`` skips the other days' folders."""
         return self._spark.read.schema(ARCHIVED_EVENT).parquet(self._events)
 
+    def replay(self, store: ServingStore, since: date | None = None) -> None:
+        """Write the archived events, or those created from a day on, into the serving tables.
+
+        This rebuilds a store after the log has expired, or fills its holes: events keep their
+        ``seq``, so in tables on Parquet they don't overwrite newer rows. No JSON is parsed, and
+        each table reads only its own columns.
+        """
+        archived = self.read() if since is None else self.read().where(F.col("rev_date") >= since)
+        events = archived.withColumns(flat_columns(SERVED_COLUMNS))
+        run_together(self._spark, store.create().upserts(events))
+
     def summary(self) -> DataFrame:
         """Return the number, page bytes and ``seq`` range of the events per day and domain."""
         return (

@@ -11,9 +11,9 @@ from pagetide.functions.times import MINUTE
 from pagetide.operators.joins import rows_that_may_match
 from pagetide.operators.ordered import short_spans, with_run_number
 from pagetide.schemas import LONG, TEXT, TIME, record
-from pagetide.store.keyed import TableSpec
-from pagetide.streaming.counts import CREATION, first_sightings
 from pagetide.streaming.runner import Batch, LiveView
+from pagetide.streaming.sightings import first_sightings
+from pagetide.tables import TableSpec
 
 BOT = ["user_id", "domain"]
 
@@ -45,7 +45,7 @@ class BotRuns(LiveView):
         return self._runs.read().where(F.col("created_pages") > 0)
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        return first_sightings(events.where("user_is_bot"), "user_id", *CREATION)
+        return first_sightings(events.where("user_is_bot"), *BOT, "page_id", "rev_timestamp")
 
     def _apply(self, batch: Batch) -> None:
         pages = F.count("*").alias("created_pages")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.operators.joins import lookup_join, rows_that_may_match
+from pagetide.operators.joins import rows_that_may_match, salted_join
 from pagetide.operators.ordered import even_chunks, with_previous
 from pagetide.schemas import LONG, TEXT, record
 from pagetide.store.log import WriteLog
-from pagetide.store.serving import PAGE_TABLE
 from pagetide.streaming.runner import Batch, LiveView
+from pagetide.tables import PAGE_TABLE
 
 CHANGE = record(seq=LONG, page_id=LONG, outcome=TEXT, old_title=TEXT, new_title=TEXT)
 
@@ -23,7 +23,7 @@ class PageChanges(LiveView):
 
     def __init__(self, spark: SparkSession, location: str, page_table: DataFrame) -> None:
         super().__init__(spark, location)
-        self._changes = WriteLog(spark, f"{location}/changes", CHANGE).create()
+        self._changes = WriteLog(spark, f"{location}/changes", CHANGE)
         self._pages = self._table(PAGE_TABLE)
         self._pages.load(page_table)
 
@@ -38,10 +38,8 @@ class PageChanges(LiveView):
         stored = rows_that_may_match(pages, batch.rows, ["page_id"], batch.size).select(
             "page_id", F.col("seq").alias("stored_seq"), F.struct("page_title").alias("stored")
         )
-        newer = (
-            lookup_join(batch.rows.distinct(), stored, ["page_id"], "left")
-            .where(F.isnull("stored_seq") | (F.col("seq") > F.col("stored_seq")))
-        )
+        events = salted_join(batch.rows.distinct(), stored, ["page_id"], "left")
+        newer = events.where(F.isnull("stored_seq") | (F.col("seq") > F.col("stored_seq")))
         chunk = even_chunks(batch.rows, "seq")
         steps = with_previous(newer, ["page_id"], "seq", chunk, ["page_title"])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +12,17 @@ from pagetide.functions.times import HOUR, hour_as_of, hour_floor, time_literal
 from pagetide.operators.latest import filled
 from pagetide.operators.periods import before, between
 from pagetide.schemas import LONG, TEXT, TIME, extend, record
-from pagetide.store.keyed import TableSpec
+from pagetide.session import run_together
 from pagetide.store.log import WriteLog
 from pagetide.streaming.runner import Batch, LiveView
+from pagetide.tables import Rule, TableSpec
 
 ON_TIME = TableSpec(
     "on_time",
     record(rev_timestamp=TIME, domain=TEXT, page_id=LONG),
     key=("rev_timestamp", "domain", "page_id"),
-    by_day="rev_timestamp",
-    sequenced=True,
+    rule=Rule.HIGHEST_SEQ,
+    by_day=True,
 )
 PUBLISHED = TableSpec(
     "published",
@@ -42,7 +44,7 @@ class ClosedHours(LiveView):
         self._grace = grace
         self._on_time = self._table(ON_TIME)
         self._published = self._table(PUBLISHED)
-        self._late = WriteLog(spark, f"{location}/late", ARRIVAL).create()
+        self._late = WriteLog(spark, f"{location}/late", ARRIVAL)
 
     def read(self) -> DataFrame:
         return self._published.read()
@@ -62,8 +64,9 @@ class ClosedHours(LiveView):
         start_hour = hour_floor("rev_timestamp")
         closed_at = start_hour + F.lit(HOUR + self._grace)
         on_time = (F.col("arrived_at") < closed_at) & (start_hour >= time_literal(open_from))
-        self._late.append(batch.rows.where(~on_time), batch.label)
-        self._on_time.upsert(batch.rows.where(on_time), batch.label)
+        set_aside = partial(self._late.append, batch.rows.where(~on_time), batch.label)
+        keep = partial(self._on_time.upsert, batch.rows.where(on_time), batch.label)
+        run_together(self.spark, [set_aside, keep])
 
         last_closed = before(hour_as_of(clock - self._grace))
         counts = (

@@ -1,7 +1,8 @@
-"""Live versions of the reports and of the domain list.
+"""Live versions of the three reports.
 
-Repeats are dropped against keyed state, and only the counts that changed are written, so a batch
-costs what its own rows cost. No event is too late, which means that the state is never trimmed.
+Repeats are dropped against keyed state, and a batch adds only its own counts to the stored ones,
+so it costs what its own rows cost. No event is too late, which means that the state of a few
+dozen bytes per creation is never trimmed.
 """
 
 from __future__ import annotations
@@ -10,43 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.joins import rows_that_may_match
-from pagetide.operators.latest import filled
-from pagetide.operators.periods import in_sliding_windows
-from pagetide.operators.ranking import top_creators
-from pagetide.reports.build import WINDOW
+from pagetide.operators.periods import in_hours
+from pagetide.operators.ranking import TOP_CREATORS, top_creators
+from pagetide.operators.windows import WINDOW, listed_ends, touched_windows, window_totals
 from pagetide.reports.store import DOMAIN_BOT_STATS, DOMAIN_STATS, REPORT_HOURS, USER_STATS
 from pagetide.schemas import INT, LONG, TEXT, TIME, record
-from pagetide.store.keyed import TableSpec
 from pagetide.streaming.runner import Batch, LiveView
+from pagetide.streaming.sightings import first_sightings
+from pagetide.tables import Rule, TableSpec
 
 CREATION = ("domain", "page_id", "rev_timestamp")
 
 DOMAIN_COUNTS = TableSpec(
     "domain_counts",
     record(start_hour=TIME, end_hour=TIME, domain=TEXT, created_pages=LONG),
-    key=("start_hour", "domain"),
+    key=(*WINDOW, "domain"),
+    rule=Rule.SUM,
+)
+USER_HOURS = TableSpec(
+    "user_hours",
+    record(start_hour=TIME, user_id=LONG, created_pages=LONG),
+    key=("start_hour", "user_id"),
+    rule=Rule.SUM,
+    by_day=True,
 )
 # A list never gets shorter, so writing its places again replaces it.
 TOP_USERS = TableSpec(
     "top_users",
     record(start_hour=TIME, end_hour=TIME, place=INT, user_id=LONG, created_pages=LONG),
-    key=("start_hour", "place"),
-)
-DIRECTORY = TableSpec(
-    "directory", record(domain=TEXT, page_count=LONG, new_pages=LONG), key=("domain",)
+    key=(*WINDOW, "place"),
 )
 
 
-def first_sightings(events: DataFrame, *columns: str) -> DataFrame:
-    """Pass on each wholly non-null combination of ``columns`` the first time it is seen."""
-    return events.where(filled(*columns)).select(*columns).dropDuplicates()
-
-
-def _window_counts(creations: DataFrame, key: str, hours: int) -> DataFrame:
-    windowed = in_sliding_windows(creations, "rev_timestamp", hours)
-    return windowed.groupBy(*WINDOW, key).agg(F.count("*").alias("created_pages"))
-
-
 class DomainHourlyCounts(LiveView):
     """Distinct creations per domain and clock hour."""
 
@@ -60,10 +56,10 @@ class DomainHourlyCounts(LiveView):
         return self._counts.read()
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        return _window_counts(first_sightings(events, *CREATION), "domain", self.hours)
+        return first_sightings(events, *CREATION)
 
     def _apply(self, batch: Batch) -> None:
-        self._counts.upsert(batch.rows, batch.label)
+        self._counts.upsert(_counted(batch.rows, "domain", self.hours), batch.label)
 
 
 class BotWindowCounts(DomainHourlyCounts):
@@ -78,55 +74,35 @@ class BotWindowCounts(DomainHourlyCounts):
 class TopUsers(LiveView):
     """The top 20 creators per sliding six-hour window. Pages of the same second all count."""
 
+    hours = REPORT_HOURS[USER_STATS]
+
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
+        self._user_hours = self._table(USER_HOURS)
         self._lists = self._table(TOP_USERS)
 
     def read(self) -> DataFrame:
         return self._lists.read()
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        creations = first_sightings(events, "user_id", *CREATION)
-        return _window_counts(creations, "user_id", REPORT_HOURS[USER_STATS])
+        return first_sightings(events, "user_id", *CREATION)
 
     def _apply(self, batch: Batch) -> None:
-        """Counts only grow, so a new list comes from the old one and the counts that changed."""
-        risen = top_creators(batch.rows, *WINDOW)
-        listed = self._lists.read().join(risen, "start_hour", "semi")
-        contenders = (
-            risen.unionByName(listed)
-            .groupBy(*WINDOW, "user_id")
-            .agg(F.max("created_pages").alias("created_pages"))
-        )
-        self._lists.upsert(top_creators(contenders, *WINDOW), batch.label)
+        """Counts only grow, so just the listed users and those of the batch can be on a list."""
+        self._user_hours.upsert(_counted(batch.rows, "user_id", 1), batch.label)
+        hourly = self._user_hours.read().withColumnRenamed("start_hour", "hour")
 
+        ends = listed_ends(touched_windows(batch.rows, "rev_timestamp", self.hours))
+        if ends is not None:
+            listed = in_hours(self._lists.read(), "end_hour", ends)
+            contenders = batch.rows.select("user_id").union(listed.select("user_id"))
+            most = batch.size + TOP_CREATORS * len(ends)
+            hourly = rows_that_may_match(hourly, contenders, ["user_id"], most)
 
-class DomainDirectory(LiveView):
-    """Every domain with its page count, over a fixed ``domain_table`` and the events since."""
+        pages = F.col("created_pages")
+        counts = window_totals(hourly, "hour", "user_id", self.hours, ends, created_pages=pages)
+        self._lists.upsert(top_creators(counts, *WINDOW), batch.label)
 
-    PAGE = ["domain", "page_id"]
 
-    def __init__(self, spark: SparkSession, location: str, domain_table: DataFrame) -> None:
-        super().__init__(spark, location)
-        self._known_pages = domain_table
-        self._directory = self._table(DIRECTORY)
-        self._directory.load(
-            domain_table.groupBy("domain").agg(
-                F.count_distinct("page_id").alias("page_count"), F.lit(0).alias("new_pages")
-            )
-        )
-
-    def read(self) -> DataFrame:
-        is_new = F.col("page_count") == F.col("new_pages")
-        return self._directory.read().withColumn("is_new", is_new)
-
-    def _prepare(self, events: DataFrame) -> DataFrame:
-        return first_sightings(events, *self.PAGE)
-
-    def _apply(self, batch: Batch) -> None:
-        known = rows_that_may_match(self._known_pages, batch.rows, self.PAGE, batch.size)
-        added = batch.rows.join(known, self.PAGE, "anti").groupBy("domain").count()
-        raised = added.join(self._directory.read(), "domain", "left").withColumns(
-            {name: F.coalesce(name, F.lit(0)) + F.col("count") for name in DIRECTORY.values}
-        )
-        self._directory.upsert(raised, batch.label)
+def _counted(creations: DataFrame, key: str, hours: int) -> DataFrame:
+    return window_totals(creations, "rev_timestamp", key, hours, created_pages=F.lit(1))

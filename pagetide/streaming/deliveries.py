@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pagetide.schemas import LONG, TEXT, TIME, record
 from pagetide.store.log import WriteLog
 from pagetide.streaming.runner import Batch, LiveView
+from pagetide.streaming.sightings import first_seen_now, with_batch_start
 
 DELIVERY = record(
     seq=LONG, event_id=TEXT, domain=TEXT, page_id=LONG, page_title=TEXT, rev_timestamp=TIME
@@ -22,26 +23,19 @@ class FirstDeliveries(LiveView):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self._passed = WriteLog(spark, f"{location}/passed", DELIVERY).create()
+        self._passed = WriteLog(spark, f"{location}/passed", DELIVERY)
 
     def read(self) -> DataFrame:
         return self._passed.read()
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        """``dropDuplicates`` keeps any row of a batch, so the first one is found by aggregating.
-
-        In a stream ``current_timestamp`` is the recorded start of the batch. An id is new exactly
-        when the first and the last batch that held it are the same.
-        """
-        identified = events.withColumns(
-            {"event_id": F.col("meta.id"), "batch": F.current_timestamp()}
-        )
         stand_in = F.when(F.isnull("event_id"), F.col("seq")).alias("stand_in")
         return (
-            identified.groupBy("event_id", stand_in)
+            with_batch_start(events.withColumn("event_id", F.col("meta.id")))
+            .groupBy("event_id", stand_in)
             .agg(
                 F.min_by(F.struct(*DELIVERY.names), "seq").alias("first"),
-                (F.min("batch") == F.max("batch")).alias("is_new"),
+                first_seen_now().alias("is_new"),
             )
             .where("is_new")
             .select("first.*")

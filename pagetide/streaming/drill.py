@@ -12,8 +12,9 @@ from pagetide.sources.files import stream_folder
 from pagetide.store.folders import Folder
 from pagetide.store.keyed import KeyedTable
 from pagetide.store.log import Write
-from pagetide.store.serving import PAGE_TABLE, ServingStore
+from pagetide.store.serving import ServingStore
 from pagetide.streaming.ingest import start_ingest
+from pagetide.tables import PAGE_TABLE
 
 DRILL_BATCHES = 3
 
@@ -40,7 +41,8 @@ def rehearse_restart(records: DataFrame, store_location: str, work: str) -> None
     """Ingest the captured ``records`` in a few batches, with a stop and a restart on the way.
 
     The stop comes when a batch has reached every table but one and later records are unread.
-    The restart is the ordinary ingest. ``work`` is an unused folder for the batches and progress.
+    The restart is the ordinary ingest, and a second one must find nothing to do. ``work`` is an
+    unused folder for the batches and the progress.
     """
     spark = records.sparkSession
     inbox, progress = f"{work}/inbox", f"{work}/progress"
@@ -57,4 +59,10 @@ def rehearse_restart(records: DataFrame, store_location: str, work: str) -> None
     except StreamingQueryException as stop:
         if PlannedOutage.__name__ not in str(stop):
             raise
-    start_ingest(stream, ServingStore(spark, store_location), progress).awaitTermination()
+
+    store = ServingStore(spark, store_location)
+    start_ingest(stream, store, progress).awaitTermination()
+    idle = start_ingest(stream, store, progress)
+    idle.awaitTermination()
+    if any(batch.numInputRows for batch in idle.recentProgress):
+        raise RuntimeError("The ingest read records again after it had caught up")

@@ -12,16 +12,7 @@ from pagetide.operators.decode import decode_and_check
 from pagetide.session import run_together
 from pagetide.store.serving import CHECKED_RECORD, ServingStore
 from pagetide.streaming.runner import Batch, start_batches
-
-SERVED_COLUMNS = (
-    "domain",
-    "user_id",
-    "user_text",
-    "page_id",
-    "rev_timestamp",
-    "page_title",
-    "user_is_bot",
-)
+from pagetide.tables import SERVED_COLUMNS
 
 
 def start_ingest(
@@ -48,7 +39,6 @@ def served_events(records: DataFrame) -> DataFrame:
 
 
 def _store_batch(store: ServingStore, batch: Batch) -> None:
-    writes = [partial(table.upsert, batch.rows, batch.label) for table in store.tables.values()]
     faulty = batch.rows.where(F.isnotnull("reason"))
-    writes.append(partial(store.quarantine.append, faulty, batch.label))
-    run_together(batch.rows.sparkSession, writes)
+    set_aside = partial(store.quarantine.append, faulty, batch.label)
+    run_together(batch.rows.sparkSession, [*store.upserts(batch.rows, batch.label), set_aside])

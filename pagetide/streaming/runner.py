@@ -6,23 +6,30 @@ without, it works off what has arrived and stops. Either way the next start goes
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pagetide.store.keyed import KeyedTable, TableSpec
+from pagetide.session import temporary_settings
+from pagetide.store.keyed import KeyedTable
+from pagetide.tables import TableSpec
 
-# State grows with the number of events, so it is kept on disk rather than on the heap.
+logger = logging.getLogger(__name__)
+
+# State grows with the number of events, so it is kept on disk unless the session says otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark turns adaptive execution off in a stream with state. What is done with a finished batch
+# has no state, and needs it so that a small batch is written as a few files.
+BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 BATCHES_PER_COMPACTION = 24
 
 
@@ -56,13 +63,18 @@ def start_batches(
         job_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         rows.persist()
         try:
-            size = rows.count()
-            if size:
-                handle(Batch(rows, size, f"{job_id}-{batch_id}"))
+            batch = Batch(rows, rows.count(), f"{job_id}-{batch_id}")
+            logger.info("Batch %s has %d rows", batch.label, batch.size)
+            if batch.size:
+                with temporary_settings(rows.sparkSession, BATCH_SETTINGS):
+                    handle(batch)
         finally:
             rows.unpersist()
 
-    with _state_on_disk(stream.sparkSession):
+    spark = stream.sparkSession
+    unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
+    # A query copies the session's settings as it starts.
+    with temporary_settings(spark, unset):
         writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
         return start(writer, progress, every)
 
@@ -84,6 +96,10 @@ class LiveView(ABC):
         self.start(events).awaitTermination()
         return self.read()
 
+    def superseded(self) -> list[str]:
+        """List the folders that the view no longer reads, for a retention policy to remove."""
+        return [folder for table in self._tables for folder in table.superseded()]
+
     @abstractmethod
     def read(self) -> DataFrame:
         """Return the stored result."""
@@ -94,7 +110,7 @@ class LiveView(ABC):
 
     @abstractmethod
     def _apply(self, batch: Batch) -> None:
-        """Store one batch. A table that the step reads must be the last one it writes."""
+        """Store one batch. It may come again when only some of its writes have been made."""
 
     def _table(self, spec: TableSpec) -> KeyedTable:
         self._tables.append(KeyedTable(self.spark, self.location, spec).create())
@@ -104,16 +120,3 @@ class LiveView(ABC):
         self._apply(batch)
         for table in self._tables:
             table.compact(min_writes=BATCHES_PER_COMPACTION)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session whichever state settings it lacks; a query copies them as it starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

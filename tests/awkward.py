@@ -8,7 +8,7 @@ import random
 from datetime import timedelta
 
 from pagetide.reads import bulk
-from pagetide.store.serving import SERVING_TABLES
+from pagetide.tables import SERVING_TABLES
 from tests.support import at
 
 DOMAINS = ["a.example", "A.example", "a.example ", "b.example", "", "￮.example", "😀.example"]
@@ -95,8 +95,10 @@ class _Dice(random.Random):
 def awkward_tables(seed):
     """Return the rows of every table, by table name."""
     dice = _Dice(seed)
-    events = sorted((dice.event() for _ in range(1200)), key=lambda event: event["arrived_at"])
-    creations = [{**event, "seq": seq} for event, seq in zip(events, dice.rising(1200))]
+    held_up = {"rev_timestamp": at("06 12:00"), "arrived_at": at("07 00:00")}
+    events = [dice.event() for _ in range(1200)] + [dice.event() | held_up for _ in range(12)]
+    events.sort(key=lambda event: event["arrived_at"])
+    creations = [{**event, "seq": seq} for event, seq in zip(events, dice.rising(len(events)))]
     tables = {
         "page_creations": creations + dice.sample(creations, 60),
         "feed_records": [_feed_record(dice, seq) for seq in dice.rising(400)],
@@ -111,6 +113,8 @@ def awkward_tables(seed):
         tables[spec.name] = [row for row in complete if dice.random() < 0.85]
     for rows in tables.values():
         dice.shuffle(rows)
+    for number, endpoint in enumerate(list(bulk.REPORT_ENDPOINTS) * 40, start=500):
+        tables["read_requests"].append({**_request(dice, number), "endpoint": endpoint})
     return tables
 
 

@@ -3,7 +3,6 @@
 import json
 import uuid
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -40,14 +39,17 @@ def write_tables(folder, files=1, **tables):
 
 def frame(spark, name, rows):
     """Return rows of the table ``name``, given as dicts or tuples, as a DataFrame."""
-    return spark.createDataFrame(rows, TABLE_SCHEMAS[name])
+    schema = TABLE_SCHEMAS[name]
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
 def payload(page_id=1, domain="a.example", user_id=7, user_text="Ann", bot=False, **fields):
     """Return a sound payload, changed as given."""
     performer = {"user_id": user_id, "user_text": user_text, "user_is_bot": bot}
     event = {"meta": {"domain": domain}, "page_id": page_id, "performer": performer}
-    return json.dumps({"page_title": "Title", "rev_timestamp": "2025-03-07T10:00:00Z", **event, **fields})
+    usual = {"page_title": "Title", "rev_timestamp": "2025-03-07T10:00:00Z"}
+    return json.dumps(usual | event | fields)
 
 
 def topic_record(seq, value):
@@ -69,7 +71,8 @@ def duck(data_dir):
     for name in TABLE_SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -100,19 +103,6 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a while."""
-    earlier = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
-
-
 def data_files(folder):
     """Return the Parquet files below ``folder``."""
     return set(Path(folder).rglob("*.parquet"))

@@ -1,3 +1,5 @@
+"""The command line."""
+
 import json
 
 import pytest
@@ -5,6 +7,8 @@ import pytest
 from pagetide import cli
 from tests.support import at, payload, write_file
 
+PAGES = [payload(1, bot=True), payload(2, page_title=None, rev_timestamp="2025-03-07T13:00:00Z")]
+
 
 @pytest.fixture
 def run(spark, capsys, monkeypatch):
@@ -19,8 +23,7 @@ def run(spark, capsys, monkeypatch):
 
 
 def test_the_commands_lead_from_a_feed_to_every_read(run, tmp_path):
-    pages = [payload(1, bot=True), payload(2, page_title=None, rev_timestamp="2025-03-07T13:00:00Z")]
-    feed = [{"seq": seq, "event": "message", "data": data} for seq, data in enumerate(pages)]
+    feed = [{"seq": seq, "event": "message", "data": data} for seq, data in enumerate(PAGES)]
     write_file(tmp_path / "feed", "feed_records", feed)
     write_file(tmp_path / "runs", "report_runs", [{"run_id": 1, "started_at": at("07 11:00")}])
     log, store = ("--log", tmp_path / "log"), ("--store", tmp_path / "store")
@@ -29,7 +32,7 @@ def test_the_commands_lead_from_a_feed_to_every_read(run, tmp_path):
     run("ingest", *log, *store, "--progress", tmp_path / "ingested")
     run("report", *store, "--as-of", "2025-03-07 14:00:20")
     run("backfill", *store, "--runs", tmp_path / "runs")
-    run("compact", *store)
+    run("settle", *store, "--as-of", "2025-03-07 09:00")
 
     def read(*question):
         return run("read", *question, *store)
@@ -54,6 +57,31 @@ def test_a_loaded_store_answers_like_the_tables_it_came_from(spark, run, awkward
     assert sorted(row.domain for row in saved) == sorted(row["domain"] for row in printed)
 
 
+def test_a_captured_feed_is_archived_and_replayed_from_a_day_on(run, tmp_path):
+    pages = [*PAGES, payload(3, rev_timestamp="2025-03-06T23:59:59Z")]
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "capture.txt").write_text("".join(f"data: {page}\n\n" for page in pages))
+    first, second = ("--store", tmp_path / "first"), ("--store", tmp_path / "second")
+    archive = ("--archive", tmp_path / "archive")
+
+    run("all-stages", "--feed", tmp_path / "feed", "--sse", *first)
+    run("archive", "--log", tmp_path / "first" / "messages", *archive)
+    run("replay", *archive, *second, "--since", "2025-03-07")
+    assert run("read", "article-count", "a.example", *first) == [{"page_count": 3}]
+    assert run("read", "article-count", "a.example", *second) == [{"page_count": 2}]
+
+
+def test_a_plan_takes_its_parameters_as_options(run, awkward_dir):
+    plan = ("plan", "active-users-in-range", "--data", awkward_dir)
+    assert run(*plan)
+    assert not run(*plan, "--start", "2025-03-09")
+
+
+def test_the_cql_of_all_eight_tables_is_printed(capsys):
+    cli.main(["cql", "--keyspace", "pages"])
+    assert capsys.readouterr().out.count("CREATE TABLE IF NOT EXISTS pages.") == 8
+
+
 def test_an_unreadable_time_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         cli.main(["read", "active-users", "last week", "2025-03-08", "--store", "unused"])

@@ -13,7 +13,8 @@ from pagetide.store.serving import ServingStore
 from pagetide.streaming import drill
 from pagetide.streaming.archive import EventArchive
 from pagetide.streaming.feed import start_publishing
-from pagetide.streaming.ingest import SERVED_COLUMNS, start_ingest
+from pagetide.streaming.ingest import start_ingest
+from pagetide.tables import SERVED_COLUMNS
 from tests.support import (
     assert_as_defined,
     bag,
@@ -68,7 +69,8 @@ def test_batch_borders_order_and_replays_do_not_change_the_store(
     records = awkward["topic_records"]
     ingest(records[:200])
     forget_last_commit(tmp_path / "progress")
-    ingest(records[200:350]).compact()
+    for table in ingest(records[200:350]).tables.values():
+        table.compact()
     store = ingest(records[350:])
 
     assert_as_defined(all_rows(store), "stream_ingest", awkward_dir)
@@ -167,12 +169,13 @@ def test_the_archive_holds_each_nested_event_once_under_its_utc_day(spark, tmp_p
 
 
 def test_merging_the_same_events_again_leaves_the_table_as_it_is(spark, awkward_dir, tmp_path):
-    upsert_user_time_table(spark, awkward_dir, str(tmp_path))
+    first = upsert_user_time_table(spark, awkward_dir, str(tmp_path))
     again = upsert_user_time_table(spark, awkward_dir, str(tmp_path))
-    assert_as_defined(again, "upsert_user_time_table", awkward_dir)
+    assert_as_defined(first, "upsert_user_time_table", awkward_dir)
+    assert bag(again) == bag((*row[:-1], "unchanged") for row in first.collect())
 
 
-def test_the_whole_system_can_be_run_again_after_a_stop_in_every_stage(spark, awkward_dir, tmp_path):
+def test_the_whole_system_can_be_rerun_after_a_stop_in_every_stage(spark, awkward_dir, tmp_path):
     feed_to_reports(spark, awkward_dir, str(tmp_path))
     for stage in ("publish", "ingest"):
         forget_last_commit(tmp_path / "progress" / stage)

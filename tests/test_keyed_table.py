@@ -1,3 +1,5 @@
+"""Keyed tables and the log that they are made of."""
+
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -6,9 +8,9 @@ from pyspark.sql import functions as F
 
 from pagetide.operators.periods import between, in_hours
 from pagetide.schemas import LONG, TEXT, extend, record
-from pagetide.store.keyed import KeyedTable, TableSpec
+from pagetide.store.keyed import KeyedTable
 from pagetide.store.log import WriteLog
-from pagetide.store.serving import PAGE_TABLE, PAGE_TIME_TABLE
+from pagetide.tables import PAGE_TABLE, PAGE_TIME_TABLE, Rule, TableSpec
 from tests.support import at, bag, data_files, executed_plan
 
 
@@ -25,7 +27,8 @@ def pages(spark, tmp_path):
 @pytest.fixture
 def by_time(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAGE_TIME_TABLE).create()
-    rows = [(at(f"0{day} 10:00"), "a", 9 - page, False, 0) for day in (5, 6, 7) for page in range(4)]
+    times = [at(f"0{day} 10:00") for day in (5, 6, 7)]
+    rows = [(time, "a", page, False, 0) for time in times for page in (9, 8, 7, 6)]
     table.load(rows_of(spark, PAGE_TIME_TABLE, rows))
     return table
 
@@ -54,6 +57,27 @@ def test_without_a_sequence_the_later_write_wins(spark, tmp_path):
     assert bag(table.read()) == bag([(1, "x"), (2, "z")])
 
 
+def test_counts_are_added_up_and_a_repeated_batch_counts_once(spark, tmp_path):
+    spec = TableSpec("counts", record(id=LONG, pages=LONG), key=("id",), rule=Rule.SUM)
+    table = KeyedTable(spark, str(tmp_path), spec).create()
+    table.upsert(rows_of(spark, spec, [(1, 5, 0), (2, 1, 0)]), "first")
+    table.compact()
+    table.upsert(rows_of(spark, spec, [(1, 5, 0), (2, 1, 0)]), "first")
+    table.upsert(rows_of(spark, spec, [(1, 2, 0), (3, 4, 0)]), "second")
+    assert bag(table.read()) == bag([(1, 7), (2, 1), (3, 4)])
+
+
+def test_a_merge_stores_the_whole_table_with_the_writes_logged_before_it(spark, pages):
+    stored = rows_of(spark, PAGE_TABLE, [(1, "kept", 0), (2, "old", 0)])
+    pages.upsert(rows_of(spark, PAGE_TABLE, [(3, "newest", 9)]))
+    events = rows_of(spark, PAGE_TABLE, [(2, None, 2), (3, "older", 8), (None, "keyless", 1)])
+
+    outcomes = [(1, "kept", "unchanged"), (2, None, "updated"), (3, "newest", "inserted")]
+    assert bag(pages.merge(events, start_from=stored)) == bag(outcomes)
+    assert bag(pages.read()) == bag(row[:2] for row in outcomes)
+    assert "Exchange" not in executed_plan(pages.read())
+
+
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(
     writes=st.lists(
@@ -76,7 +100,7 @@ def test_batching_replays_and_compaction_never_change_the_table(
 
 
 def test_a_labelled_write_happens_once_and_a_failed_one_not_at_all(spark, tmp_path):
-    log = WriteLog(spark, str(tmp_path), record(id=LONG)).create()
+    log = WriteLog(spark, str(tmp_path), record(id=LONG))
     numbers = spark.range(4)
     with pytest.raises(Exception, match="disk full"):
         log.append(numbers.where(F.assert_true(F.col("id") < 3, "disk full").isNull()), "batch-1")
@@ -145,5 +169,5 @@ def test_a_new_table_is_empty_but_a_mistyped_location_is_an_error(spark, pages,
 
 
 def test_only_a_key_column_can_split_a_table():
-    with pytest.raises(ValueError, match="must be in the key"):
-        TableSpec("pages", PAGE_TIME_TABLE.schema, key=("page_id",), by_day="rev_timestamp")
+    with pytest.raises(ValueError, match="must begin with a time"):
+        TableSpec("pages", PAGE_TIME_TABLE.schema, key=("page_id",), by_day=True)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from pagetide.operators import windows
 from pagetide.plans import live
 from pagetide.streaming import runner
 from pagetide.streaming.closed_hours import ClosedHours
@@ -77,6 +78,22 @@ def test_a_user_can_enter_the_list_of_an_old_window(deliver):
     assert one_list[0].created_pages == 2
 
 
+def test_top_users_are_the_same_when_a_batch_touches_too_many_windows_to_list(
+    spark, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(windows, "MAX_LISTED_HOURS", 1)
+    assert_as_defined(live.stream_top_users(spark, awkward_dir), "stream_top_users", awkward_dir)
+
+
+def test_a_stored_page_may_be_read_after_its_event(deliver, tmp_path):
+    view = "stream_domain_directory"
+    write_tables(tmp_path, domain_table=[])
+    events = [creation(1, "10:00"), creation(2, "10:00")]
+    assert bag(deliver(view, events)) == bag([("a", 2, 2, True)])
+    write_tables(tmp_path, domain_table=[{"domain": "a", "page_id": page} for page in (2, 3)])
+    assert bag(deliver(view, events)) == bag([("a", 3, 1, False)])
+
+
 def test_an_hour_is_published_when_it_closes_and_never_revised(spark, deliver, tmp_path):
     view = "stream_closed_hours"
     assert deliver(view, [creation(1, "10:05"), creation(2, "10:06", "11:59:59")]).count() == 0

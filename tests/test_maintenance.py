@@ -1,0 +1,62 @@
+"""The daily care of a store."""
+
+import shutil
+from itertools import count
+
+import pytest
+
+from pagetide.maintenance import settle, superseded_folders
+from pagetide.reports.jobs import ReportJob
+from pagetide.reports.store import ReportStore
+from pagetide.session import run_together
+from pagetide.store.serving import ServingStore
+from tests.support import at, bag, frame
+
+
+@pytest.fixture
+def serving(spark, tmp_path):
+    return ServingStore(spark, str(tmp_path / "store")).create()
+
+
+@pytest.fixture
+def create_page(spark, serving):
+    order = count()
+
+    def create(time, page_id, bot=True):
+        creator = {"user_id": 1, "user_text": "Ann", "user_is_bot": bot}
+        page = {"domain": "a", "page_id": page_id, "rev_timestamp": at(time)}
+        events = frame(spark, "page_creations", [{"seq": next(order), **creator, **page}])
+        run_together(spark, serving.upserts(events))
+
+    return create
+
+
+def test_settling_brings_reports_up_to_date_and_frees_old_folders(
+    spark, serving, create_page, tmp_path
+):
+    location = str(tmp_path / "store")
+    create_page("06 10:00", 1)
+    create_page("07 10:00", 2)
+    settle(spark, location, "2025-03-08")
+    create_page("07 10:00", 2, bot=False)
+    create_page("07 11:30", 3, bot=False)
+    settle(spark, location, "2025-03-08")
+
+    obsolete = superseded_folders(spark, location)
+    assert any(folder.endswith("day=2025-03-07") for folder in obsolete)
+    for folder in obsolete:
+        shutil.rmtree(folder)
+    assert superseded_folders(spark, location) == []
+
+    assert all(table.pending()[1] == [] for table in serving.tables.values())
+    assert {serving.read(name).count() for name in serving.tables} == {3}
+    rebuilt = ReportStore(spark, str(tmp_path / "rebuilt"))
+    ReportJob(rebuilt, serving.read).rebuild()
+    assert bag(ReportStore(spark, location).totals()) == bag(rebuilt.totals())
+
+
+def test_settling_stores_no_report_of_a_window_that_is_still_open(spark, create_page, tmp_path):
+    create_page("07 10:00", 1)
+    settle(spark, str(tmp_path / "store"), "2025-03-07 12:59")
+    totals = ReportStore(spark, str(tmp_path / "store")).totals()
+    assert {row.end_hour.hour for row in totals.collect()} == {11, 12}

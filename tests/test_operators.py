@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pagetide.operators import joins
 from pagetide.operators.graphs import connected_components, follow_links
 from pagetide.operators.ordered import even_chunks, with_previous, with_running_total
-from tests.support import bag, executed_plan, settings
+from pagetide.session import temporary_settings
+from tests.support import bag, executed_plan
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -29,15 +30,22 @@ def lookup(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-@pytest.mark.parametrize("lookup_rows", [None, 300])
-def test_a_lookup_join_equals_a_plain_join(facts, lookup, how, lookup_rows):
-    joined = joins.lookup_join(facts, lookup, ["key"], how, lookup_rows)
-    assert bag(joined) == bag(facts.join(lookup, "key", how))
+@pytest.mark.parametrize("join", [joins.lookup_join, joins.salted_join])
+def test_each_join_equals_a_plain_join(facts, lookup, how, join):
+    assert bag(join(facts, lookup, ["key"], how)) == bag(facts.join(lookup, "key", how))
+
+
+def test_bytes_decide_whether_a_lookup_is_broadcast_not_rows(spark, facts, lookup, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    wide = lookup.withColumn("text", F.repeat(F.lit("é"), 200))
+    with temporary_settings(spark, NO_BROADCAST):
+        assert "Broadcast" in executed_plan(joins.lookup_join(facts, lookup, ["key"]))
+        assert "Broadcast" not in executed_plan(joins.lookup_join(facts, wide, ["key"]))
 
 
 def test_a_lookup_too_large_to_broadcast_has_its_common_key_spread_out(spark, facts, lookup):
-    with settings(spark, NO_BROADCAST):
-        joined = joins.lookup_join(facts, lookup, ["key"], "left", joins.BROADCAST_ROWS + 1)
+    with temporary_settings(spark, NO_BROADCAST):
+        joined = joins.lookup_join(facts, lookup, ["key"], "left", joins.BROADCAST_BYTES + 1)
         assert "Broadcast" not in executed_plan(joined)
         per_task = bag(joined.select(F.spark_partition_id()))
     assert max(per_task.values()) < 0.2 * per_task.total()
@@ -46,12 +54,13 @@ def test_a_lookup_too_large_to_broadcast_has_its_common_key_spread_out(spark, fa
 def test_narrowing_a_table_keeps_every_match_and_broadcasts_only_few_keys(facts, lookup):
     narrowed = joins.rows_that_may_match(facts, lookup, ["key"], 300)
     assert bag(narrowed.select("id")) == bag(facts.join(lookup, "key").select("id"))
-    assert joins.rows_that_may_match(facts, lookup, ["key"], joins.BROADCAST_ROWS + 1) is facts
+    assert joins.rows_that_may_match(facts, lookup, ["key"], joins.BROADCAST_BYTES // 16 + 1) is facts
 
 
 def test_previous_values_and_running_totals_carry_across_chunks(spark):
     dice = random.Random(3)
-    series = {key: sorted(dice.sample(range(-500, 500), size)) for key, size in [("a", 200), ("b", 1), (None, 9)]}
+    sizes = {"a": 200, "b": 1, None: 9}
+    series = {key: sorted(dice.sample(range(-500, 500), size)) for key, size in sizes.items()}
     rows = spark.createDataFrame(
         [(key, position) for key, positions in series.items() for position in positions],
         "key string, position long",
@@ -83,11 +92,12 @@ def test_links_are_followed_through_long_chains_and_into_cycles(spark):
     assert bag(paths.where("NOT ended").select("node")) == bag((node,) for node in cycles)
 
 
-@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
-def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     chain = random.Random(5).sample(range(60), 60)
-    edges = [*itertools.pairwise(chain), *((199, leaf) for leaf in range(100, 199)), (7, 7), (300, 300)]
+    star = [(199, leaf) for leaf in range(100, 199)]
+    edges = [*itertools.pairwise(chain), *star, (7, 7), (300, 300)]
     roots = connected_components(spark.createDataFrame(edges * 2, "a long, b long"))
     assert bag(roots) == bag(
         [*((node, 0) for node in range(1, 60)), *((node, 100) for node in range(101, 200))]

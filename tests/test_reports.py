@@ -1,6 +1,10 @@
+"""Building, storing, correcting and reading the three reports."""
+
 import pytest
 
-from pagetide.reports import jobs, recent
+from pagetide.operators import windows
+from pagetide.plans import reports as plans
+from pagetide.reports import recent
 from pagetide.reports.jobs import ReportJob
 from pagetide.reports.store import DOMAIN_STATS, REPORT_HOURS, USER_STATS, ReportStore
 from pagetide.sources.files import read_table
@@ -103,13 +107,10 @@ def test_a_refresh_rewrites_only_the_touched_windows_and_equals_a_rebuild(spark,
     assert bag(refreshed.store.entries(with_titles=True)) == bag(rebuilt.store.entries(True))
 
 
-def test_a_schedule_too_long_to_list_gives_the_same_reports(
-    spark, awkward_dir, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(jobs, "MAX_LISTED_HOURS", 3)
-    job = ReportJob(ReportStore(spark, str(tmp_path)), lambda name: read_table(spark, awkward_dir, name))
-    job.run_schedule(read_table(spark, awkward_dir, "report_runs"))
-    assert_as_defined(job.store.totals(), "scheduled_report_runs", awkward_dir)
+@pytest.mark.parametrize("plan", ["scheduled_report_runs", "report_backfill", "report_refresh"])
+def test_hours_too_many_to_list_give_the_same_reports(spark, awkward_dir, monkeypatch, plan):
+    monkeypatch.setattr(windows, "MAX_LISTED_HOURS", 1)
+    assert_as_defined(getattr(plans, plan)(spark, awkward_dir), plan, awkward_dir)
 
 
 def test_title_lists_too_long_for_a_row_are_stored_apart_and_read_back_whole(
