@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.sizes import FIELD_BYTES
-from pagetide.session import checkpoint_and_measure
+from pagetide.session import checkpoint_and_measure, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
 MAX_SALTED_KEYS = 500
@@ -49,7 +49,7 @@ def salted_join(
     The salt is a hash of the row, so a retried task sends each row where it went before. Key
     columns must have the same types on both sides. ``how`` is inner, left, semi or anti.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(facts.sparkSession)
     key = F.xxhash64(*on)
     share = 1 / min(2 * partitions, MAX_SALTED_KEYS)
     is_common = key.isin(facts.select(key.alias("key")).freqItems(["key"], share).first()[0])

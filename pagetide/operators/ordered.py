@@ -14,13 +14,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import MINUTE, minutes_floor
+from pagetide.session import shuffle_partitions
+
+CHUNKS_PER_PARTITION = 4
 
 
 def even_chunks(rows: DataFrame, position: str) -> Column:
-    """Cut an integer ``position`` into about √span chunks that are about √span wide."""
-    low, high = rows.agg(F.min(position), F.max(position)).first()
-    span = 0 if low is None else high - low
-    return F.shiftright(position, span.bit_length() // 2)
+    """Cut a numeric ``position`` at its quantiles, into a few chunks per shuffle partition.
+
+    The chunks are about equally full, however the positions cluster. Each row finds its own by a
+    binary search of the borders.
+    """
+    depth = (CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
+    shares = [border / 2**depth for border in range(1, 2**depth)]
+    borders = F.lit(rows.approxQuantile(position, shares, relativeError=shares[0] / 2))
+
+    def advance(chunk: Column, step: Column) -> Column:
+        is_beyond = F.col(position) >= F.get(borders, chunk + step - 1)
+        return F.when(is_beyond, chunk + step).otherwise(chunk)
+
+    return F.aggregate(F.lit([2**level for level in reversed(range(depth))]), F.lit(0), advance)
 
 
 def with_previous(

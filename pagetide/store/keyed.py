@@ -53,7 +53,10 @@ class KeyedTable:
             self._save_snapshot(self._storable(rows, with_seq=False), reach=0)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> Write:
-        """Write ``rows``, skipping those with a null in the key; once only for each ``label``."""
+        """Write ``rows``, skipping those with a null in the key; once only for each ``label``.
+
+        Nothing is shuffled. Events come in order of arrival, so a task meets only a day or two.
+        """
         return self._log.append(self._storable(rows), label)
 
     def merge(self, rows: DataFrame, start_from: DataFrame | None = None) -> DataFrame:

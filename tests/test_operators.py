@@ -82,6 +82,11 @@ def test_previous_values_and_running_totals_carry_across_chunks(spark):
     )
 
 
+def test_chunks_are_even_when_positions_cluster(spark):
+    rows = spark.range(20_000).selectExpr("if(id < 5, id * 1000000000000000000, id) AS position")
+    assert max(bag(rows.select(even_chunks(rows, "position"))).values()) < 1000
+
+
 def test_links_are_followed_through_long_chains_and_into_cycles(spark):
     chain = {node: node + 1 for node in range(300)}
     cycles = {400: 400, 500: 501, 501: 502, 502: 503, 503: 501, 600: 601, 601: 600}
