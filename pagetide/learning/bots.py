@@ -67,7 +67,9 @@ def _traits() -> list[Column]:
 
     Bots fill in templates of middling size, so each amount also enters squared.
     """
-    logs = [F.log1p(F.greatest(name, F.lit(0))) - math.log(typical) for name, typical in AMOUNTS.items()]
+    logs = [
+        F.log1p(F.greatest(name, F.lit(0))) - math.log(typical) for name, typical in AMOUNTS.items()
+    ]
     flags = [
         F.col("rev_minor_edit"),
         F.col("page_is_redirect"),

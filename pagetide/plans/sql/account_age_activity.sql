@@ -7,7 +7,8 @@ aged AS (
         domain,
         user_id,
         (epoch_us(rev_timestamp) - CASE
-            WHEN regexp_matches(since, '[+-]\d\d:\d\d$') THEN epoch_us(try_cast(since AS TIMESTAMPTZ))
+            WHEN regexp_matches(since, '[+-]\d\d:\d\d$')
+                THEN epoch_us(try_cast(since AS TIMESTAMPTZ))
             ELSE epoch_us(try_cast(since AS TIMESTAMP))
         END) / 86400e6 AS days
     FROM registered

@@ -5,8 +5,12 @@ WITH RECURSIVE pairs AS (
     FROM page_creations
     WHERE user_id IS NOT NULL AND domain IS NOT NULL
 ),
-arcs AS (SELECT creator AS node, site AS neighbour FROM pairs UNION ALL SELECT site, creator FROM pairs),
-nodes AS (SELECT node, count(*) AS edge_count, count(*) OVER () AS node_count FROM arcs GROUP BY node),
+arcs AS (
+    SELECT creator AS node, site AS neighbour FROM pairs UNION ALL SELECT site, creator FROM pairs
+),
+nodes AS (
+    SELECT node, count(*) AS edge_count, count(*) OVER () AS node_count FROM arcs GROUP BY node
+),
 scores AS (
     SELECT 0 AS iteration, node, 1 / node_count AS score FROM nodes
     UNION ALL

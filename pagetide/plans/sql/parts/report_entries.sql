@@ -20,7 +20,8 @@ window_entries AS (
     UNION ALL BY NAME
     SELECT
         *,
-        row_number() OVER (PARTITION BY start_hour ORDER BY created_pages DESC, user_id)::INT AS place
+        row_number() OVER (PARTITION BY start_hour ORDER BY created_pages DESC, user_id)::INT
+            AS place
     FROM (
         SELECT
             'user_stats' AS report,

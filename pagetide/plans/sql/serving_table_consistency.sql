@@ -1,4 +1,9 @@
-SELECT 'page_time_table' AS found_in, 'domain_table' AS missing_from, domain, NULL::BIGINT AS user_id, page_id
+SELECT
+    'page_time_table' AS found_in,
+    'domain_table' AS missing_from,
+    domain,
+    NULL::BIGINT AS user_id,
+    page_id
 FROM page_time_table ANTI JOIN domain_table USING (domain, page_id)
 WHERE domain IS NOT NULL
 UNION

@@ -6,7 +6,8 @@ written AS (
     QUALIFY row_number() OVER (PARTITION BY rev_timestamp, user_id, user_text ORDER BY seq DESC) = 1
 ),
 changed AS (SELECT * FROM written EXCEPT SELECT * FROM held)
-SELECT *, 'inserted' AS outcome FROM changed ANTI JOIN held USING (rev_timestamp, user_id, user_text)
+SELECT *, 'inserted' AS outcome
+FROM changed ANTI JOIN held USING (rev_timestamp, user_id, user_text)
 UNION ALL
 SELECT *, 'updated' FROM changed SEMI JOIN held USING (rev_timestamp, user_id, user_text)
 UNION ALL

@@ -82,7 +82,8 @@ def table_statements(keyspace: str, specs: Iterable[TableSpec]) -> list[str]:
         if isinstance(kind, ArrayType):
             return f"frozen<list<{cql_type(kind.elementType, name)}>>"
         if isinstance(kind, StructType):
-            statements.append(f"CREATE TYPE IF NOT EXISTS {keyspace}.{name} ({columns(kind, name)})")
+            fields = columns(kind, name)
+            statements.append(f"CREATE TYPE IF NOT EXISTS {keyspace}.{name} ({fields})")
             return f"frozen<{name}>"
         return CQL_TYPES[kind]
 

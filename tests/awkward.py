@@ -17,6 +17,7 @@ TITLES = ["", "x", "X", "é", "é", "😀", "￮", 'say "hi"\\', "two\nlines",
 EDGES = ["06 03:00", "07 00:00", "07 08:00", "07 14:00", "07 15:00", "08 00:00", "09 02:00"]
 SECONDS_OFF = [0, 0, 0, -1e-6, 1e-6, -1, 1, -30, 30, 59.5, 60, 300, 600, 601, -1800, 1800, 3601]
 LATE_SECONDS = [-5, 0, 0, 1.25, 1.25, 600, 3600, 7200, 100_000]
+EDGE_SIZES = [-1, 0, 4095, 4096, 2**31 - 1]
 HOT_USER = 5_000_000_000
 BROKEN_PAYLOADS = [None, b"", b" ", b"\xff\xfe\x00", b"[]", b"42", b"null", b"{}", b"<html>"]
 TYPED_TIMES = [
@@ -55,7 +56,7 @@ class _Dice(random.Random):
             "rev_timestamp": self.maybe(created),
             "meta": self.maybe({"id": self.maybe(f"id-{self.randrange(500)}")}),
             "page_namespace": self.maybe(self.choice([0, 0, 1])),
-            "rev_len": self.maybe(self.choice([-1, 0, 4095, 4096, 2**31 - 1, self.randrange(9000)])),
+            "rev_len": self.maybe(self.choice([*EDGE_SIZES, self.randrange(9000)])),
             "performer": self.maybe(performer),
             "page_is_redirect": self.maybe(self.random() < 0.5),
             "comment": self.maybe(comment.format(self.choice(TITLES))),

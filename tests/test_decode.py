@@ -45,7 +45,8 @@ def test_a_mistyped_field_is_null_and_leaves_the_others_alone(spark):
 
 
 def test_layout_escapes_and_undeclared_fields_make_no_difference(spark):
-    text = """\r\n { "closed": false, "hints": {"page_id": 0}, "page_title": "\\u00e9 \\ud83d\\ude00",
+    text = """\r\n { "closed": false, "hints": {"page_id": 0},
+        "page_title": "\\u00e9 \\ud83d\\ude00",
         "performer": {"user_groups": ["b", null, "b"]}, "meta": {"offset": 5000000000},
         "rev_timestamp": "2025-03-07T12:00:00+02:00", "page_id": 3000000000 }\t"""
     event = decode(log_of(spark, [text])).first()

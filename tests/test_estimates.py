@@ -25,7 +25,9 @@ def grouped(data_dir, statement):
 
 
 def test_active_users_are_within_five_percent(spark, data_dir):
-    hours = grouped(data_dir, "SELECT date_trunc('hour', rev_timestamp), user_id FROM user_time_table")
+    hours = grouped(
+        data_dir, "SELECT date_trunc('hour', rev_timestamp), user_id FROM user_time_table"
+    )
     windows = defaultdict(list)
     for (hour, users), back in itertools.product(hours.items(), range(6)):
         windows[hour - timedelta(hours=back)] += users
@@ -67,7 +69,8 @@ def assert_heavy_creators(rows, counts):
 
 
 def test_heavy_creators_are_all_found(spark, data_dir):
-    counts = Counter(user for (user,) in duck(data_dir).sql("SELECT user_id FROM user_table").fetchall())
+    pages = duck(data_dir).sql("SELECT user_id FROM user_table").fetchall()
+    counts = Counter(user for (user,) in pages)
     assert_heavy_creators(plans.approx_heavy_creators(spark, data_dir).collect(), counts)
 
 
@@ -93,7 +96,8 @@ def assert_shared_creators(rows, creators):
 def test_shared_creators_cover_every_pair_of_domains(spark, data_dir):
     creators = grouped(
         data_dir,
-        "SELECT domain, user_id FROM page_creations WHERE domain IS NOT NULL AND user_id IS NOT NULL",
+        """SELECT domain, user_id FROM page_creations
+        WHERE domain IS NOT NULL AND user_id IS NOT NULL""",
     )
     rows = plans.approx_shared_creators(spark, data_dir).collect()
     assert_shared_creators(rows, {domain: set(users) for domain, users in creators.items()})
@@ -101,7 +105,10 @@ def test_shared_creators_cover_every_pair_of_domains(spark, data_dir):
 
 def test_shared_creators_stay_accurate_once_sketches_are_full(spark):
     spans = {"a": (0, 200_000), "b": (100_000, 300_000), "c": (299_990, 300_010)}
-    parts = [spark.range(*span).selectExpr(f"'{name}' domain", "id user_id") for name, span in spans.items()]
+    parts = [
+        spark.range(*span).selectExpr(f"'{name}' AS domain", "id AS user_id")
+        for name, span in spans.items()
+    ]
     rows = estimates.shared_creators(parts[0].union(parts[1]).union(parts[2])).collect()
     assert_shared_creators(rows, {name: set(range(*span)) for name, span in spans.items()})
 
@@ -125,5 +132,6 @@ def test_the_sample_is_even_and_depends_on_the_seed_alone(spark):
 
 
 def test_a_repeated_row_is_drawn_once(spark):
-    sample = estimates.spot_check_sample(frame(spark, "domain_table", [("a", 1), ("a", 1), ("a", 2)]))
+    table = frame(spark, "domain_table", [("a", 1), ("a", 1), ("a", 2)])
+    sample = estimates.spot_check_sample(table)
     assert bag(sample) == bag([("a", 1, 3, 1.5), ("a", 2, 3, 1.5)])

@@ -90,7 +90,8 @@ def test_five_compact_segments_are_found(spark, request, tables):
         answer(
             data_dir,
             f"""{PAGES} SELECT user_id, count(*), count(DISTINCT domain),
-                coalesce(avg(rev_len) FILTER (rev_len >= 0), 0), avg((page_is_redirect IS TRUE)::INT)
+                coalesce(avg(rev_len) FILTER (rev_len >= 0), 0),
+                avg((page_is_redirect IS TRUE)::INT)
             FROM pages WHERE user_id IS NOT NULL GROUP BY user_id""",
         )
     )
@@ -124,7 +125,7 @@ class History:
 
     def best_three(self, user, ties):
         unknown = self.creators.keys() - self.before[user]
-        return sorted(unknown, key=lambda domain: (-ties[domain], -self.creators[domain], domain))[:3]
+        return sorted(unknown, key=lambda name: (-ties[name], -self.creators[name], name))[:3]
 
 
 def suggested(spark, data_dir):

@@ -54,7 +54,8 @@ def test_a_lookup_too_large_to_broadcast_has_its_common_key_spread_out(spark, fa
 def test_narrowing_a_table_keeps_every_match_and_broadcasts_only_few_keys(facts, lookup):
     narrowed = joins.rows_that_may_match(facts, lookup, ["key"], 300)
     assert bag(narrowed.select("id")) == bag(facts.join(lookup, "key").select("id"))
-    assert joins.rows_that_may_match(facts, lookup, ["key"], joins.BROADCAST_BYTES // 16 + 1) is facts
+    too_many = joins.BROADCAST_BYTES // joins.FIELD_BYTES + 1
+    assert joins.rows_that_may_match(facts, lookup, ["key"], too_many) is facts
 
 
 def test_previous_values_and_running_totals_carry_across_chunks(spark):

@@ -1,5 +1,7 @@
 """Every plan against its SQL definition, on sample, awkward and empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from pagetide.plans.catalog import PLANS
@@ -24,3 +26,8 @@ def test_awkward_tables_give_each_plan_something_to_find(awkward_dir, name):
 @pytest.mark.parametrize("name", OPEN_ENDED)
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dir, name):
     assert PLANS[name](spark, empty_dir).collect() == []
+
+
+def test_every_plan_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    assert [name for name in PLANS if f"`{name}`" not in listing] == []

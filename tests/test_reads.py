@@ -1,3 +1,5 @@
+"""The ad-hoc reads."""
+
 import pytest
 
 from pagetide.reads import single

@@ -91,7 +91,8 @@ def test_a_backfill_adds_only_what_is_missing_and_a_second_changes_nothing(spark
 
 
 def test_a_refresh_rewrites_only_the_touched_windows_and_equals_a_rebuild(spark, tmp_path):
-    refreshed, rebuilt = Reports(spark, tmp_path / "refreshed"), Reports(spark, tmp_path / "rebuilt")
+    refreshed = Reports(spark, tmp_path / "refreshed")
+    rebuilt = Reports(spark, tmp_path / "rebuilt")
     rebuilt.rows.update(refreshed.rows)
     refreshed.add("05 12:00")
     refreshed.add("07 12:00")

@@ -1,3 +1,5 @@
+"""The shared working space and the helpers around the session."""
+
 import time
 from unittest.mock import MagicMock
 

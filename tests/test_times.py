@@ -1,3 +1,5 @@
+"""Reading times, and arithmetic that ignores the session's zone."""
+
 from datetime import datetime, timedelta, timezone
 
 import pytest
