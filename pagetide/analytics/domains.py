@@ -12,7 +12,7 @@ from pagetide.functions.times import DAY, HOUR, hour_floor, hour_number, parse_e
 from pagetide.operators.latest import current_pages, filled
 from pagetide.operators.ordered import with_running_total
 from pagetide.operators.ranking import top_creators
-from pagetide.session import checkpoint
+from pagetide.session import checkpoint, checkpoint_and_measure
 
 # An account is in the first band whose limit its age is below.
 AGE_BANDS = {"first_day": DAY, "first_month": 30 * DAY, "first_year": 365 * DAY}
@@ -50,14 +50,16 @@ def spikes(page_time_table: DataFrame, factor: int = 3, margin: int = 3) -> Data
 
     The first 24 hours of the data have no previous day and are never flagged.
     """
-    hourly = _hourly_counts(page_time_table).withColumn("number", hour_number("start_hour"))
-    earliest = page_time_table.where(filled("domain")).agg(hour_number(F.min("rev_timestamp")))
+    hourly, found = checkpoint_and_measure(
+        _hourly_counts(page_time_table).withColumn("number", hour_number("start_hour")),
+        earliest=F.min("number"),
+    )
     previous_day = Window.partitionBy("domain").orderBy("number").rangeBetween(-24, -1)
     previous_pages = F.coalesce(F.sum("created_pages").over(previous_day), F.lit(0))
     return (
         hourly.withColumn("previous_day_pages", previous_pages)
         .where(24 * (F.col("created_pages") - margin) > factor * F.col("previous_day_pages"))
-        .where(F.col("number") >= earliest.scalar() + 24)
+        .where(F.col("number") >= F.lit(found["earliest"]) + 24)
         .drop("number")
     )
 

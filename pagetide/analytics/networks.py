@@ -1,8 +1,8 @@
-"""The networks in the data: redirects, shared names, and who creates where."""
+"""The chains in the data: redirects between pages, and names shared between accounts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.graphs import connected_components, follow_links
@@ -81,68 +81,3 @@ def linked_accounts(user_time_table: DataFrame) -> DataFrame:
     # There are no more groups than accounts, and their rows are as wide.
     grouped = lookup_join(accounts, groups, ["group_id"], lookup_bytes=found["bytes"])
     return grouped.select("user_id", *groups.columns)
-
-
-def creator_domain_rank(
-    creations: DataFrame, iterations: int = 20, damping: float = 0.85
-) -> DataFrame:
-    """Return the PageRank of each creator and domain in the graph of who creates where.
-
-    Two things keep the iterations small. Users with the same set of domains always have the same
-    score, so each set is iterated once, weighted by its users. And scores only ever pass between
-    the two sides, so carrying the domains' last two scores advances two iterations per pass.
-    """
-    if iterations < 2 or iterations % 2:
-        raise ValueError("iterations must be a positive even number")
-    users, found = checkpoint_and_measure(
-        creations.where(filled("user_id", "domain"))
-        .select("user_id", "domain")
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("domain")).alias("domains"))
-    )
-    degree = F.size("domains").cast("long").alias("degree")
-    edges = checkpoint(
-        users.groupBy("domains")
-        .agg(F.min("user_id").alias("circle"), F.count("*").alias("members"))
-        .select("circle", "members", degree, F.explode("domains").alias("domain"))
-    )
-    user_count = found["count"]
-    domains, found = checkpoint_and_measure(
-        edges.groupBy("domain").agg(F.sum("members").alias("edge_count"))
-    )
-    start = 1 / max(1, user_count + found["count"])
-
-    def score(received: Column) -> Column:
-        return (1 - damping) * start + damping * received
-
-    def given(domain_score: Column) -> Column:
-        return F.sum(domain_score / F.col("edge_count"))
-
-    def passed_on(user_score: str) -> Column:
-        return F.sum(F.col("members") * F.col(user_score) / F.col("degree"))
-
-    circle = Window.partitionBy("circle")
-    domains = domains.withColumn("score", F.lit(start))
-    earlier = F.lit(start)
-    for _ in range(iterations // 2):
-        later = score(given(F.col("score")).over(circle))
-        domains, found = checkpoint_and_measure(
-            lookup_join(edges, domains, ["domain"], lookup_bytes=found["bytes"])
-            .withColumns({"earlier": earlier, "later": later})
-            .groupBy("domain", "edge_count")
-            .agg(
-                score(passed_on("earlier")).alias("previous_score"),
-                score(passed_on("later")).alias("score"),
-            )
-        )
-        earlier = score(given(F.col("previous_score")).over(circle))
-
-    user_edges = users.select("user_id", degree, F.explode("domains").alias("domain"))
-    user_scores = (
-        lookup_join(user_edges, domains, ["domain"], lookup_bytes=found["bytes"])
-        .groupBy("user_id")
-        .agg(F.count("*").alias("edge_count"), score(given(F.col("previous_score"))).alias("score"))
-    )
-    ranked = user_scores.unionByName(domains, allowMissingColumns=True)
-    return ranked.select("user_id", "domain", "edge_count", "score")

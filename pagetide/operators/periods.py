@@ -1,4 +1,4 @@
-"""Time filters that reach the files and skip day folders."""
+"""Time filters that skip day folders, and the other hours within a day's files."""
 
 from __future__ import annotations
 
@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.times import EPOCH, HOUR, MICROSECOND, hour_number, time_literal
 
-# The folder column of tables that are stored by day. Catalyst can't derive a bound on it from a
-# bound on the time, so the filters here state both wherever the column is present.
 DAY_COLUMN = "day"
+HOUR_COLUMN = "epoch_hour"
+# What a table that is stored by day derives from its time. The day names the folders. The hour is
+# there because Spark's Parquet reader skips rows by an integer, but not by a ``timestamp_ntz``.
+# Catalyst can't infer bounds on them, so the filters here state those wherever they are present.
+PERIOD_COLUMNS = {DAY_COLUMN: F.to_date, HOUR_COLUMN: hour_number}
 
 
 def between(rows: DataFrame, time: str, first: datetime, last: datetime) -> DataFrame:
     """Keep rows whose ``time`` is from ``first`` through ``last``, both included."""
     low, high = time_literal(first), time_literal(last)
-    if DAY_COLUMN in rows.columns:
-        rows = rows.where(F.col(DAY_COLUMN).between(F.to_date(low), F.to_date(high)))
-    return rows.where(F.col(time).between(low, high))
+    wanted = F.col(time).between(low, high)
+    for name, period_of in PERIOD_COLUMNS.items():
+        if name in rows.columns:
+            wanted &= F.col(name).between(period_of(low), period_of(high))
+    return rows.where(wanted)
 
 
 def before(moment: datetime) -> datetime:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.analytics import domains, networks, users
+from pagetide.analytics import centrality, domains, networks, users
 from pagetide.sources.files import read_table, read_tables
 
 
@@ -90,4 +90,4 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def creator_domain_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how central each creator and domain is, whatever their bulk volume."""
-    return networks.creator_domain_rank(read_table(spark, data_dir, "page_creations"))
+    return centrality.creator_domain_rank(read_table(spark, data_dir, "page_creations"))

@@ -20,6 +20,12 @@ TABLE_SCHEMAS = {
 
 # A backlog is worked off in batches of this size, so that a restart repeats little.
 BATCH_BYTES = 256 * 2**30
+FILE_STREAM_OPTIONS = {
+    # Files that expired before they were read are skipped, like lost offsets of a topic.
+    "ignoreMissingFiles": "true",
+    # By default, a file that is moved in with a date over a week old would never be read.
+    "maxFileAge": "36500d",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,5 +60,4 @@ def stream_folder(
 
 
 def _stream(spark: SparkSession, path: str, schema: StructType, limit: dict[str, int]) -> DataFrame:
-    """Files that expired before they were read are skipped, like lost offsets of a topic."""
-    return spark.readStream.schema(schema).options(ignoreMissingFiles=True, **limit).parquet(path)
+    return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS, **limit).parquet(path)

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pagetide.functions.times import wall_clock
 
 OFFSET_BITS = 20
+# A backlog is worked off in batches of so many records, so that a restart repeats little.
+BATCH_RECORDS = 250_000_000
 
 
 @dataclass(frozen=True)
@@ -23,9 +25,18 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Read the topic from its earliest record, skipping offsets that have been lost."""
-        position = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
-        options = {"subscribe": self.name, **position, **self._connection()}
+        """Read the topic from its earliest record, skipping offsets that have been lost.
+
+        A busy partition, or a topic's only one, is read in several ranges to use every core.
+        """
+        options = {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": BATCH_RECORDS,
+            "minPartitions": spark.sparkContext.defaultParallelism,
+            **self._connection(),
+        }
         return as_topic_records(spark.readStream.load(format="kafka", **options))
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:

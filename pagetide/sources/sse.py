@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import wall_clock
-from pagetide.sources.files import BATCH_BYTES
+from pagetide.sources.files import BATCH_BYTES, FILE_STREAM_OPTIONS
 
 # The type of an event that names none, by the server-sent events standard.
 DEFAULT_EVENT = "message"
@@ -22,7 +22,7 @@ def stream_captures(spark: SparkSession, folder: str, newline: str = "\n") -> Da
     ``seq`` is the event's ``id`` if that is a number, and otherwise the time of its file, so that
     events of one file count as simultaneous. Comments and other blocks without data are dropped.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS, maxBytesPerTrigger=BATCH_BYTES)
     saved_at = F.col("_metadata.file_modification_time")
     blocks = reader.text(folder, lineSep=2 * newline).select(
         F.coalesce(_last_value("id").try_cast("long"), F.unix_micros(saved_at)).alias("seq"),

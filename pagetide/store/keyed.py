@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.latest import filled
-from pagetide.operators.periods import DAY_COLUMN
+from pagetide.operators.periods import DAY_COLUMN, HOUR_COLUMN, PERIOD_COLUMNS
 from pagetide.operators.versions import fold_versions
 from pagetide.schemas import DATE, LONG, TEXT, extend
 from pagetide.store.log import Write, WriteLog
@@ -36,11 +36,12 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         self.spec = spec
-        self._days = [DAY_COLUMN] if spec.by_day else []
-        logged = extend(spec.schema, seq=LONG, **dict.fromkeys(self._days, DATE))
+        self._periods = {DAY_COLUMN: DATE, HOUR_COLUMN: LONG} if spec.by_day else {}
+        split_by = [DAY_COLUMN] if spec.by_day else []
+        logged = extend(spec.schema, seq=LONG, **self._periods)
         folded = extend(logged, outcome=TEXT)
-        self._log = WriteLog(spark, f"{root}/{spec.name}/log", logged, self._days)
-        self._snapshots = WriteLog(spark, f"{root}/{spec.name}/snapshots", folded, self._days)
+        self._log = WriteLog(spark, f"{root}/{spec.name}/log", logged, split_by)
+        self._snapshots = WriteLog(spark, f"{root}/{spec.name}/snapshots", folded, split_by)
 
     def create(self) -> KeyedTable:
         """Make the table if it is absent."""
@@ -66,8 +67,9 @@ class KeyedTable:
         """
         snapshots, pending = self._writes()
         reach = pending[-1].number if pending else _reach(snapshots)
-        newest = self._storable(rows).withColumn("write", F.lit(reach + 1))
-        versions = self._scan(self._parts(snapshots, pending)).unionByName(newest)
+        versions = self._storable(rows).withColumn("write", F.lit(reach + 1))
+        if snapshots or pending:
+            versions = versions.unionByName(self._scan(self._parts(snapshots, pending)))
         if start_from is not None and not snapshots:
             oldest = self._storable(start_from, with_seq=False).withColumn("write", F.lit(0))
             versions = versions.unionByName(oldest)
@@ -86,11 +88,11 @@ class KeyedTable:
             self._save_snapshot(self._fold(self._scan(touched)), pending[-1].number)
 
     def read(self) -> DataFrame:
-        """Return the table, with the column ``day`` if it is split by day.
+        """Return the table, with the columns ``day`` and ``epoch_hour`` if it is split by day.
 
-        Filters on key columns and on ``day`` reach the files.
+        Filters on those and on key columns reach the files.
         """
-        return self._current().select(*self.spec.schema.names, *self._days)
+        return self._current().select(*self.spec.schema.names, *self._periods)
 
     def read_with_origin(self) -> DataFrame:
         """Return the table with the origin of each row.
@@ -124,9 +126,9 @@ class KeyedTable:
 
     def _storable(self, rows: DataFrame, with_seq: bool = True) -> DataFrame:
         seq = F.col("seq") if with_seq and self.spec.rule is Rule.HIGHEST_SEQ else F.lit(None)
-        days = [F.to_date(self.spec.key[0]).alias(name) for name in self._days]
+        periods = [PERIOD_COLUMNS[name](self.spec.key[0]).alias(name) for name in self._periods]
         kept = rows.where(filled(*self.spec.key))
-        return kept.select(*self.spec.schema.names, seq.cast(LONG).alias("seq"), *days)
+        return kept.select(*self.spec.schema.names, seq.cast(LONG).alias("seq"), *periods)
 
     def _save_snapshot(self, rows: DataFrame, reach: int) -> Write:
         """Store ``rows`` sorted by key, so that lookups can skip most of each file.
@@ -134,9 +136,9 @@ class KeyedTable:
         Ranges of keys give every day few files and share a busy day out evenly. The label holds
         ``reach``, the last logged write that is covered, so that both appear in one step.
         """
-        if self._days:
+        if self.spec.by_day:
             rows = rows.repartitionByRange(*self.spec.key)
-        in_order = rows.sortWithinPartitions(*self._days, *self.spec.key)
+        in_order = rows.sortWithinPartitions(*self._periods, *self.spec.key)
         return self._snapshots.append(in_order, f"{reach}-{uuid.uuid4().hex}")
 
     def _writes(self) -> tuple[list[Write], list[Write]]:
@@ -157,7 +159,7 @@ class KeyedTable:
         return list(parts.values())
 
     def _folders_of(self, log: WriteLog, write: Write) -> dict[str, str]:
-        if not self._days:
+        if not self.spec.by_day:
             return {"all days": write.folder}
         days = log.folder.names(f"{DAY_COLUMN}=", write.folder)
         return {day: f"{write.folder}/{day}" for day in days}
@@ -178,19 +180,19 @@ class KeyedTable:
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         """Return every stored version of the parts' rows; ``write`` is 0 in a snapshot."""
-        logged = self._log.read_folders([folder for part in parts for folder in part.logged])
-        folders = [part.snapshot for part in parts if part.snapshot]
-        if not folders:
-            return logged
-        stored = self._snapshots.read_folders(folders).drop("outcome")
-        return logged.unionByName(stored.withColumn("write", F.lit(0)))
+        logged = [folder for part in parts for folder in part.logged]
+        folded = [part.snapshot for part in parts if part.snapshot]
+        if not folded:
+            return self._log.read_folders(logged)
+        stored = self._snapshots.read_folders(folded).drop("outcome").withColumn("write", F.lit(0))
+        return stored.unionByName(self._log.read_folders(logged)) if logged else stored
 
     def _as_stored(self, parts: Sequence[_Part]) -> DataFrame:
         outcome = F.when(F.col("write") > 0, "inserted").otherwise("unchanged")
         return self._scan(parts).withColumn("outcome", outcome)
 
     def _fold(self, versions: DataFrame) -> DataFrame:
-        key = [*self.spec.key, *self._days]
+        key = [*self.spec.key, *self._periods]
         return fold_versions(versions, key, self.spec.values, add_up=self.spec.rule is Rule.SUM)
 
 

@@ -103,6 +103,13 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows):
+    """Run ``rows``, which must need no shuffle, and return how many rows its scans decoded."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def data_files(folder):
     """Return the Parquet files below ``folder``."""
     return set(Path(folder).rglob("*.parquet"))

@@ -1,5 +1,7 @@
 """Publishing, ingest and archive, across stops. Broken payloads are made up for the tests."""
 
+import os
+
 import pytest
 
 from pagetide.operators.stacking import stack
@@ -106,6 +108,15 @@ def test_a_job_with_new_progress_is_not_mistaken_for_a_replay(spark, ingest, tmp
     assert store.read("page_table").count() == 2
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(ingest, tmp_path):
+    ingest([topic_record(1, payload(page_id=1))])
+    read = data_files(tmp_path / "log")
+    write_file(tmp_path / "log", "topic_records", [topic_record(2, payload(page_id=2))])
+    (restored,) = data_files(tmp_path / "log") - read
+    os.utime(restored, (10**9, 10**9))
+    assert ingest().read("page_table").count() == 2
+
+
 def test_a_running_ingest_picks_up_new_records(spark, tmp_path):
     store = ServingStore(spark, str(tmp_path / "store"))
     write_file(tmp_path / "log", "topic_records", [topic_record(1, payload(page_title="First"))])

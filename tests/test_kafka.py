@@ -30,6 +30,7 @@ def test_a_topic_is_read_from_its_start_as_records_in_order_of_arrival(spark):
         subscribe="pages",
         startingOffsets="earliest",
         failOnDataLoss="false",
+        minPartitions=session.sparkContext.defaultParallelism,
         **CONNECTION,
     )
     assert records.schema == TOPIC_RECORDS

@@ -11,7 +11,7 @@ from pagetide.schemas import LONG, TEXT, extend, record
 from pagetide.store.keyed import KeyedTable
 from pagetide.store.log import WriteLog
 from pagetide.tables import PAGE_TABLE, PAGE_TIME_TABLE, Rule, TableSpec
-from tests.support import at, bag, data_files, executed_plan
+from tests.support import at, bag, data_files, executed_plan, rows_scanned
 
 
 def rows_of(spark, spec, rows):
@@ -156,6 +156,16 @@ def test_time_filters_open_only_the_days_that_they_need(spark, by_time, tmp_path
     assert in_hours(by_time.read(), "rev_timestamp", [at("05 10:00"), at("07 10:00")]).count() == 8
 
 
+def test_reading_an_hour_skips_most_of_its_day(spark, tmp_path):
+    time = "timestamp_ntz'2025-03-07' + INTERVAL 1 SECOND * (id DIV 5) AS rev_timestamp"
+    page = ["'a' AS domain", "id AS page_id", "true AS user_is_bot", "id AS seq"]
+    table = KeyedTable(spark, str(tmp_path), PAGE_TIME_TABLE).create()
+    table.merge(spark.range(24 * 18_000).selectExpr(time, *page))
+    one_hour = in_hours(table.read(), "rev_timestamp", [at("07 10:00")])
+    assert one_hour.count() == 18_000
+    assert rows_scanned(one_hour) < 3 * 18_000
+
+
 def test_a_lookup_by_key_reaches_the_scans_of_snapshot_and_log(spark, pages):
     pages.load(rows_of(spark, PAGE_TABLE, [(1, "a", 0)]))
     pages.upsert(rows_of(spark, PAGE_TABLE, [(1, "b", 1)]))
