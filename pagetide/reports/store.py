@@ -27,8 +27,9 @@ DOMAIN_ENTRY = record(domain=TEXT, created_pages=INT)
 USER_ENTRY = record(user_name=TEXT, user_id=LONG, created_pages=INT, page_titles=ArrayType(TEXT))
 LONG_LIST_TITLE = record(start_hour=TIME, user_id=LONG, page_title=TEXT)
 
-# With 20 users and titles of up to 255 bytes, this keeps a report row below about 100 MB.
-MAX_NESTED_TITLES = 20_000
+# Enough for a page in every second of six hours. With 20 users and titles of up to 255 bytes, it
+# keeps a report row below 128 MB.
+MAX_NESTED_TITLES = 25_000
 
 
 def _report_table(name: str, entry: StructType, **further: DataType) -> TableSpec:

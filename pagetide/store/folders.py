@@ -23,7 +23,7 @@ class Folder:
 
     def names(self, prefix: str, child: str = "") -> list[str]:
         """List the entries of the folder, or of ``child``, whose names start with ``prefix``."""
-        entries = self._files.listStatus(self._path(child))
+        entries = self._files.listStatus(self._path(child)) if self.exists(child) else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 

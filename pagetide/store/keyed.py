@@ -116,13 +116,12 @@ class KeyedTable:
         snapshots, _ = self._writes()
         in_use = {part.snapshot for part in self._parts(snapshots, [])}
         folded = [write for write in self._log.attempts() if write.number < _reach(snapshots)]
-        folders = [f"{self._log.folder.location}/{write.folder}" for write in folded]
+        folders = [self._log.path(write.folder) for write in folded]
         for write in snapshots[:-1]:
             parts = list(self._folders_of(self._snapshots, write).values())
             replaced = [folder for folder in parts if folder not in in_use]
-            for folder in [write.folder] if replaced == parts else replaced:
-                folders.append(f"{self._snapshots.folder.location}/{folder}")
-        return folders
+            folders += map(self._snapshots.path, [write.folder] if replaced == parts else replaced)
+        return sorted(folders)
 
     def _storable(self, rows: DataFrame, with_seq: bool = True) -> DataFrame:
         seq = F.col("seq") if with_seq and self.spec.rule is Rule.HIGHEST_SEQ else F.lit(None)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,11 @@ from pagetide.store.folders import Folder
 
 logger = logging.getLogger(__name__)
 
+# Writes are filed in segments, so that a stream which has run for years lists only the latest.
+WRITES_PER_SEGMENT = 500
+# A repeated batch is looked for among so many of the latest writes.
+REPEAT_HORIZON = 100
+
 
 class Write(NamedTuple):
     """One append: its position in the log and the label that its writer gave it."""
@@ -25,8 +31,9 @@ class Write(NamedTuple):
 
     @property
     def folder(self) -> str:
-        """The name of the folder that holds the rows."""
-        return f"write={self.number:010d}-{self.label}"
+        """The path of its rows below the log."""
+        segment = self.number // WRITES_PER_SEGMENT
+        return f"segment={segment:07d}/write={self.number:010d}-{self.label}"
 
 
 class WriteLog:
@@ -45,31 +52,32 @@ class WriteLog:
         self.folder = Folder(spark, location)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Write:
-        """Add ``rows``, unless a write with this ``label`` is complete already."""
-        attempts = self.attempts()
-        for write in attempts:
+        """Add ``rows``, unless a recent write with this ``label`` is complete already."""
+        recent = list(islice(self.attempts(), REPEAT_HORIZON))
+        for write in recent:
             if write.label == label and self._is_complete(write):
-                logger.info("Skipped the repeat of %s/%s", self.folder.location, write.folder)
+                logger.info("Skipped the repeat of %s", self.path(write.folder))
                 return write
-        write = Write(attempts[-1].number + 1 if attempts else 1, label or uuid.uuid4().hex)
+        write = Write(recent[0].number + 1 if recent else 1, label or uuid.uuid4().hex)
         (
             rows.to(self._schema)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.folder.location}/{write.folder}", partitionBy=self._split_by)
+            .parquet(self.path(write.folder), partitionBy=self._split_by)
         )
-        logger.info("Stored %s/%s", self.folder.location, write.folder)
+        logger.info("Stored %s", self.path(write.folder))
         return write
 
-    def attempts(self) -> list[Write]:
-        """List every write that was begun, oldest first."""
-        names = self.folder.names("write=") if self.folder.exists() else []
-        pieces = (name.removeprefix("write=").partition("-") for name in names)
-        return [Write(int(number), label) for number, _, label in pieces]
+    def attempts(self) -> Iterator[Write]:
+        """Yield every write that was begun, newest first."""
+        for segment in reversed(self.folder.names("segment=")):
+            for name in reversed(self.folder.names("write=", segment)):
+                number, _, label = name.removeprefix("write=").partition("-")
+                yield Write(int(number), label)
 
     def writes(self, after: int = 0) -> list[Write]:
         """List the complete writes numbered above ``after``, oldest first."""
-        later = (write for write in self.attempts() if write.number > after)
-        return [write for write in later if self._is_complete(write)]
+        later = takewhile(lambda write: write.number > after, self.attempts())
+        return sorted(filter(self._is_complete, later))
 
     def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
         """Return the rows of the given ``writes``, by default of all complete ones."""
@@ -78,13 +86,15 @@ class WriteLog:
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """Return the rows below some of the log's folders, with the number of their ``write``."""
-        root = self.folder.location
         reader = self._spark.read.schema(extend(self._schema, write=TEXT))
         if folders:
-            reader = reader.option("basePath", root)
-        rows = reader.parquet(*(f"{root}/{folder}" for folder in folders))
-        number = F.substring_index("write", "-", 1).cast("long")
-        return rows.select(*self._schema.names, number.alias("write"))
+            reader = reader.option("basePath", self.folder.location)
+        number = F.substring_index("write", "-", 1).cast("long").alias("write")
+        return reader.parquet(*map(self.path, folders)).select(*self._schema.names, number)
+
+    def path(self, folder: str) -> str:
+        """Return the full path of one of the log's folders."""
+        return f"{self.folder.location}/{folder}"
 
     def _is_complete(self, write: Write) -> bool:
         return self.folder.exists(f"{write.folder}/_SUCCESS")

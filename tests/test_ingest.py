@@ -138,7 +138,7 @@ def test_the_drill_stops_halfway_and_the_restart_writes_only_what_is_missing(
     writes_at_start = []
 
     def writes():
-        return {name: len(list(tmp_path.glob(f"{name}/log/*/_SUCCESS"))) for name in store.tables}
+        return {name: len(list(tmp_path.glob(f"{name}/log/**/_SUCCESS"))) for name in store.tables}
 
     def watched(*arguments):
         writes_at_start.append(writes())
@@ -191,6 +191,6 @@ def test_the_whole_system_can_be_rerun_after_a_stop_in_every_stage(spark, awkwar
     for stage in ("publish", "ingest"):
         forget_last_commit(tmp_path / "progress" / stage)
     for unfinished in ("page_time_table", "user_stats"):
-        next(tmp_path.glob(f"{unfinished}/log/*/_SUCCESS")).unlink()
+        next(tmp_path.glob(f"{unfinished}/log/**/_SUCCESS")).unlink()
     entries = feed_to_reports(spark, awkward_dir, str(tmp_path))
     assert_as_defined(entries, "feed_to_reports", awkward_dir)

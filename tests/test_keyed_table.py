@@ -109,6 +109,15 @@ def test_a_labelled_write_happens_once_and_a_failed_one_not_at_all(spark, tmp_pa
     assert bag(log.read()) == bag(numbers)
 
 
+def test_writes_and_their_repeats_are_found_across_segments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pagetide.store.log.WRITES_PER_SEGMENT", 2)
+    log = WriteLog(spark, str(tmp_path), record(id=LONG))
+    for batch in (1, 2, 3, 4, 3, 5):
+        log.append(spark.range(batch, batch + 1), f"batch-{batch}")
+    assert [write.number for write in log.writes(after=2)] == [3, 4, 5]
+    assert bag(log.read()) == bag(spark.range(1, 6))
+
+
 def test_a_stop_during_compaction_leaves_the_table_as_it_was(spark, pages, tmp_path):
     pages.upsert(rows_of(spark, PAGE_TABLE, [(1, "a", 1), (1, "b", 2), (2, "c", 3)]))
     before = bag(pages.read_with_origin())

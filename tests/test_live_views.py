@@ -50,7 +50,7 @@ def test_batches_stops_and_compaction_do_not_change_the_result(
     third = len(rows) // 3
 
     deliver(view, rows[:third])
-    next((tmp_path / "view" / written_last).glob("*/_SUCCESS")).unlink()
+    next((tmp_path / "view" / written_last).rglob("_SUCCESS")).unlink()
     forget_last_commit(tmp_path / "view" / "progress")
     deliver(view, rows[third : 2 * third])
     forget_last_commit(tmp_path / "view" / "progress")
@@ -59,6 +59,17 @@ def test_batches_stops_and_compaction_do_not_change_the_result(
     assert_as_defined(result, view, awkward_dir)
 
 
+@pytest.mark.parametrize("view", ["stream_bot_runs", "stream_first_deliveries"])
+def test_a_batch_that_is_computed_again_is_as_new_as_the_first_time(
+    spark, deliver, awkward, awkward_dir, monkeypatch, view
+):
+    """Without its cache a batch passes through the state again, as after losing an executor."""
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    rows = sorted(awkward["page_creations"], key=lambda row: row["seq"])
+    deliver(view, rows[:600])
+    assert_as_defined(deliver(view, rows[500:]), view, awkward_dir)
+
+
 def test_a_late_creation_joins_two_runs_and_can_start_one_earlier(deliver):
     def runs_after(*rows):
         runs = deliver("stream_bot_runs", rows).collect()
