@@ -65,7 +65,7 @@ JOBS = {
     commands.ingest: [*LOG, *STORE, "--progress", "--every"],
     commands.report: [*STORE, "--as-of", "--run-id"],
     commands.backfill: [*STORE, "--runs"],
-    commands.rebuild: STORE,
+    commands.rebuild: [*STORE, "--as-of"],
     commands.all_stages: [*FEED, "--store"],
     commands.archive: [*LOG, "--archive", "--every"],
     commands.replay: ["--archive", *STORE, "--since"],
@@ -95,7 +95,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pagetide").setLevel(logging.INFO)
-    result = given.run(build_session(f"pagetide {given.command}"), given)
+    try:
+        result = given.run(build_session(f"pagetide {given.command}"), given)
+    except FileNotFoundError as problem:
+        raise SystemExit(f"pagetide: {problem}") from None
     if result is None:
         return
     if given.output:

@@ -7,6 +7,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide import maintenance
+from pagetide.functions.times import hour_as_of
 from pagetide.reports.jobs import ReportJob
 from pagetide.reports.store import ReportStore
 from pagetide.schemas import FEED_RECORDS, REPORT_RUNS
@@ -45,8 +46,8 @@ def backfill(spark: SparkSession, given: Namespace) -> None:
 
 
 def rebuild(spark: SparkSession, given: Namespace) -> None:
-    """Store the reports of every hour of history."""
-    _report_job(spark, given).rebuild()
+    """Store the reports of every window of history that has ended."""
+    _report_job(spark, given).rebuild(hour_as_of(given.as_of))
 
 
 def all_stages(spark: SparkSession, given: Namespace) -> None:

@@ -11,7 +11,10 @@ from pagetide.functions.sizes import FIELD_BYTES
 from pagetide.session import checkpoint_and_measure, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
-MAX_SALTED_KEYS = 500
+SAMPLED_SHARE = 0.01
+HOT_KEY_ROWS = 2_000
+# Any further key has under 1/500 of the rows.
+MAX_HOT_KEYS = 500
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 16
 MAX_SALTS = 4096
@@ -42,21 +45,20 @@ def salted_join(
 ) -> DataFrame:
     """Join ``facts``, in which one key may dominate, to a large ``lookup`` with few rows per key.
 
-    One pass over the keys of ``facts`` finds those that would overfill a shuffle partition. Their
-    rows are salted over all partitions, and only their lookup rows are copied. Adaptive skew
-    handling is no substitute: it leaves a join alone when the lookup is an aggregate on the key.
+    The rows of hot keys are salted over all partitions, and only their lookup rows are copied.
+    Adaptive skew handling is no substitute: it leaves a join alone when the lookup is an aggregate
+    on the key.
 
     The salt is a hash of the row, so a retried task sends each row where it went before. Key
     columns must have the same types on both sides. ``how`` is inner, left, semi or anti.
     """
-    partitions = shuffle_partitions(facts.sparkSession)
-    key = F.xxhash64(*on)
-    share = 1 / min(2 * partitions, MAX_SALTED_KEYS)
-    is_common = key.isin(facts.select(key.alias("key")).freqItems(["key"], share).first()[0])
-
-    slices = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
-    salt = F.when(is_common, F.pmod(F.hash(*facts.columns), F.lit(slices))).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_common, slices - 1).otherwise(0))
+    is_hot = has_hot_key(facts, on)
+    if is_hot is None:
+        return facts.join(lookup, list(on), how)
+
+    slices = min(SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession), MAX_SALTS)
+    salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(slices))).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))
     return (
         facts.withColumn("_salt", salt)
         .join(lookup.withColumn("_salt", F.explode(salts)), [*on, "_salt"], how)
@@ -64,6 +66,18 @@ def salted_join(
     )
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """Return a condition for the keys with the most ``rows``, or ``None`` if none has many.
+
+    They are found in a sample. That decides only how work is spread, never a result.
+    """
+    key_hash = F.xxhash64(*key)
+    counts = rows.select(key_hash.alias("key")).sample(SAMPLED_SHARE, seed=0).groupBy("key").count()
+    often = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE)
+    hottest = often.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return key_hash.isin([row.key for row in hottest]) if hottest else None
+
+
 def rows_that_may_match(
     table: DataFrame, wanted: DataFrame, on: Sequence[str], wanted_rows: int
 ) -> DataFrame:

@@ -3,37 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LOWEST_SEQ = -(2**63)
+
 
 def fold_versions(
     versions: DataFrame, key: Sequence[str], values: Sequence[str], add_up: bool = False
 ) -> DataFrame:
     """Return one row per ``key``, with its ``outcome``: inserted, updated or unchanged.
 
-    Each version has a ``seq``, which may be null, and the number of its ``write``, which is 0 for
-    the row that was stored before. The highest ``seq`` wins whole, nulls included, and among equals
-    the latest write. With ``add_up`` the ``values`` are summed instead.
+    Each version has the number of its ``write``, which is 0 for the row that was stored before,
+    and may have a ``seq``. The highest ``seq`` wins whole, nulls included; where there is none, the
+    latest write does. With ``add_up`` the ``values`` are summed instead.
 
     Stored and new rows meet in one shuffle and no join. Each task reduces its own rows first, so
     a key that is written over and over costs one row per task.
     """
-    row = F.struct(*values)
-    precedence = F.struct("seq", "write")
-    if add_up:
-        current = F.struct(*(F.sum(name).alias(name) for name in values))
-    else:
-        current = F.max_by(row, precedence)
-    unchanged = F.equal_null(current, F.min_by(row, "write")) if values else F.lit(True)
-    outcome = F.when(F.min("write") > 0, "inserted").when(unchanged, "unchanged")
-    return (
-        versions.groupBy(*key)
-        .agg(
-            current.alias("current"),
-            F.max(precedence).alias("winner"),
-            outcome.otherwise("updated").alias("outcome"),
-        )
-        .select(*key, "current.*", "winner.*", "outcome")
+    precedence = F.coalesce("seq", F.col("write") + LOWEST_SEQ)
+    current = {name: F.sum(name) if add_up else F.max_by(name, precedence) for name in values}
+    as_stored = (F.equal_null(value, F.min_by(name, "write")) for name, value in current.items())
+    outcome = (
+        F.when(F.min("write") > 0, "inserted")
+        .when(reduce(and_, as_stored, F.lit(True)), "unchanged")
+        .otherwise("updated")
+    )
+    return versions.groupBy(*key).agg(
+        *(value.alias(name) for name, value in current.items()),
+        F.max("seq").alias("seq"),
+        F.max_by("write", precedence).alias("write"),
+        outcome.alias("outcome"),
     )

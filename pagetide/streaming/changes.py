@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetide.operators.joins import rows_that_may_match, salted_join
+from pagetide.operators.joins import has_hot_key, lookup_join, rows_that_may_match
 from pagetide.operators.ordered import even_chunks, with_previous
 from pagetide.schemas import LONG, TEXT, record
 from pagetide.store.log import WriteLog
@@ -13,6 +13,7 @@ from pagetide.streaming.runner import Batch, LiveView
 from pagetide.tables import PAGE_TABLE
 
 CHANGE = record(seq=LONG, page_id=LONG, outcome=TEXT, old_title=TEXT, new_title=TEXT)
+PAGE = ["page_id"]
 
 
 class PageChanges(LiveView):
@@ -34,23 +35,47 @@ class PageChanges(LiveView):
         return events.where(F.isnotnull("page_id")).select("seq", "page_id", "page_title")
 
     def _apply(self, batch: Batch) -> None:
-        pages = self._pages.read_with_origin()
-        stored = rows_that_may_match(pages, batch.rows, ["page_id"], batch.size).select(
+        """The table is written last, so that a repeated batch finds the same changes."""
+        pages = rows_that_may_match(self._pages.read_with_origin(), batch.rows, PAGE, batch.size)
+        stored = pages.select(
             "page_id", F.col("seq").alias("stored_seq"), F.struct("page_title").alias("stored")
         )
-        events = salted_join(batch.rows.distinct(), stored, ["page_id"], "left")
-        newer = events.where(F.isnull("stored_seq") | (F.col("seq") > F.col("stored_seq")))
-        chunk = even_chunks(batch.rows, "seq")
-        steps = with_previous(newer, ["page_id"], "seq", chunk, ["page_title"])
-
         held = F.coalesce("previous", "stored")
-        changes = steps.where(held.isNull() | ~F.equal_null(held["page_title"], "page_title"))
-        described = changes.withColumns(
-            {
-                "outcome": F.when(held.isNull(), "inserted").otherwise("updated"),
-                "old_title": held["page_title"],
-                "new_title": F.col("page_title"),
-            }
+        changes = (
+            _with_earlier_titles(batch.rows, stored)
+            .where(held.isNull() | ~F.equal_null(held["page_title"], "page_title"))
+            .select(
+                "seq",
+                "page_id",
+                F.when(held.isNull(), "inserted").otherwise("updated").alias("outcome"),
+                held["page_title"].alias("old_title"),
+                F.col("page_title").alias("new_title"),
+            )
         )
-        self._changes.append(described, batch.label)
+        self._changes.append(changes, batch.label)
         self._pages.upsert(batch.rows, batch.label)
+
+
+def _with_earlier_titles(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give each event its page's ``stored`` title, and that of the ``previous`` event."""
+    is_hot = has_hot_key(events, PAGE)
+    if is_hot is None:
+        return _page_by_page(events, stored)
+    hot = _chunk_by_chunk(events.where(is_hot).distinct(), stored.where(is_hot))
+    return _page_by_page(events.where(~is_hot), stored).unionByName(hot)
+
+
+def _page_by_page(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The join and the window share one shuffle. A copy follows its original, and is no change."""
+    previous = F.lag(F.struct("page_title")).over(Window.partitionBy(*PAGE).orderBy("seq"))
+    return _unapplied(events.join(stored, PAGE, "left")).withColumn("previous", previous)
+
+
+def _chunk_by_chunk(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Spread the events of a few very busy pages over all tasks."""
+    newer = _unapplied(lookup_join(events, stored, PAGE, "left"))
+    return with_previous(newer, PAGE, "seq", even_chunks(events, "seq"), ["page_title"])
+
+
+def _unapplied(events: DataFrame) -> DataFrame:
+    return events.where(F.isnull("stored_seq") | (F.col("seq") > F.col("stored_seq")))

@@ -82,6 +82,11 @@ def test_the_cql_of_all_eight_tables_is_printed(capsys):
     assert capsys.readouterr().out.count("CREATE TABLE IF NOT EXISTS pages.") == 8
 
 
+def test_a_missing_store_is_named_in_the_error(run, tmp_path):
+    with pytest.raises(SystemExit, match="No table has been created at .*nowhere"):
+        run("read", "domains", "--store", tmp_path / "nowhere")
+
+
 def test_an_unreadable_time_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         cli.main(["read", "active-users", "last week", "2025-03-08", "--store", "unused"])

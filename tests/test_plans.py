@@ -4,11 +4,25 @@ from pathlib import Path
 
 import pytest
 
+from pagetide.operators import joins
 from pagetide.plans.catalog import PLANS
 from pagetide.plans.definitions import defined_plans, sql_definition
 from tests.support import assert_as_defined, duck
 
 OPEN_ENDED = sorted(set(PLANS) - set(defined_plans()))
+WITH_SKEW_PROOF_JOINS = [
+    "arrival_outages",
+    "article_count",
+    "hourly_reports",
+    "late_pages_missed_by_reports",
+    "linked_accounts",
+    "page_by_id",
+    "pages_by_user",
+    "range_request_totals",
+    "redirect_targets",
+    "serving_table_consistency",
+    "stream_page_changes",
+]
 
 
 @pytest.mark.parametrize("name", defined_plans())
@@ -18,6 +32,14 @@ def test_plan_returns_what_its_sql_defines(spark, request, tables, name):
     assert_as_defined(PLANS[name](spark, data_dir), name, data_dir)
 
 
+@pytest.mark.parametrize("name", WITH_SKEW_PROOF_JOINS)
+def test_the_ways_taken_for_large_data_give_the_same_rows(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 12)
+    assert_as_defined(PLANS[name](spark, awkward_dir), name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", defined_plans())
 def test_awkward_tables_give_each_plan_something_to_find(awkward_dir, name):
     assert duck(awkward_dir).sql(sql_definition(name)).fetchall()
