@@ -42,7 +42,12 @@ def to_utc(moment: Moment, name: str = "time") -> datetime:
 def hour_as_of(as_of: Moment | None) -> datetime:
     """Return the start of the hour that holds ``as_of``, or of the present hour."""
     moment = to_utc(datetime.now(timezone.utc) if as_of is None else as_of, "as-of time")
-    return EPOCH + (moment - EPOCH) // HOUR * HOUR
+    return EPOCH + hour_number_of(moment) * HOUR
+
+
+def hour_number_of(moment: datetime) -> int:
+    """Return the ``hour_number`` of a UTC time."""
+    return (moment - EPOCH) // HOUR
 
 
 def time_literal(moment: Moment) -> Column:
@@ -66,6 +71,11 @@ def hour_number(time: Column | str) -> Column:
     return F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)
 
 
+def hour_start(number: Column | int) -> Column:
+    """Return the start of the hour that has this ``hour_number``."""
+    return time_literal(EPOCH) + F.lit(HOUR) * number
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Return ``later - earlier`` in seconds, exact to the microsecond."""
     return (later - earlier).cast("decimal(18,6)")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import EPOCH, HOUR, MICROSECOND, hour_number, time_literal
+from pagetide.functions.times import MICROSECOND, hour_number, hour_start, time_literal
 
 DAY_COLUMN = "day"
 HOUR_COLUMN = "epoch_hour"
@@ -20,12 +20,7 @@ PERIOD_COLUMNS = {DAY_COLUMN: F.to_date, HOUR_COLUMN: hour_number}
 
 def between(rows: DataFrame, time: str, first: datetime, last: datetime) -> DataFrame:
     """Keep rows whose ``time`` is from ``first`` through ``last``, both included."""
-    low, high = time_literal(first), time_literal(last)
-    wanted = F.col(time).between(low, high)
-    for name, period_of in PERIOD_COLUMNS.items():
-        if name in rows.columns:
-            wanted &= F.col(name).between(period_of(low), period_of(high))
-    return rows.where(wanted)
+    return _within(rows, time, time_literal(first), time_literal(last))
 
 
 def before(moment: datetime) -> datetime:
@@ -33,15 +28,22 @@ def before(moment: datetime) -> datetime:
     return moment - MICROSECOND
 
 
-def in_hours(rows: DataFrame, time: str, hours: Collection[datetime]) -> DataFrame:
-    """Keep rows whose ``time`` lies in a clock hour that starts at one of ``hours``."""
+def in_hours(rows: DataFrame, time: str, hours: Collection[int]) -> DataFrame:
+    """Keep rows whose ``time`` lies in one of some distinct ``hours``, given by their numbers."""
     if not hours:
         return rows.where(F.lit(False))
-    rows = between(rows, time, min(hours), before(max(hours) + HOUR))
-    numbers = sorted({(hour - EPOCH) // HOUR for hour in hours})
-    if len(numbers) == numbers[-1] - numbers[0] + 1:
+    first, last = min(hours), max(hours)
+    rows = _within(rows, time, hour_start(first), hour_start(last + 1) - F.lit(MICROSECOND))
+    if len(hours) == last - first + 1:
         return rows
     if DAY_COLUMN in rows.columns:
-        days = sorted({number // 24 for number in numbers})
-        rows = rows.where(F.unix_date(DAY_COLUMN).isin(days))
-    return rows.where(hour_number(time).isin(numbers))
+        rows = rows.where(F.unix_date(DAY_COLUMN).isin(sorted({hour // 24 for hour in hours})))
+    return rows.where(hour_number(time).isin(sorted(hours)))
+
+
+def _within(rows: DataFrame, time: str, first: Column, last: Column) -> DataFrame:
+    wanted = F.col(time).between(first, last)
+    for name, period_of in PERIOD_COLUMNS.items():
+        if name in rows.columns:
+            wanted &= F.col(name).between(period_of(first), period_of(last))
+    return rows.where(wanted)

@@ -1,25 +1,24 @@
 """Windows ``[start_hour, end_hour)`` that last so many hours and start at every whole hour.
 
-Functions that take ``ends`` work on just the windows with those end hours, and read only the hours
-that these need. ``None`` stands for every window of history.
+Functions that take ``ends`` work on just the windows whose ``end_hour`` has one of those hour
+numbers, and read only the hours that these need. ``None`` stands for every window of history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import HOUR, hour_floor
+from pagetide.functions.times import hour_floor, hour_number
 from pagetide.operators.periods import in_hours
 
 WINDOW = ("start_hour", "end_hour")
 # Up to this many wanted hours become a filter on the scan. For more, all of history is read.
 MAX_LISTED_HOURS = 1_000
 
-Ends = Collection[datetime] | None
+Ends = Collection[int] | None
 
 
 def in_sliding_windows(rows: DataFrame, time: str, hours: int) -> DataFrame:
@@ -37,16 +36,16 @@ def touched_windows(rows: DataFrame, time: str, hours: int) -> DataFrame:
 
 
 def listed_ends(windows: DataFrame) -> Ends:
-    """Return the ``end_hour`` values of ``windows``, or ``None`` if they are too many to list."""
-    first = windows.select("end_hour").take(MAX_LISTED_HOURS + 1)
-    return [row.end_hour for row in first] if len(first) <= MAX_LISTED_HOURS else None
+    """Return the ends of some distinct ``windows``, or ``None`` if they are too many to list."""
+    first = windows.select(hour_number("end_hour")).take(MAX_LISTED_HOURS + 1)
+    return [end for (end,) in first] if len(first) <= MAX_LISTED_HOURS else None
 
 
 def rows_of_windows(rows: DataFrame, time: str, hours: int, ends: Ends) -> DataFrame:
     """Keep the rows that lie in a wanted window."""
     if ends is None:
         return rows
-    return in_hours(rows, time, {end - back * HOUR for end in ends for back in range(1, hours + 1)})
+    return in_hours(rows, time, {end - back for end in ends for back in range(1, hours + 1)})
 
 
 def window_totals(

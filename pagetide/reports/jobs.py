@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import Moment, hour_as_of, time_literal
+from pagetide.functions.times import Moment, hour_as_of, hour_number_of, time_literal
 from pagetide.operators.windows import WINDOW, Ends, listed_ends, touched_windows
 from pagetide.reports import build
 from pagetide.reports.schedule import missed_hours, reported_hours
@@ -31,7 +31,7 @@ class ReportJob:
 
     def run_hourly(self, as_of: Moment | None = None, run_id: int | None = None) -> None:
         """Build the reports that end at the last whole hour, as of now or of the given time."""
-        ends = [hour_as_of(as_of)]
+        ends = [hour_number_of(hour_as_of(as_of))]
         self._save_each(lambda name: self._build(name, ends).withColumn("run_id", F.lit(run_id)))
 
     def rebuild(self, as_of: Moment | None = None) -> None:

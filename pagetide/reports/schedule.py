@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import EPOCH, HOUR, hour_floor, hour_number, time_literal
+from pagetide.functions.times import hour_floor, hour_number, hour_start
 
 
 def reported_hours(runs: DataFrame) -> DataFrame:
@@ -23,5 +23,5 @@ def missed_hours(runs: DataFrame) -> DataFrame:
     number = hour_number("started_at")
     first, last = runs.agg(F.min(number), F.max(number)).first()
     due = runs.sparkSession.range(0) if first is None else runs.sparkSession.range(first, last + 1)
-    end_hour = time_literal(EPOCH) + F.lit(HOUR) * F.col("id")
-    return due.select(end_hour.alias("end_hour")).join(reported_hours(runs), "end_hour", "anti")
+    end_hour = hour_start(F.col("id")).alias("end_hour")
+    return due.select(end_hour).join(reported_hours(runs), "end_hour", "anti")

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pagetide.functions.times import hour_number_of
 from pagetide.operators.periods import between, in_hours
 from pagetide.schemas import LONG, TEXT, extend, record
 from pagetide.store.keyed import KeyedTable
@@ -162,7 +163,8 @@ def test_time_filters_open_only_the_days_that_they_need(spark, by_time, tmp_path
         # Made-up damage: opening this file would fail the test.
         file.write_bytes(b"not Parquet")
     assert between(by_time.read(), "rev_timestamp", at("07 00:00"), at("07 10:00")).count() == 4
-    assert in_hours(by_time.read(), "rev_timestamp", [at("05 10:00"), at("07 10:00")]).count() == 8
+    hours = [hour_number_of(at("05 10:00")), hour_number_of(at("07 10:00"))]
+    assert in_hours(by_time.read(), "rev_timestamp", hours).count() == 8
 
 
 def test_reading_an_hour_skips_most_of_its_day(spark, tmp_path):
@@ -170,7 +172,7 @@ def test_reading_an_hour_skips_most_of_its_day(spark, tmp_path):
     page = ["'a' AS domain", "id AS page_id", "true AS user_is_bot", "id AS seq"]
     table = KeyedTable(spark, str(tmp_path), PAGE_TIME_TABLE).create()
     table.merge(spark.range(24 * 18_000).selectExpr(time, *page))
-    one_hour = in_hours(table.read(), "rev_timestamp", [at("07 10:00")])
+    one_hour = in_hours(table.read(), "rev_timestamp", [hour_number_of(at("07 10:00"))])
     assert one_hour.count() == 18_000
     assert rows_scanned(one_hour) < 3 * 18_000
 

@@ -1,6 +1,7 @@
 """The daily care of a store."""
 
 import shutil
+from datetime import datetime
 from itertools import count
 
 import pytest
@@ -24,7 +25,7 @@ def create_page(spark, serving):
 
     def create(time, page_id, bot=True):
         creator = {"user_id": 1, "user_text": "Ann", "user_is_bot": bot}
-        page = {"domain": "a", "page_id": page_id, "rev_timestamp": at(time)}
+        page = {"domain": "a", "page_id": page_id, "rev_timestamp": time}
         events = frame(spark, "page_creations", [{"seq": next(order), **creator, **page}])
         run_together(spark, serving.upserts(events))
 
@@ -35,11 +36,11 @@ def test_settling_brings_reports_up_to_date_and_frees_old_folders(
     spark, serving, create_page, tmp_path
 ):
     location = str(tmp_path / "store")
-    create_page("06 10:00", 1)
-    create_page("07 10:00", 2)
+    create_page(at("06 10:00"), 1)
+    create_page(at("07 10:00"), 2)
     settle(spark, location, "2025-03-08")
-    create_page("07 10:00", 2, bot=False)
-    create_page("07 11:30", 3, bot=False)
+    create_page(at("07 10:00"), 2, bot=False)
+    create_page(at("07 11:30"), 3, bot=False)
     settle(spark, location, "2025-03-08")
 
     obsolete = superseded_folders(spark, location)
@@ -55,8 +56,16 @@ def test_settling_brings_reports_up_to_date_and_frees_old_folders(
     assert bag(ReportStore(spark, location).totals()) == bag(rebuilt.totals())
 
 
+def test_times_at_the_ends_of_the_calendar_stop_nothing(spark, serving, create_page, tmp_path):
+    create_page(datetime.min, 1)
+    create_page(datetime.max, 2)
+    settle(spark, str(tmp_path / "store"), "2025-03-08")
+    assert serving.read("page_time_table").count() == 2
+    assert ReportStore(spark, str(tmp_path / "store")).totals().count() == 1 + 6 + 6
+
+
 def test_settling_stores_no_report_of_a_window_that_is_still_open(spark, create_page, tmp_path):
-    create_page("07 10:00", 1)
+    create_page(at("07 10:00"), 1)
     settle(spark, str(tmp_path / "store"), "2025-03-07 12:59")
     totals = ReportStore(spark, str(tmp_path / "store")).totals()
     assert {row.end_hour.hour for row in totals.collect()} == {11, 12}
