@@ -9,85 +9,147 @@ from pagetide.sources.files import read_table, read_tables
 
 
 def domain_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each domain a gapless hourly series of created pages."""
+    """Give each domain a gapless hourly series of created pages.
+
+    Empty hours count as 0, so that changes and six-hour and running totals can be charted as they
+    are.
+    """
     return domains.hourly_trend(read_table(spark, data_dir, "page_time_table"))
 
 
 def domain_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the hours in which a domain got far more pages than over the day before."""
+    """Flag the hours in which a domain got far more pages than over the day before.
+
+    That means over three times the hourly mean, plus three. The bots' part tells an import from a
+    rush of people.
+    """
     return domains.spikes(read_table(spark, data_dir, "page_time_table"))
 
 
 def creator_mix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split pages into bot, anonymous and registered work by day and domain."""
+    """Split pages into bot, anonymous and registered work by day and domain.
+
+    ``grain`` tells the rows per day and domain from the subtotals per day, per domain and overall.
+    """
     return domains.creator_mix(read_table(spark, data_dir, "page_creations"))
 
 
 def top_users_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each domain's top 20 creators."""
+    """Rank each domain's top 20 creators.
+
+    Their share of all the domain's pages shows how much it depends on a few accounts.
+    """
     return domains.top_users(read_table(spark, data_dir, "page_creations"))
 
 
 def page_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the pages of each domain and namespace, with exact size percentiles."""
+    """Describe the pages of each domain and namespace, with exact size percentiles.
+
+    Redirects are counted but have no size, as they would drag the percentiles down.
+    """
     return domains.page_sizes(read_table(spark, data_dir, "page_creations"))
 
 
 def titles_across_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the article titles that were created in several domains."""
+    """Find the article titles that were created in several domains.
+
+    Such titles are topics that spread, or spam. One row per title, with where and when it appeared
+    first.
+    """
     return domains.shared_titles(read_table(spark, data_dir, "page_creations"))
 
 
 def account_age_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each domain is made by new accounts and by established ones."""
+    """Show how much of each domain is made by new accounts and by established ones.
+
+    One row per domain and band of the account's age when it made the page: first day, month or
+    year, older, or unknown.
+    """
     return domains.account_ages(read_table(spark, data_dir, "page_creations"))
 
 
 def user_group_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each domain's pages and creators per user group."""
+    """Count each domain's pages and creators per user group.
+
+    A page counts under each group of its creator, such as admins or bots, or under null if they
+    have none.
+    """
     return domains.user_groups(read_table(spark, data_dir, "page_creations"))
 
 
 def user_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each account its names with the periods in which it held them."""
+    """Give each account its names with the periods in which it held them.
+
+    With it a report can show the name held at the time. A name that returns starts a new period.
+    """
     return users.name_history(read_table(spark, data_dir, "user_time_table"))
 
 
 def top_human_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each day's top 20 creators without their bot pages."""
+    """Rank each day's top 20 creators without their bot pages.
+
+    Bots would otherwise fill the list. A page stays unless the table of pages by time flags it.
+    """
     return users.top_humans(*read_tables(spark, data_dir, "user_time_table", "page_time_table"))
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every registered creator."""
+    """Summarise every registered creator.
+
+    One row per account: how much it made, in how many domains and on how many days, its latest name
+    and its main domain.
+    """
     return users.profiles(read_table(spark, data_dir, "page_creations"))
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each user's page creations into working sessions."""
+    """Cut each user's page creations into working sessions.
+
+    A pause of over 30 minutes ends a session; a rename or midnight doesn't.
+    """
     return users.sessions(read_table(spark, data_dir, "user_time_table"))
 
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many creators come back, by the day on which they were first seen."""
+    """Show how many creators come back, by the day on which they were first seen.
+
+    One row per such day and number of days later, with the share of the cohort that was active
+    then.
+    """
     return users.retention(read_table(spark, data_dir, "user_time_table"))
 
 
 def unflagged_fast_creators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts that work at bot speed without the bot flag."""
+    """Find the accounts that work at bot speed without the bot flag.
+
+    The bot report overlooks them. One row per account that made at least five pages within 60
+    seconds, with its fastest minute.
+    """
     return users.unflagged_fast_creators(read_table(spark, data_dir, "page_creations"))
 
 
 def redirect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every redirect to its final page, exposing loops and dead ends."""
+    """Follow every redirect to its final page, exposing loops and dead ends.
+
+    One row per redirect, whose ``status`` is resolved, broken or loop. Chains of any length are
+    followed.
+    """
     return networks.redirect_targets(read_table(spark, data_dir, "page_creations"))
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the account ids that shared names tie together."""
+    """Group the account ids that shared names tie together.
+
+    Renames and ids per site make the reports count one person as several. One row per id, with the
+    totals of its group.
+    """
     return networks.linked_accounts(read_table(spark, data_dir, "user_time_table"))
 
 
 def creator_domain_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how central each creator and domain is, whatever their bulk volume."""
+    """Score how central each creator and domain is, whatever their bulk volume.
+
+    The score is the PageRank after 20 iterations, in a graph with one edge for each creator and
+    domain of theirs.
+    """
     return centrality.creator_domain_rank(read_table(spark, data_dir, "page_creations"))

@@ -16,7 +16,11 @@ from pagetide.store.keyed import KeyedTable
 def approx_active_users(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each hour's creators, and estimate every six-hour window from those."""
+    """Store a sketch of each hour's creators, and estimate every six-hour window from those.
+
+    Exact distinct counts can't be added up over hours, but sketches can be merged. Estimates are
+    typically within 1%.
+    """
     table = KeyedTable(spark, location or new_folder(spark, "sketches"), estimates.HOURLY_USERS)
     activity = read_table(spark, data_dir, "user_time_table")
     table.create().upsert(estimates.hourly_user_sketches(activity))
@@ -24,22 +28,37 @@ def approx_active_users(
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each domain's arrival delays, to decide how long reports should wait."""
+    """Estimate each domain's arrival delays, to decide how long reports should wait.
+
+    Delays are in seconds. The three quantiles are estimates; the count and the maximum are exact.
+    """
     return estimates.arrival_lag(read_table(spark, data_dir, "page_creations"))
 
 
 def approx_heavy_creators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts behind at least half a percent of all stored pages."""
+    """Find the accounts behind at least half a percent of all stored pages.
+
+    These are the hot keys of any job that groups by user. Counts come from a sketch and are off by
+    under 0.1% of the total.
+    """
     return estimates.heavy_creators(read_table(spark, data_dir, "user_table"))
 
 
 def approx_shared_creators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many creators every two domains have in common."""
+    """Estimate how many creators every two domains have in common.
+
+    This shows which communities overlap. Events are reduced to one sketch per domain before any are
+    compared.
+    """
     return estimates.shared_creators(read_table(spark, data_dir, "page_creations"))
 
 
 def review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Draw a weighted sample of up to 20 pages per domain for spot checks."""
+    """Draw a weighted sample of up to 20 pages per domain for spot checks.
+
+    Within a domain each page has the same chance, and weights add up to its page count. The same
+    seed gives the same sample.
+    """
     return estimates.spot_check_sample(read_table(spark, data_dir, "domain_table"), seed=seed)
 
 
@@ -49,7 +68,11 @@ def bot_scores(
     train_before: Moment = defaults.TRAIN_BEFORE,
     model_location: str | None = None,
 ) -> DataFrame:
-    """Train and save the bot classifier, then score the newer and the unflagged pages with it."""
+    """Train and save the bot classifier, then score the newer and the unflagged pages with it.
+
+    The model sees only what a page is like, not who made it, so it also recognises bots that lack
+    the flag.
+    """
     model_location = model_location or new_folder(spark, "bot-model")
     labelled, others = bots.split_pages(read_table(spark, data_dir, "page_creations"), train_before)
     bots.train(labelled, model_location)
@@ -59,22 +82,37 @@ def bot_scores(
 def domain_volume_forecast(
     spark: SparkSession, data_dir: str, day: Moment = defaults.FORECAST_DAY
 ) -> DataFrame:
-    """Forecast each domain's hourly pages for a day, beside what happened."""
+    """Forecast each domain's hourly pages for a day, beside what happened.
+
+    Only earlier days are learned from, so the difference shows both the model's error and unusual
+    hours.
+    """
     return forecast.forecast_day(read_table(spark, data_dir, "page_time_table"), day)
 
 
 def creator_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group registered creators into five segments of similar habits."""
+    """Group registered creators into five segments of similar habits.
+
+    Habits are volume, number of domains, page size and share of redirects. One row per creator.
+    """
     return segments.creator_segments(read_table(spark, data_dir, "page_creations"))
 
 
 def domain_suggestions(
     spark: SparkSession, data_dir: str, train_before: Moment = defaults.TRAIN_BEFORE
 ) -> DataFrame:
-    """Suggest three further domains to each creator."""
+    """Suggest three further domains to each creator.
+
+    Suggestions come from where the creators of their smallest domain also work, and then from what
+    is popular.
+    """
     return suggestions.suggest_domains(read_table(spark, data_dir, "page_creations"), train_before)
 
 
 def unusual_creators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the accounts that depart most from their domain's norm."""
+    """Rank the accounts that depart most from their domain's norm.
+
+    This points moderators to spammers and runaway scripts. Up to 20 accounts per domain, each with
+    the trait that stands out most.
+    """
     return outliers.unusual_creators(read_table(spark, data_dir, "page_creations"))

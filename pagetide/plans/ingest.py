@@ -21,7 +21,11 @@ from pagetide.tables import SERVED_COLUMNS
 
 
 def feed_publish(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Publish the raw feed's messages to a landing folder, and read them back."""
+    """Publish the raw feed's messages to a landing folder, and read them back.
+
+    Pings, errors and empty records stay behind. Nothing is parsed yet, so that a broken payload
+    reaches the quarantine intact. One row per published message.
+    """
     location = location or new_folder(spark, "feed")
     landing = LandingFolder(f"{location}/messages")
     feed = stream_table(spark, data_dir, "feed_records")
@@ -34,12 +38,20 @@ def feed_publish(spark: SparkSession, data_dir: str, location: str | None = None
 
 
 def decode_page_create(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every message of the log into the full flat event."""
+    """Decode every message of the log into the full flat event.
+
+    One row per record. An absent or mistyped field is null, and a payload that is no JSON object is
+    null throughout, so that no sender can stop a job.
+    """
     return decode(read_table(spark, data_dir, "topic_records"))
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the log's faulty and sound records apart, in one pass, and list the faulty ones."""
+    """Store the log's faulty and sound records apart, in one pass, and list the faulty ones.
+
+    A record is faulty if some serving table can't take it. It is kept with its bytes and the first
+    reason that applies, so that it can be examined and sent again.
+    """
     location = location or new_folder(spark, "checked")
     log = WriteLog(spark, location, extend(CHECKED_RECORD, status=TEXT), ["status"])
     checked = decode_and_check(read_table(spark, data_dir, "topic_records"))
@@ -50,7 +62,11 @@ def ingest_quarantine(spark: SparkSession, data_dir: str, location: str | None =
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Ingest the message log into the five serving tables, and return all their rows."""
+    """Ingest the message log into the five serving tables, and return all their rows.
+
+    An event enters each table whose key it has, and the highest ``seq`` of a key wins. Columns that
+    a row's table lacks are null.
+    """
     location = location or new_folder(spark, "ingest")
     store = ServingStore(spark, location)
     records = stream_table(spark, data_dir, "topic_records")
@@ -59,7 +75,11 @@ def stream_ingest(spark: SparkSession, data_dir: str, location: str | None = Non
 
 
 def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the recovery drill on a copy of the serving tables, and count what the log changed."""
+    """Run the recovery drill on a copy of the serving tables, and count what the log changed.
+
+    The ingest is stopped with a batch half written and then restarted, which must end as if it had
+    never stopped. One row per table.
+    """
     location = new_folder(spark, "drill")
     store = ServingStore(spark, location).create()
     store.load({name: read_table(spark, data_dir, name) for name in store.tables})
@@ -81,14 +101,22 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_events_by_day(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Archive the log's whole events in daily folders, and summarise the archive."""
+    """Archive the log's whole events in daily folders, and summarise the archive.
+
+    The serving tables keep only seven fields; the archive keeps all of them for replays and later
+    studies. One row per day of creation and domain.
+    """
     archive = EventArchive(spark, location or new_folder(spark, "archive"))
     archive.start(stream_table(spark, data_dir, "topic_records")).awaitTermination()
     return archive.summary()
 
 
 def archive_replay(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Archive the log, rebuild the serving tables from the archive alone, and return their rows."""
+    """Archive the log, rebuild the serving tables from the archive alone, and return their rows.
+
+    This is the way back once the log has expired. Events that name no page are not archived, and so
+    not replayed.
+    """
     location = location or new_folder(spark, "replay")
     archive, store = EventArchive(spark, f"{location}/archive"), ServingStore(spark, location)
     archive.start(stream_table(spark, data_dir, "topic_records")).awaitTermination()

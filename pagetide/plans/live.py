@@ -18,7 +18,11 @@ from pagetide.streaming.directory import DomainDirectory
 def stream_domain_hourly_counts(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Keep pages per domain and hour current, straight from the message log."""
+    """Keep pages per domain and hour current, straight from the message log.
+
+    The counts are there without waiting for the hourly job. A redelivered event counts once, and a
+    late one still counts.
+    """
     view = DomainHourlyCounts(spark, location or new_folder(spark, "hourly-counts"))
     return view.catch_up(decode(stream_table(spark, data_dir, "topic_records"), CREATION))
 
@@ -26,13 +30,20 @@ def stream_domain_hourly_counts(
 def stream_bot_window_counts(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Keep bot pages per domain current over sliding six-hour windows."""
+    """Keep bot pages per domain current over sliding six-hour windows.
+
+    One row per window and domain. A redelivered event counts once, and a late one still counts.
+    """
     view = BotWindowCounts(spark, location or new_folder(spark, "bot-counts"))
     return view.catch_up(stream_table(spark, data_dir, "page_creations"))
 
 
 def stream_top_users(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Keep the top 20 creators of every six-hour window current."""
+    """Keep the top 20 creators of every six-hour window current.
+
+    Unlike the hourly report, it counts every page that a user made in the same second. A late event
+    can change an old window's list.
+    """
     view = TopUsers(spark, location or new_folder(spark, "top-users"))
     return view.catch_up(stream_table(spark, data_dir, "page_creations"))
 
@@ -40,14 +51,21 @@ def stream_top_users(spark: SparkSession, data_dir: str, location: str | None =
 def stream_domain_directory(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Keep the domain list and page counts current, on top of the stored domain table."""
+    """Keep the domain list and page counts current, on top of the stored domain table.
+
+    One row per domain, which also says how many of its pages, or whether all, are new.
+    """
     stored = stream_table(spark, data_dir, "domain_table")
     view = DomainDirectory(spark, location or new_folder(spark, "directory"), stored)
     return view.catch_up(stream_table(spark, data_dir, "page_creations"))
 
 
 def stream_bot_runs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Track each bot's uninterrupted runs of page creation."""
+    """Track each bot's uninterrupted runs of page creation.
+
+    A run is a bot's work in one domain without a pause of over five minutes, and roughly one job of
+    that bot. A late event may join two runs.
+    """
     view = BotRuns(spark, location or new_folder(spark, "bot-runs"))
     return view.catch_up(stream_table(spark, data_dir, "page_creations"))
 
@@ -55,7 +73,11 @@ def stream_bot_runs(spark: SparkSession, data_dir: str, location: str | None = N
 def stream_closed_hours(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Publish each hour's domain counts once, after an hour's grace."""
+    """Publish each hour's domain counts once, after an hour's grace.
+
+    This suits consumers that can't take corrections. Events that arrive after their hour has closed
+    are stored apart.
+    """
     view = ClosedHours(spark, location or new_folder(spark, "closed-hours"))
     return view.catch_up(stream_table(spark, data_dir, "page_creations", ordered=True))
 
@@ -63,7 +85,11 @@ def stream_closed_hours(
 def stream_first_deliveries(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Pass on only the first delivery of each event."""
+    """Pass on only the first delivery of each event.
+
+    The feed delivers at least once. Events are matched by their id, however long apart they come;
+    those without one all pass.
+    """
     view = FirstDeliveries(spark, location or new_folder(spark, "first-deliveries"))
     return view.catch_up(stream_table(spark, data_dir, "page_creations", ordered=True))
 
@@ -71,7 +97,11 @@ def stream_first_deliveries(
 def stream_page_changes(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Emit every event that adds a page to the page table or overwrites its title."""
+    """Emit every event that adds a page to the page table or overwrites its title.
+
+    With this feed a cache or a search index can follow the table. An event that repeats the title
+    held is no change.
+    """
     stored = read_table(spark, data_dir, "page_table")
     view = PageChanges(spark, location or new_folder(spark, "page-changes"), stored)
     return view.catch_up(stream_table(spark, data_dir, "page_creations", ordered=True))

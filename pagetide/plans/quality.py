@@ -11,41 +11,71 @@ from pagetide.sources.files import read_table, read_tables
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the lost stretches of the message log, which the ingest skips."""
+    """List the lost stretches of the message log, which the ingest skips.
+
+    One row per gap between two offsets of a partition, with the times of the records around it.
+    """
     return quality.offset_gaps(read_table(spark, data_dir, "topic_records"))
 
 
 def arrival_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches in which no event arrived although pages were being created."""
+    """Find the stretches in which no event arrived although pages were being created.
+
+    The reports of such hours come out too low. One row per silence of over 30 minutes, with the
+    pages that it held up.
+    """
     return quality.arrival_outages(read_table(spark, data_dir, "page_creations"))
 
 
 def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each hour's traffic is replays and redeliveries."""
+    """Show how much of each hour's traffic is replays and redeliveries.
+
+    A replay repeats a ``seq``, and a redelivery brings a known event under a new one. One row per
+    hour of arrival.
+    """
     return quality.repeated_deliveries(read_table(spark, data_dir, "page_creations"))
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect schema drift: compare the fields that payloads carry with the declared ones."""
+    """Detect schema drift: compare the fields that payloads carry with the declared ones.
+
+    Decoding ignores undeclared fields, so a new one would go unnoticed. One row per schema version
+    and top-level field.
+    """
     return quality.payload_fields(read_table(spark, data_dir, "topic_records"))
 
 
 def page_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the page ids that several domains use."""
+    """Find the page ids that several domains use.
+
+    A lookup by id can return only one of these pages. One row per id, with the title that it
+    returns.
+    """
     return quality.page_id_collisions(*read_tables(spark, data_dir, "domain_table", "page_table"))
 
 
 def same_second_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the pages that the user reports miss because they share a user and a time."""
+    """Count the pages that the user reports miss because they share a user and a time.
+
+    One row per user who lost any, which mostly means bots.
+    """
     return quality.same_second_losses(read_table(spark, data_dir, "page_creations"))
 
 
 def late_pages_missed_by_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the pages that arrived too late for their hour's report."""
+    """Count the pages that arrived too late for their hour's report.
+
+    This shows what a refresh would add. One row per hour of creation; an hour without a successful
+    run missed all its pages.
+    """
     creations, runs = read_tables(spark, data_dir, "page_creations", "report_runs")
     return quality.pages_missed_by_reports(creations, runs)
 
 
 def serving_table_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the writes that reached one serving table but not another."""
+    """List the writes that reached one serving table but not another.
+
+    The five tables are written apart, so a failure can leave them at odds. A consistent store gives
+    no rows.
+    """
     return quality.missing_writes(partial(read_table, spark, data_dir))

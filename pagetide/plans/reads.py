@@ -10,22 +10,34 @@ from pagetide.sources.files import read_table, read_tables
 
 
 def list_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the domains in which pages were created."""
+    """List the domains in which pages were created.
+
+    Spellings that differ in case or white space are different domains.
+    """
     return single.domains(read_table(spark, data_dir, "domain_table"))
 
 
 def pages_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return all pages of every user that was asked for."""
+    """Return all pages of every user that was asked for.
+
+    A page comes once, however often its user was asked for, and no list is cut short.
+    """
     return bulk.pages_of_users(*read_tables(spark, data_dir, "read_requests", "user_table"))
 
 
 def article_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request for a domain's number of pages."""
+    """Answer every request for a domain's number of pages.
+
+    One row per request. An unknown domain has 0 pages.
+    """
     return bulk.article_counts(*read_tables(spark, data_dir, "read_requests", "domain_table"))
 
 
 def page_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request for the page with a given id."""
+    """Answer every request for the page with a given id.
+
+    One row per request whose id is known.
+    """
     return bulk.pages_by_id(*read_tables(spark, data_dir, "read_requests", "page_table"))
 
 
@@ -35,7 +47,10 @@ def active_users_in_range(
     start: str = defaults.RANGE_START,
     end: str = defaults.RANGE_END,
 ) -> DataFrame:
-    """List who created pages in a time range, with their page counts."""
+    """List who created pages in a time range, with their page counts.
+
+    Both ends belong to the range. One row per id and name, so a renamed user has several.
+    """
     return single.active_users(read_table(spark, data_dir, "user_time_table"), start, end)
 
 
@@ -45,10 +60,18 @@ def user_activity_rows(
     start: str = defaults.RANGE_START,
     end: str = defaults.RANGE_END,
 ) -> DataFrame:
-    """List the user activity of a time range moment by moment."""
+    """List the user activity of a time range moment by moment.
+
+    One row per time, id and name, counting 1 if it names a page. The time is not returned, so rows
+    repeat.
+    """
     return single.activity_moments(read_table(spark, data_dir, "user_time_table"), start, end)
 
 
 def range_request_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every time-range request, and count the pages created in its range."""
+    """Check every time-range request, and count the pages created in its range.
+
+    One row per request, whose ``status`` is ok, reversed or unreadable. Only registered users'
+    pages count, and both ends belong to the range.
+    """
     return bulk.range_totals(*read_tables(spark, data_dir, "read_requests", "user_time_table"))

@@ -33,7 +33,11 @@ from pagetide.tables import PAGE_TIME_TABLE
 def hourly_reports(
     spark: SparkSession, data_dir: str, as_of: Moment = defaults.AS_OF, location: str | None = None
 ) -> DataFrame:
-    """Run the hourly job once, and return the entries of the stored reports."""
+    """Run the hourly job once, and return the entries of the stored reports.
+
+    Up to the last whole hour, it counts one hour's pages per domain, six hours' bot pages per
+    domain, and six hours' top 20 creators with their titles.
+    """
     job = _job(spark, data_dir, location)
     job.run_hourly(as_of)
     return job.store.entries(with_titles=True)
@@ -42,21 +46,33 @@ def hourly_reports(
 def scheduled_report_runs(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Carry out every successful run of the schedule, and sum up each stored report."""
+    """Carry out every successful run of the schedule, and sum up each stored report.
+
+    A second run in an hour replaces the first, and an hour without a successful run stays without
+    reports. One row per report, with the run that wrote it last.
+    """
     job = _job(spark, data_dir, location)
     job.run_schedule(read_table(spark, data_dir, "report_runs"))
     return job.store.totals()
 
 
 def report_backfill(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Build the reports that the schedule skipped or failed, and return the stored entries."""
+    """Build the reports that the schedule skipped or failed, and return the stored entries.
+
+    A run only ever reports on its own hour, so these holes would otherwise stay. Reports that are
+    stored already are left alone.
+    """
     job = _job(spark, data_dir, location)
     job.backfill(read_table(spark, data_dir, "report_runs"))
     return job.store.entries()
 
 
 def feed_to_reports(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Run all stages from the raw feed on, and return the entries of every hour's reports."""
+    """Run all stages from the raw feed on, and return the entries of every hour's reports.
+
+    The feed is published, ingested and reported on through the same stores as in production. A run
+    that was stopped is simply made again.
+    """
     feed = stream_table(spark, data_dir, "feed_records")
     return run_all_stages(feed, location or new_folder(spark, "system")).entries()
 
@@ -64,7 +80,11 @@ def feed_to_reports(spark: SparkSession, data_dir: str, location: str | None = N
 def report_refresh(
     spark: SparkSession, data_dir: str, reported_at: Moment = defaults.LAST_REPORT_RUN
 ) -> DataFrame:
-    """Report on what had arrived by a time, take in the rest, and list the corrected counts."""
+    """Report on what had arrived by a time, take in the rest, and list the corrected counts.
+
+    Only the hours that later arrivals touch are rebuilt. One row per hour and domain whose count
+    changed; it may fall, as a later event can move a page to another domain.
+    """
     location = new_folder(spark, "refresh")
     serving = ServingStore(spark, location)
     pages = serving.tables[PAGE_TIME_TABLE.name].create()
@@ -84,7 +104,11 @@ def report_refresh(
 def domain_stats_all_hours(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Rebuild the pages-per-domain report for every hour of history."""
+    """Rebuild the pages-per-domain report for every hour of history.
+
+    One pass does what thousands of hourly runs would. One row per hour that has pages, listing its
+    domains in order.
+    """
     store = _rebuilt(spark, data_dir, location, DOMAIN_STATS)
     return store.read(DOMAIN_STATS).select(*WINDOW, "statistics")
 
@@ -92,7 +116,11 @@ def domain_stats_all_hours(
 def domain_bot_stats_all_windows(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Rebuild the report of bot pages per domain for every six-hour window of history."""
+    """Rebuild the report of bot pages per domain for every six-hour window of history.
+
+    A window starts at every whole hour, and a missing flag is no bot. One row per window that has
+    bot pages, listing its domains in order.
+    """
     store = _rebuilt(spark, data_dir, location, DOMAIN_BOT_STATS)
     return store.read(DOMAIN_BOT_STATS).select(*WINDOW, "statistics")
 
@@ -100,13 +128,19 @@ def domain_bot_stats_all_windows(
 def user_stats_all_windows(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Rebuild the top 20 creators, with their title lists, for every six-hour window."""
+    """Rebuild the top 20 creators, with their title lists, for every six-hour window.
+
+    One row per window and listed user. Ties go to the lower id, and titles are sorted.
+    """
     store = _rebuilt(spark, data_dir, location, USER_STATS)
     return store.user_entries(store.read(USER_STATS))
 
 
 def top_user_titles(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """List the titles of every window's top creators one per row, however many there are."""
+    """List the titles of every window's top creators one per row, however many there are.
+
+    A bot's list can outgrow a row. In this form it is never gathered in one task.
+    """
     store = _rebuilt(spark, data_dir, location, USER_STATS)
     return store.user_titles(store.read(USER_STATS))
 
@@ -114,28 +148,41 @@ def top_user_titles(spark: SparkSession, data_dir: str, location: str | None = N
 def recent_domain_stats(
     spark: SparkSession, data_dir: str, as_of: Moment = defaults.AS_OF
 ) -> DataFrame:
-    """Read the stored pages per domain for each of the last six hours but the latest."""
+    """Read the stored pages per domain for each of the last six hours but the latest.
+
+    One row per hour. An hour whose run failed, or that had no pages, is left out.
+    """
     return recent.domain_stats(_recently_stored(spark, data_dir, DOMAIN_STATS, as_of), as_of)
 
 
 def recent_bot_stats(
     spark: SparkSession, data_dir: str, as_of: Moment = defaults.AS_OF
 ) -> DataFrame:
-    """Read the stored bot pages per domain for the last six hours but the latest."""
+    """Read the stored bot pages per domain for the last six hours but the latest.
+
+    One row, or none if that period's run failed or found no bot pages.
+    """
     return recent.bot_stats(_recently_stored(spark, data_dir, DOMAIN_BOT_STATS, as_of), as_of)
 
 
 def recent_top_users(
     spark: SparkSession, data_dir: str, as_of: Moment = defaults.AS_OF
 ) -> DataFrame:
-    """Read the stored top 20 creators for the last six hours but the latest."""
+    """Read the stored top 20 creators for the last six hours but the latest.
+
+    One row per listed user, with their titles; none if that period's run failed.
+    """
     return recent.top_users(_recently_stored(spark, data_dir, USER_STATS, as_of), as_of)
 
 
 def report_request_answers(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Show what every request for a recent report is given, and how many reports that lacks."""
+    """Show what every request for a recent report is given, and how many reports that lacks.
+
+    The reads skip a missing report without a word, so this shows who was affected by a failed run.
+    One row per request, answered as of its own time.
+    """
     totals = scheduled_report_runs(spark, data_dir, location)
     return report_answers(read_table(spark, data_dir, "read_requests"), totals)
 

@@ -23,38 +23,59 @@ from pagetide.tables import (
 def upsert_domain_table(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Merge the events into the table of pages by domain."""
+    """Merge the events into the table of pages by domain.
+
+    One row per domain and page of the merged table, whose ``outcome`` is inserted or unchanged.
+    """
     return _merged(spark, data_dir, DOMAIN_TABLE, location)
 
 
 def upsert_user_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Merge the events into the table of pages by registered user."""
+    """Merge the events into the table of pages by registered user.
+
+    Anonymous creators are left out. One row per user and page, with the latest title and whether
+    the row was inserted, updated or unchanged.
+    """
     return _merged(spark, data_dir, USER_TABLE, location)
 
 
 def upsert_user_time_table(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Merge the events into the table of user activity by time."""
+    """Merge the events into the table of user activity by time.
+
+    One row per time, user and name, with the latest event's page and the row's ``outcome``. Pages
+    that a user made at the same time collapse into one row.
+    """
     return _merged(spark, data_dir, USER_TIME_TABLE, location)
 
 
 def upsert_page_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Merge the events into the table of pages by id."""
+    """Merge the events into the table of pages by id.
+
+    One row per id, with the latest title from any domain and the row's ``outcome``.
+    """
     return _merged(spark, data_dir, PAGE_TABLE, location)
 
 
 def upsert_page_time_table(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Merge the events into the table of pages by time."""
+    """Merge the events into the table of pages by time.
+
+    One row per time and page, with the latest domain and bot flag and the row's ``outcome``.
+    """
     return _merged(spark, data_dir, PAGE_TIME_TABLE, location)
 
 
 def compact_write_log(
     spark: SparkSession, data_dir: str, before: Moment = defaults.COMPACT_BEFORE
 ) -> DataFrame:
-    """Log the events as writes to the user table, and fold those that arrived ``before`` a time."""
+    """Log the events as writes to the user table, and fold those that arrived ``before`` a time.
+
+    Folding keeps reads cheap and changes nothing that they see. One row per key, which says whether
+    its winning write is held in the snapshot or still in the log.
+    """
     table = KeyedTable(spark, new_folder(spark, "compaction"), USER_TABLE).create()
     events = read_table(spark, data_dir, "page_creations")
     is_older = F.col("arrived_at") < time_literal(before)

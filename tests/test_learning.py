@@ -54,13 +54,14 @@ def test_scores_owe_nothing_to_identities_or_to_the_labels_of_scored_pages(
     assert again == pytest.approx({row[:2]: row.bot_score for row in scored}, abs=1e-6)
 
 
-def test_the_forecast_beats_repeating_yesterday_and_forecasting_nothing(spark, large_dir):
+@pytest.mark.parametrize("day", [at("07 00:00"), at("08 00:00"), at("09 00:00")])
+def test_the_forecast_beats_repeating_yesterday_and_forecasting_nothing(spark, large_dir, day):
     counts = Counter(
         answer(large_dir, "SELECT domain, date_trunc('hour', rev_timestamp) FROM page_time_table")
     )
-    rows = plans.domain_volume_forecast(spark, large_dir).collect()
-    known = {domain for domain, hour in counts if domain is not None and hour < at("09 00:00")}
-    hours = [at("09 00:00") + timedelta(hours=hour) for hour in range(24)]
+    rows = plans.domain_volume_forecast(spark, large_dir, day).collect()
+    known = {domain for domain, hour in counts if domain is not None and hour < day}
+    hours = [day + timedelta(hours=hour) for hour in range(24)]
     assert bag(row[:3] for row in rows) == bag(
         (domain, hour, counts[domain, hour]) for domain in known for hour in hours
     )

@@ -1,5 +1,6 @@
 """Every plan against its SQL definition, on sample, awkward and empty tables."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -25,11 +26,19 @@ WITH_SKEW_PROOF_JOINS = [
 ]
 
 
+def assert_as_documented(result, plan):
+    listing = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    columns = re.search(rf"### {plan}\n.*?Returns `(.*?)`", listing, re.DOTALL)[1]
+    assert ", ".join(map(" ".join, result.dtypes)).split() == columns.split()
+
+
 @pytest.mark.parametrize("name", defined_plans())
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
 def test_plan_returns_what_its_sql_defines(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
-    assert_as_defined(PLANS[name](spark, data_dir), name, data_dir)
+    result = PLANS[name](spark, data_dir)
+    assert_as_documented(result, name)
+    assert_as_defined(result, name, data_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SKEW_PROOF_JOINS)
@@ -47,9 +56,6 @@ def test_awkward_tables_give_each_plan_something_to_find(awkward_dir, name):
 
 @pytest.mark.parametrize("name", OPEN_ENDED)
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dir, name):
-    assert PLANS[name](spark, empty_dir).collect() == []
-
-
-def test_every_plan_is_documented():
-    listing = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
-    assert [name for name in PLANS if f"`{name}`" not in listing] == []
+    result = PLANS[name](spark, empty_dir)
+    assert_as_documented(result, name)
+    assert result.collect() == []
