@@ -52,6 +52,7 @@ OPTIONS = {
     "--seed": {"type": int},
     **dict.fromkeys(["--as-of", "--before", "--reported-at", "--train-before"], TIME_OPTION),
     **dict.fromkeys(["--day", "--start", "--end", "start", "end"], TIME_OPTION),
+    "view": {"choices": commands.LIVE_VIEWS},
     "user_id": {"type": int},
     "page_id": {"type": int},
     "domain": {},
@@ -67,6 +68,8 @@ JOBS = {
     commands.backfill: [*STORE, "--runs"],
     commands.rebuild: [*STORE, "--as-of"],
     commands.all_stages: [*FEED, "--store"],
+    commands.follow: ["view", *LOG, "--store", "--every", "--output"],
+    commands.decode: [*LOG, "--data", "--progress", "--every"],
     commands.archive: [*LOG, "--archive", "--every"],
     commands.replay: ["--archive", *STORE, "--since"],
     commands.load: ["--data", "--store"],

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide import maintenance
 from pagetide.functions.times import hour_as_of
+from pagetide.operators.decode import decode_creations
 from pagetide.reports.jobs import ReportJob
 from pagetide.reports.store import ReportStore
 from pagetide.schemas import FEED_RECORDS, REPORT_RUNS
@@ -17,11 +18,26 @@ from pagetide.sources.landing import LandingFolder
 from pagetide.sources.sse import stream_captures
 from pagetide.store.cassandra import Keyspace
 from pagetide.store.serving import ServingStore
+from pagetide.streaming import runner
 from pagetide.streaming.archive import EventArchive
+from pagetide.streaming.bot_runs import BotRuns
+from pagetide.streaming.closed_hours import ClosedHours
+from pagetide.streaming.counts import BotWindowCounts, DomainHourlyCounts, TopUsers
+from pagetide.streaming.deliveries import FirstDeliveries
 from pagetide.streaming.feed import start_publishing
 from pagetide.streaming.ingest import start_ingest
 from pagetide.system import run_all_stages
 
+# The live views that need nothing but the events.
+LIVE_VIEWS = {
+    "hourly-counts": DomainHourlyCounts,
+    "bot-counts": BotWindowCounts,
+    "top-users": TopUsers,
+    "bot-runs": BotRuns,
+    "closed-hours": ClosedHours,
+    "first-deliveries": FirstDeliveries,
+}
+
 
 def publish(spark: SparkSession, given: Namespace) -> None:
     """Publish the messages of a raw feed to the message log."""
@@ -55,6 +71,21 @@ def all_stages(spark: SparkSession, given: Namespace) -> None:
     run_all_stages(_feed(spark, given), given.store)
 
 
+def follow(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Keep a live view up to date with the message log, and show it once it has caught up."""
+    view = LIVE_VIEWS[given.view](spark, f"{given.store}/views/{given.view}")
+    view.start(decode_creations(_message_log(given).stream(spark)), given.every).awaitTermination()
+    return view.read()
+
+
+def decode(spark: SparkSession, given: Namespace) -> None:
+    """Add the events of the message log to the table page_creations, for the plans to study."""
+    events = decode_creations(_message_log(given).stream(spark))
+    table = f"{given.data}/page_creations.parquet"
+    writer = events.writeStream.format("parquet").option("path", table)
+    runner.start(writer, given.progress, given.every).awaitTermination()
+
+
 def archive(spark: SparkSession, given: Namespace) -> None:
     """Archive the whole events of the message log in daily folders."""
     records = _message_log(given).stream(spark)

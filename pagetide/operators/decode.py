@@ -10,7 +10,7 @@ from pyspark.sql.types import MapType, StructType
 
 from pagetide.functions.payloads import parse_object
 from pagetide.functions.times import parse_event_time
-from pagetide.schemas import EVENT, narrow
+from pagetide.schemas import EVENT, PAGE_CREATIONS, narrow
 
 
 def _leaf_paths(schema: StructType) -> Iterator[str]:
@@ -50,6 +50,14 @@ def decode(records: DataFrame, columns: Sequence[str] = tuple(EVENT_COLUMNS)) ->
     return _with_columns(records, columns).select("seq", *columns)
 
 
+def decode_creations(records: DataFrame) -> DataFrame:
+    """Return each JSON object of the log as a row of ``page_creations``, which the studies read."""
+    events = with_event(records).where(F.isnotnull("event"))
+    nested = events.select("seq", F.col("msg_timestamp").alias("arrived_at"), "event.*")
+    lifted = flat_columns([name for name in PAGE_CREATIONS.names if name in EVENT_COLUMNS])
+    return nested.withColumns(lifted).to(PAGE_CREATIONS)
+
+
 def decode_and_check(records: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Add the named event columns and ``reason``: why some serving table can't take the record.
 

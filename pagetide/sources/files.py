@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pagetide import schemas
+from pagetide.store.folders import Folder
 from pagetide.tables import SERVING_TABLES
 
 # The tables that a data folder may hold, each as a file or folder named <table>.parquet.
@@ -44,10 +45,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, ordered: bool =
     Files are listed in no useful order. For a job that needs ``ordered`` input, each batch
     therefore takes all waiting files, and the job orders the rows within the batch.
     """
-    # A pattern matches a single file as well as a folder; a plain path has to be a folder.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
+    # Only a pattern can name a single file, but only a plain path has Spark heed the commit log of
+    # a folder that another stream writes.
+    has_commit_log = Folder(spark, data_dir).exists(f"{name}.parquet/_spark_metadata")
+    path = f"{data_dir}/{name}.parquet" if has_commit_log else f"{data_dir}/{{{name}.parquet}}"
     limit = {} if ordered else {"maxBytesPerTrigger": BATCH_BYTES}
-    return _stream(spark, pattern, TABLE_SCHEMAS[name], limit)
+    return _stream(spark, path, TABLE_SCHEMAS[name], limit)
 
 
 def stream_folder(

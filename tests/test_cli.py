@@ -5,7 +5,7 @@ import json
 import pytest
 
 from pagetide import cli
-from tests.support import at, payload, write_file
+from tests.support import at, payload, topic_record, write_file
 
 PAGES = [payload(1, bot=True), payload(2, page_title=None, rev_timestamp="2025-03-07T13:00:00Z")]
 
@@ -71,6 +71,17 @@ def test_a_captured_feed_is_archived_and_replayed_from_a_day_on(run, tmp_path):
     assert run("read", "article-count", "a.example", *second) == [{"page_count": 2}]
 
 
+def test_the_log_feeds_the_live_views_and_the_plans(run, tmp_path):
+    write_file(tmp_path / "log", "topic_records", map(topic_record, [1, 2], PAGES))
+    log, data = ("--log", tmp_path / "log"), ("--data", tmp_path / "data")
+
+    followed = run("follow", "bot-runs", *log, "--store", tmp_path / "store")
+    run("decode", *log, *data, "--progress", tmp_path / "decoded")
+    assert [row["created_pages"] for row in followed] == [1]
+    assert run("plan", "stream-bot-runs", *data) == followed
+    assert run("plan", "user-profiles", *data)[0]["created_pages"] == 2
+
+
 def test_a_plan_takes_its_parameters_as_options(run, awkward_dir):
     plan = ("plan", "active-users-in-range", "--data", awkward_dir)
     assert run(*plan)

@@ -1,6 +1,9 @@
 """Decoding and checking of payloads. The damaged payloads here are made up for the tests."""
 
-from pagetide.operators.decode import EVENT_COLUMNS, decode, decode_and_check
+import json
+
+from pagetide.operators.decode import EVENT_COLUMNS, decode, decode_and_check, decode_creations
+from pagetide.sources.files import read_table
 from tests.support import at, bag, executed_plan, frame, payload, topic_record
 
 
@@ -69,6 +72,23 @@ def test_the_first_failed_check_is_the_reason(spark):
     assert reasons(spark, expected) == list(expected.values())
 
 
+def test_the_sample_creations_survive_a_round_trip_through_json(spark, captures):
+    def as_record(creation):
+        event = creation.asDict(recursive=True)
+        event["$schema"] = event.pop("schema_uri")
+        event["meta"]["domain"] = event.pop("domain")
+        for name in ("user_id", "user_text", "user_is_bot"):
+            event["performer"][name] = event.pop(name)
+        text = json.dumps(event, default=lambda time: f"{time.isoformat()}Z")
+        return topic_record(creation.seq, text) | {"msg_timestamp": creation.arrived_at}
+
+    sample = read_table(spark, str(captures / "sf0.001"), "page_creations")
+    creations = sample.where("meta IS NOT NULL AND performer IS NOT NULL").collect()
+    records = frame(spark, "topic_records", [*map(as_record, creations), topic_record(0, "[]")])
+    assert decode_creations(records).dtypes == sample.dtypes
+    assert bag(decode_creations(records)) == bag(creations)
+
+
 def test_a_payload_is_parsed_once_and_only_for_the_fields_in_use(spark):
     events = decode(log_of(spark, [payload()]), ["domain", "page_id", "rev_timestamp"])
     plan = executed_plan(events.where("page_id > 0 AND rev_timestamp IS NOT NULL"))
