@@ -31,7 +31,14 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             *scope, F.col("node").alias("target"), F.struct("target", "ended", "hops").alias("next")
         )
         settled.append(step.where("ended"))
-        joined = lookup_join(step.where("NOT ended"), onward, [*scope, "target"], "left", all_bytes)
+        joined = lookup_join(
+            step.where("NOT ended"),
+            onward,
+            [*scope, "target"],
+            "left",
+            lookup_bytes=all_bytes,
+            fact_rows=found["count"] - found["ended"],
+        )
         arrived = F.isnull("next")
         step = joined.select(
             *scope,

@@ -26,6 +26,7 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     lookup_bytes: int | None = None,
+    fact_rows: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` that is usually small, but need not be.
 
@@ -37,21 +38,27 @@ def lookup_join(
         lookup_bytes = found["bytes"]
     if lookup_bytes <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how)
+    return salted_join(facts, lookup, on, how, fact_rows)
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    fact_rows: int | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which one key may dominate, to a large ``lookup`` with few rows per key.
 
     The rows of hot keys are salted over all partitions, and only their lookup rows are copied.
     Adaptive skew handling is no substitute: it leaves a join alone when the lookup is an aggregate
-    on the key.
+    on the key. If the counted ``fact_rows`` are few, only the lookup rows they need are shuffled.
 
     The salt is a hash of the row, so a retried task sends each row where it went before. Key
     columns must have the same types on both sides. ``how`` is inner, left, semi or anti.
     """
+    if fact_rows is not None:
+        lookup = rows_that_may_match(lookup, facts, on, fact_rows)
     is_hot = has_hot_key(facts, on)
     if is_hot is None:
         return facts.join(lookup, list(on), how)

@@ -52,7 +52,8 @@ def article_counts(requests: DataFrame, domain_table: DataFrame) -> DataFrame:
 def pages_by_id(requests: DataFrame, page_table: DataFrame) -> DataFrame:
     """Give each request for a known id its page."""
     asked = _asking(requests, PAGE_BY_ID).select("request_id", "page_id")
-    return salted_join(asked, page_table, ["page_id"]).select("request_id", "page_id", "page_title")
+    answered = salted_join(asked, page_table, ["page_id"], fact_rows=asked.count())
+    return answered.select("request_id", "page_id", "page_title")
 
 
 def report_answers(requests: DataFrame, report_totals: DataFrame) -> DataFrame:
