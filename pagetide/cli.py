@@ -46,6 +46,7 @@ OPTIONS = {
     "--data": {"required": True, "help": "folder of tables named <table>.parquet"},
     "--runs": {"required": True, "help": "Parquet table of run_id, started_at and exit_code"},
     "--run-id": {"type": int, "help": "id to record in the reports"},
+    "--days-only": {"action": "store_true", "help": "compact only the tables split by day"},
     "--output": {"help": "save the result as Parquet in this new folder instead of printing it"},
     "--location": {"help": "folder to store in, or to resume from"},
     "--model-location": {"help": "new folder to save the model in"},
@@ -73,7 +74,7 @@ JOBS = {
     commands.archive: [*LOG, "--archive", "--every"],
     commands.replay: ["--archive", *STORE, "--since"],
     commands.load: ["--data", "--store"],
-    commands.settle: ["--store", "--as-of"],
+    commands.settle: ["--store", "--as-of", "--days-only"],
     commands.superseded: ["--store"],
 }
 REPORT_READS = (recent.domain_stats, recent.bot_stats, recent.top_users)

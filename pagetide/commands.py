@@ -104,8 +104,8 @@ def load(spark: SparkSession, given: Namespace) -> None:
 
 
 def settle(spark: SparkSession, given: Namespace) -> None:
-    """Correct the reports that late events touch, and compact the store. Run this every day."""
-    maintenance.settle(spark, given.store, given.as_of)
+    """Correct the reports that late events touch, and compact the store."""
+    maintenance.settle(spark, given.store, given.as_of, given.days_only)
 
 
 def superseded(spark: SparkSession, given: Namespace) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import DAY, HOUR, Moment, hour_as_of, hour_number, time_literal
@@ -39,7 +39,7 @@ def forecast_day(page_time_table: DataFrame, day: Moment) -> DataFrame:
     fading = 0.5 ** (1 / HALF_LIFE_DAYS)
     slot = F.pmod("offset", F.lit(24))
 
-    def by_hour(amount):
+    def by_hour(amount: Column) -> Column:
         return F.array(*(F.sum(F.when(slot == hour, amount).otherwise(0)) for hour in range(24)))
 
     remembered = F.when(is_past, F.col("count") * F.pow(fading, days_ago - 1)).otherwise(0)

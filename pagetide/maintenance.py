@@ -1,4 +1,4 @@
-"""The daily care of a store on Parquet."""
+"""The routine care of a store on Parquet."""
 
 from __future__ import annotations
 
@@ -13,9 +13,14 @@ from pagetide.session import run_together
 from pagetide.store.serving import ServingStore
 
 
-def settle(spark: SparkSession, location: str, as_of: Moment | None = None) -> None:
+def settle(
+    spark: SparkSession, location: str, as_of: Moment | None = None, days_only: bool = False
+) -> None:
     """Correct the reports that the logged writes touch, then fold those writes into snapshots.
 
+    A table that is not split by day has to be rewritten whole. ``days_only`` leaves those alone,
+    so that the cost depends on the recent days and not on the length of history.
+
     The ingest may go on meanwhile: what it writes after the start is left for the next time. As
     the writes are folded last, a run that stops early leaves them to be picked up again.
     """
@@ -25,7 +30,7 @@ def settle(spark: SparkSession, location: str, as_of: Moment | None = None) -> N
         rows, writes = table.pending()
         if table.spec.by_day:
             times.append(rows.select("rev_timestamp"))
-        if writes:
+        if writes and (table.spec.by_day or not days_only):
             compactions.append(partial(table.compact, through=writes[-1]))
 
     ReportJob(reports, serving.read).refresh(reduce(DataFrame.union, times), as_of)

@@ -1,4 +1,4 @@
-"""The daily care of a store."""
+"""The routine care of a store."""
 
 import shutil
 from datetime import datetime
@@ -64,8 +64,12 @@ def test_times_at_the_ends_of_the_calendar_stop_nothing(spark, serving, create_p
     assert ReportStore(spark, str(tmp_path / "store")).totals().count() == 1 + 6 + 6
 
 
-def test_settling_stores_no_report_of_a_window_that_is_still_open(spark, create_page, tmp_path):
+def test_settling_by_days_leaves_open_windows_and_unsplit_tables_alone(
+    spark, serving, create_page, tmp_path
+):
     create_page(at("07 10:00"), 1)
-    settle(spark, str(tmp_path / "store"), "2025-03-07 12:59")
+    settle(spark, str(tmp_path / "store"), "2025-03-07 12:59", days_only=True)
+    compacted = {name for name, table in serving.tables.items() if not table.pending()[1]}
+    assert compacted == {"page_time_table", "user_time_table"}
     totals = ReportStore(spark, str(tmp_path / "store")).totals()
     assert {row.end_hour.hour for row in totals.collect()} == {11, 12}
