@@ -14,18 +14,22 @@ from pagetide.sources.files import BATCH_BYTES, FILE_STREAM_OPTIONS
 
 # The type of an event that names none, by the server-sent events standard.
 DEFAULT_EVENT = "message"
+HASH_BITS = 21
 
 
 def stream_captures(spark: SparkSession, folder: str, newline: str = "\n") -> DataFrame:
     """Read the captures that are in ``folder``, or land there later, as a stream of feed records.
 
-    ``seq`` is the event's ``id`` if that is a number, and otherwise the time of its file, so that
-    events of one file count as simultaneous. Comments and other blocks without data are dropped.
+    ``seq`` is the event's ``id`` if that is a number. Otherwise it is the time of its file followed
+    by a hash of the event, which orders the events of one file arbitrarily but repeatably.
+    Comments and other blocks without data are dropped.
     """
     reader = spark.readStream.options(**FILE_STREAM_OPTIONS, maxBytesPerTrigger=BATCH_BYTES)
     saved_at = F.col("_metadata.file_modification_time")
+    in_file = F.pmod(F.xxhash64("value"), F.lit(2**HASH_BITS))
+    by_file = F.shiftleft(F.unix_millis(saved_at), HASH_BITS) + in_file
     blocks = reader.text(folder, lineSep=2 * newline).select(
-        F.coalesce(_last_value("id").try_cast("long"), F.unix_micros(saved_at)).alias("seq"),
+        F.coalesce(_last_value("id").try_cast("long"), by_file).alias("seq"),
         wall_clock(saved_at).alias("received_at"),
         F.coalesce(F.nullif(_last_value("event"), F.lit("")), F.lit(DEFAULT_EVENT)).alias("event"),
         _values("data").alias("data"),

@@ -6,7 +6,7 @@ from datetime import timezone
 import pytest
 
 from pagetide.sources.files import read_table
-from pagetide.sources.sse import stream_captures
+from pagetide.sources.sse import HASH_BITS, stream_captures
 from pagetide.streaming import runner
 from pagetide.streaming.feed import feed_messages
 from tests.support import at, bag
@@ -35,22 +35,28 @@ def test_events_are_read_as_the_standard_says(read_capture, newline):
     blocks = [
         ":ok",
         'event: message\nid: 1\ndata: {"a":\ndata:  1}',
-        "\nid:2\ndata:one data: line",
+        "\nid:2\ndata:one\u2028data: line",
         "event: message\nevent: ping\nid: 3\ndata",
         "event: error\nid: 4\nretry: 100",
-        'event:\nid: [{"offset": 5}]\ndatabase: no\n: data: no\ndata: a: b',
+        "event:\nid: 5\ndatabase: no\n: data: no\ndata: a: b",
     ]
     records = read_capture("\n\n".join(blocks) + "\n\n", newline)
     assert bag(records) == bag(
         [
             (1, SAVED_AT, "message", '{"a":\n 1}'),
-            (2, SAVED_AT, "message", "one data: line"),
+            (2, SAVED_AT, "message", "one\u2028data: line"),
             (3, SAVED_AT, "ping", ""),
-            (SAVED_SECOND * 10**6, SAVED_AT, "message", "a: b"),
+            (5, SAVED_AT, "message", "a: b"),
         ]
     )
 
 
+def test_events_without_a_number_are_placed_by_their_file_and_told_apart(read_capture):
+    records = read_capture('id: [{"offset": 5}]\ndata: a\n\ndata: b\n\n').collect()
+    assert [record.seq >> HASH_BITS for record in records] == [1000 * SAVED_SECOND] * 2
+    assert records[0].seq != records[1].seq
+
+
 def test_the_sample_feed_survives_a_round_trip(spark, sample_dir, read_capture):
     feed = read_table(spark, sample_dir, "feed_records")
     blocks = (
