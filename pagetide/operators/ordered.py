@@ -45,7 +45,10 @@ def with_previous(
     whole_chunk = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     across = Window.partitionBy(*keys).orderBy("_chunk")
 
-    local = rows.withColumn("_chunk", chunk).withColumns(
+    # One key's rows compress so well that adaptive execution would put the chunks together again.
+    tasks = shuffle_partitions(rows.sparkSession)
+    chunked = rows.withColumn("_chunk", chunk).repartition(tasks, *keys, "_chunk")
+    local = chunked.withColumns(
         {"previous": F.lag(carried).over(within), "_last": F.last(carried).over(whole_chunk)}
     )
     openers = local.where(F.isnull("previous")).withColumn("previous", F.lag("_last").over(across))
