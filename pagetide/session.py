@@ -23,7 +23,7 @@ DEFAULT_SETTINGS = {
     # With these two, streams and repeated runs share generated code instead of compiling it anew.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of each expression costs more than building the expression.
+    # Recording the Python call site of each expression takes further calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
