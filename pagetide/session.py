@@ -90,6 +90,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spill(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that later steps read only the columns they need."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "spill")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``rows``, taking their ``count``, ``bytes`` and other figures in the same pass."""
     size = F.coalesce(F.sum(row_bytes(rows.schema)), F.lit(0))
