@@ -17,11 +17,15 @@ def parse_object(payload: Column, schema: StructType | MapType) -> Column:
     A mistyped field is null and leaves the others alone.
 
     ``from_json`` stops at the first closing brace and would accept ``{...} junk``. The payload is
-    therefore parsed inside a frame whose last field is reached only if nothing trails it. The
-    parser can also step over a syntax error in a nested object as if it were a mistyped field, so
-    the few payloads it complains about are checked by a second, strict parse.
+    therefore parsed as the only element of a list, which has to close right after it.
+
+    Two kinds of payload get a second, strict check. In those that the parser complains about, it
+    may have stepped over a syntax error as if it were a mistyped field. And those with a bracket
+    after a brace may have closed the list themselves, which is an error inside an object.
     """
     text = payload.cast("string")
+    as_field = F.concat(F.lit('{"payload":'), text, F.lit("}"))
+    is_strictly_json = F.try_parse_json(text).isNotNull() & F.try_parse_json(as_field).isNotNull()
     frame = F.from_json(
         F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}')),
         record(objects=ArrayType(schema), closed=FLAG, complaint=TEXT),
@@ -29,7 +33,7 @@ def parse_object(payload: Column, schema: StructType | MapType) -> Column:
     )
 
     def only_object(parsed: Column) -> Column:
-        sound = parsed["complaint"].isNull() | F.try_parse_json(text).isNotNull()
+        sound = (parsed["complaint"].isNull() & ~text.rlike(r"\}\s*\]")) | is_strictly_json
         alone = parsed["closed"] & (F.size(parsed["objects"]) == 1)
         return F.when(alone & sound, F.get(parsed["objects"], 0))
 

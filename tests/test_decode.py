@@ -30,6 +30,12 @@ def test_anything_but_one_complete_object_is_malformed_and_decodes_to_nulls(spar
     assert bag(decoded) == {(None,) * len(EVENT_COLUMNS): len(values)}
 
 
+def test_a_payload_cannot_pass_by_closing_and_reopening_brackets(spark):
+    trailers = ['],"x":[1', '],"closed":true} junk', ' \n],"closed":true}', '],"objects":[{}']
+    assert reasons(spark, [payload() + trailer for trailer in trailers]) == ["malformed"] * 4
+    assert reasons(spark, [payload(tags=[{"a": 1}]), payload(page_title="} ]")]) == [None, None]
+
+
 def test_a_mistyped_field_is_null_and_leaves_the_others_alone(spark):
     expected = {
         payload(page_id="12"): ("a.example", None, 7, False, "Title"),
