@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.sizes import FIELD_BYTES
 from pagetide.functions.times import MICROSECOND, hour_number, hour_start, time_literal
+from pagetide.operators.joins import lookup_join
+from pagetide.session import checkpoint_and_measure
 
 DAY_COLUMN = "day"
 HOUR_COLUMN = "epoch_hour"
@@ -18,6 +22,38 @@ HOUR_COLUMN = "epoch_hour"
 PERIOD_COLUMNS = {DAY_COLUMN: F.to_date, HOUR_COLUMN: hour_number}
 
 
+@dataclass(frozen=True)
+class HourTable:
+    """Distinct hour numbers that are too many to list in a filter, as the column ``number``."""
+
+    numbers: DataFrame
+    count: int
+    first: int
+    last: int
+
+    @classmethod
+    def of(cls, numbers: DataFrame) -> HourTable:
+        """Work out the distinct values of a single column once."""
+        numbers, found = checkpoint_and_measure(
+            numbers.toDF("number").distinct(), first=F.min("number"), last=F.max("number")
+        )
+        return cls(numbers, found["count"], found["first"], found["last"])
+
+    def __len__(self) -> int:
+        return self.count
+
+
+Hours = Collection[int] | HourTable
+
+
+def hours_before(hours: Hours, distances: Collection[int]) -> Hours:
+    """Return the hours that lie one of some ``distances`` before one of ``hours``."""
+    if not isinstance(hours, HourTable):
+        return {hour - distance for hour in hours for distance in distances}
+    earlier = F.array(*(F.col("number") - distance for distance in distances))
+    return HourTable.of(hours.numbers.select(F.explode(earlier)))
+
+
 def between(rows: DataFrame, time: str, first: datetime, last: datetime) -> DataFrame:
     """Keep rows whose ``time`` is from ``first`` through ``last``, both included."""
     return _within(rows, time, time_literal(first), time_literal(last))
@@ -28,14 +64,19 @@ def before(moment: datetime) -> datetime:
     return moment - MICROSECOND
 
 
-def in_hours(rows: DataFrame, time: str, hours: Collection[int]) -> DataFrame:
+def in_hours(rows: DataFrame, time: str, hours: Hours) -> DataFrame:
     """Keep rows whose ``time`` lies in one of some distinct ``hours``, given by their numbers."""
     if not hours:
         return rows.where(F.lit(False))
-    first, last = min(hours), max(hours)
+    is_table = isinstance(hours, HourTable)
+    first, last = (hours.first, hours.last) if is_table else (min(hours), max(hours))
     rows = _within(rows, time, hour_start(first), hour_start(last + 1) - F.lit(MICROSECOND))
     if len(hours) == last - first + 1:
         return rows
+    if is_table:
+        numbered, wanted = rows.withColumn("_hour", hour_number(time)), hours.numbers.toDF("_hour")
+        size = len(hours) * FIELD_BYTES
+        return lookup_join(numbered, wanted, ["_hour"], "semi", size).drop("_hour")
     if DAY_COLUMN in rows.columns:
         rows = rows.where(F.unix_date(DAY_COLUMN).isin(sorted({hour // 24 for hour in hours})))
     return rows.where(hour_number(time).isin(sorted(hours)))

@@ -6,19 +6,17 @@ numbers, and read only the hours that these need. ``None`` stands for every wind
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import hour_floor, hour_number
-from pagetide.operators.periods import in_hours
+from pagetide.operators.periods import Hours, HourTable, hours_before, in_hours
 
 WINDOW = ("start_hour", "end_hour")
-# Up to this many wanted hours become a filter on the scan. For more, all of history is read.
+# Up to this many wanted hours become a filter on the scan. More are joined as a table.
 MAX_LISTED_HOURS = 1_000
 
-Ends = Collection[int] | None
+Ends = Hours | None
 
 
 def in_sliding_windows(rows: DataFrame, time: str, hours: int) -> DataFrame:
@@ -35,17 +33,18 @@ def touched_windows(rows: DataFrame, time: str, hours: int) -> DataFrame:
     return in_sliding_windows(rows.select(time), time, hours).select(*WINDOW).distinct()
 
 
-def listed_ends(windows: DataFrame) -> Ends:
-    """Return the ends of some distinct ``windows``, or ``None`` if they are too many to list."""
-    first = windows.select(hour_number("end_hour")).take(MAX_LISTED_HOURS + 1)
-    return [end for (end,) in first] if len(first) <= MAX_LISTED_HOURS else None
+def listed_ends(windows: DataFrame) -> Hours:
+    """Return the ends of some distinct ``windows``."""
+    ends = windows.select(hour_number("end_hour"))
+    first = ends.take(MAX_LISTED_HOURS + 1)
+    return [end for (end,) in first] if len(first) <= MAX_LISTED_HOURS else HourTable.of(ends)
 
 
 def rows_of_windows(rows: DataFrame, time: str, hours: int, ends: Ends) -> DataFrame:
     """Keep the rows that lie in a wanted window."""
     if ends is None:
         return rows
-    return in_hours(rows, time, {end - back for end in ends for back in range(1, hours + 1)})
+    return in_hours(rows, time, hours_before(ends, range(1, hours + 1)))
 
 
 def window_totals(

@@ -54,10 +54,7 @@ class ReportJob:
         missed = checkpoint(missed_hours(runs))
 
         def missing(report: str) -> DataFrame | None:
-            due = missed.join(self.store.stored_ends(report), "end_hour", "anti")
-            ends = listed_ends(due)
-            if ends is None:
-                return self._build(report, None).join(due, "end_hour")
+            ends = listed_ends(missed.join(self.store.stored_ends(report), "end_hour", "anti"))
             return self._build(report, ends) if ends else None
 
         self._save_each(missing)

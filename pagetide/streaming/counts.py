@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.joins import rows_that_may_match
-from pagetide.operators.periods import in_hours
-from pagetide.operators.ranking import TOP_CREATORS, top_creators
+from pagetide.operators.periods import hours_before, in_hours
+from pagetide.operators.ranking import top_creators
 from pagetide.operators.windows import WINDOW, listed_ends, touched_windows, window_totals
 from pagetide.reports.store import DOMAIN_BOT_STATS, DOMAIN_STATS, REPORT_HOURS, USER_STATS
 from pagetide.schemas import INT, LONG, TEXT, TIME, record
+from pagetide.session import checkpoint_and_measure
 from pagetide.streaming.runner import Batch, LiveView
 from pagetide.streaming.sightings import first_sightings
 from pagetide.tables import Rule, TableSpec
@@ -93,11 +94,11 @@ class TopUsers(LiveView):
         hourly = self._user_hours.read().withColumnRenamed("start_hour", "hour")
 
         ends = listed_ends(touched_windows(batch.rows, "rev_timestamp", self.hours))
-        if ends is not None:
-            listed = in_hours(self._lists.read(), "end_hour", ends)
-            contenders = batch.rows.select("user_id").union(listed.select("user_id"))
-            most = batch.size + TOP_CREATORS * len(ends)
-            hourly = rows_that_may_match(hourly, contenders, ["user_id"], most)
+        listed = in_hours(self._lists.read(), "start_hour", hours_before(ends, [self.hours]))
+        contenders, found = checkpoint_and_measure(
+            batch.rows.select("user_id").union(listed.select("user_id")).distinct()
+        )
+        hourly = rows_that_may_match(hourly, contenders, ["user_id"], found["count"])
 
         pages = F.col("created_pages")
         counts = window_totals(hourly, "hour", "user_id", self.hours, ends, created_pages=pages)

@@ -1,5 +1,7 @@
 """Each live view must end up the same however its input is batched and wherever it is stopped."""
 
+from datetime import timedelta
+
 import pytest
 
 from pagetide.operators import windows
@@ -96,6 +98,15 @@ def test_top_users_are_the_same_when_a_batch_touches_too_many_windows_to_list(
     assert_as_defined(live.stream_top_users(spark, awkward_dir), "stream_top_users", awkward_dir)
 
 
+def test_a_batch_that_touches_very_many_windows_writes_only_those(spark, deliver, tmp_path):
+    deliver("stream_top_users", [creation(0, "06:00")])
+    times = [at("07 00:00") + timedelta(hours=12 * step) for step in range(-100, 100)]
+    events = [creation(seq, "00:00", rev_timestamp=time) for seq, time in enumerate(times, 1)]
+    assert deliver("stream_top_users", events).count() == 1206
+    last_write = max((tmp_path / "view" / "top_users" / "log").glob("*/write=*"))
+    assert spark.read.parquet(str(last_write)).count() == 1200
+
+
 def test_a_stored_page_may_be_read_after_its_event(deliver, tmp_path):
     view = "stream_domain_directory"
     write_tables(tmp_path, domain_table=[])
