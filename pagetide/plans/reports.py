@@ -14,7 +14,7 @@ from pagetide.operators.windows import WINDOW
 from pagetide.plans import defaults
 from pagetide.reads.bulk import report_answers
 from pagetide.reports import recent
-from pagetide.reports.build import domain_differences
+from pagetide.reports.build import domain_differences, leader_titles
 from pagetide.reports.jobs import ReportJob
 from pagetide.reports.store import (
     DOMAIN_BOT_STATS,
@@ -22,6 +22,7 @@ from pagetide.reports.store import (
     REPORT_HOURS,
     USER_STATS,
     ReportStore,
+    entries_of,
 )
 from pagetide.session import new_folder
 from pagetide.sources.files import read_table, stream_table
@@ -133,16 +134,16 @@ def user_stats_all_windows(
     One row per window and listed user. Ties go to the lower id, and titles are sorted.
     """
     store = _rebuilt(spark, data_dir, location, USER_STATS)
-    return store.user_entries(store.read(USER_STATS))
+    entries = entries_of(store.read(USER_STATS))
+    return entries.select(*WINDOW, "place", "user_id", "user_name", "created_pages", "page_titles")
 
 
-def top_user_titles(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def top_user_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the titles of every window's top creators one per row, however many there are.
 
     A bot's list can outgrow a row. In this form it is never gathered in one task.
     """
-    store = _rebuilt(spark, data_dir, location, USER_STATS)
-    return store.user_titles(store.read(USER_STATS))
+    return leader_titles(read_table(spark, data_dir, "user_time_table"), REPORT_HOURS[USER_STATS])
 
 
 def recent_domain_stats(

@@ -14,6 +14,9 @@ from pagetide.operators.joins import lookup_join
 from pagetide.operators.ranking import top_creators
 from pagetide.operators.stacking import stack
 from pagetide.operators.windows import WINDOW, Ends, rows_of_windows, window_totals
+from pagetide.session import checkpoint_and_measure
+
+USER_HOUR = ["user_id", "hour"]
 
 
 def domain_statistics(pages: DataFrame, hours: int, ends: Ends = None) -> DataFrame:
@@ -39,44 +42,50 @@ def domain_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def leading_users(activity: DataFrame, hours: int, ends: Ends = None) -> DataFrame:
-    """Return each window's top creators with ``place``, ``created_pages`` and ``row_count``.
-
-    No name or title is read here; ``leaders_activity`` fetches them for the few who are listed.
-    """
-    amounts = {"created_pages": F.isnotnull("page_id").cast("int"), "row_count": F.lit(1)}
-    counts = window_totals(activity, "rev_timestamp", "user_id", hours, ends, **amounts)
-    return top_creators(counts, *WINDOW)
-
-
-def leaders_activity(
-    activity: DataFrame, leaders: DataFrame, leaders_bytes: int, hours: int, ends: Ends = None
-) -> DataFrame:
-    """Join each of the ``leaders`` to their rows within their window."""
-    each_hour = F.array(*(F.col("start_hour") + F.lit(hour * HOUR) for hour in range(hours)))
-    rows = rows_of_windows(activity, "rev_timestamp", hours, ends).select(
-        "user_id",
-        hour_floor("rev_timestamp").alias("hour"),
-        "rev_timestamp",
-        "user_text",
-        "page_title",
-    )
-    leader_hours = leaders.withColumn("hour", F.explode(each_hour))
-    return lookup_join(rows, leader_hours, ["user_id", "hour"], lookup_bytes=leaders_bytes * hours)
+def leader_titles(activity: DataFrame, hours: int, ends: Ends = None) -> DataFrame:
+    """Return the titles of each window's top creators one per row, so that no task gathers them."""
+    leader_hours, size = _leader_hours(activity, hours, ends)
+    titled = _hourly_rows(activity, hours, ends).where(F.isnotnull("page_title"))
+    joined = lookup_join(titled, leader_hours, USER_HOUR, lookup_bytes=size)
+    return joined.select("start_hour", "user_id", "page_title")
 
 
-def user_statistics(leader_rows: DataFrame, keeps_titles: Column) -> DataFrame:
-    """Nest ``leaders_activity`` into one row per window, its entries in order of place.
+def user_statistics(activity: DataFrame, hours: int, ends: Ends = None) -> DataFrame:
+    """Return one row per window, listing its top creators in order, with all their sorted titles.
 
-    An entry bears the user's latest name. Its sorted titles are gathered only where
-    ``keeps_titles`` holds, and are null otherwise.
+    An entry bears the user's latest name. Counts are ranked first, and only the leaders' titles are
+    fetched. Those are gathered and sorted once per hour, and a window merges the lists of its hours.
     """
-    titles = F.sort_array(F.collect_list(F.when(keeps_titles, F.col("page_title"))))
-    entries = leader_rows.groupBy(*WINDOW, "place", "user_id").agg(
-        F.max("created_pages").cast("int").alias("created_pages"),
-        F.max(F.struct("rev_timestamp", "user_text"))["user_text"].alias("user_name"),
-        F.when(F.bool_and(keeps_titles), titles).alias("page_titles"),
+    leader_hours, size = _leader_hours(activity, hours, ends)
+    rows = lookup_join(_hourly_rows(activity, hours, ends), leader_hours, USER_HOUR, "semi", size)
+    hourly = rows.groupBy(*USER_HOUR).agg(
+        F.max(F.struct("rev_timestamp", "user_text")).alias("latest"),
+        F.sort_array(F.collect_list("page_title")).alias("titles"),
+    )
+    entries = (
+        hourly.join(leader_hours.hint("shuffle_hash"), USER_HOUR)
+        .groupBy(*WINDOW, "place", "user_id")
+        .agg(
+            F.max("created_pages").cast("int").alias("created_pages"),
+            F.max("latest")["user_text"].alias("user_name"),
+            F.sort_array(F.flatten(F.collect_list("titles"))).alias("page_titles"),
+        )
     )
     entry = F.struct("user_name", "user_id", "created_pages", "page_titles")
     by_place = F.sort_array(F.collect_list(F.struct("place", entry.alias("entry"))))
     return entries.groupBy(*WINDOW).agg(by_place["entry"].alias("statistics"))
+
+
+def _leader_hours(activity: DataFrame, hours: int, ends: Ends) -> tuple[DataFrame, int]:
+    """Return each window's top creators once for every ``hour`` of it, and their size in bytes."""
+    has_page = F.isnotnull("page_id").cast("int")
+    counts = window_totals(activity, "rev_timestamp", "user_id", hours, ends, created_pages=has_page)
+    leaders, found = checkpoint_and_measure(top_creators(counts, *WINDOW))
+    each_hour = F.array(*(F.col("start_hour") + F.lit(hour * HOUR) for hour in range(hours)))
+    return leaders.withColumn("hour", F.explode(each_hour)), found["bytes"] * hours
+
+
+def _hourly_rows(activity: DataFrame, hours: int, ends: Ends) -> DataFrame:
+    rows = rows_of_windows(activity, "rev_timestamp", hours, ends)
+    hour = hour_floor("rev_timestamp").alias("hour")
+    return rows.select("user_id", hour, "rev_timestamp", "user_text", "page_title")

@@ -14,7 +14,7 @@ from pagetide.operators.windows import WINDOW, Ends, listed_ends, touched_window
 from pagetide.reports import build
 from pagetide.reports.schedule import missed_hours, reported_hours
 from pagetide.reports.store import DOMAIN_BOT_STATS, REPORT_HOURS, USER_STATS, ReportStore
-from pagetide.session import checkpoint, checkpoint_and_measure, run_together
+from pagetide.session import checkpoint, run_together
 
 
 @dataclass(frozen=True)
@@ -84,27 +84,13 @@ class ReportJob:
 
     def _build(self, report: str, ends: Ends) -> DataFrame:
         if report == USER_STATS:
-            return self._build_user_stats(ends)
+            activity = self.read_table("user_time_table")
+            return build.user_statistics(activity, REPORT_HOURS[report], ends)
         pages = self.read_table("page_time_table")
         if report == DOMAIN_BOT_STATS:
             pages = pages.where("user_is_bot")
         return build.domain_statistics(pages, REPORT_HOURS[report], ends)
 
-    def _build_user_stats(self, ends: Ends) -> DataFrame:
-        """Rank first, then fetch only the leaders' titles, storing overlong lists apart."""
-        activity = self.read_table("user_time_table")
-        hours = REPORT_HOURS[USER_STATS]
-        fits = F.col("row_count") <= self.store.max_nested_titles
-        leaders, found = checkpoint_and_measure(
-            build.leading_users(activity, hours, ends), long_lists=F.count_if(~fits)
-        )
-        rows = build.leaders_activity(activity, leaders, found["bytes"], hours, ends)
-        reports = build.user_statistics(rows, fits)
-        if not found["long_lists"]:
-            return reports
-        write = self.store.long_lists.append(rows.where(~fits & F.isnotnull("page_title")))
-        return reports.withColumn("long_lists_write", F.lit(write.number))
-
 
 def _ended_by(windows: DataFrame, as_of: Moment | None) -> DataFrame:
     return windows.where(F.col("end_hour") <= time_literal(hour_as_of(as_of)))

@@ -10,8 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import HOUR, Moment, hour_as_of
-from pagetide.operators.periods import between
+from pagetide.functions.times import HOUR, Moment, hour_as_of, hour_number_of
 from pagetide.operators.windows import WINDOW
 from pagetide.reports.store import (
     DOMAIN_BOT_STATS,
@@ -19,6 +18,7 @@ from pagetide.reports.store import (
     REPORT_HOURS,
     USER_STATS,
     ReportStore,
+    entries_of,
 )
 
 RECENT_HOURS = 6
@@ -45,10 +45,11 @@ def bot_stats(store: ReportStore, as_of: Moment | None = None) -> DataFrame:
 
 def top_users(store: ReportStore, as_of: Moment | None = None) -> DataFrame:
     """Return the top creators of the recent period with their titles, if they were stored."""
-    return store.user_entries(_recent_reports(store, USER_STATS, as_of)).drop("place")
+    entries = entries_of(_recent_reports(store, USER_STATS, as_of))
+    return entries.select(*WINDOW, "user_id", "user_name", "created_pages", "page_titles")
 
 
 def _recent_reports(store: ReportStore, report: str, as_of: Moment | None) -> DataFrame:
     """Return the reports whose window lies wholly within the recent period."""
-    start, end = recent_period(as_of)
-    return between(store.read(report), "start_hour", start, end - REPORT_HOURS[report] * HOUR)
+    start, end = map(hour_number_of, recent_period(as_of))
+    return store.read(report, range(start, end - REPORT_HOURS[report] + 1))

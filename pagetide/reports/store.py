@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from pagetide.functions.times import HOUR
-from pagetide.operators.joins import lookup_join
+from pagetide.operators.periods import Hours
 from pagetide.operators.stacking import stack
 from pagetide.operators.windows import WINDOW
 from pagetide.schemas import INT, LONG, TEXT, TIME, record
 from pagetide.store.cassandra import Keyspace
-from pagetide.store.log import WriteLog
 from pagetide.store.serving import open_tables
 from pagetide.tables import TableSpec
 
@@ -25,46 +24,28 @@ REPORT_HOURS = {DOMAIN_STATS: 1, DOMAIN_BOT_STATS: 6, USER_STATS: 6}
 
 DOMAIN_ENTRY = record(domain=TEXT, created_pages=INT)
 USER_ENTRY = record(user_name=TEXT, user_id=LONG, created_pages=INT, page_titles=ArrayType(TEXT))
-LONG_LIST_TITLE = record(start_hour=TIME, user_id=LONG, page_title=TEXT)
 
-# Enough for a page in every second of six hours. With 20 users and titles of up to 255 bytes, it
-# keeps a report row below 128 MB.
-MAX_NESTED_TITLES = 25_000
 
-
-def _report_table(name: str, entry: StructType, **further: DataType) -> TableSpec:
-    columns = record(
-        start_hour=TIME, end_hour=TIME, statistics=ArrayType(entry), run_id=LONG, **further
-    )
+def _report_table(name: str, entry: StructType) -> TableSpec:
+    columns = record(start_hour=TIME, end_hour=TIME, statistics=ArrayType(entry), run_id=LONG)
     return TableSpec(name, columns, key=("start_hour",), by_day=True)
 
 
 REPORT_TABLES = (
     _report_table(DOMAIN_STATS, DOMAIN_ENTRY),
     _report_table(DOMAIN_BOT_STATS, DOMAIN_ENTRY),
-    _report_table(USER_STATS, USER_ENTRY, long_lists_write=LONG),
+    _report_table(USER_STATS, USER_ENTRY),
 )
 
 
 class ReportStore:
-    """The report tables, below ``location`` or in a ``keyspace``.
-
-    A busy bot can create more pages in six hours than one row can list. An entry with over
-    ``max_nested_titles`` rows has null ``page_titles``; all its titles are then in ``long_lists``,
-    one per row, in the write that the report row names. The readers here look in both places.
-    """
+    """The report tables, below ``location`` or in a ``keyspace``."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        keyspace: Keyspace | None = None,
-        max_nested_titles: int = MAX_NESTED_TITLES,
+        self, spark: SparkSession, location: str, keyspace: Keyspace | None = None
     ) -> None:
         self.spark = spark
-        self.max_nested_titles = max_nested_titles
         self.tables = open_tables(spark, location, REPORT_TABLES, keyspace)
-        self.long_lists = WriteLog(spark, f"{location}/{USER_STATS}/long_lists", LONG_LIST_TITLE)
 
     def create(self) -> ReportStore:
         """Make whichever tables are absent."""
@@ -77,9 +58,11 @@ class ReportStore:
         table = self.tables[report]
         table.upsert(rows.to(table.spec.schema))
 
-    def read(self, report: str) -> DataFrame:
-        """Return a report's nested rows."""
-        return self.tables[report].read().where(F.isnotnull("statistics"))
+    def read(self, report: str, starts: Hours | None = None) -> DataFrame:
+        """Return a report's nested rows: all, or by key those that start at the given hours."""
+        table = self.tables[report]
+        rows = table.read() if starts is None else table.read_at(starts)
+        return rows.where(F.isnotnull("statistics"))
 
     def stored_ends(self, report: str) -> DataFrame:
         """Return the ``end_hour`` of each window that was saved, without reading any list."""
@@ -88,14 +71,10 @@ class ReportStore:
 
     def entries(self, with_titles: bool = False) -> DataFrame:
         """Return one row per entry of all three reports; what a report lacks is null."""
-        lists = {report: _entries(self.read(report)) for report in (DOMAIN_STATS, DOMAIN_BOT_STATS)}
-        user_reports = self.read(USER_STATS)
+        lists = {report: entries_of(self.read(report)) for report in self.tables}
         columns = ["report", *WINDOW, "domain", "user_id", "created_pages"]
         if with_titles:
-            lists[USER_STATS] = self.user_entries(user_reports)
             columns += ["user_name", "page_titles"]
-        else:
-            lists[USER_STATS] = _entries(user_reports)
         return stack(lists, "report").select(*columns)
 
     def totals(self) -> DataFrame:
@@ -106,40 +85,8 @@ class ReportStore:
         rows = {name: self.read(name).select(*WINDOW, "run_id", *figures) for name in self.tables}
         return stack(rows, "report")
 
-    def user_entries(self, user_reports: DataFrame) -> DataFrame:
-        """Return one row per entry of some ``user_stats`` rows, each with its whole title list.
-
-        A list has to fit in one row here. ``user_titles`` has no such limit.
-        """
-        entries = _entries(user_reports)
-        if self.long_lists.writes():
-            lists = (
-                self._long_titles(user_reports)
-                .groupBy("start_hour", "user_id")
-                .agg(F.sort_array(F.collect_list("page_title")).alias("long_list"))
-                .hint("merge")
-            )
-            entries = entries.join(lists, ["start_hour", "user_id"], "left").withColumn(
-                "page_titles", F.coalesce("page_titles", "long_list", F.array())
-            )
-        columns = ["place", "user_id", "user_name", "created_pages", "page_titles"]
-        return entries.select(*WINDOW, *columns)
-
-    def user_titles(self, user_reports: DataFrame) -> DataFrame:
-        """Return the titles of some ``user_stats`` rows, one per row."""
-        nested = _entries(user_reports).select(
-            "start_hour", "user_id", F.explode("page_titles").alias("page_title")
-        )
-        return nested.union(self._long_titles(user_reports)) if self.long_lists.writes() else nested
-
-    def _long_titles(self, user_reports: DataFrame) -> DataFrame:
-        """Leave out titles that were written for a report which has been replaced since."""
-        current = user_reports.select("start_hour", F.col("long_lists_write").alias("write"))
-        titles = self.long_lists.read_folders([write.folder for write in self.long_lists.writes()])
-        kept = lookup_join(titles, current, ["start_hour", "write"], "semi")
-        return kept.select(*LONG_LIST_TITLE.names)
-
-
-def _entries(reports: DataFrame) -> DataFrame:
+
+def entries_of(reports: DataFrame) -> DataFrame:
+    """Return one row per entry of some nested rows, with its window and its ``place`` from 1."""
     listed = reports.select(*WINDOW, F.posexplode("statistics").alias("position", "entry"))
     return listed.select(*WINDOW, (F.col("position") + 1).alias("place"), "entry.*")

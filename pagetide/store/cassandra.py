@@ -9,10 +9,12 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from pagetide.functions.times import instant, wall_clock
+from pagetide.functions.times import HOUR, instant, wall_clock
 from pagetide.operators.latest import filled, latest_per_key
+from pagetide.operators.periods import Hours, HourTable, in_hours
 from pagetide.schemas import FLAG, INT, LONG, TEXT, TIME
 from pagetide.tables import Rule, TableSpec
 
@@ -66,7 +68,23 @@ class CassandraTable:
 
     def read(self) -> DataFrame:
         """Return the table. Ids that it holds as ``int`` are widened."""
-        zoned = self._spark.read.load(format=CONNECTOR, **self._options)
+        return self._as_declared(self._load())
+
+    def read_at(self, hours: Hours) -> DataFrame:
+        """Return the rows of some hours, from a table whose key begins with a whole hour.
+
+        The stored column is compared as it is, which lets the connector fetch just those partitions.
+        """
+        time = self.spec.key[0]
+        if isinstance(hours, HourTable):
+            return in_hours(self.read(), time, hours)
+        starts = [F.timestamp_seconds(F.lit(hour * HOUR.seconds)) for hour in sorted(hours)]
+        return self._as_declared(self._load().where(F.col(time).isin(starts)))
+
+    def _load(self) -> DataFrame:
+        return self._spark.read.load(format=CONNECTOR, **self._options)
+
+    def _as_declared(self, zoned: DataFrame) -> DataFrame:
         rows = zoned.withColumns({name: wall_clock(name) for name in self._times})
         return rows.to(self.spec.schema)
 

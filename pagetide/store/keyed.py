@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.latest import filled
-from pagetide.operators.periods import DAY_COLUMN, HOUR_COLUMN, PERIOD_COLUMNS
+from pagetide.operators.periods import DAY_COLUMN, HOUR_COLUMN, PERIOD_COLUMNS, Hours, in_hours
 from pagetide.operators.versions import fold_versions
 from pagetide.schemas import DATE, LONG, TEXT, extend
 from pagetide.store.log import Write, WriteLog
@@ -94,6 +94,10 @@ class KeyedTable:
         """
         return self._current().select(*self.spec.schema.names, *self._periods)
 
+    def read_at(self, hours: Hours) -> DataFrame:
+        """Return the rows of some hours, from a table whose key begins with a whole hour."""
+        return in_hours(self.read(), self.spec.key[0], hours)
+
     def read_with_origin(self) -> DataFrame:
         """Return the table with the origin of each row.
 

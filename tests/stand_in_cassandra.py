@@ -1,6 +1,7 @@
 """A stand-in for the Cassandra connector, which needs a cluster. Its "host" is a folder.
 
-Like the real one it has zoned timestamps, takes an append as an upsert and refuses null keys.
+Like the real one it has zoned timestamps, takes an append as an upsert and refuses null keys. It
+notes the filters that it is offered.
 """
 
 import json
@@ -47,6 +48,10 @@ class _Table(DataSourceReader, DataSourceWriter):
         self.folder = Path(host) / options["keyspace"] / options["table"]
         self.definition = json.loads((self.folder / "table.json").read_text())
 
+    def pushFilters(self, filters):
+        (self.folder / "filters.txt").write_text("\n".join(map(repr, filters)))
+        return filters
+
     def write(self, rows):
         by_key = {tuple(row[name] for name in self.definition["key"]): row for row in rows}
         assert not any(None in key for key in by_key)

@@ -6,8 +6,10 @@ from functools import partial
 import pytest
 from pyspark import cloudpickle
 
+from pagetide.reports import recent
 from pagetide.reports.jobs import ReportJob
 from pagetide.reports.store import REPORT_TABLES, ReportStore
+from pagetide.session import temporary_settings
 from pagetide.sources.files import stream_table
 from pagetide.sources.landing import LandingFolder
 from pagetide.store.cassandra import Keyspace, table_statements
@@ -29,7 +31,8 @@ def keyspace(spark, tmp_path, monkeypatch):
     spark.dataSource.register(stand_in_cassandra.StandInCassandra)
     for spec in SERVING_TABLES + REPORT_TABLES:
         stand_in_cassandra.make_table(tmp_path, "pages", spec)
-    return Keyspace(str(tmp_path), "pages")
+    with temporary_settings(spark, {"spark.sql.python.filterPushdown.enabled": "true"}):
+        yield Keyspace(str(tmp_path), "pages")
 
 
 def test_a_keyspace_gives_the_same_reports_as_parquet(spark, keyspace, sample_dir, tmp_path):
@@ -45,6 +48,11 @@ def test_a_keyspace_gives_the_same_reports_as_parquet(spark, keyspace, sample_di
     assert_as_defined(reports.entries(), "feed_to_reports", sample_dir)
     assert [folder.name for folder in (tmp_path / "store").iterdir()] == ["quarantine"]
 
+    hours = recent.domain_stats(reports, "2025-03-07 15:37").collect()
+    assert sorted(row.time_start.hour for row in hours) == list(range(8, 14))
+    offered = (tmp_path / "pages" / "domain_stats" / "filters.txt").read_text()
+    assert "In(attribute=('start_hour',)" in offered
+
 
 def test_a_type_is_created_before_the_table_that_lists_it():
     assert table_statements("pages", [USER_TABLE, REPORT_TABLES[0]]) == [

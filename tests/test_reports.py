@@ -7,16 +7,15 @@ from pagetide.plans import reports as plans
 from pagetide.reports import recent
 from pagetide.reports.jobs import ReportJob
 from pagetide.reports.store import DOMAIN_STATS, REPORT_HOURS, USER_STATS, ReportStore
-from pagetide.sources.files import read_table
-from tests.support import assert_as_defined, at, bag, data_files, frame
+from tests.support import assert_as_defined, at, bag, data_files, executed_plan, frame
 
 
 class Reports:
     """A report job over serving tables that a test fills as it goes."""
 
-    def __init__(self, spark, location, reports=tuple(REPORT_HOURS), **store_options):
+    def __init__(self, spark, location, reports=tuple(REPORT_HOURS)):
         self.rows = {"page_time_table": [], "user_time_table": []}
-        self.store = ReportStore(spark, str(location), **store_options)
+        self.store = ReportStore(spark, str(location))
         self.job = ReportJob(self.store, lambda name: frame(spark, name, self.rows[name]), reports)
 
     def add(self, time, domain="a", user_id=1, name="Ann", title="T", bot=True):
@@ -114,20 +113,22 @@ def test_hours_too_many_to_list_give_the_same_reports(spark, awkward_dir, monkey
     assert_as_defined(getattr(plans, plan)(spark, awkward_dir), plan, awkward_dir)
 
 
-def test_title_lists_too_long_for_a_row_are_stored_apart_and_read_back_whole(
-    spark, awkward_dir, tmp_path
-):
-    store = ReportStore(spark, str(tmp_path), max_nested_titles=2)
-    job = ReportJob(store, lambda name: read_table(spark, awkward_dir, name), [USER_STATS])
-    job.rebuild()
-    job.run_hourly("2025-03-07 15:00")
-
-    stored = store.read(USER_STATS)
-    lists = [entry.page_titles for row in stored.collect() for entry in row.statistics]
-    assert None in lists
-    assert max(len(titles or []) for titles in lists) == 2
-    assert_as_defined(store.user_entries(stored), "user_stats_all_windows", awkward_dir)
-    assert_as_defined(store.user_titles(stored), "top_user_titles", awkward_dir)
+def test_a_stored_entry_holds_all_titles_however_many(spark, tmp_path):
+    activity = spark.range(30_000).selectExpr(
+        "1L AS user_id",
+        "'Bot' AS user_text",
+        "id AS page_id",
+        "timestamp_ntz'2025-03-07 08:00' + INTERVAL 0.7 SECONDS * id AS rev_timestamp",
+        "string(id) AS page_title",
+    )
+    job = ReportJob(ReportStore(spark, str(tmp_path)), lambda name: activity, [USER_STATS])
+    job.run_hourly("2025-03-07 14:00")
+    (entry,) = spark.read.parquet(str(tmp_path / USER_STATS / "log")).first().statistics
+    assert entry.page_titles == sorted(map(str, range(30_000)))
+
+
+def test_titles_listed_one_per_row_are_never_gathered(spark, awkward_dir):
+    assert "collect_list" not in executed_plan(plans.top_user_titles(spark, awkward_dir))
 
 
 @pytest.mark.parametrize("as_of", ["2025-03-07 15:00:00", "2025-03-07T16:59:59+01:00"])
