@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import islice, takewhile
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +19,6 @@ logger = logging.getLogger(__name__)
 
 # Writes are filed in segments, so that a stream which has run for years lists only the latest.
 WRITES_PER_SEGMENT = 500
-# A repeated batch is looked for among so many of the latest writes.
-REPEAT_HORIZON = 100
 
 
 class Write(NamedTuple):
@@ -52,13 +50,16 @@ class WriteLog:
         self.folder = Folder(spark, location)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Write:
-        """Add ``rows``, unless a recent write with this ``label`` is complete already."""
-        recent = list(islice(self.attempts(), REPEAT_HORIZON))
-        for write in recent:
-            if write.label == label and self._is_complete(write):
-                logger.info("Skipped the repeat of %s", self.path(write.folder))
-                return write
-        write = Write(recent[0].number + 1 if recent else 1, label or uuid.uuid4().hex)
+        """Add ``rows``, unless the log has them already according to their ``label``.
+
+        A label is a job's name, which may end in a hyphen and a rising batch number. If that batch
+        or a later one of the job is complete, nothing is written and that write is returned.
+        """
+        if label and (covering := self._covering(label)):
+            logger.info("Skipped %s, which %s covers", label, self.path(covering.folder))
+            return covering
+        latest = next(self.attempts(), None)
+        write = Write(latest.number + 1 if latest else 1, label or uuid.uuid4().hex)
         (
             rows.to(self._schema)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -96,5 +97,16 @@ class WriteLog:
         """Return the full path of one of the log's folders."""
         return f"{self.folder.location}/{folder}"
 
+    def _covering(self, label: str) -> Write | None:
+        job, batch = _job_and_batch(label)
+        of_job = (write for write in self.attempts() if _job_and_batch(write.label)[0] == job)
+        latest = next(filter(self._is_complete, of_job), None)
+        return latest if latest and _job_and_batch(latest.label)[1] >= batch else None
+
     def _is_complete(self, write: Write) -> bool:
         return self.folder.exists(f"{write.folder}/_SUCCESS")
+
+
+def _job_and_batch(label: str) -> tuple[str, int]:
+    job, hyphen, batch = label.rpartition("-")
+    return (job, int(batch)) if hyphen and batch.isdecimal() else (label, 0)

@@ -10,7 +10,7 @@ from pagetide.functions.times import hour_number_of
 from pagetide.operators.periods import between, in_hours
 from pagetide.schemas import LONG, TEXT, extend, record
 from pagetide.store.keyed import KeyedTable
-from pagetide.store.log import WriteLog
+from pagetide.store.log import Write, WriteLog
 from pagetide.tables import PAGE_TABLE, PAGE_TIME_TABLE, Rule, TableSpec
 from tests.support import at, bag, data_files, executed_plan, rows_scanned
 
@@ -119,6 +119,18 @@ def test_writes_and_their_repeats_are_found_across_segments(spark, tmp_path, mon
     assert bag(log.read()) == bag(spark.range(1, 6))
 
 
+def test_a_batch_repeated_after_very_many_writes_counts_once(spark, tmp_path):
+    log = WriteLog(spark, str(tmp_path), record(id=LONG))
+    log.append(spark.range(3), "job-0")
+    for number in range(2, 302):
+        empty_write = tmp_path / Write(number, f"{'job' if number < 152 else 'other'}-{number}").folder
+        empty_write.mkdir()
+        (empty_write / "_SUCCESS").touch()
+    log.append(spark.range(3), "job-0")
+    log.append(spark.range(3, 4), "job-152")
+    assert bag(log.read()) == bag(spark.range(4))
+
+
 def test_a_stop_during_compaction_leaves_the_table_as_it_was(spark, pages, tmp_path):
     pages.upsert(rows_of(spark, PAGE_TABLE, [(1, "a", 1), (1, "b", 2), (2, "c", 3)]))
     before = bag(pages.read_with_origin())
