@@ -12,36 +12,50 @@ from pagetide.functions.times import DAY, HOUR, hour_floor, hour_number, parse_e
 from pagetide.operators.latest import current_pages, filled
 from pagetide.operators.ordered import with_running_total
 from pagetide.operators.ranking import top_creators
-from pagetide.session import checkpoint, checkpoint_and_measure
+from pagetide.session import checkpoint, checkpoint_and_measure, shuffle_partitions
 
 # An account is in the first band whose limit its age is below.
 AGE_BANDS = {"first_day": DAY, "first_month": 30 * DAY, "first_year": 365 * DAY}
 ARTICLE_NAMESPACE = 0
 SIZE_CHUNK_BITS = 12
+GAP_BLOCK_HOURS = 4096
 
 
 def hourly_trend(page_time_table: DataFrame) -> DataFrame:
-    """Return each domain's gapless hourly series with its change, six-hour and running totals."""
-    in_order = Window.partitionBy("domain").orderBy("start_hour")
-    number = hour_number("start_hour")
-    empty_hours = F.coalesce(F.lead(number).over(in_order) - number - 1, F.lit(0))
-    pages = F.col("created_pages")
-    gapless = (
-        _hourly_counts(page_time_table)
-        .withColumn("empty_hours", empty_hours)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), "empty_hours")))
-        .select(
-            "domain",
-            (F.col("start_hour") + F.lit(HOUR) * F.col("step")).alias("start_hour"),
-            F.when(F.col("step") == 0, pages).otherwise(0).alias("created_pages"),
+    """Return each domain's gapless hourly series with its change, six-hour and running totals.
+
+    The totals are worked out for the hours that have pages. An empty hour's follow from the last
+    such hour before it, so gaps are filled in blocks on all tasks, however far a stray date lies.
+    """
+    in_order = Window.partitionBy("domain").orderBy("number")
+    number, pages, step = F.col("number"), F.col("created_pages"), F.col("step")
+    previous = F.when(F.lag(number).over(in_order) < number - 1, 0).otherwise(
+        F.lag(pages).over(in_order)
+    )
+    # The six-hour totals of this hour and of the five after it, should those be empty.
+    fading = [F.sum(pages).over(in_order.rangeBetween(later - 5, 0)) for later in range(6)]
+    occupied = _hourly_counts(page_time_table).withColumn("number", hour_number("start_hour"))
+    blocks = (
+        occupied.withColumns(
+            {
+                "gap": F.coalesce(F.lead(number).over(in_order) - number - 1, F.lit(0)),
+                "change": pages - previous,
+                "fading": F.array(*fading),
+                "running_pages": F.sum(pages).over(in_order),
+            }
         )
+        .withColumn("block", F.explode(F.sequence(F.lit(0), "gap", F.lit(GAP_BLOCK_HOURS))))
+        .repartition(shuffle_partitions(page_time_table.sparkSession), "domain", "number", "block")
     )
-    return gapless.withColumns(
-        {
-            "hourly_change": pages - F.lag(pages).over(in_order),
-            "six_hour_pages": F.sum(pages).over(in_order.rowsBetween(-5, 0)),
-            "running_pages": F.sum(pages).over(in_order),
-        }
+    steps = F.sequence("block", F.least(F.col("block") + GAP_BLOCK_HOURS - 1, "gap"))
+    change = F.when(step == 0, F.col("change")).when(step == 1, -pages).otherwise(0)
+    return blocks.withColumn("step", F.explode(steps)).select(
+        "domain",
+        (F.col("start_hour") + F.lit(HOUR) * step).alias("start_hour"),
+        F.when(step == 0, pages).otherwise(0).alias("created_pages"),
+        change.alias("hourly_change"),
+        F.coalesce(F.get("fading", step.cast("int")), F.lit(0)).alias("six_hour_pages"),
+        "running_pages",
     )
 
 

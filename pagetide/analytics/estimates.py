@@ -11,7 +11,7 @@ from pagetide.functions.times import hour_floor, seconds_between
 from pagetide.operators.latest import filled
 from pagetide.operators.windows import WINDOW, in_sliding_windows
 from pagetide.schemas import BYTES, LONG, TIME, record
-from pagetide.session import checkpoint_and_measure
+from pagetide.session import checkpoint_and_measure, shuffle_partitions
 from pagetide.tables import TableSpec
 
 # Sketch sizes as powers of two. The standard errors are about 0.6% and 0.8%.
@@ -101,21 +101,24 @@ def shared_creators(creations: DataFrame) -> DataFrame:
         .groupBy("domain")
         .agg(F.theta_sketch_agg("user_id", THETA_BITS).alias("users"))
     )
-    bands = max(1, math.ceil(found["count"] / DOMAINS_PER_TILE))
+    tasks = shuffle_partitions(creations.sparkSession)
+    bands = math.ceil(max(found["count"] / DOMAINS_PER_TILE, math.sqrt(tasks)))
+    tile = F.col("row") * bands + F.col("column")
 
     def spread(side: str, own_axis: str, other_axis: str) -> DataFrame:
-        return sketches.select(
+        copies = sketches.select(
             F.col("domain").alias(f"domain_{side}"),
             F.col("users").alias(f"users_{side}"),
             F.pmod(F.hash("domain"), F.lit(bands)).alias(own_axis),
             F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias(other_axis),
-        ).repartition(bands, "row", "column")
+        )
+        return copies.withColumn("tile", tile).repartitionById(tasks, "tile")
 
     either = F.theta_union("users_a", "users_b", THETA_BITS)
     both = F.theta_intersection("users_a", "users_b")
     return (
         spread("a", "row", "column")
-        .join(spread("b", "column", "row").hint("merge"), ["row", "column"])
+        .join(spread("b", "column", "row").hint("merge"), "tile")
         .where(F.col("domain_a") < F.col("domain_b"))
         .select(
             "domain_a",

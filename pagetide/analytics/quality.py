@@ -37,10 +37,14 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
-def arrival_outages(creations: DataFrame, silence: timedelta = 30 * MINUTE) -> DataFrame:
-    """Find the stretches of over ``silence`` in which nothing arrived although pages were created.
-
-    ``delayed_pages`` counts those pages. A stretch without any is a quiet spell, not an outage.
+def arrival_outages(
+    creations: DataFrame, silence: timedelta = 30 * MINUTE, least_delay: timedelta = 10 * MINUTE
+) -> DataFrame:
+    """Find the stretches of over ``silence`` in which nothing arrived while pages were held up.
+
+    A page was held up if it was created in the stretch, at least ``least_delay`` before its end,
+    and first arrived once the stretch was over. ``delayed_pages`` counts those. A stretch without
+    any is a quiet spell, not an outage.
     """
     spans = short_spans(creations, [], "arrived_at", silence)
     steps = with_previous(spans, [], "first_at", F.to_date("first_at"), ["last_at"])
@@ -51,12 +55,17 @@ def arrival_outages(creations: DataFrame, silence: timedelta = 30 * MINUTE) -> D
         F.explode(F.sequence(hour_number(began), hour_number(ended))).alias("hour"),
     )
     created = F.col("rev_timestamp")
-    events = creations.where(filled("domain", "page_id", "rev_timestamp")).select(
-        "seq", "domain", "page_id", created, hour_number(created).alias("hour")
+    page = ["domain", "page_id", "rev_timestamp"]
+    events = creations.where(filled(*page)).select(
+        *page, "arrived_at", hour_number(created).alias("hour")
     )
     return (
         lookup_join(events, silent_hours, ["hour"])
-        .where((created > F.col("last_arrival")) & (created < F.col("next_arrival")))
+        .where(created > F.col("last_arrival"))
+        .where(created <= F.col("next_arrival") - F.lit(least_delay))
+        .groupBy("last_arrival", "next_arrival", *page)
+        .agg(F.min("arrived_at").alias("first_arrival"))
+        .where(F.col("first_arrival") >= F.col("next_arrival"))
         .groupBy("last_arrival", "next_arrival")
         .agg(F.count_distinct("domain", "page_id").alias("delayed_pages"))
     )

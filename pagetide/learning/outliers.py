@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.times import minutes_floor
 from pagetide.operators.joins import lookup_join
 from pagetide.operators.latest import current_pages, filled
-from pagetide.operators.ranking import top_per_group
+from pagetide.operators.ordered import even_chunks, with_running_total
 from pagetide.session import checkpoint
 
 # A domain's norm leans on the norm of all domains as if that were this many further accounts.
@@ -19,8 +19,8 @@ PRIOR_PAGES = 3
 MIN_DEVIATION = 0.1
 
 
-def unusual_creators(creations: DataFrame, size: int = 20, min_score: float = 3.0) -> DataFrame:
-    """Rank each domain's ``size`` most unusual accounts, with the trait that stands out most.
+def unusual_creators(creations: DataFrame, min_score: float = 3.0) -> DataFrame:
+    """Rank all unusual accounts of each domain, with the trait that stands out most.
 
     Each trait is measured in standard deviations above the domain's mean, and ``score`` is the
     length of that vector. Accounts below ``min_score`` are ordinary and not listed.
@@ -37,14 +37,17 @@ def unusual_creators(creations: DataFrame, size: int = 20, min_score: float = 3.
     standing_out = F.greatest(
         *(F.struct(value.alias("by"), F.lit(name).alias("trait")) for name, value in excess.items())
     )
-    unusual = (
+    unusual = checkpoint(
         lookup_join(accounts, norms, ["domain"])
         .withColumns({"score": score, "main_trait": standing_out["trait"]})
         .where(F.col("score") >= min_score)
+        .withColumns({"normality": -F.col("score"), "one": F.lit(1)})
+        .withColumn("order", F.struct("normality", "user_id"))
     )
-    return top_per_group(unusual, ["domain"], [F.desc("score"), "user_id"], size).select(
+    chunk = even_chunks(unusual, "normality")
+    return with_running_total(unusual, ["domain"], "order", chunk, "one").select(
         "domain",
-        "place",
+        F.col("running_total").alias("place"),
         "user_id",
         "score",
         "main_trait",

@@ -22,7 +22,7 @@ def arrival_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which no event arrived although pages were being created.
 
     The reports of such hours come out too low. One row per silence of over 30 minutes, with the
-    pages that it held up.
+    pages that it held up for ten minutes or more.
     """
     return quality.arrival_outages(read_table(spark, data_dir, "page_creations"))
 

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from pagetide.learning.outliers import unusual_creators
 from pagetide.learning.segments import creator_segments
 from pagetide.plans import estimates as plans
 from pagetide.plans.definitions import sql_definition
+from pagetide.sources.files import read_table
 from tests.support import at, bag, duck, frame, write_tables
 
 PAGES = f"WITH {sql_definition('parts/pages')}"
@@ -185,3 +187,14 @@ def test_planted_misbehaviour_ranks_first_but_a_local_custom_does_not(spark):
     assert bag(ranked.where("place <= 3").select("domain", "user_id", "main_trait")) == bag(
         [("a", 900, "speed"), ("a", 901, "copied_content"), ("a", 902, "redirect_share")]
     )
+
+
+def test_every_account_over_the_threshold_is_ranked(spark, sample_dir):
+    creations = read_table(spark, sample_dir, "page_creations")
+    ranked = unusual_creators(creations, min_score=0).collect()
+    accounts = f"{PAGES} SELECT DISTINCT domain, user_id FROM pages WHERE user_id IS NOT NULL"
+    assert bag((row.domain, row.user_id) for row in ranked) == bag(answer(sample_dir, accounts))
+    in_order = sorted(ranked, key=lambda row: (row.domain, -row.score, row.user_id))
+    for _, rows in groupby(in_order, key=lambda row: row.domain):
+        assert all(row.place == place for place, row in enumerate(rows, 1))
+    assert max(row.place for row in ranked) > 20
