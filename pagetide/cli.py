@@ -72,7 +72,7 @@ JOBS = {
     commands.follow: ["view", *LOG, "--store", "--every", "--output"],
     commands.decode: [*LOG, "--data", "--progress", "--every"],
     commands.archive: [*LOG, "--archive", "--every"],
-    commands.replay: ["--archive", *STORE, "--since"],
+    commands.replay: ["--archive", "--store", "--since"],
     commands.load: ["--data", "--store"],
     commands.settle: ["--store", "--as-of", "--days-only"],
     commands.superseded: ["--store"],

@@ -17,6 +17,7 @@ from pagetide.sources.kafka import KafkaTopic
 from pagetide.sources.landing import LandingFolder
 from pagetide.sources.sse import stream_captures
 from pagetide.store.cassandra import Keyspace
+from pagetide.store.folders import Folder
 from pagetide.store.serving import ServingStore
 from pagetide.streaming import runner
 from pagetide.streaming.archive import EventArchive
@@ -68,13 +69,13 @@ def rebuild(spark: SparkSession, given: Namespace) -> None:
 
 def all_stages(spark: SparkSession, given: Namespace) -> None:
     """Run every stage once, from a raw feed to the reports of all hours."""
-    run_all_stages(_feed(spark, given), given.store)
+    run_all_stages(spark, _feed(spark, given), given.store)
 
 
 def follow(spark: SparkSession, given: Namespace) -> DataFrame:
     """Keep a live view up to date with the message log, and show it once it has caught up."""
     view = LIVE_VIEWS[given.view](spark, f"{given.store}/views/{given.view}")
-    view.start(decode_creations(_message_log(given).stream(spark)), given.every).awaitTermination()
+    view.follow(decode_creations(_message_log(given).stream(spark)), given.every)
     return view.read()
 
 
@@ -82,6 +83,7 @@ def decode(spark: SparkSession, given: Namespace) -> None:
     """Add the events of the message log to the table page_creations, for the plans to study."""
     events = decode_creations(_message_log(given).stream(spark))
     table = f"{given.data}/page_creations.parquet"
+    Folder(spark, table).note_seq_of(events)
     writer = events.writeStream.format("parquet").option("path", table)
     runner.start(writer, given.progress, given.every).awaitTermination()
 
@@ -93,8 +95,8 @@ def archive(spark: SparkSession, given: Namespace) -> None:
 
 
 def replay(spark: SparkSession, given: Namespace) -> None:
-    """Write archived events into the serving tables."""
-    EventArchive(spark, given.archive).replay(serving_store(spark, given), given.since)
+    """Write archived events into serving tables on Parquet."""
+    EventArchive(spark, given.archive).replay(ServingStore(spark, given.store), given.since)
 
 
 def load(spark: SparkSession, given: Namespace) -> None:

@@ -18,8 +18,8 @@ def settle(
 ) -> None:
     """Correct the reports that the logged writes touch, then fold those writes into snapshots.
 
-    A table that is not split by day has to be rewritten whole. ``days_only`` leaves those alone,
-    so that the cost depends on the recent days and not on the length of history.
+    A day's writes touch every bucket of the tables that are not split by day. ``days_only`` leaves
+    those alone, so that the cost depends on the recent days and not on the length of history.
 
     The ingest may go on meanwhile: what it writes after the start is left for the next time. As
     the writes are folded last, a run that stops early leaves them to be picked up again.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.sizes import FIELD_BYTES
@@ -93,7 +93,15 @@ def rows_that_may_match(
     If ``wanted_rows`` are few, their key hashes filter the scan and the table is not shuffled.
     Otherwise all of it is returned; the caller's own join or grouping decides either way.
     """
+    return split_by_keys(table, wanted, on, wanted_rows)[0]
+
+
+def split_by_keys(
+    table: DataFrame, wanted: DataFrame, on: Sequence[str], wanted_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Return the ``rows_that_may_match``, and all other rows of ``table``."""
     if wanted_rows * FIELD_BYTES > BROADCAST_BYTES:
-        return table
+        return table, table.limit(0)
     hashes = F.broadcast(wanted.select(F.xxhash64(*on).alias("_wanted")))
-    return table.join(hashes, F.xxhash64(*on) == F.col("_wanted"), "semi")
+    is_wanted = F.xxhash64(*on) == F.col("_wanted")
+    return table.join(hashes, is_wanted, "semi"), table.join(hashes, is_wanted, "anti")

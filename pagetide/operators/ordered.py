@@ -19,13 +19,13 @@ from pagetide.session import shuffle_partitions
 CHUNKS_PER_PARTITION = 4
 
 
-def even_chunks(rows: DataFrame, position: str) -> Column:
-    """Cut a numeric ``position`` at its quantiles, into a few chunks per shuffle partition.
+def even_chunks(rows: DataFrame, position: str, more_than: int | None = None) -> Column:
+    """Cut a numeric ``position`` at its quantiles, into ``more_than`` so many chunks.
 
-    The chunks are about equally full, however the positions cluster. Each row finds its own by a
-    binary search of the borders.
+    By default there are a few per shuffle partition. They are about equally full, however the
+    positions cluster. Each row finds its own by a binary search of the borders.
     """
-    depth = (CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
+    depth = (more_than or CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
     shares = [border / 2**depth for border in range(1, 2**depth)]
     borders = F.lit(rows.approxQuantile(position, shares, relativeError=shares[0] / 2))
 

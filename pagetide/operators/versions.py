@@ -18,13 +18,16 @@ def fold_versions(
     """Return one row per ``key``, with its ``outcome``: inserted, updated or unchanged.
 
     Each version has the number of its ``write``, which is 0 for the row that was stored before,
-    and may have a ``seq``. The highest ``seq`` wins whole, nulls included; where there is none, the
-    latest write does. With ``add_up`` the ``values`` are summed instead.
+    and may have a ``seq``. The highest ``seq`` wins whole, nulls included; where there is none, or
+    it is the same, the latest write does. With ``add_up`` the ``values`` are summed instead.
 
     Stored and new rows meet in one shuffle and no join. Each task reduces its own rows first, so
     a key that is written over and over costs one row per task.
     """
+    # A single number allows a hash aggregation, and is enough where no value can lose a tie.
     precedence = F.coalesce("seq", F.col("write") + LOWEST_SEQ)
+    if values and not add_up:
+        precedence = F.struct("seq", "write")
     current = {name: F.sum(name) if add_up else F.max_by(name, precedence) for name in values}
     as_stored = (F.equal_null(value, F.min_by(name, "write")) for name, value in current.items())
     outcome = (

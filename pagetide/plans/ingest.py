@@ -114,8 +114,7 @@ def archive_events_by_day(
 def archive_replay(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Archive the log, rebuild the serving tables from the archive alone, and return their rows.
 
-    This is the way back once the log has expired. Events that name no page are not archived, and so
-    not replayed.
+    This is the way back once the log has expired. The tables end up just as the ingest leaves them.
     """
     location = location or new_folder(spark, "replay")
     archive, store = EventArchive(spark, f"{location}/archive"), ServingStore(spark, location)

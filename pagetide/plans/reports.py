@@ -75,7 +75,7 @@ def feed_to_reports(spark: SparkSession, data_dir: str, location: str | None = N
     that was stopped is simply made again.
     """
     feed = stream_table(spark, data_dir, "feed_records")
-    return run_all_stages(feed, location or new_folder(spark, "system")).entries()
+    return run_all_stages(spark, feed, location or new_folder(spark, "system")).entries()
 
 
 def report_refresh(

@@ -1,8 +1,2 @@
-WITH {{log_messages}},
-{{events}},
-archived AS (SELECT * FROM events WHERE page_id IS NOT NULL)
-SELECT table_name, domain, user_id, user_text, page_id, rev_timestamp, page_title, user_is_bot
-FROM (
-    WITH events AS (SELECT * FROM archived)
-    {{latest_writes}}
-)
+-- A replay gives exactly what ingesting the log gives.
+{{stream_ingest}}

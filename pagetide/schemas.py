@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     IntegerType,
     LongType,
     StringType,
@@ -25,6 +26,8 @@ FLAG = BooleanType()
 BYTES = BinaryType()
 DATE = DateType()
 TIME = TimestampNTZType()
+# The type of ``seq`` from sources whose order takes more than 64 bits to state.
+WIDE_SEQ = DecimalType(38, 0)
 
 
 def record(**fields: DataType) -> StructType:

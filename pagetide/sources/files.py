@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pagetide import schemas
@@ -21,17 +22,13 @@ TABLE_SCHEMAS = {
 
 # A backlog is worked off in batches of this size, so that a restart repeats little.
 BATCH_BYTES = 256 * 2**30
-FILE_STREAM_OPTIONS = {
-    # Files that expired before they were read are skipped, like lost offsets of a topic.
-    "ignoreMissingFiles": "true",
-    # By default, a file that is moved in with a date over a week old would never be read.
-    "maxFileAge": "36500d",
-}
+# By default, a file that is moved in with a date over a week old would never be read.
+FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(_schema_of(spark, data_dir, name)).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -39,28 +36,38 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, ordered: bool = False) -> DataFrame:
-    """Read one table of a data folder as a stream, from its earliest record.
-
-    Files are listed in no useful order. For a job that needs ``ordered`` input, each batch
-    therefore takes all waiting files, and the job orders the rows within the batch.
-    """
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table of a data folder as a stream, from its earliest record."""
     # Only a pattern can name a single file, but only a plain path has Spark heed the commit log of
     # a folder that another stream writes.
     has_commit_log = Folder(spark, data_dir).exists(f"{name}.parquet/_spark_metadata")
     path = f"{data_dir}/{name}.parquet" if has_commit_log else f"{data_dir}/{{{name}.parquet}}"
-    limit = {} if ordered else {"maxBytesPerTrigger": BATCH_BYTES}
-    return _stream(spark, path, TABLE_SCHEMAS[name], limit)
+    reader = _reader(spark, None, may_expire=name == "topic_records")
+    return reader.schema(_schema_of(spark, data_dir, name)).parquet(path)
 
 
 def stream_folder(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    may_expire: bool = False,
 ) -> DataFrame:
-    """Read the Parquet files that are in ``folder``, or land there later, as a stream."""
-    if files_per_batch is None:
-        return _stream(spark, folder, schema, {"maxBytesPerTrigger": BATCH_BYTES})
-    return _stream(spark, folder, schema, {"maxFilesPerTrigger": files_per_batch})
+    """Read the Parquet files that are in ``folder``, or land there later, as a stream.
 
+    A file that vanishes before it is read is an error, unless the folder is a message log whose
+    records ``may_expire``, like the offsets of a topic.
+    """
+    reader = _reader(spark, files_per_batch, may_expire)
+    return reader.schema(Folder(spark, folder).stored_schema(schema)).parquet(folder)
 
-def _stream(spark: SparkSession, path: str, schema: StructType, limit: dict[str, int]) -> DataFrame:
-    return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS, **limit).parquet(path)
+
+def _schema_of(spark: SparkSession, data_dir: str, name: str) -> StructType:
+    return Folder(spark, f"{data_dir}/{name}.parquet").stored_schema(TABLE_SCHEMAS[name])
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None, may_expire: bool) -> DataStreamReader:
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS, ignoreMissingFiles=may_expire)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.option("maxFilesPerTrigger", files_per_batch)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pagetide.functions.order import wide_seq
 from pagetide.functions.times import wall_clock
 
-OFFSET_BITS = 20
+OFFSET_DIGITS = 19
 # A backlog is worked off in batches of so many records, so that a restart repeats little.
 BATCH_RECORDS = 250_000_000
 
@@ -51,13 +52,13 @@ class KafkaTopic:
 def as_topic_records(consumed: DataFrame) -> DataFrame:
     """Give the connector's rows the columns of the message log.
 
-    Kafka has no order across partitions, so ``seq`` is the record's time in milliseconds followed
-    by the low bits of its offset. Reading a record again gives it the same ``seq``.
+    Kafka has no order across partitions, so ``seq`` orders records by their time, partition and
+    offset. It is unique, and reading a record again gives it the same one.
     """
-    millisecond = F.shiftleft(F.unix_millis("timestamp"), OFFSET_BITS)
+    seq = wide_seq(F.col("timestamp"), F.col("partition"), F.col("offset"), OFFSET_DIGITS)
     kept = ["key", "value", "topic", "partition", "offset"]
     return consumed.select(
-        (millisecond + F.col("offset") % 2**OFFSET_BITS).alias("seq"),
+        seq.alias("seq"),
         *(F.col(name).alias(f"msg_{name}") for name in kept),
         wall_clock("timestamp").alias("msg_timestamp"),
         F.col("timestampType").alias("msg_timestamp_type"),

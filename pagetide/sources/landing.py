@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pagetide.schemas import TOPIC_RECORDS
 from pagetide.sources.files import stream_folder
+from pagetide.store.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -18,13 +19,15 @@ class LandingFolder:
     location: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Read the messages as a stream, from the earliest."""
-        return stream_folder(spark, self.location, TOPIC_RECORDS)
+        """Read the messages as a stream, from the earliest, skipping files that have expired."""
+        return stream_folder(spark, self.location, TOPIC_RECORDS, may_expire=True)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Append messages exactly once: readers see only the files of committed batches."""
+        Folder(messages.sparkSession, self.location).note_seq_of(messages)
         return messages.writeStream.format("parquet").option("path", self.location)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the messages published so far."""
-        return spark.read.schema(TOPIC_RECORDS).parquet(self.location)
+        schema = Folder(spark, self.location).stored_schema(TOPIC_RECORDS)
+        return spark.read.schema(schema).parquet(self.location)

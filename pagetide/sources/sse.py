@@ -1,40 +1,90 @@
 """The raw feed as it comes over the wire: server-sent events, saved to text files.
 
 Any HTTP client can capture the feed. Each file must hold whole events and land in the folder in
-one step. Files are split at the blank lines between events, so a large one is read in parallel.
+one step. Files are read side by side, each by one task that streams and numbers its events, so
+captures should be rotated: every hour, or more often for a busy feed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.functions.order import PLACE_DIGITS, wide_seq
 from pagetide.functions.times import wall_clock
-from pagetide.sources.files import BATCH_BYTES, FILE_STREAM_OPTIONS
+from pagetide.schemas import LONG, extend
+from pagetide.session import shuffle_partitions
+from pagetide.sources import files
 
 # The type of an event that names none, by the server-sent events standard.
 DEFAULT_EVENT = "message"
-HASH_BITS = 21
+POSITION_DIGITS = 12
+# A time such as 2025-03-07T15 or 2025-03-07T15-30-00, in the name of a file or of its folder.
+NAMED_TIME = r".*(\d{4}-\d\d-\d\dT\d\d(?:-\d\d){0,2})[^/]*(?:/[^/]*)?$"
+LARGER_THAN_ANY_FILE = 2**40
 
 
 def stream_captures(spark: SparkSession, folder: str, newline: str = "\n") -> DataFrame:
-    """Read the captures that are in ``folder``, or land there later, as a stream of feed records.
+    """Read the captures that are below ``folder``, or land there later, as a stream of feed records.
 
-    ``seq`` is the event's ``id`` if that is a number. Otherwise it is the time of its file followed
-    by a hash of the event, which orders the events of one file arbitrarily but repeatably.
-    Comments and other blocks without data are dropped.
+    ``received_at`` is the UTC time in the capture's name, or else the time at which it was saved.
+    ``seq`` orders events by that and then by their position in the file; files of the same time
+    follow each other in a fixed but arbitrary order. Blocks without data, such as comments, take a
+    position but give no record.
     """
-    reader = spark.readStream.options(**FILE_STREAM_OPTIONS, maxBytesPerTrigger=BATCH_BYTES)
-    saved_at = F.col("_metadata.file_modification_time")
-    in_file = F.pmod(F.xxhash64("value"), F.lit(2**HASH_BITS))
-    by_file = F.shiftleft(F.unix_millis(saved_at), HASH_BITS) + in_file
-    blocks = reader.text(folder, lineSep=2 * newline).select(
-        F.coalesce(_last_value("id").try_cast("long"), by_file).alias("seq"),
-        wall_clock(saved_at).alias("received_at"),
+    path = F.col("_metadata.file_path")
+    named = F.rpad(F.regexp_extract(path, NAMED_TIME, 1), len("2025-03-07T15-30-00"), "-00")
+    named_time = F.try_to_timestamp(F.concat(named, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH-mm-ssX"))
+    time = F.coalesce(named_time, "_metadata.file_modification_time")
+    reader = _session_without_splits(spark).readStream.options(
+        **files.FILE_STREAM_OPTIONS, maxBytesPerTrigger=files.BATCH_BYTES
+    )
+    blocks = (
+        reader.text(folder, lineSep=2 * newline, recursiveFileLookup=True)
+        .where(F.col("value") != "")
+        .select("value", time.alias("time"), F.xxhash64(path).alias("file"))
+    )
+    lane = F.pmod("file", F.lit(10 ** (PLACE_DIGITS - POSITION_DIGITS)))
+    events = _with_positions(blocks).select(
+        wide_seq(F.col("time"), lane, F.col("position"), POSITION_DIGITS).alias("seq"),
+        wall_clock("time").alias("received_at"),
         F.coalesce(F.nullif(_last_value("event"), F.lit("")), F.lit(DEFAULT_EVENT)).alias("event"),
         _values("data").alias("data"),
     )
-    return blocks.where(F.size("data") > 0).withColumn("data", F.array_join("data", "\n"))
+    return events.where(F.size("data") > 0).withColumn("data", F.array_join("data", "\n"))
+
+
+def position_in_capture(seq: Column) -> Column:
+    """Return an event's place, from 1, among all blocks of its file."""
+    return F.pmod(seq, F.lit(10**POSITION_DIGITS)).cast(LONG)
+
+
+def _session_without_splits(spark: SparkSession) -> SparkSession:
+    """Return a session that deals whole files to its tasks. A text reader has no option for that."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", LARGER_THAN_ANY_FILE)
+    session.conf.set("spark.sql.files.openCostInBytes", LARGER_THAN_ANY_FILE)
+    session.conf.set("spark.sql.files.maxPartitionNum", shuffle_partitions(spark))
+    return session
+
+
+def _with_positions(blocks: DataFrame) -> DataFrame:
+    """Count the blocks of each ``file`` as they pass, since a stream can have no row numbers."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passed = {}
+        for batch in batches:
+            positions = []
+            for run in batch["file"].value_counts().to_pylist():
+                before = passed.get(run["values"], 0)
+                passed[run["values"]] = before + run["counts"]
+                positions.append(pa.array(range(before + 1, before + run["counts"] + 1)))
+            yield batch.append_column("position", pa.concat_arrays(positions))
+
+    return blocks.mapInArrow(count, extend(blocks.schema, position=LONG))
 
 
 def _values(field: str) -> Column:

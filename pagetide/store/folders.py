@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from pagetide.schemas import WIDE_SEQ, record
+
+WIDE_SEQ_MARK = "_wide_seq"
 
 
 class Folder:
@@ -13,9 +18,9 @@ class Folder:
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def create(self) -> None:
-        """Make the folder, with its parents, unless it is there."""
-        self._files.mkdirs(self._path(""))
+    def create(self, child: str = "") -> None:
+        """Make the folder, or ``child`` below it, with its parents, unless it is there."""
+        self._files.mkdirs(self._path(child))
 
     def exists(self, child: str = "") -> bool:
         """Tell whether the folder, or the path ``child`` below it, is there."""
@@ -27,5 +32,16 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def note_seq_of(self, rows: DataFrame) -> None:
+        """Tell readers, before ``rows`` are written here, if their ``seq`` is a wide one."""
+        if "seq" in rows.columns and rows.schema["seq"].dataType == WIDE_SEQ:
+            self.create(WIDE_SEQ_MARK)
+
+    def stored_schema(self, declared: StructType) -> StructType:
+        """Widen ``seq`` if any rows here need that. Spark widens the others as it reads them."""
+        if "seq" not in declared.names or not self.exists(WIDE_SEQ_MARK):
+            return declared
+        return record(**{field.name: field.dataType for field in declared} | {"seq": WIDE_SEQ})
+
     def _path(self, child: str):
         return self._path_type(f"{self.location}/{child}")

@@ -3,45 +3,57 @@
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.operators.joins import lookup_join, rows_that_may_match, split_by_keys
 from pagetide.operators.latest import filled
-from pagetide.operators.periods import DAY_COLUMN, HOUR_COLUMN, PERIOD_COLUMNS, Hours, in_hours
+from pagetide.operators.periods import DAY_COLUMN, HOUR_COLUMN, Hours, in_hours
 from pagetide.operators.versions import fold_versions
-from pagetide.schemas import DATE, LONG, TEXT, extend
-from pagetide.store.log import Write, WriteLog
+from pagetide.schemas import DATE, INT, LONG, TEXT, extend
+from pagetide.session import checkpoint_and_measure
+from pagetide.store.layout import BUCKET_COLUMN, BUCKETS, derived_columns, in_day_slices
+from pagetide.store.log import Snapshots, Write, WriteLog
 from pagetide.tables import Rule, TableSpec
 
 
-@dataclass
-class _Part:
-    """The folders that hold one day of a table, or all of a table that isn't split."""
+class _State(NamedTuple):
+    """The snapshot's folder for each part, the last logged write it covers, and the later ones."""
 
-    snapshot: str | None = None
-    logged: list[str] = field(default_factory=list)
+    stored: dict[str, str]
+    reach: int | None
+    pending: list[Write]
+
+    @property
+    def end(self) -> int:
+        """The number of the last logged write."""
+        return self.pending[-1].number if self.pending else self.reach or 0
+
+    def folders(self, parts: Iterable[str]) -> list[str]:
+        """Return the snapshot's folders for those of ``parts`` that it has."""
+        return [self.stored[part] for part in parts if part in self.stored]
 
 
 class KeyedTable:
     """One row per key, held as a snapshot plus a log of the writes made since.
 
     ``upsert`` costs as much as its own rows, however large the table is, and suits micro-batches.
-    ``compact`` folds the log into a new snapshot so that reads stay cheap; it may run beside the
-    table's one writer. ``merge`` does both in one pass, for a bulk of rows.
+    ``compact`` folds the log into the snapshot so that reads stay cheap; it may run beside the
+    table's one writer. ``merge`` does both in one pass, for a bulk of rows. The snapshot is in
+    parts, days or buckets, and only those that a change touches are rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         self.spec = spec
-        self._periods = {DAY_COLUMN: DATE, HOUR_COLUMN: LONG} if spec.by_day else {}
-        split_by = [DAY_COLUMN] if spec.by_day else []
-        logged = extend(spec.schema, seq=LONG, **self._periods)
+        self._derived = {DAY_COLUMN: DATE, HOUR_COLUMN: LONG} if spec.by_day else {BUCKET_COLUMN: INT}
+        part = list(self._derived)[:1]
+        logged = extend(spec.schema, seq=LONG, **self._derived)
         folded = extend(logged, outcome=TEXT)
-        self._log = WriteLog(spark, f"{root}/{spec.name}/log", logged, split_by)
-        self._snapshots = WriteLog(spark, f"{root}/{spec.name}/snapshots", folded, split_by)
+        self._log = WriteLog(spark, f"{root}/{spec.name}/log", logged, part if spec.by_day else [])
+        self._snapshots = Snapshots(spark, f"{root}/{spec.name}/snapshots", folded, part)
 
     def create(self) -> KeyedTable:
         """Make the table if it is absent."""
@@ -50,8 +62,13 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, one per key, unless it has a snapshot already."""
-        if not self._snapshots.writes():
-            self._save_snapshot(self._storable(rows, with_seq=False), reach=0)
+        if self._snapshots.latest() is None:
+            self._save(self._storable(rows, with_seq=False), reach=0)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, one per key, all that the table holds."""
+        state = self._state()
+        self._save(self._storable(rows, with_seq=False), state.end, parts=list(state.stored))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> Write:
         """Write ``rows``, skipping those with a null in the key; once only for each ``label``.
@@ -61,43 +78,86 @@ class KeyedTable:
         return self._log.append(self._storable(rows), label)
 
     def merge(self, rows: DataFrame, start_from: DataFrame | None = None) -> DataFrame:
-        """Rewrite the table with ``rows`` merged in, and return it with each key's ``outcome``.
+        """Merge ``rows`` into the snapshot, and return the table with each key's ``outcome``.
 
         ``start_from`` is taken as by ``load``, but without being copied first.
         """
-        snapshots, pending = self._writes()
-        reach = pending[-1].number if pending else _reach(snapshots)
-        versions = self._storable(rows).withColumn("write", F.lit(reach + 1))
-        if snapshots or pending:
-            versions = versions.unionByName(self._scan(self._parts(snapshots, pending)))
-        if start_from is not None and not snapshots:
+        state = self._state()
+        versions = self._storable(rows).withColumn("write", F.lit(state.end + 1))
+        if state.pending:
+            versions = versions.unionByName(self._logged(state.pending))
+        if start_from is not None and state.reach is None:
             oldest = self._storable(start_from, with_seq=False).withColumn("write", F.lit(0))
             versions = versions.unionByName(oldest)
-        snapshot = self._save_snapshot(self._fold(versions), reach)
-        return self._snapshots.read([snapshot]).select(*self.spec.key, *self.spec.values, "outcome")
+        snapshot = self._fold_in(versions, state, state.end)
+
+        columns = [*self.spec.key, *self.spec.values, "outcome"]
+        merged = self._snapshots.read([snapshot]).select(*columns)
+        untouched = state.folders(state.stored.keys() - self._snapshots.parts_of(snapshot).keys())
+        return merged.union(_as_stored(self._stored(untouched)).select(*columns))
 
     def compact(self, through: Write | None = None, min_writes: int = 1) -> None:
-        """Fold the logged writes, up to ``through``, into a snapshot if there are enough of them.
+        """Fold the logged writes, up to ``through``, into the snapshot if there are enough."""
+        state = self._state()
+        pending = [write for write in state.pending if through is None or write <= through]
+        if len(pending) >= min_writes:
+            self._fold_in(self._logged(pending), state, pending[-1].number)
+
+    def remove(self, unwanted: DataFrame) -> None:
+        """Take out the rows that agree with a row of ``unwanted`` in all of its columns.
 
-        Of a table that is split by day, only the days that they touch are rewritten.
+        Afterwards only folders that are ``superseded`` hold any version of them.
         """
-        snapshots, pending = self._writes()
-        pending = [write for write in pending if through is None or write <= through]
-        if len(pending) >= min_writes:
-            touched = [part for part in self._parts(snapshots, pending) if part.logged]
-            self._save_snapshot(self._fold(self._scan(touched)), pending[-1].number)
+        latest = self._log.latest()
+        if latest is not None and not (newest := self._log.read([latest])).isEmpty():
+            # The newest write of the log always stays, so it is made an empty one.
+            self._log.append(newest.limit(0))
+        self.compact()
+        state = self._state()
+        unwanted, found = checkpoint_and_measure(unwanted)
+
+        def matched(folders: Iterable[str], how: str) -> DataFrame:
+            return lookup_join(self._stored(folders), unwanted, unwanted.columns, how, found["bytes"])
+
+        if touched := self._snapshots.parts_holding(matched(state.stored.values(), "semi")):
+            self._save(_as_stored(matched(state.folders(touched), "anti")), state.end, parts=touched)
 
     def read(self) -> DataFrame:
         """Return the table, with the columns ``day`` and ``epoch_hour`` if it is split by day.
 
         Filters on those and on key columns reach the files.
         """
-        return self._current().select(*self.spec.schema.names, *self._periods)
+        periods = self._derived if self.spec.by_day else ()
+        return self._current().select(*self.spec.schema.names, *periods)
 
     def read_at(self, hours: Hours) -> DataFrame:
         """Return the rows of some hours, from a table whose key begins with a whole hour."""
         return in_hours(self.read(), self.spec.key[0], hours)
 
+    def read_last_day(self) -> DataFrame:
+        """Return the rows of the latest day of a table that is split by day."""
+        state = self._state()
+        parts = [*state.stored, *(day for write in state.pending for day in self._log.parts_of(write))]
+        last = max((part.removeprefix(f"{DAY_COLUMN}=") for part in parts), default=None)
+        return self.read().where(F.col(DAY_COLUMN) == F.lit(last).cast(DATE))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """Return, with their ``seq``, at least the rows that ``wanted`` looks up in the buckets.
+
+        Only the buckets of the wanted keys are opened, and there only the range between the least
+        and the greatest. Unless the distinct keys are too many, no other rows are shuffled.
+        """
+        on, state = self.spec.key[: self.spec.looked_up_by], self._state()
+        bit = F.call_function("shiftleft", F.lit(1), derived_columns(self.spec)[BUCKET_COLUMN])
+        keys, found = checkpoint_and_measure(
+            wanted.select(*on).distinct(), bits=F.bit_or(bit), low=F.min(on[0]), high=F.max(on[0])
+        )
+        parts = [f"{BUCKET_COLUMN}={n}" for n in range(BUCKETS) if (found["bits"] or 0) >> n & 1]
+        versions = self._stored(state.folders(parts)).unionByName(self._logged(state.pending))
+        in_range = versions.where(F.col(on[0]).between(found["low"], found["high"]))
+        matching = self._fold(rows_that_may_match(in_range, keys, on, found["count"]))
+        return matching.select(*self.spec.schema.names, "seq")
+
     def read_with_origin(self) -> DataFrame:
         """Return the table with the origin of each row.
 
@@ -109,7 +169,7 @@ class KeyedTable:
 
     def pending(self) -> tuple[DataFrame, list[Write]]:
         """Return the logged rows that no snapshot covers yet, and the writes that hold them."""
-        _, pending = self._writes()
+        pending = self._state().pending
         return self._log.read(pending), pending
 
     def superseded(self) -> list[str]:
@@ -117,88 +177,81 @@ class KeyedTable:
 
         The newest folder of the log and of the snapshots always stays: numbering goes on from it.
         """
-        snapshots, _ = self._writes()
-        in_use = {part.snapshot for part in self._parts(snapshots, [])}
-        folded = [write for write in self._log.attempts() if write.number < _reach(snapshots)]
-        folders = [self._log.path(write.folder) for write in folded]
-        for write in snapshots[:-1]:
-            parts = list(self._folders_of(self._snapshots, write).values())
-            replaced = [folder for folder in parts if folder not in in_use]
-            folders += map(self._snapshots.path, [write.folder] if replaced == parts else replaced)
-        return sorted(folders)
-
-    def _storable(self, rows: DataFrame, with_seq: bool = True) -> DataFrame:
-        seq = F.col("seq") if with_seq and self.spec.rule is Rule.HIGHEST_SEQ else F.lit(None)
-        periods = [PERIOD_COLUMNS[name](self.spec.key[0]).alias(name) for name in self._periods]
-        kept = rows.where(filled(*self.spec.key))
-        return kept.select(*self.spec.schema.names, seq.cast(LONG).alias("seq"), *periods)
-
-    def _save_snapshot(self, rows: DataFrame, reach: int) -> Write:
-        """Store ``rows`` sorted by key, so that lookups can skip most of each file.
-
-        Ranges of keys give every day few files and share a busy day out evenly. The label holds
-        ``reach``, the last logged write that is covered, so that both appear in one step.
-        """
-        if self.spec.by_day:
-            rows = rows.repartitionByRange(*self.spec.key)
-        in_order = rows.sortWithinPartitions(*self._periods, *self.spec.key)
-        return self._snapshots.append(in_order, f"{reach}-{uuid.uuid4().hex}")
+        reach = self._state().reach or 0
+        folded = [write.folder for write in self._log.attempts() if write.number < reach]
+        return sorted([*map(self._log.path, folded), *self._snapshots.superseded()])
 
-    def _writes(self) -> tuple[list[Write], list[Write]]:
-        """Return the snapshots, and the logged writes that none of them covers."""
+    def _state(self) -> _State:
         if not self._log.folder.exists():
             raise FileNotFoundError(f"No table has been created at {self._log.folder.location}")
         snapshots = self._snapshots.writes()
-        return snapshots, self._log.writes(after=_reach(snapshots))
-
-    def _parts(self, snapshots: Sequence[Write], pending: Sequence[Write]) -> list[_Part]:
-        parts: dict[str, _Part] = defaultdict(_Part)
-        for write in snapshots:
-            for day, folder in self._folders_of(self._snapshots, write).items():
-                parts[day].snapshot = folder
-        for write in pending:
-            for day, folder in self._folders_of(self._log, write).items():
-                parts[day].logged.append(folder)
-        return list(parts.values())
-
-    def _folders_of(self, log: WriteLog, write: Write) -> dict[str, str]:
-        if not self.spec.by_day:
-            return {"all days": write.folder}
-        days = log.folder.names(f"{DAY_COLUMN}=", write.folder)
-        return {day: f"{write.folder}/{day}" for day in days}
+        reach = int(snapshots[-1].label.partition("_")[0]) if snapshots else None
+        return _State(self._snapshots.current(snapshots), reach, self._log.writes(after=reach or 0))
 
-    def _current(self) -> DataFrame:
-        """Fold only the parts that may hold a key twice; the others are read without a shuffle."""
-        parts = self._parts(*self._writes())
-        plain = [part for part in parts if self._holds_keys_once(part)]
-        mixed = [part for part in parts if not self._holds_keys_once(part)]
-        if not mixed:
-            return self._as_stored(plain)
-        folded = self._fold(self._scan(mixed))
-        return folded.unionByName(self._as_stored(plain)) if plain else folded
-
-    def _holds_keys_once(self, part: _Part) -> bool:
-        lone_write = part.snapshot is None and len(part.logged) == 1
-        return not part.logged or (lone_write and self.spec.rule is not Rule.HIGHEST_SEQ)
-
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        """Return every stored version of the parts' rows; ``write`` is 0 in a snapshot."""
-        logged = [folder for part in parts for folder in part.logged]
-        folded = [part.snapshot for part in parts if part.snapshot]
-        if not folded:
-            return self._log.read_folders(logged)
-        stored = self._snapshots.read_folders(folded).drop("outcome").withColumn("write", F.lit(0))
-        return stored.unionByName(self._log.read_folders(logged)) if logged else stored
-
-    def _as_stored(self, parts: Sequence[_Part]) -> DataFrame:
-        outcome = F.when(F.col("write") > 0, "inserted").otherwise("unchanged")
-        return self._scan(parts).withColumn("outcome", outcome)
+    def _storable(self, rows: DataFrame, with_seq: bool = True) -> DataFrame:
+        has_seq = with_seq and self.spec.rule is Rule.HIGHEST_SEQ
+        seq = F.col("seq") if has_seq else F.lit(None).cast(LONG)
+        kept = rows.where(filled(*self.spec.key)).select(*self.spec.schema.names, seq.alias("seq"))
+        return kept.withColumns(derived_columns(self.spec))
+
+    def _stored(self, folders: Iterable[str]) -> DataFrame:
+        """Return rows of the snapshot, as versions whose ``write`` is 0."""
+        rows = self._snapshots.read_folders(list(folders))
+        return rows.drop("outcome").withColumn("write", F.lit(0))
+
+    def _logged(self, writes: Sequence[Write]) -> DataFrame:
+        return self._log.read_folders([write.folder for write in writes])
 
     def _fold(self, versions: DataFrame) -> DataFrame:
-        key = [*self.spec.key, *self._periods]
+        """Every column but a version's own follows from the key, and so can be grouped by."""
+        own = {*self.spec.schema.names, "seq", "write"}
+        key = [*self.spec.key, *(name for name in versions.columns if name not in own)]
         return fold_versions(versions, key, self.spec.values, add_up=self.spec.rule is Rule.SUM)
 
+    def _fold_in(self, versions: DataFrame, state: _State, reach: int) -> Write:
+        """Rewrite the parts of the snapshot that ``versions`` touch."""
+        if state.stored:
+            touched = state.folders(self._snapshots.parts_holding(versions))
+            versions = versions.unionByName(self._stored(touched))
+        return self._save(versions, reach, has_versions=True)
 
-def _reach(snapshots: Sequence[Write]) -> int:
-    """Return the number of the last logged write that the snapshots cover."""
-    return int(snapshots[-1].label.partition("-")[0]) if snapshots else 0
+    def _save(
+        self, rows: DataFrame, reach: int, has_versions: bool = False, parts: Collection[str] = ()
+    ) -> Write:
+        """Store ``rows`` sorted by key, so that lookups can skip most of each file.
+
+        They replace the parts that they fall into, and the named ``parts`` in any case. The label
+        holds ``reach``, the last logged write that is covered, so that both appear in one step.
+        """
+        if self.spec.by_day:
+            rows = in_day_slices(rows, self.spec, self._fold if has_versions else None)
+        elif has_versions:
+            rows = self._fold(rows)
+        in_order = rows.sortWithinPartitions(*self._derived, *self.spec.key)
+        return self._snapshots.append(in_order, f"{reach}_{uuid.uuid4().hex}", parts)
+
+    def _current(self) -> DataFrame:
+        """Fold only the rows that may have a second version, and read the others as they are."""
+        state = self._state()
+        is_first_write = not state.stored and len(state.pending) == 1
+        if not state.pending:
+            return _as_stored(self._stored(state.stored.values()))
+        logged = self._logged(state.pending)
+        if is_first_write and self.spec.rule is not Rule.HIGHEST_SEQ:
+            return _as_stored(logged)
+        if not state.stored:
+            return self._fold(logged)
+
+        if self.spec.by_day:
+            days = {day for write in state.pending for day in self._log.parts_of(write)}
+            touched = self._stored(state.folders(days))
+            others = self._stored(state.folders(state.stored.keys() - days))
+        else:
+            stored = self._stored(state.stored.values())
+            touched, others = split_by_keys(stored, logged, self.spec.key, logged.count())
+        return self._fold(touched.unionByName(logged)).unionByName(_as_stored(others))
+
+
+def _as_stored(versions: DataFrame) -> DataFrame:
+    outcome = F.when(F.col("write") > 0, "inserted").otherwise("unchanged")
+    return versions.withColumn("outcome", outcome)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -49,21 +49,25 @@ class WriteLog:
         self._split_by = list(split_by)
         self.folder = Folder(spark, location)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> Write:
+    def append(self, rows: DataFrame, label: str | None = None, parts: Iterable[str] = ()) -> Write:
         """Add ``rows``, unless the log has them already according to their ``label``.
 
         A label is a job's name, which may end in a hyphen and a rising batch number. If that batch
-        or a later one of the job is complete, nothing is written and that write is returned.
+        or a later one of the job is complete, nothing is written and that write is returned. The
+        subfolders named in ``parts`` are made even if no row falls into them.
         """
         if label and (covering := self._covering(label)):
             logger.info("Skipped %s, which %s covers", label, self.path(covering.folder))
             return covering
         latest = next(self.attempts(), None)
         write = Write(latest.number + 1 if latest else 1, label or uuid.uuid4().hex)
+        self.folder.note_seq_of(rows)
+        for part in parts:
+            self.folder.create(f"{write.folder}/{part}")
         (
-            rows.to(self._schema)
+            rows.to(self.folder.stored_schema(self._schema))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(self.path(write.folder), partitionBy=self._split_by)
+            .parquet(self.path(write.folder), "append" if parts else "error", self._split_by)
         )
         logger.info("Stored %s", self.path(write.folder))
         return write
@@ -80,6 +84,10 @@ class WriteLog:
         later = takewhile(lambda write: write.number > after, self.attempts())
         return sorted(filter(self._is_complete, later))
 
+    def latest(self) -> Write | None:
+        """Return the newest complete write, if there is one."""
+        return next(filter(self._is_complete, self.attempts()), None)
+
     def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
         """Return the rows of the given ``writes``, by default of all complete ones."""
         chosen = self.writes() if writes is None else writes
@@ -87,12 +95,17 @@ class WriteLog:
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """Return the rows below some of the log's folders, with the number of their ``write``."""
-        reader = self._spark.read.schema(extend(self._schema, write=TEXT))
+        reader = self._spark.read.schema(extend(self.folder.stored_schema(self._schema), write=TEXT))
         if folders:
             reader = reader.option("basePath", self.folder.location)
         number = F.substring_index("write", "-", 1).cast("long").alias("write")
         return reader.parquet(*map(self.path, folders)).select(*self._schema.names, number)
 
+    def parts_of(self, write: Write) -> dict[str, str]:
+        """Return the folders that a write is split into, by their names."""
+        names = self.folder.names(f"{self._split_by[0]}=", write.folder)
+        return {name: f"{write.folder}/{name}" for name in names}
+
     def path(self, folder: str) -> str:
         """Return the full path of one of the log's folders."""
         return f"{self.folder.location}/{folder}"
@@ -107,6 +120,32 @@ class WriteLog:
         return self.folder.exists(f"{write.folder}/_SUCCESS")
 
 
+class Snapshots(WriteLog):
+    """A table that is split by one column. A write replaces the parts that it has a folder for."""
+
+    def current(self, writes: Sequence[Write] | None = None) -> dict[str, str]:
+        """Return the folder that holds each part after some ``writes``, by default after all."""
+        chosen = self.writes() if writes is None else writes
+        return {name: folder for write in chosen for name, folder in self.parts_of(write).items()}
+
+    def parts_holding(self, rows: DataFrame) -> set[str]:
+        """Name the parts that ``rows`` fall into."""
+        (column,) = self._split_by
+        values = rows.select(column).distinct().select(F.col(column).cast(TEXT)).collect()
+        return {f"{column}={value}" for (value,) in values}
+
+    def superseded(self) -> list[str]:
+        """List the replaced and the failed folders. The newest stays: numbering goes on from it."""
+        writes = self.writes()
+        in_use, folders = set(self.current(writes).values()), []
+        for write in self.attempts():
+            if writes and write.number < writes[-1].number:
+                parts = list(self.parts_of(write).values())
+                replaced = [folder for folder in parts if folder not in in_use]
+                folders += [write.folder] if replaced == parts else replaced
+        return [self.path(folder) for folder in folders]
+
+
 def _job_and_batch(label: str) -> tuple[str, int]:
     job, hyphen, batch = label.rpartition("-")
     return (job, int(batch)) if hyphen and batch.isdecimal() else (label, 0)

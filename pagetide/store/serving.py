@@ -35,6 +35,7 @@ class ServingStore:
         self, spark: SparkSession, location: str, keyspace: Keyspace | None = None
     ) -> None:
         self.spark = spark
+        self._keyspace = keyspace
         self.tables = open_tables(spark, location, SERVING_TABLES, keyspace)
         self.quarantine = WriteLog(spark, f"{location}/quarantine", CHECKED_RECORD)
 
@@ -44,6 +45,11 @@ class ServingStore:
             table.create()
         return self
 
+    def require_seq(self, job: str) -> None:
+        """Refuse a ``job`` that writes old events, unless the tables let the newer event win."""
+        if self._keyspace:
+            raise ValueError(f"{job} could undo newer rows in Cassandra, where the later write wins")
+
     def load(self, contents: Mapping[str, DataFrame]) -> None:
         """Start tables on Parquet from existing rows, given by table name."""
         loads = [partial(self.tables[name].load, rows) for name, rows in contents.items()]

@@ -10,49 +10,56 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.functions.times import parse_event_time
 from pagetide.operators.decode import flat_columns, with_event
-from pagetide.schemas import DATE, EVENT, LONG, extend
+from pagetide.schemas import DATE, EVENT, FLAG, LONG, extend
 from pagetide.session import run_together
+from pagetide.store.folders import Folder
 from pagetide.store.serving import ServingStore
 from pagetide.streaming import runner
 from pagetide.tables import SERVED_COLUMNS
 
-ARCHIVED_EVENT = extend(EVENT, seq=LONG, rev_date=DATE)
+ARCHIVED_EVENT = extend(EVENT, seq=LONG, names_page=FLAG, rev_date=DATE)
 
 
 class EventArchive:
-    """Every event that names a page, nested as it was sent. Each record is archived once.
+    """Every event, nested as it was sent. Each record is archived once.
 
+    Events that name no page are kept in folders of their own, since only a replay needs them.
     The log is in order of arrival, so a task meets only a day or two and nothing is shuffled.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
-        self._events = f"{location}/events"
+        self._events = Folder(spark, f"{location}/events")
         self._progress = f"{location}/progress"
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Archive the records of a stream that no earlier run has archived."""
         events = (
             with_event(records)
+            .where(F.isnotnull("event"))
             .select("event.*", "seq")
-            .where(F.isnotnull("page_id"))
+            .withColumn("names_page", F.isnotnull("page_id"))
             .withColumn("rev_date", F.to_date(parse_event_time(F.col("rev_timestamp"))))
         )
-        writer = events.writeStream.format("parquet").partitionBy("rev_date")
-        return runner.start(writer.option("path", self._events), self._progress, every)
+        self._events.note_seq_of(events)
+        writer = events.writeStream.format("parquet").partitionBy("names_page", "rev_date")
+        return runner.start(writer.option("path", self._events.location), self._progress, every)
 
     def read(self) -> DataFrame:
-        """Return the archived events. A filter on ``rev_date`` skips the other days' folders."""
-        return self._spark.read.schema(ARCHIVED_EVENT).parquet(self._events)
+        """Return the events that name a page. A filter on ``rev_date`` skips the other days."""
+        return self._read_all().where("names_page").drop("names_page")
 
     def replay(self, store: ServingStore, since: date | None = None) -> None:
         """Write the archived events, or those created from a day on, into the serving tables.
 
         This rebuilds a store after the log has expired, or fills its holes: events keep their
-        ``seq``, so in tables on Parquet they don't overwrite newer rows. No JSON is parsed, and
-        each table reads only its own columns.
+        ``seq``, so they don't overwrite newer rows. A keyspace keeps no ``seq``, and is refused. No
+        JSON is parsed, and each table reads only its own columns.
         """
-        archived = self.read() if since is None else self.read().where(F.col("rev_date") >= since)
+        store.require_seq("A replay")
+        archived = self._read_all()
+        if since is not None:
+            archived = archived.where(F.col("rev_date") >= since)
         events = archived.withColumns(flat_columns(SERVED_COLUMNS))
         run_together(self._spark, store.create().upserts(events))
 
@@ -68,3 +75,7 @@ class EventArchive:
                 F.max("seq").alias("last_seq"),
             )
         )
+
+    def _read_all(self) -> DataFrame:
+        schema = self._events.stored_schema(ARCHIVED_EVENT)
+        return self._spark.read.schema(schema).parquet(self._events.location)

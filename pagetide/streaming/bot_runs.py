@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import MINUTE
-from pagetide.operators.joins import rows_that_may_match
 from pagetide.operators.ordered import short_spans, with_run_number
 from pagetide.schemas import LONG, TEXT, TIME, record
 from pagetide.streaming.runner import Batch, LiveView
@@ -22,6 +21,7 @@ RUNS = TableSpec(
     "runs",
     record(user_id=LONG, domain=TEXT, first_at=TIME, last_at=TIME, created_pages=LONG),
     key=(*BOT, "first_at"),
+    looked_up_by=len(BOT),
 )
 
 
@@ -39,10 +39,8 @@ class BotRuns(LiveView):
         self._runs = self._table(RUNS)
 
     def read(self) -> DataFrame:
-        return self._standing().withColumnsRenamed({"first_at": "run_start", "last_at": "run_end"})
-
-    def _standing(self) -> DataFrame:
-        return self._runs.read().where(F.col("created_pages") > 0)
+        standing = self._runs.read().where(F.col("created_pages") > 0)
+        return standing.withColumnsRenamed({"first_at": "run_start", "last_at": "run_end"})
 
     def _prepare(self, events: DataFrame) -> DataFrame:
         return first_sightings(events.where("user_is_bot"), *BOT, "page_id", "rev_timestamp")
@@ -50,7 +48,7 @@ class BotRuns(LiveView):
     def _apply(self, batch: Batch) -> None:
         pages = F.count("*").alias("created_pages")
         fresh = short_spans(batch.rows, BOT, "rev_timestamp", self._gap, pages)
-        stored = rows_that_may_match(self._standing(), batch.rows, BOT, batch.size)
+        stored = self._runs.read_matching(batch.rows).where(F.col("created_pages") > 0).drop("seq")
         spans = fresh.withColumn("stored", F.lit(False)).unionByName(
             stored.withColumn("stored", F.lit(True))
         )

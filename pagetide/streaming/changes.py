@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetide.operators.joins import has_hot_key, lookup_join, rows_that_may_match
+from pagetide.operators.joins import has_hot_key, lookup_join
 from pagetide.operators.ordered import even_chunks, with_previous
-from pagetide.schemas import LONG, TEXT, record
+from pagetide.schemas import LONG, TEXT, extend, record
 from pagetide.store.log import WriteLog
-from pagetide.streaming.runner import Batch, LiveView
+from pagetide.streaming.in_order import OrderedView
+from pagetide.streaming.runner import Batch
 from pagetide.tables import PAGE_TABLE
 
 CHANGE = record(seq=LONG, page_id=LONG, outcome=TEXT, old_title=TEXT, new_title=TEXT)
 PAGE = ["page_id"]
 
 
-class PageChanges(LiveView):
+class PageChanges(OrderedView):
     """Emits each event that adds a page to a copy of ``page_table`` or overwrites its title.
 
-    Batches must come in ``seq`` order. An event that the table has moved past changes nothing.
+    Events count in ``seq`` order. A late one that the table has moved past changes nothing.
     """
 
     def __init__(self, spark: SparkSession, location: str, page_table: DataFrame) -> None:
-        super().__init__(spark, location)
+        super().__init__(spark, location, extend(PAGE_TABLE.schema, seq=LONG))
         self._changes = WriteLog(spark, f"{location}/changes", CHANGE)
         self._pages = self._table(PAGE_TABLE)
         self._pages.load(page_table)
@@ -34,10 +35,12 @@ class PageChanges(LiveView):
     def _prepare(self, events: DataFrame) -> DataFrame:
         return events.where(F.isnotnull("page_id")).select("seq", "page_id", "page_title")
 
+    def _position(self) -> Column:
+        return F.col("seq")
+
     def _apply(self, batch: Batch) -> None:
         """The table is written last, so that a repeated batch finds the same changes."""
-        pages = rows_that_may_match(self._pages.read_with_origin(), batch.rows, PAGE, batch.size)
-        stored = pages.select(
+        stored = self._pages.read_matching(batch.rows).select(
             "page_id", F.col("seq").alias("stored_seq"), F.struct("page_title").alias("stored")
         )
         held = F.coalesce("previous", "stored")

@@ -5,16 +5,17 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import HOUR, hour_as_of, hour_floor, time_literal
+from pagetide.functions.times import HOUR, hour_as_of, hour_floor, instant, time_literal
 from pagetide.operators.latest import filled
 from pagetide.operators.periods import before, between
 from pagetide.schemas import LONG, TEXT, TIME, extend, record
 from pagetide.session import run_together
 from pagetide.store.log import WriteLog
-from pagetide.streaming.runner import Batch, LiveView
+from pagetide.streaming.in_order import OrderedView
+from pagetide.streaming.runner import Batch
 from pagetide.tables import Rule, TableSpec
 
 ON_TIME = TableSpec(
@@ -28,26 +29,27 @@ PUBLISHED = TableSpec(
     "published",
     record(start_hour=TIME, closed_at=TIME, domain=TEXT, created_pages=LONG),
     key=("start_hour", "domain"),
+    by_day=True,
 )
 ARRIVAL = extend(ON_TIME.schema, seq=LONG, arrived_at=TIME)
 
 
-class ClosedHours(LiveView):
+class ClosedHours(OrderedView):
     """Closes each hour once ``grace`` has passed after its end, and sets later events aside.
 
-    The clock is ``arrived_at``, in which order the batches must come. A watermark would sort a
-    row by the batches before it; here its own arrival decides, wherever the batch borders fall.
+    The clock is ``arrived_at``. A watermark would sort a row by the batches before it; here its own
+    arrival decides, wherever the batch borders fall.
     """
 
     def __init__(self, spark: SparkSession, location: str, grace: timedelta = HOUR) -> None:
-        super().__init__(spark, location)
+        super().__init__(spark, location, ARRIVAL)
         self._grace = grace
         self._on_time = self._table(ON_TIME)
         self._published = self._table(PUBLISHED)
         self._late = WriteLog(spark, f"{location}/late", ARRIVAL)
 
     def read(self) -> DataFrame:
-        return self._published.read()
+        return self._published.read().select(*PUBLISHED.schema.names)
 
     def late_rows(self) -> DataFrame:
         """Return the events that came after their hour had closed."""
@@ -56,8 +58,11 @@ class ClosedHours(LiveView):
     def _prepare(self, events: DataFrame) -> DataFrame:
         return events.where(filled(*ON_TIME.key)).select(*ARRIVAL.names)
 
+    def _position(self) -> Column:
+        return F.unix_micros(instant("arrived_at"))
+
     def _apply(self, batch: Batch) -> None:
-        last_published = self._published.read().agg(F.max("start_hour")).first()[0]
+        last_published = self._published.read_last_day().agg(F.max("start_hour")).first()[0]
         open_from = last_published + HOUR if last_published else datetime.min
         clock = batch.rows.agg(F.max("arrived_at")).first()[0]
 

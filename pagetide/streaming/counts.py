@@ -28,6 +28,7 @@ DOMAIN_COUNTS = TableSpec(
     record(start_hour=TIME, end_hour=TIME, domain=TEXT, created_pages=LONG),
     key=(*WINDOW, "domain"),
     rule=Rule.SUM,
+    by_day=True,
 )
 USER_HOURS = TableSpec(
     "user_hours",
@@ -41,6 +42,7 @@ TOP_USERS = TableSpec(
     "top_users",
     record(start_hour=TIME, end_hour=TIME, place=INT, user_id=LONG, created_pages=LONG),
     key=(*WINDOW, "place"),
+    by_day=True,
 )
 
 
@@ -54,7 +56,7 @@ class DomainHourlyCounts(LiveView):
         self._counts = self._table(DOMAIN_COUNTS)
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.read().select(*DOMAIN_COUNTS.schema.names)
 
     def _prepare(self, events: DataFrame) -> DataFrame:
         return first_sightings(events, *CREATION)
@@ -83,7 +85,7 @@ class TopUsers(LiveView):
         self._lists = self._table(TOP_USERS)
 
     def read(self) -> DataFrame:
-        return self._lists.read()
+        return self._lists.read().select(*TOP_USERS.schema.names)
 
     def _prepare(self, events: DataFrame) -> DataFrame:
         return first_sightings(events, "user_id", *CREATION)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.schemas import LONG, TEXT, TIME, record
+from pagetide.schemas import FLAG, LONG, TEXT, TIME, extend, record
 from pagetide.store.log import WriteLog
-from pagetide.streaming.runner import Batch, LiveView
+from pagetide.streaming.in_order import OrderedView
+from pagetide.streaming.runner import Batch
 from pagetide.streaming.sightings import first_seen_now, with_batch_start
 
 DELIVERY = record(
@@ -15,31 +16,39 @@ DELIVERY = record(
 )
 
 
-class FirstDeliveries(LiveView):
+class FirstDeliveries(OrderedView):
     """Passes on the lowest ``seq`` of each ``meta.id``, however much later it comes again.
 
-    Batches must come in ``seq`` order. An event without an id passes once per ``seq``.
+    An event without an id passes once per ``seq``. Once an id has passed, a late row with a lower
+    ``seq`` is a repeat like any other.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location)
+        super().__init__(spark, location, extend(DELIVERY, is_new=FLAG))
         self._passed = WriteLog(spark, f"{location}/passed", DELIVERY)
 
     def read(self) -> DataFrame:
         return self._passed.read()
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        stand_in = F.when(F.isnull("event_id"), F.col("seq")).alias("stand_in")
-        return (
-            with_batch_start(events.withColumn("event_id", F.col("meta.id")))
-            .groupBy("event_id", stand_in)
-            .agg(
-                F.min_by(F.struct(*DELIVERY.names), "seq").alias("first"),
-                first_seen_now().alias("is_new"),
-            )
-            .where("is_new")
-            .select("first.*")
-        )
+        deliveries = events.withColumn("event_id", F.col("meta.id")).select(*DELIVERY.names)
+        return _lowest_of_each(with_batch_start(deliveries), DELIVERY.names, first_seen_now())
+
+    def _position(self) -> Column:
+        return F.col("seq")
+
+    def _backlog(self, collected: DataFrame) -> DataFrame:
+        columns = collected.drop("is_new").columns
+        return _lowest_of_each(collected, columns, F.bool_or("is_new")).where("is_new")
 
     def _apply(self, batch: Batch) -> None:
         self._passed.append(batch.rows, batch.label)
+
+
+def _lowest_of_each(deliveries: DataFrame, columns: list[str], is_new: Column) -> DataFrame:
+    stand_in = F.when(F.isnull("event_id"), F.col("seq")).alias("stand_in")
+    return (
+        deliveries.groupBy("event_id", stand_in)
+        .agg(F.min_by(F.struct(*columns), "seq").alias("first"), is_new.alias("is_new"))
+        .select("first.*", "is_new")
+    )

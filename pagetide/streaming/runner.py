@@ -92,9 +92,13 @@ class LiveView(ABC):
         """Start following the stream ``events``."""
         return start_batches(self._prepare(events), self._step, f"{self.location}/progress", every)
 
+    def follow(self, events: DataFrame, every: str | None = None) -> None:
+        """Follow the stream ``events`` until it has caught up or, with ``every``, for good."""
+        self.start(events, every).awaitTermination()
+
     def catch_up(self, events: DataFrame) -> DataFrame:
         """Take in the ``events`` that have arrived since the last start, and return the result."""
-        self.start(events).awaitTermination()
+        self.follow(events)
         return self.read()
 
     def superseded(self) -> list[str]:

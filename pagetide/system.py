@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.reports.jobs import ReportJob
 from pagetide.reports.store import ReportStore
@@ -12,12 +12,11 @@ from pagetide.streaming.feed import start_publishing
 from pagetide.streaming.ingest import start_ingest
 
 
-def run_all_stages(feed: DataFrame, location: str) -> ReportStore:
+def run_all_stages(spark: SparkSession, feed: DataFrame, location: str) -> ReportStore:
     """Publish the stream ``feed``, ingest it and build every hour's reports below ``location``.
 
     Each stage resumes or replaces its own work, so after a stop the call is simply made again.
     """
-    spark = feed.sparkSession
     messages = LandingFolder(f"{location}/messages")
     serving = ServingStore(spark, location)
     reports = ReportStore(spark, location)

@@ -25,13 +25,18 @@ class Rule(Enum):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table with one row per ``key``. ``by_day`` splits it by the date of a leading time."""
+    """A table with one row per ``key``.
+
+    ``by_day`` splits it by the date of a leading time. Any other table is split into buckets by a
+    hash of its key, or of the leading columns that it is ``looked_up_by``.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     rule: Rule = Rule.LATEST_WRITE
     by_day: bool = False
+    looked_up_by: int | None = None
 
     def __post_init__(self) -> None:
         if self.by_day and self.schema[self.key[0]].dataType != TIME:

@@ -14,6 +14,7 @@ from pagetide.sources.files import stream_table
 from pagetide.sources.landing import LandingFolder
 from pagetide.store.cassandra import Keyspace, table_statements
 from pagetide.store.serving import ServingStore
+from pagetide.streaming.archive import EventArchive
 from pagetide.streaming.feed import start_publishing
 from pagetide.streaming.ingest import start_ingest
 from pagetide.tables import SERVING_TABLES, USER_TABLE
@@ -54,6 +55,12 @@ def test_a_keyspace_gives_the_same_reports_as_parquet(spark, keyspace, sample_di
     assert "In(attribute=('start_hour',)" in offered
 
 
+def test_a_replay_cannot_undo_newer_rows_of_a_keyspace(spark, keyspace, tmp_path):
+    with pytest.raises(ValueError, match="could undo newer rows"):
+        EventArchive(spark, str(tmp_path)).replay(ServingStore(spark, str(tmp_path), keyspace))
+    assert not list(tmp_path.rglob("*.rows"))
+
+
 def test_a_type_is_created_before_the_table_that_lists_it():
     assert table_statements("pages", [USER_TABLE, REPORT_TABLES[0]]) == [
         "CREATE TABLE IF NOT EXISTS pages.user_table"

@@ -1,6 +1,8 @@
 """Publishing, ingest and archive, across stops. Broken payloads are made up for the tests."""
 
 import os
+from contextlib import nullcontext
+from decimal import Decimal
 
 import pytest
 
@@ -8,11 +10,11 @@ from pagetide.operators.stacking import stack
 from pagetide.plans import ingest as plans
 from pagetide.plans.reports import feed_to_reports
 from pagetide.plans.tables import upsert_user_time_table
-from pagetide.schemas import FEED_RECORDS
-from pagetide.sources.files import read_table, stream_folder
+from pagetide.schemas import FEED_RECORDS, WIDE_SEQ, extend
+from pagetide.sources.files import read_table, stream_folder, stream_table
 from pagetide.sources.landing import LandingFolder
 from pagetide.store.serving import ServingStore
-from pagetide.streaming import drill
+from pagetide.streaming import drill, runner
 from pagetide.streaming.archive import EventArchive
 from pagetide.streaming.feed import start_publishing
 from pagetide.streaming.ingest import start_ingest
@@ -117,6 +119,31 @@ def test_a_file_that_lands_with_an_old_date_is_still_read(ingest, tmp_path):
     assert ingest().read("page_table").count() == 2
 
 
+@pytest.mark.parametrize("table", ["feed_records", "topic_records"])
+def test_only_the_message_log_may_lose_a_file(spark, tmp_path, table):
+    def read_after_expiry(batch, batch_id):
+        for file in data_files(tmp_path / f"{table}.parquet"):
+            file.unlink()
+        batch.collect()
+
+    write_file(tmp_path / f"{table}.parquet", table, [{"seq": 1}])
+    writer = stream_table(spark, str(tmp_path), table).writeStream.foreachBatch(read_after_expiry)
+    with nullcontext() if table == "topic_records" else pytest.raises(Exception, match="NOT_EXIST"):
+        runner.start(writer, str(tmp_path / "progress")).awaitTermination()
+
+
+def test_a_store_goes_on_from_plain_to_wide_seqs_without_rounding_them(spark, ingest):
+    store = ingest([topic_record(2**62, payload(page_id)) for page_id in (1, 2)])
+    pages = store.tables["page_table"]
+    pages.compact()
+    wide = [(1, "newest", Decimal(10**37 + 1)), (1, "older", Decimal(10**37))]
+    pages.upsert(spark.createDataFrame(wide, extend(pages.spec.schema, seq=WIDE_SEQ)))
+    for _ in range(2):
+        rows = pages.read_with_origin().select("page_id", "page_title", "seq")
+        assert bag(rows) == bag([wide[0], (2, "Title", 2**62)])
+        pages.compact()
+
+
 def test_a_running_ingest_picks_up_new_records(spark, tmp_path):
     store = ServingStore(spark, str(tmp_path / "store"))
     write_file(tmp_path / "log", "topic_records", [topic_record(1, payload(page_title="First"))])
@@ -176,7 +203,11 @@ def test_the_archive_holds_each_nested_event_once_under_its_utc_day(spark, tmp_p
 
     events = archive.read().selectExpr("seq", "string(rev_date)", "rev_slots.main.rev_slot_size")
     assert bag(events) == bag([(1, "2025-03-07", 45), (2, None, None)])
-    assert (tmp_path / "archive" / "events" / "rev_date=2025-03-07").is_dir()
+    assert (tmp_path / "archive" / "events" / "names_page=true" / "rev_date=2025-03-07").is_dir()
+
+    store = ServingStore(spark, str(tmp_path / "store"))
+    archive.replay(store)
+    assert bag(store.read("user_time_table").select("page_id")) == bag([(1,), (None,)])
 
 
 def test_merging_the_same_events_again_leaves_the_table_as_it_is(spark, awkward_dir, tmp_path):

@@ -16,9 +16,11 @@ CONNECTION = {"kafka.bootstrap.servers": "broker.example:9092", "maxOffsetsPerTr
 def test_a_topic_is_read_from_its_start_as_records_in_order_of_arrival(spark):
     first, second = (at(time).replace(tzinfo=timezone.utc) for time in ("09 02:30", "09 02:31"))
     consumed = [
-        (None, b"c", "pages", 1, 0, second, 0),
-        (None, b"b", "pages", 0, 2**33 + 1, first, 0),
-        (None, b"a", "pages", 0, 2**33, first, 0),
+        (None, b"e", "pages", 1, 0, second, 0),
+        (None, b"d", "pages", 1, 2**20, first, 0),
+        (None, b"c", "pages", 0, 2**63 - 1, first, 0),
+        (None, b"b", "pages", 0, 2**20, first, 0),
+        (None, b"a", "pages", 0, 2**20 - 1, first, 0),
     ]
     session = MagicMock()
     session.readStream.load.return_value = spark.createDataFrame(consumed, CONNECTOR_COLUMNS)
@@ -33,9 +35,10 @@ def test_a_topic_is_read_from_its_start_as_records_in_order_of_arrival(spark):
         minPartitions=session.sparkContext.defaultParallelism,
         **CONNECTION,
     )
-    assert records.schema == TOPIC_RECORDS
+    assert list(records.schema)[1:] == list(TOPIC_RECORDS)[1:]
     in_order = records.orderBy("seq").collect()
-    assert [bytes(row.msg_value) for row in in_order] == [b"a", b"b", b"c"]
+    assert [bytes(row.msg_value) for row in in_order] == [b"a", b"b", b"c", b"d", b"e"]
+    assert len({row.seq for row in in_order}) == 5
     assert in_order[0].msg_timestamp == at("09 02:30")
 
 

@@ -1,5 +1,7 @@
 """Keyed tables and the log that they are made of."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -192,7 +194,50 @@ def test_reading_an_hour_skips_most_of_its_day(spark, tmp_path):
 def test_a_lookup_by_key_reaches_the_scans_of_snapshot_and_log(spark, pages):
     pages.load(rows_of(spark, PAGE_TABLE, [(1, "a", 0)]))
     pages.upsert(rows_of(spark, PAGE_TABLE, [(1, "b", 1)]))
-    assert executed_plan(pages.read().where("page_id = 1")).count("EqualTo(page_id,1)") == 2
+    assert executed_plan(pages.read().where("page_id = 1")).count("EqualTo(page_id,1)") == 3
+
+
+def test_merging_one_row_rewrites_one_day_in_one_shuffle(spark, by_time, tmp_path, monkeypatch):
+    written, append, files = [], WriteLog.append, data_files(tmp_path)
+
+    def watched(log, rows, *further):
+        written.append(rows)
+        return append(log, rows, *further)
+
+    monkeypatch.setattr(WriteLog, "append", watched)
+    merged = by_time.merge(rows_of(spark, PAGE_TIME_TABLE, [(at("06 10:00"), "b", 9, True, 1)]))
+    assert bag(merged.select("outcome")) == {("unchanged",): 11, ("updated",): 1}
+    assert {file.parent.name for file in data_files(tmp_path) - files} == {"day=2025-03-06"}
+    assert executed_plan(written[0]).count("Exchange") == 1
+
+
+def test_a_busy_hour_and_a_hot_key_are_merged_in_slices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pagetide.store.layout.MIN_SLICE_ROWS", 100)
+    time = "timestamp_ntz'2025-03-07' + INTERVAL 1 HOUR * if(id % 3 = 2, id % 50, 0)"
+    page = ["string(id) AS domain", "if(id % 3 = 0, 0, id) AS page_id", "true AS user_is_bot"]
+    events = spark.range(30_000).selectExpr(f"{time} AS rev_timestamp", *page, "id AS seq")
+    merged = KeyedTable(spark, str(tmp_path), PAGE_TIME_TABLE).create().merge(events)
+    expected = events.where("id % 3 > 0 OR id = 29997").select(*PAGE_TIME_TABLE.schema.names)
+    assert bag(merged.select(*expected.columns)) == bag(expected)
+
+
+def test_one_pending_row_has_only_its_own_bucket_looked_up_and_rewritten(spark, pages, tmp_path):
+    pages.load(rows_of(spark, PAGE_TABLE, [(page, "old", 0) for page in range(200)]))
+    change, files = rows_of(spark, PAGE_TABLE, [(7, "new", 1)]), data_files(tmp_path)
+    assert len({Path(file).parent for file in pages.read_matching(change).inputFiles()}) == 1
+    pages.upsert(change)
+    assert bag(pages.read_matching(change)) == bag([(7, "new", 1)])
+    assert "LeftAnti" in executed_plan(pages.read())
+
+    pages.compact()
+    assert len(data_files(tmp_path / "page_table" / "snapshots") - files) == 1
+    assert bag(pages.read().select("page_title")) == {("old",): 199, ("new",): 1}
+
+
+def test_removed_rows_stay_away_even_if_their_day_is_left_empty(spark, by_time):
+    by_time.upsert(rows_of(spark, PAGE_TIME_TABLE, [(at("06 10:00"), "b", 1, True, 1)]))
+    by_time.remove(spark.createDataFrame([(at("06 10:00"),)], "rev_timestamp timestamp_ntz"))
+    assert bag(by_time.read().selectExpr("day(day)")) == {(5,): 4, (7,): 4}
 
 
 def test_a_new_table_is_empty_but_a_mistyped_location_is_an_error(spark, pages, tmp_path):

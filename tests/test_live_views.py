@@ -6,7 +6,8 @@ import pytest
 
 from pagetide.operators import windows
 from pagetide.plans import live
-from pagetide.streaming import runner
+from pagetide.sources import files
+from pagetide.streaming import in_order, runner
 from pagetide.streaming.closed_hours import ClosedHours
 from tests.support import assert_as_defined, at, bag, forget_last_commit, write_file, write_tables
 
@@ -53,6 +54,8 @@ def test_batches_stops_and_compaction_do_not_change_the_result(
 
     deliver(view, rows[:third])
     next((tmp_path / "view" / written_last).rglob("_SUCCESS")).unlink()
+    if ordered:
+        next((tmp_path / "view" / "applied").rglob("range=*")).rmdir()
     forget_last_commit(tmp_path / "view" / "progress")
     deliver(view, rows[third : 2 * third])
     forget_last_commit(tmp_path / "view" / "progress")
@@ -61,6 +64,17 @@ def test_batches_stops_and_compaction_do_not_change_the_result(
     assert_as_defined(result, view, awkward_dir)
 
 
+@pytest.mark.parametrize("view", [view for view, (_, ordered, _) in VIEWS.items() if ordered])
+def test_a_shuffled_backlog_is_worked_off_in_ordered_ranges_under_any_batch_limit(
+    spark, awkward_dir, tmp_path, monkeypatch, view
+):
+    monkeypatch.setattr(files, "BATCH_BYTES", 1)
+    monkeypatch.setattr(in_order, "RANGE_ROWS", 300)
+    assert_as_defined(getattr(live, view)(spark, awkward_dir, str(tmp_path)), view, awkward_dir)
+    assert len(list((tmp_path / "inbox").rglob("_SUCCESS"))) == 3
+    assert len(list((tmp_path / VIEWS[view][2]).rglob("_SUCCESS"))) >= 3
+
+
 @pytest.mark.parametrize("view", ["stream_bot_runs", "stream_first_deliveries"])
 def test_a_batch_that_is_computed_again_is_as_new_as_the_first_time(
     spark, deliver, awkward, awkward_dir, monkeypatch, view

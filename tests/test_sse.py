@@ -5,8 +5,9 @@ from datetime import timezone
 
 import pytest
 
+from pagetide.session import temporary_settings
 from pagetide.sources.files import read_table
-from pagetide.sources.sse import HASH_BITS, stream_captures
+from pagetide.sources.sse import position_in_capture, stream_captures
 from pagetide.streaming import runner
 from pagetide.streaming.feed import feed_messages
 from tests.support import at, bag
@@ -16,13 +17,14 @@ SAVED_SECOND = int(SAVED_AT.replace(tzinfo=timezone.utc).timestamp())
 
 
 @pytest.fixture
-def read_capture(spark, tmp_path):
-    def read(text, newline="\n"):
-        file = tmp_path / "captures" / "feed.txt"
-        file.parent.mkdir()
-        file.write_bytes(text.replace("\n", newline).encode())
-        os.utime(file, (SAVED_SECOND, SAVED_SECOND))
-        records = stream_captures(spark, str(file.parent), newline)
+def read_captures(spark, tmp_path):
+    def read(texts, newline="\n"):
+        for name, text in texts.items():
+            file = tmp_path / "captures" / name
+            file.parent.mkdir(parents=True, exist_ok=True)
+            file.write_bytes(text.replace("\n", newline).encode())
+            os.utime(file, (SAVED_SECOND, SAVED_SECOND))
+        records = stream_captures(spark, str(tmp_path / "captures"), newline)
         writer = records.writeStream.option("path", str(tmp_path / "records"))
         runner.start(writer, str(tmp_path / "progress")).awaitTermination()
         return spark.read.parquet(str(tmp_path / "records"))
@@ -31,7 +33,7 @@ def read_capture(spark, tmp_path):
 
 
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
-def test_events_are_read_as_the_standard_says(read_capture, newline):
+def test_events_are_read_as_the_standard_says(read_captures, newline):
     blocks = [
         ":ok",
         'event: message\nid: 1\ndata: {"a":\ndata:  1}',
@@ -40,29 +42,41 @@ def test_events_are_read_as_the_standard_says(read_capture, newline):
         "event: error\nid: 4\nretry: 100",
         "event:\nid: 5\ndatabase: no\n: data: no\ndata: a: b",
     ]
-    records = read_capture("\n\n".join(blocks) + "\n\n", newline)
-    assert bag(records) == bag(
+    records = read_captures({"feed.txt": "\n\n".join(blocks) + "\n\n"}, newline)
+    assert bag(records.withColumn("seq", position_in_capture(records.seq))) == bag(
         [
-            (1, SAVED_AT, "message", '{"a":\n 1}'),
-            (2, SAVED_AT, "message", "one\u2028data: line"),
-            (3, SAVED_AT, "ping", ""),
-            (5, SAVED_AT, "message", "a: b"),
+            (2, SAVED_AT, "message", '{"a":\n 1}'),
+            (3, SAVED_AT, "message", "one\u2028data: line"),
+            (4, SAVED_AT, "ping", ""),
+            (6, SAVED_AT, "message", "a: b"),
         ]
     )
 
 
-def test_events_without_a_number_are_placed_by_their_file_and_told_apart(read_capture):
-    records = read_capture('id: [{"offset": 5}]\ndata: a\n\ndata: b\n\n').collect()
-    assert [record.seq >> HASH_BITS for record in records] == [1000 * SAVED_SECOND] * 2
-    assert records[0].seq != records[1].seq
+def test_every_event_of_a_large_file_gets_its_own_seq_in_file_order(spark, read_captures):
+    text = "".join(f'id: [{{"offset": 5}}]\ndata: {number % 50_000}\n\n' for number in range(100_000))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        records = sorted(read_captures({"feed.txt": text}).select("seq", "data").collect())
+    assert len({record.seq for record in records}) == 100_000
+    assert [int(record.data) for record in records] == [*range(50_000)] * 2
 
 
-def test_the_sample_feed_survives_a_round_trip(spark, sample_dir, read_capture):
+def test_files_are_ordered_by_the_time_in_their_name_and_never_mixed(read_captures):
+    names = ["z-2025-03-09T01.txt", "at=2025-03-09T02/a", "2025-03-09T02-15-00", "twin-1", "twin-2"]
+    texts = {name: f"data: {name}\n\n" * 2 for name in names}
+    records = sorted(read_captures(texts).collect())
+    times = [at("09 01:00"), at("09 02:00"), at("09 02:15"), SAVED_AT, SAVED_AT]
+    assert [record.received_at for record in records[::2]] == times
+    assert [record.data for record in records[::2]] == [record.data for record in records[1::2]]
+
+
+def test_the_sample_feed_survives_a_round_trip(spark, sample_dir, read_captures):
+    def in_order(records):
+        return [row.msg_value for row in sorted(feed_messages(records).collect())]
+
     feed = read_table(spark, sample_dir, "feed_records")
     blocks = (
-        f"id: {row.seq}\nevent: {row.event}\ndata: " + row.data.replace("\n", "\ndata: ") + "\n\n"
-        for row in feed.dropna().collect()
+        f"event: {row.event}\ndata: " + row.data.replace("\n", "\ndata: ") + "\n\n"
+        for row in sorted(feed.dropna().collect())
     )
-    messages = ["seq", "hex(msg_value)"]
-    captured = feed_messages(read_capture("".join(blocks))).selectExpr(*messages)
-    assert bag(captured) == bag(feed_messages(feed).selectExpr(*messages))
+    assert in_order(read_captures({"feed.txt": "".join(blocks)})) == in_order(feed)
