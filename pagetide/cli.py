@@ -40,6 +40,8 @@ OPTIONS = {
     "--cassandra": {"metavar": "HOSTS", "help": "keep the tables in Cassandra instead"},
     "--keyspace": {"default": "pagetide", "help": "Cassandra keyspace (default: %(default)s)"},
     "--archive": {"required": True, "help": "folder of the archive"},
+    "--cold": {"required": True, "help": "folder of the expired rows"},
+    "--accounts": {"required": True, "help": "Parquet table with a column user_id"},
     "--since": {"type": date.fromisoformat, "help": "first day of creation to take"},
     "--progress": {"required": True, "help": "folder in which the job records its progress"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
@@ -52,7 +54,7 @@ OPTIONS = {
     "--model-location": {"help": "new folder to save the model in"},
     "--seed": {"type": int},
     **dict.fromkeys(["--as-of", "--before", "--reported-at", "--train-before"], TIME_OPTION),
-    **dict.fromkeys(["--day", "--start", "--end", "start", "end"], TIME_OPTION),
+    **dict.fromkeys(["--day", "--start", "--end", "start", "end", "cut"], TIME_OPTION),
     "view": {"choices": commands.LIVE_VIEWS},
     "user_id": {"type": int},
     "page_id": {"type": int},
@@ -75,6 +77,9 @@ JOBS = {
     commands.replay: ["--archive", "--store", "--since"],
     commands.load: ["--data", "--store"],
     commands.settle: ["--store", "--as-of", "--days-only"],
+    commands.expire: ["cut", "--store", "--cold"],
+    commands.recover: ["--store"],
+    commands.erase: ["--accounts", "--store"],
     commands.superseded: ["--store"],
 }
 REPORT_READS = (recent.domain_stats, recent.bot_stats, recent.top_users)

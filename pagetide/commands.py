@@ -6,7 +6,6 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide import maintenance
 from pagetide.functions.times import hour_as_of
 from pagetide.operators.decode import decode_creations
 from pagetide.reports.jobs import ReportJob
@@ -28,6 +27,7 @@ from pagetide.streaming.deliveries import FirstDeliveries
 from pagetide.streaming.feed import start_publishing
 from pagetide.streaming.ingest import start_ingest
 from pagetide.system import run_all_stages
+from pagetide.upkeep import erasure, expiry, recovery, settling
 
 # The live views that need nothing but the events.
 LIVE_VIEWS = {
@@ -107,12 +107,28 @@ def load(spark: SparkSession, given: Namespace) -> None:
 
 def settle(spark: SparkSession, given: Namespace) -> None:
     """Correct the reports that late events touch, and compact the store."""
-    maintenance.settle(spark, given.store, given.as_of, given.days_only)
+    settling.settle(spark, given.store, given.as_of, given.days_only)
+
+
+def expire(spark: SparkSession, given: Namespace) -> None:
+    """Move the rows dated before a time out of the serving tables, to cold storage."""
+    expiry.expire(spark, given.cut, given.store, given.cold)
+
+
+def recover(spark: SparkSession, given: Namespace) -> None:
+    """Repair the quarantined events whose page id came as text, and write them to the tables."""
+    recovery.recover_page_ids(ServingStore(spark, given.store))
+
+
+def erase(spark: SparkSession, given: Namespace) -> None:
+    """Erase accounts from a store, and list the outdated folders that must then be removed."""
+    for folder in erasure.erase(spark.read.parquet(given.accounts), given.store):
+        print(folder)
 
 
 def superseded(spark: SparkSession, given: Namespace) -> None:
     """List the folders of a store that are no longer read, for a retention policy to remove."""
-    for folder in maintenance.superseded_folders(spark, given.store):
+    for folder in settling.superseded_folders(spark, given.store):
         print(folder)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import MapType, StructType
 
 from pagetide.functions.payloads import parse_object
 from pagetide.functions.times import parse_event_time
-from pagetide.schemas import EVENT, PAGE_CREATIONS, narrow
+from pagetide.schemas import EVENT, LONG, PAGE_CREATIONS, TEXT, narrow, record
 
 
 def _leaf_paths(schema: StructType) -> Iterator[str]:
@@ -58,10 +58,13 @@ def decode_creations(records: DataFrame) -> DataFrame:
     return nested.withColumns(lifted).to(PAGE_CREATIONS)
 
 
-def decode_and_check(records: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def decode_and_check(
+    records: DataFrame, columns: Sequence[str] = (), quoted_page_ids: bool = False
+) -> DataFrame:
     """Add the named event columns and ``reason``: why some serving table can't take the record.
 
-    ``reason`` is null for a sound record. An anonymous creator is no fault.
+    ``reason`` is null for a sound record. An anonymous creator is no fault. With
+    ``quoted_page_ids``, a string of up to 18 digits is taken for the id that it spells.
     """
     checks = {
         "empty": F.coalesce(F.length("msg_value"), F.lit(0)) == 0,
@@ -74,6 +77,10 @@ def decode_and_check(records: DataFrame, columns: Sequence[str] = ()) -> DataFra
     checked = ["page_id", "domain", "rev_timestamp", "user_id", "user_text"]
     first_failure = F.coalesce(*(F.when(failed, reason) for reason, failed in checks.items()))
     decoded = _with_columns(records, [*columns, *checked])
+    if quoted_page_ids:
+        spelled = parse_object(F.col("msg_value"), record(page_id=TEXT))["page_id"]
+        number = F.regexp_extract(spelled, r"\A([0-9]{1,18})\z", 1).try_cast(LONG)
+        decoded = decoded.withColumn("page_id", F.coalesce("page_id", number))
     return decoded.withColumn("reason", first_failure).drop("event")
 
 

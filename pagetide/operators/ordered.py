@@ -7,10 +7,10 @@ result across chunk borders.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import MINUTE, minutes_floor
@@ -82,6 +82,33 @@ def with_running_total(
     )
 
 
+def with_running_figures(
+    rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, **figures: Callable
+) -> DataFrame:
+    """Replace each column named in ``figures`` by its running ``F.sum``, ``F.min`` or ``F.max``.
+
+    Every chunk is led by an extra row that stands for all chunks before it. ``order`` may not be
+    null. ``rows`` is read twice, so checkpoint it if it is costly.
+    """
+
+    def over(window: WindowSpec) -> dict[str, Column]:
+        return {name: figure(name).over(window) for name, figure in figures.items()}
+
+    chunked = rows.withColumn("_chunk", chunk)
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    leaders = (
+        chunked.groupBy(*keys, "_chunk")
+        .agg(*(figure(name).alias(name) for name, figure in figures.items()))
+        .withColumns(over(earlier))
+    )
+    return (
+        chunked.unionByName(leaders, allowMissingColumns=True)
+        .withColumns(over(Window.partitionBy(*keys, "_chunk").orderBy(order)))
+        .where(F.isnotnull(order))
+        .drop("_chunk")
+    )
+
+
 def short_spans(
     rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, *figures: Column
 ) -> DataFrame:

@@ -7,3 +7,4 @@ RANGE_END = "2025-03-08 00:00:00"
 COMPACT_BEFORE = "2025-03-08 00:00:00"
 TRAIN_BEFORE = "2025-03-08 00:00:00"
 FORECAST_DAY = "2025-03-09"
+EXPIRE_BEFORE = "2025-03-06 00:00:00"

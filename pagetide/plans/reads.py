@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.plans import defaults
-from pagetide.reads import bulk, single
+from pagetide.reads import bulk, catalog, single, staleness
+from pagetide.session import new_folder
 from pagetide.sources.files import read_table, read_tables
+from pagetide.store.keyed import KeyedTable
 
 
 def list_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +79,25 @@ def range_request_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     pages count, and both ends belong to the range.
     """
     return bulk.range_totals(*read_tables(spark, data_dir, "read_requests", "user_time_table"))
+
+
+def lookup_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every lookup against the store as it stood when the request was made.
+
+    One row per lookup, with the items that it saw and those that existed but had not arrived yet.
+    This shows how much the ingest's delay hides from readers.
+    """
+    tables = read_tables(spark, data_dir, "read_requests", "page_creations")
+    return staleness.lookup_staleness(*tables)
+
+
+def page_catalog(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store one row per domain and page id, put together from all five serving tables.
+
+    Pages that share an id keep their own title and creator wherever the tables can tell them apart,
+    and ``matched_by`` says how. A rerun replaces the catalog.
+    """
+    location = location or new_folder(spark, "catalog")
+    table = KeyedTable(spark, location, catalog.PAGE_CATALOG).create()
+    table.replace(catalog.page_catalog(partial(read_table, spark, data_dir)))
+    return table.read()

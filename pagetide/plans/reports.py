@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import HOUR, Moment, time_literal
+from pagetide.functions.times import HOUR, Moment, hour_floor, time_literal
 from pagetide.operators.latest import filled
 from pagetide.operators.periods import before, between
 from pagetide.operators.windows import WINDOW
 from pagetide.plans import defaults
-from pagetide.reads.bulk import report_answers
+from pagetide.reads import bulk
 from pagetide.reports import recent
 from pagetide.reports.build import domain_differences, leader_titles
 from pagetide.reports.jobs import ReportJob
@@ -25,7 +25,7 @@ from pagetide.reports.store import (
     entries_of,
 )
 from pagetide.session import new_folder
-from pagetide.sources.files import read_table, stream_table
+from pagetide.sources.files import read_table, read_tables, stream_table
 from pagetide.store.serving import ServingStore
 from pagetide.system import run_all_stages
 from pagetide.tables import PAGE_TIME_TABLE
@@ -176,16 +176,33 @@ def recent_top_users(
     return recent.top_users(_recently_stored(spark, data_dir, USER_STATS, as_of), as_of)
 
 
-def report_request_answers(
-    spark: SparkSession, data_dir: str, location: str | None = None
-) -> DataFrame:
-    """Show what every request for a recent report is given, and how many reports that lacks.
+def report_request_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every request for a recent report with its entries, as of the request's own time.
+
+    One row per request and entry, and one per report that the request lacks, whose ``status`` says
+    whether its window was empty or its run didn't happen. Titles go to each report's first request.
+    """
+    return bulk.report_entries(*_with_requested_reports(spark, data_dir))
+
+
+def report_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every request for a recent report in one row, as a service would send it.
 
-    The reads skip a missing report without a word, so this shows who was affected by a failed run.
-    One row per request, answered as of its own time.
+    The row lists the entries. It also counts the reports that were served, that were empty and that
+    were never built, which shows who was affected by a failed run.
     """
-    totals = scheduled_report_runs(spark, data_dir, location)
-    return report_answers(read_table(spark, data_dir, "read_requests"), totals)
+    return bulk.report_answers(*_with_requested_reports(spark, data_dir))
+
+
+def _with_requested_reports(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, DataFrame, ReportStore]:
+    """Return the requests, the runs, and a new store filled by the runs that are asked about."""
+    requests, runs = read_tables(spark, data_dir, "read_requests", "report_runs")
+    wanted = bulk.requested_reports(requests).select("end_hour").distinct()
+    job = _job(spark, data_dir, None)
+    job.run_schedule(runs.join(wanted, hour_floor("started_at") == wanted.end_hour, "semi"))
+    return requests, runs, job.store
 
 
 def _job(spark: SparkSession, data_dir: str, location: str | None, *reports: str) -> ReportJob:

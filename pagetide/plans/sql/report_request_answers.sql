@@ -1,26 +1,16 @@
-WITH {{stored_rows}},
-{{report_entries}},
-{{good_runs}},
-stored AS (SELECT * FROM entries SEMI JOIN good_runs USING (end_hour)),
-asked AS (
-    SELECT
-        request_id,
-        CASE endpoint
-            WHEN 'created_pages_statistics' THEN 'domain_stats'
-            WHEN 'bots_statistics' THEN 'domain_bot_stats'
-            WHEN 'top_users_statistics' THEN 'user_stats'
-        END AS report,
-        date_trunc('hour', requested_at) - INTERVAL 7 HOURS AS period_start,
-        date_trunc('hour', requested_at) - INTERVAL 1 HOUR AS period_end
-    FROM read_requests
-    WHERE report IS NOT NULL
-)
+WITH {{requested_entries}}
 SELECT
-    asked.*,
-    count(DISTINCT start_hour) AS reports_found,
-    if(asked.report = 'domain_stats', 6, 1) - reports_found AS reports_missing,
-    coalesce(sum(created_pages), 0)::BIGINT AS created_pages
-FROM asked
-LEFT JOIN stored
-    ON stored.report = asked.report AND start_hour >= period_start AND end_hour <= period_end
-GROUP BY request_id, asked.report, period_start, period_end
+    request_id,
+    endpoint,
+    count(DISTINCT start_hour) FILTER (status = 'served') AS reports_served,
+    count(*) FILTER (status = 'empty') AS reports_empty,
+    count(*) FILTER (status = 'not_run') AS reports_not_run,
+    coalesce(
+        list(
+            struct_pack(start_hour, domain, user_id, user_name, created_pages)
+            ORDER BY start_hour, domain NULLS FIRST, user_id
+        ) FILTER (status = 'served'),
+        []
+    ) AS entries
+FROM requested_entries
+GROUP BY request_id, endpoint

@@ -15,8 +15,19 @@ from pagetide.functions.times import (
 )
 from pagetide.operators.joins import lookup_join, salted_join
 from pagetide.operators.ordered import with_running_total
+from pagetide.operators.periods import hours_before
+from pagetide.operators.stacking import stack
+from pagetide.operators.windows import WINDOW, listed_ends
 from pagetide.reports.recent import RECENT_HOURS, SKIPPED_HOURS
-from pagetide.reports.store import DOMAIN_BOT_STATS, DOMAIN_STATS, REPORT_HOURS, USER_STATS
+from pagetide.reports.schedule import reported_hours
+from pagetide.reports.store import (
+    DOMAIN_BOT_STATS,
+    DOMAIN_STATS,
+    REPORT_HOURS,
+    USER_STATS,
+    ReportStore,
+    entries_of,
+)
 from pagetide.session import checkpoint, checkpoint_and_measure
 
 # The values of ``endpoint`` by which a request names its question.
@@ -25,6 +36,7 @@ REPORT_ENDPOINTS = {
     "bots_statistics": DOMAIN_BOT_STATS,
     "top_users_statistics": USER_STATS,
 }
+DOMAINS = "get_domains"
 PAGES_OF_USER = "get_pages_created_by_user"
 ARTICLE_COUNT = "get_articles_number_for_domain"
 PAGE_BY_ID = "get_page_by_id"
@@ -56,34 +68,80 @@ def pages_by_id(requests: DataFrame, page_table: DataFrame) -> DataFrame:
     return answered.select("request_id", "page_id", "page_title")
 
 
-def report_answers(requests: DataFrame, report_totals: DataFrame) -> DataFrame:
-    """Sum up what each request for a recent report is given, as of its own ``requested_at``.
+def requested_reports(requests: DataFrame) -> DataFrame:
+    """Return a row for each ``report`` and window that a request needs, as of its own time."""
+    hours = _translated("report", REPORT_HOURS)
+    period_start = hour_floor("requested_at") - F.lit((SKIPPED_HOURS + RECENT_HOURS) * HOUR)
+    start_hour = period_start + F.lit(HOUR) * F.col("later")
+    return (
+        _asking(requests, *REPORT_ENDPOINTS)
+        .withColumn("report", _translated("endpoint", REPORT_ENDPOINTS))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), RECENT_HOURS - hours)))
+        .withColumns({"start_hour": start_hour, "end_hour": start_hour + F.lit(HOUR) * hours})
+        .select("request_id", "endpoint", "report", *WINDOW)
+    )
+
+
+def report_entries(requests: DataFrame, runs: DataFrame, store: ReportStore) -> DataFrame:
+    """Give each request for a recent report a row per entry, and one per report that it lacks.
 
-    ``report_totals`` has one row per stored report. ``reports_missing`` counts the reports that the
-    answer lacks, because their run failed or their window was empty; the reads don't show that.
+    ``status`` is "served", or else "empty" if the report's hour had a successful run among ``runs``
+    and "not_run" if it had none. A list of titles can be huge, so only the lowest ``request_id`` of
+    each report gets ``page_titles``. Only the reports that are asked for are read.
     """
-    in_period = {report: RECENT_HOURS - hours + 1 for report, hours in REPORT_HOURS.items()}
-    reports_due = _translated("report", in_period)
-    answers = (
-        report_totals.withColumn("later", F.explode(F.sequence(F.lit(0), reports_due - 1)))
-        .groupBy("report", (F.col("end_hour") + F.lit(HOUR) * F.col("later")).alias("period_end"))
-        .agg(F.count("*").alias("reports_found"), F.sum("created_pages").alias("created_pages"))
+    asked, which = requested_reports(requests), ["report", *WINDOW]
+    wanted, found = checkpoint_and_measure(
+        asked.groupBy("endpoint", *which).agg(F.min("request_id").alias("request_id"))
+    )
+    stored = {}
+    for report, hours in REPORT_HOURS.items():
+        ends = listed_ends(wanted.where(F.col("report") == report))
+        stored[report] = store.read(report, hours_before(ends, [hours]))
+    entries = stack({report: entries_of(rows) for report, rows in stored.items()}, "report")
+    served = lookup_join(entries, wanted, which, lookup_bytes=found["bytes"])
+    lacking = wanted.join(entries, which, "anti").join(reported_hours(runs), "end_hour", "left")
+    why = F.when(F.isnull("run_id"), "not_run").otherwise("empty")
+    firsts = served.withColumn("status", F.lit("served")).unionByName(
+        lacking.withColumn("status", why), allowMissingColumns=True
+    )
+
+    shared = ["status", "domain", "user_id", "created_pages", "user_name"]
+    answers = firsts.select(*which, *shared, F.col("request_id").alias("first_request"))
+    others = lookup_join(asked, answers, which).where("request_id != first_request")
+    columns = ["request_id", "endpoint", *WINDOW, *shared]
+    return firsts.select(*columns, "page_titles").unionByName(
+        others.select(*columns), allowMissingColumns=True
     )
+
+
+def report_answers(requests: DataFrame, runs: DataFrame, store: ReportStore) -> DataFrame:
+    """Return ``report_entries`` as one row per request, counting its reports by their status.
+
+    ``entries`` are without titles, so their number is bounded by that of the domains. They are
+    gathered once for each endpoint and hour, however many requests that has.
+    """
     asked = _asking(requests, *REPORT_ENDPOINTS).select(
-        "request_id",
-        _translated("endpoint", REPORT_ENDPOINTS).alias("report"),
-        (hour_floor("requested_at") - F.lit(SKIPPED_HOURS * HOUR)).alias("period_end"),
+        "request_id", "endpoint", hour_floor("requested_at").alias("requested_at")
     )
-    answered = lookup_join(asked, answers, ["report", "period_end"], "left")
-    return answered.fillna(0, ["reports_found", "created_pages"]).select(
-        "request_id",
-        "report",
-        (F.col("period_end") - F.lit(RECENT_HOURS * HOUR)).alias("period_start"),
-        "period_end",
-        "reports_found",
-        (reports_due - F.col("reports_found")).alias("reports_missing"),
-        "created_pages",
+    question = ["endpoint", "requested_at"]
+    distinct = asked.groupBy(*question).agg(F.min("request_id").alias("request_id"))
+    status = F.col("status")
+    entry = F.struct("start_hour", "domain", "user_id", "user_name", "created_pages")
+    counts = {
+        f"reports_{state}": F.size(F.collect_set(F.when(status == state, F.col("start_hour"))))
+        for state in ("served", "empty", "not_run")
+    }
+    answers = (
+        report_entries(distinct, runs, store)
+        .groupBy("request_id", "endpoint")
+        .agg(
+            (F.max("end_hour") + F.lit(SKIPPED_HOURS * HOUR)).alias("requested_at"),
+            *(count.alias(name) for name, count in counts.items()),
+            F.sort_array(F.collect_list(F.when(status == "served", entry))).alias("entries"),
+        )
+        .drop("request_id")
     )
+    return lookup_join(asked, answers, question).select("request_id", "endpoint", *counts, "entries")
 
 
 def range_totals(requests: DataFrame, user_time_table: DataFrame) -> DataFrame:

@@ -66,10 +66,19 @@ class ReportJob:
         as by taking the bot flag off its last bot page, the report is withdrawn.
         """
 
-        def corrected(report: str) -> DataFrame:
-            touched = touched_windows(late_events, "rev_timestamp", REPORT_HOURS[report])
-            due = checkpoint(_ended_by(touched, as_of))
-            return due.join(self._build(report, listed_ends(due)), list(WINDOW), "left")
+        def touched(report: str) -> DataFrame:
+            windows = touched_windows(late_events, "rev_timestamp", REPORT_HOURS[report])
+            return _ended_by(windows, as_of)
+
+        self.correct(touched)
+
+    def correct(self, windows_of: Callable[[str], DataFrame]) -> None:
+        """Rebuild each report for some distinct windows, and withdraw it where they are empty."""
+
+        def corrected(report: str) -> DataFrame | None:
+            due = checkpoint(windows_of(report))
+            ends = listed_ends(due)
+            return due.join(self._build(report, ends), list(WINDOW), "left") if ends else None
 
         self._save_each(corrected)
 

@@ -144,6 +144,18 @@ PAGE_CREATIONS = record(
     rev_slots=record(main=REVISION_SLOT),
 )
 
+LATE_WRITES = record(
+    seq=LONG,
+    arrived_at=TIME,
+    domain=TEXT,
+    user_id=LONG,
+    user_text=TEXT,
+    user_is_bot=FLAG,
+    page_id=LONG,
+    page_title=TEXT,
+    rev_timestamp=TIME,
+)
+
 READ_REQUESTS = record(
     request_id=LONG,
     requested_at=TIME,

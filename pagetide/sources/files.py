@@ -15,6 +15,7 @@ TABLE_SCHEMAS = {
     "feed_records": schemas.FEED_RECORDS,
     "topic_records": schemas.TOPIC_RECORDS,
     "page_creations": schemas.PAGE_CREATIONS,
+    "late_writes": schemas.LATE_WRITES,
     "read_requests": schemas.READ_REQUESTS,
     "report_runs": schemas.REPORT_RUNS,
     **{spec.name: spec.schema for spec in SERVING_TABLES},

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pagetide.schemas import WIDE_SEQ, record
+from pagetide.session import new_folder
 
 WIDE_SEQ_MARK = "_wide_seq"
 
@@ -45,3 +46,17 @@ class Folder:
 
     def _path(self, child: str):
         return self._path_type(f"{self.location}/{child}")
+
+
+class ScratchFolder(Folder):
+    """A folder that is made anew for this run, and so holds nothing but what the run puts there."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        super().__init__(spark, new_folder(spark, purpose))
+        self.create()
+
+    def discard(self, child: str) -> None:
+        """Remove a folder that this run has written below this one. Any other path is refused."""
+        if not child.startswith(f"{self.location}/") or ".." in child.split("/"):
+            raise ValueError(f"{child} was not made by this run")
+        self._files.delete(self._path_type(child), True)

@@ -103,16 +103,20 @@ class KeyedTable:
         if len(pending) >= min_writes:
             self._fold_in(self._logged(pending), state, pending[-1].number)
 
-    def remove(self, unwanted: DataFrame) -> None:
-        """Take out the rows that agree with a row of ``unwanted`` in all of its columns.
-
-        Afterwards only folders that are ``superseded`` hold any version of them.
-        """
+    def retire_log(self) -> None:
+        """Compact, so that every logged row is in a folder that is ``superseded``."""
         latest = self._log.latest()
         if latest is not None and not (newest := self._log.read([latest])).isEmpty():
             # The newest write of the log always stays, so it is made an empty one.
             self._log.append(newest.limit(0))
         self.compact()
+
+    def remove(self, unwanted: DataFrame) -> None:
+        """Take out the rows that agree with a row of ``unwanted`` in all of its columns.
+
+        Afterwards only folders that are ``superseded`` hold any version of them.
+        """
+        self.retire_log()
         state = self._state()
         unwanted, found = checkpoint_and_measure(unwanted)
 

@@ -6,7 +6,9 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pagetide.operators.joins import lookup_join
 from pagetide.schemas import BYTES, INT, LONG, TEXT, record
 from pagetide.session import run_together
 from pagetide.store.cassandra import CassandraTable, Keyspace
@@ -38,6 +40,7 @@ class ServingStore:
         self._keyspace = keyspace
         self.tables = open_tables(spark, location, SERVING_TABLES, keyspace)
         self.quarantine = WriteLog(spark, f"{location}/quarantine", CHECKED_RECORD)
+        self.repairs = WriteLog(spark, f"{location}/repairs", record(seq=LONG, reason=TEXT))
 
     def create(self) -> ServingStore:
         """Make whichever tables are absent."""
@@ -62,3 +65,10 @@ class ServingStore:
     def read(self, name: str) -> DataFrame:
         """Return a serving table."""
         return self.tables[name].read()
+
+    def quarantined(self) -> DataFrame:
+        """Return the records that are still faulty, each with the reason that it has by now."""
+        repairs = self.repairs.read().select("seq", F.struct("reason").alias("repair"))
+        reason = F.when(F.isnull("repair"), F.col("reason")).otherwise(F.col("repair.reason"))
+        rechecked = lookup_join(self.quarantine.read(), repairs, ["seq"], "left")
+        return rechecked.withColumn("reason", reason).where(F.isnotnull("reason")).drop("repair")

@@ -6,11 +6,11 @@ from itertools import count
 
 import pytest
 
-from pagetide.maintenance import settle, superseded_folders
 from pagetide.reports.jobs import ReportJob
 from pagetide.reports.store import ReportStore
 from pagetide.session import run_together
 from pagetide.store.serving import ServingStore
+from pagetide.upkeep.settling import settle, superseded_folders
 from tests.support import at, bag, frame
 
 

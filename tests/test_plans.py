@@ -14,13 +14,18 @@ OPEN_ENDED = sorted(set(PLANS) - set(defined_plans()))
 WITH_SKEW_PROOF_JOINS = [
     "arrival_outages",
     "article_count",
+    "erase_accounts",
+    "expire_store",
     "hourly_reports",
     "late_pages_missed_by_reports",
     "linked_accounts",
+    "lookup_staleness",
     "page_by_id",
+    "page_catalog",
     "pages_by_user",
     "range_request_totals",
     "redirect_targets",
+    "report_request_entries",
     "serving_table_consistency",
     "stream_page_changes",
 ]
