@@ -96,7 +96,7 @@ def jaccard_pairs(
     exact = exact_threshold(threshold)
     members, sets, _ = _candidate_sets(docs, exact, shingle_words)
     alone = sets.withColumns({"label": F.col("node"), "rank": F.col("node")})
-    pairs = _links_across_labels(alone, exact, every_link=True)
+    pairs = _links_across_labels(alone, exact, every_link=True).where("a < b")
     return pairs, members.select("doc_id", F.col("node").alias("representative"))
 
 
