@@ -171,7 +171,7 @@ def _entropy(value: str) -> float:
     return -sum(share * math.log2(share) for share in shares)
 
 
-def _redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _redact(texts: pa.Array, spans: pa.Array) -> np.ndarray:
     redacted = np.full(len(texts), None)
     for row in np.flatnonzero(spans.is_valid()):
         text, kept, done = texts[row].as_py(), [], 0
@@ -180,4 +180,4 @@ def _redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
                 kept.append(text[done:start])
             done = max(done, end)
         redacted[row] = MARKER.join([*kept, text[done:]])
-    return pa.array(redacted, pa.string())
+    return redacted

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.joins import BROADCAST_BYTES
-from pagetide.session import checkpoint_and_measure
+from pagetide.session import checkpoint, checkpoint_and_measure
 
 
 def texts_of(docs: DataFrame, **further: Column) -> DataFrame:
@@ -50,3 +50,20 @@ def with_finding(
     found = findings.select(F.struct("doc_id", "text_hash").alias(key), finding.alias(name))
     own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"))
     return docs.join(broadcast_if_small(found), own == F.col(key), how).drop(key), name
+
+
+def chosen_texts(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Checkpoint each ``chosen`` row (``doc_id``, ``text_hash``, ``rows``) with its ``text``, once.
+
+    ``rows`` says how often the text is there under that id, so that only repeated rows are shuffled.
+    """
+    chosen, found = checkpoint_and_measure(chosen, repeated=F.count_if(F.col("rows") > 1))
+
+    def fetched(keys: DataFrame) -> DataFrame:
+        keys = F.broadcast(keys) if found["bytes"] <= BROADCAST_BYTES else keys
+        return texts.withColumn("text_hash", text_hash()).join(keys, ["doc_id", "text_hash"])
+
+    rows = fetched(chosen.where("rows = 1"))
+    if found["repeated"]:
+        rows = rows.union(fetched(chosen.where("rows > 1")).distinct())
+    return checkpoint(rows.drop("rows"))

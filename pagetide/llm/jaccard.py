@@ -24,11 +24,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.llm.documents import text_hash, texts_of, with_finding
-from pagetide.llm.linking import cut_into_cells, exact_threshold, link_cells, with_root
+from pagetide.llm.documents import chosen_texts, text_hash, texts_of, with_finding
+from pagetide.llm.linking import (
+    cut_into_cells,
+    exact_threshold,
+    link_cells,
+    with_root,
+    with_shingles,
+)
 from pagetide.llm.tallies import shared_token_counts
-from pagetide.llm.tasks import as_lists, from_lists, map_batches, text_slices
-from pagetide.llm.words import Words, group_sums, min_hashes, mix
+from pagetide.llm.tasks import as_lists, map_batches, text_slices
+from pagetide.llm.words import Words, bounds_of, group_sums, min_hashes, mix
 from pagetide.operators.graphs import connected_components
 from pagetide.operators.joins import lookup_join
 from pagetide.session import checkpoint, checkpoint_and_measure
@@ -94,20 +100,20 @@ def jaccard_pairs(
     quadratically many links, so use ``jaccard_components`` where the groups are enough.
     """
     exact = exact_threshold(threshold)
-    members, sets, _ = _candidate_sets(docs, exact, shingle_words)
+    members, sets = _candidate_sets(docs, exact, shingle_words)
     alone = sets.withColumns({"label": F.col("node"), "rank": F.col("node")})
-    pairs = _links_across_labels(alone, exact, every_link=True).where("a < b")
+    pairs = _links_across_labels(alone, exact, shingle_words, every_link=True).where("a < b")
     return pairs, members.select("doc_id", F.col("node").alias("representative"))
 
 
 def _components(docs: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    members, sets, shingle_count = _candidate_sets(docs, threshold, width)
-    homes = sets.select("node", "size", F.explode("homes").alias("block"))
-    at_home = link_cells(sets, cut_into_cells(homes).withColumn("label", F.col("node")), threshold)
+    members, sets = _candidate_sets(docs, threshold, width)
+    homes = cut_into_cells(sets.select("node", "size", F.explode("homes").alias("block")))
+    at_home = link_cells(sets, homes.withColumn("label", F.col("node")), threshold, width)
     roots = checkpoint(connected_components(at_home.select("a", "b").union(_id_links(members))))
 
-    undecided = _undecided(sets, roots, threshold, shingle_count)
-    merged = connected_components(_links_across_labels(undecided, threshold))
+    undecided = _undecided(sets, roots, threshold, width)
+    merged = connected_components(_links_across_labels(undecided, threshold, width))
     return with_root(with_root(members, roots, "node", "label"), merged, "label", "component_id")
 
 
@@ -117,10 +123,8 @@ def _least_overlap(threshold: Fraction) -> Column:
     return F.expr(f"(size * {top} + {bottom - 1}) DIV {bottom}")
 
 
-def _candidate_sets(
-    docs: DataFrame, threshold: Fraction, width: int
-) -> tuple[DataFrame, DataFrame, int]:
-    """Return each row's ``node``, the sets of nodes that may have a partner, and their total size.
+def _candidate_sets(docs: DataFrame, threshold: Fraction, width: int) -> tuple[DataFrame, DataFrame]:
+    """Return each row's ``node``, and the ``text`` and ``homes`` of nodes that may have a partner.
 
     A set is ruled out once more than ``1 - threshold`` of its shingles prove unique. To prove that
     of an ordinary document, it is enough to look up twice that share of all hash values.
@@ -134,37 +138,29 @@ def _candidate_sets(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in text_slices(batches):
             shingles, bounds = Words.of(batch["text"]).shingle_sets(width)
+            homes = mix(min_hashes(shingles, np.unique(bounds), HOMES))
             yield {
                 "doc_id": batch["doc_id"],
                 "text_hash": batch["text_hash"],
                 "size": np.diff(bounds),
                 "looked_up": group_sums(is_looked_up(shingles), bounds),
                 "digest": [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds)],
+                "homes": as_lists(homes.ravel(), bounds_of(np.diff(bounds) > 0) * HOMES),
             }
 
-    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in text_slices(batches):
             shingles, bounds = Words.of(batch["text"]).shingle_sets(width)
+            owners = np.repeat(batch["doc_id"].to_numpy(), np.diff(bounds))
             chosen = is_looked_up(shingles)
-            yield shingles[chosen], np.repeat(batch["doc_id"].to_numpy(), np.diff(bounds))[chosen]
-
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in text_slices(batches):
-            shingles, bounds = Words.of(batch["text"]).shingle_sets(width)
-            homes = mix(min_hashes(shingles, bounds, HOMES))
-            yield {
-                "node": batch["doc_id"],
-                "size": np.diff(bounds),
-                "text_hash": batch["text_hash"],
-                "homes": as_lists(homes.ravel(), np.arange(len(homes) + 1) * HOMES),
-                "shingles": as_lists(shingles, bounds),
-            }
+            yield shingles[chosen], owners[chosen], 0
 
     described, found = checkpoint_and_measure(
         map_batches(
             texts.withColumn("text_hash", text_hash()),
             describe,
-            "doc_id long, text_hash long, size long, looked_up long, digest binary",
+            "doc_id long, text_hash long, size long, looked_up long, digest binary, "
+            "homes array<long>",
         ),
         looked_up=F.sum("looked_up"),
     )
@@ -187,17 +183,10 @@ def _candidate_sets(
         members.where(takes_part & (F.col("node") == F.col("doc_id")))
         .join(shared, F.col("doc_id") == F.col("owner"), "left")
         .where(F.col("size") - unique >= _least_overlap(threshold))
-        .select("doc_id", "text_hash")
-        .distinct()
-    )
-    chosen, hash_column = with_finding(identified, candidates, F.col("text_hash"), "inner")
-    sets = map_batches(
-        chosen.withColumnRenamed(hash_column, "text_hash").distinct(),
-        spell_out,
-        "node long, size long, text_hash long, homes array<long>, shingles array<long>",
+        .groupBy("doc_id", "text_hash", "size", "homes")
+        .agg(F.count("*").alias("rows"))
     )
-    sets = checkpoint(sets)
-    return members, sets, sets.agg(F.sum("size")).first()[0] or 0
+    return members, chosen_texts(identified, candidates).withColumnRenamed("doc_id", "node")
 
 
 def _id_links(members: DataFrame) -> DataFrame:
@@ -210,23 +199,20 @@ def _id_links(members: DataFrame) -> DataFrame:
     return lookup_join(members, ambiguous, ["doc_id"]).select(F.col("node").alias("a"), "b")
 
 
-def _undecided(
-    sets: DataFrame, roots: DataFrame, threshold: Fraction, shingle_count: int
-) -> DataFrame:
+def _undecided(sets: DataFrame, roots: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     """Return the sets whose component has enough shingles in common with other components.
 
     ``label`` is the component, and ``rank`` orders components roughly by size.
     """
 
-    def holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in batches:
-            shingles, bounds = from_lists(batch["shingles"])
-            labels = np.repeat(batch["label"].to_numpy(), np.diff(bounds))
-            cuts = range(2**16, len(shingles), 2**16)
-            yield from zip(np.split(shingles, cuts), np.split(labels, cuts), strict=True)
+    def holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in text_slices(batches):
+            shingles, bounds = Words.of(batch["text"]).shingle_sets(width)
+            yield shingles, np.repeat(batch["label"].to_numpy(), np.diff(bounds)), 0
 
     labelled = with_root(sets, roots, "node", "label")
-    shared = shared_token_counts(labelled.select("label", "shingles"), holdings, shingle_count)
+    shingle_count = sets.agg(F.sum("size")).first()[0] or 0
+    shared = shared_token_counts(labelled.select("label", "text"), holdings, shingle_count)
     sizes = roots.groupBy(F.col("root").alias("owner")).count()
     magnitude = F.floor(F.log2(F.coalesce("count", F.lit(0)) + 1))
     rank = F.shiftleft(magnitude, 56) + F.shiftrightunsigned(F.xxhash64("owner"), 8)
@@ -238,7 +224,7 @@ def _undecided(
 
 
 def _links_across_labels(
-    sets: DataFrame, threshold: Fraction, every_link: bool = False
+    sets: DataFrame, threshold: Fraction, width: int, every_link: bool = False
 ) -> DataFrame:
     """Find the links between sets of different labels, missing none that would connect two.
 
@@ -249,9 +235,13 @@ def _links_across_labels(
     homes = sets.select("node", "label", "size", "text_hash", F.col("homes")[0].alias("block"))
     members = checkpoint(cut_into_cells(homes, keep_lone=True))
     own = ["node", "text_hash"]
-    postings = lookup_join(sets, members.select(*own, "cell"), own).select(
-        *own, "label", "rank", "size", "cell", F.explode("shingles").alias("shingle")
+    numbers = [*own, "label", "rank", "size", "cell"]
+    shingled = map_batches(
+        lookup_join(sets, members.select(*own, "cell"), own).select(*numbers, "text"),
+        lambda batches: (with_shingles(batch, width) for batch in text_slices(batches)),
+        ", ".join([*(f"{name} long" for name in numbers), "shingles array<long>"]),
     )
+    postings = shingled.select(*numbers, F.explode("shingles").alias("shingle"))
     listings = checkpoint(
         postings.groupBy("shingle", "cell").agg(
             F.min("rank").alias("bottom"), F.max("rank").alias("top")
@@ -275,4 +265,4 @@ def _links_across_labels(
         .select("cell", "node", "label")
         .distinct()
     )
-    return link_cells(sets, members, threshold, checkpoint(visitors), every_link)
+    return link_cells(sets, members, threshold, width, checkpoint(visitors), every_link)

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.count_tree import CountTree, reaches
-from pagetide.llm.tasks import from_lists, map_batches, sorted_groups
+from pagetide.llm.tasks import as_lists, from_lists, map_batches, sorted_groups, text_slices
+from pagetide.llm.words import Words
 from pagetide.operators.joins import lookup_join
 from pagetide.session import shuffle_partitions
 
@@ -69,19 +70,20 @@ def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFr
 
 
 def link_cells(
-    sets: DataFrame,
+    texts: DataFrame,
     members: DataFrame,
     threshold: Fraction,
+    shingle_words: int,
     visitors: DataFrame | None = None,
     every_link: bool = False,
 ) -> DataFrame:
     """Return links (``a``, ``b``, ``jaccard``) between the labels of similar sets.
 
-    ``sets`` holds the sorted ``shingles`` of each ``node``. ``members`` and ``visitors`` put nodes
-    into cells (``cell``, ``node``, ``label``). The visitors of a cell are compared with its members;
-    without a table of visitors, the members are compared with each other. Nodes with the same label
-    count as connected. Only links that connect something new are returned, unless ``every_link`` is
-    set. Visitors are streamed, so a cell may have any number of them.
+    ``texts`` holds the ``text`` of each ``node``, which takes half the shuffle space of its shingles.
+    ``members`` and ``visitors`` put nodes into cells (``cell``, ``node``, ``label``). The visitors
+    of a cell are streamed past its members; without a table of visitors, the members are compared
+    with each other. Nodes with the same label count as connected. Only links that connect something
+    new are returned, unless ``every_link`` is set.
     """
     columns = "cell", "node", "label"
     placed = members.select(*columns, F.lit(False).alias("visits"))
@@ -91,7 +93,8 @@ def link_cells(
     among_members = visitors is None
 
     def links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for _, rows in sorted_groups(batches, "cell"):
+        shingled = (with_shingles(batch, shingle_words) for batch in text_slices(batches))
+        for _, rows in sorted_groups(shingled, "cell"):
             cell = None
             for visits, parts in sorted_groups(rows, "visits"):
                 if not visits:
@@ -106,12 +109,18 @@ def link_cells(
         while some := list(islice(links, LINKS_PER_BATCH)):
             yield some
 
-    filled = lookup_join(sets.select("node", "shingles"), placed, ["node"])
-    gathered = filled.repartition(shuffle_partitions(sets.sparkSession), "cell")
+    filled = lookup_join(texts.select("node", "text"), placed, ["node"])
+    gathered = filled.repartition(shuffle_partitions(texts.sparkSession), "cell")
     in_order = gathered.sortWithinPartitions("cell", "visits", "node")
     return map_batches(in_order, in_batches, "a long, b long, jaccard double")
 
 
+def with_shingles(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Replace each ``text`` by its sorted, distinct ``shingles``."""
+    shingles = as_lists(*Words.of(batch["text"]).shingle_sets(width))
+    return batch.append_column("shingles", shingles).drop_columns("text")
+
+
 def _labelled_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         shingles, bounds = from_lists(batch["shingles"])

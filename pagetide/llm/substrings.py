@@ -14,31 +14,35 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.llm.documents import spare_name, text_hash, texts_of, with_finding
+from pagetide.llm.documents import chosen_texts, spare_name, text_hash, texts_of, with_finding
 from pagetide.llm.linking import cell_of, cut_into_cells, exact_threshold, link_cells, with_root
 from pagetide.llm.tallies import records, settle_by_token, shared_token_counts, token_runs
-from pagetide.llm.tasks import array_function, as_lists, from_lists, map_batches, text_slices
-from pagetide.llm.words import Words, min_hashes, mix
+from pagetide.llm.tasks import array_function, map_batches, slice_bounds, text_slices
+from pagetide.llm.words import Words, bounds_of, min_hashes, mix
 from pagetide.operators.graphs import connected_components
 from pagetide.operators.joins import lookup_join
 from pagetide.session import checkpoint, checkpoint_and_measure
 
 # For sizing shuffles only: the bytes of a word and the space after it, in most languages.
 TYPICAL_WORD_BYTES = 6
+# Collisions are noted per stretch of this many words, and only those stretches are looked at again.
+STRETCH_WORDS = 64
+END_OF_TEXT = 2**31 - 1
 
-_SPAN = np.dtype([("doc_id", "<i8"), ("text_row", "<i8"), ("start", "<u4"), ("end", "<u4")])
-_WINDOW = np.dtype([("token", "<u8"), *_SPAN.descr])
-_EDIT = pa.struct(
-    {"text": pa.string(), "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}
-)
+# ``variant`` tells apart the texts of one id. ``start`` and ``end`` count words.
+_SPAN = np.dtype([("doc_id", "<i8"), ("variant", "<u4"), ("start", "<u4"), ("end", "<u4")])
+_WINDOW = np.dtype([("token", "<u8"), *_SPAN.descr[:-1]])
+_SPANS = "array<struct<start: long, end: long>>"
+_EDIT = f"text string, spans {_SPANS}"
 
 
 @dataclass(frozen=True)
@@ -77,7 +81,7 @@ class Banding:
         return mix(minima.reshape(-1, bands, rows).sum(axis=2))
 
     def window_bands(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Return the band keys of all windows, without immediate repeats, and the text of each.
+        """Return the band keys of all windows, once per stretch, and a first word for each.
 
         The shingles are half a window long, so that a common phrase alone makes no collision.
         """
@@ -87,10 +91,10 @@ class Banding:
             step = min(covered, wanted - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         starts, counts = words.window_starts(self.min_words)
-        keys, texts = least[starts], np.repeat(np.arange(len(counts)), counts)
-        is_new = np.ones(len(keys), bool)
-        is_new[1:] = (keys[1:] != keys[:-1]) | (texts[1:] != texts[:-1])
-        return mix(keys[is_new]), texts[is_new]
+        keys = least[starts]
+        is_new = (starts - np.repeat(words.bounds[:-1], counts)) % STRETCH_WORDS == 0
+        is_new[1:] |= keys[1:] != keys[:-1]
+        return mix(keys[is_new]), starts[is_new]
 
 
 def remove_repeats(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
@@ -104,12 +108,8 @@ def remove_repeats(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     Null texts stay null, and rows without an id take no part. Rows that share an id count as one
     document, so they cut nothing from each other.
     """
-    spans = _repeated_spans(docs, banding).groupBy("doc_id", "text_hash")
-    listed = spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    marked, cuts = with_finding(docs, listed, F.col("spans"))
-    edited = array_function(
-        docs.sparkSession, _cut, "text string, spans array<struct<start: long, end: long>>"
-    )
+    marked, cuts = with_finding(docs, _repeated_spans(docs, banding), F.col("spans"))
+    edited = array_function(docs.sparkSession, partial(_cut, banding.min_words), _EDIT)
     edit = spare_name(marked, "edit")
     removed = F.col(edit)["spans"]
     length = F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
@@ -127,66 +127,74 @@ def remove_repeats(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
 
 
 def _repeated_spans(docs: DataFrame, banding: Banding) -> DataFrame:
-    """Return the byte ranges to remove from each text, which may overlap."""
+    """Return for each ``doc_id`` and ``text_hash`` with repeats the ``spans`` of words to remove."""
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    copies, key_count = _copied_texts(texts, banding)
+    described = texts.select("doc_id", text_hash().alias("text_hash"), F.octet_length("text"))
+    variant = F.row_number().over(Window.partitionBy("doc_id").orderBy("text_hash"))
+    keys, found = checkpoint_and_measure(
+        described.toDF("doc_id", "text_hash", "length")
+        .groupBy("doc_id", "text_hash", "length")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("variant", variant),
+        length=F.sum("length"),
+    )
+    # A copy of an earlier text goes whole, and needs no closer look.
+    keys = _with_first_id(keys, ["text_hash", "length"])
+    whole = {"start": F.lit(0), "end": F.lit(END_OF_TEXT)}
+    copies = keys.where("doc_id > first_id").withColumns(whole)
+
+    colliding = _collisions(texts, banding, (found["length"] or 0) // TYPICAL_WORD_BYTES)
+    suspects = chosen_texts(texts, keys.where("doc_id = first_id").join(colliding, "doc_id"))
+    repeats = copies, _repeated_paragraphs(suspects, banding), _repeated_windows(suspects, banding)
+    listed = (
+        reduce(DataFrame.union, (spans.select(*_SPAN.names) for spans in repeats))
+        .groupBy("doc_id", "variant")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .join(keys, ["doc_id", "variant"])
+    )
+    return listed.withColumn("spans", array_function(docs.sparkSession, _merged, _SPANS)("spans"))
+
+
+def _with_first_id(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Add ``first_id``, the lowest ``doc_id`` of each row's group, however large that is."""
+    several = (
+        rows.groupBy(*group)
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        .where("first_id < last_id")
+    )
+    joined = lookup_join(rows, several.drop("last_id"), group, "left")
+    return joined.withColumn("first_id", F.coalesce("first_id", "doc_id"))
+
 
-    def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _collisions(texts: DataFrame, banding: Banding, word_count: int) -> DataFrame:
+    """Return each ``doc_id`` that shares a band key with another, and the ``places`` of those."""
+
+    def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in text_slices(batches):
             words, ids = Words.of(batch["text"]), batch["doc_id"].to_numpy()
             firsts, lengths = banding.paragraphs(words)
             sets = words.shingle_sets(banding.shingle_words, firsts, lengths)
             bands = banding.paragraph_bands(*sets)
-            yield bands.ravel(), np.repeat(ids[words.text_of(firsts)], bands.shape[1])
-            keys, owners = banding.window_bands(words)
-            yield keys, ids[owners]
-
-    colliding = shared_token_counts(texts, band_keys, key_count)
-    others, copy = with_finding(texts, copies, F.lit(True))
-    others = others.where(F.isnull(copy)).select("doc_id", "text", text_hash().alias("text_hash"))
-    ids = colliding.select(F.col("owner").alias("doc_id"))
-    suspects, found = checkpoint_and_measure(lookup_join(others, ids, ["doc_id"]).distinct())
-    # Numbered after the checkpoint, each row gets the same number whenever it is read.
-    suspects = suspects.withColumn("text_row", F.monotonically_increasing_id())
+            of_paragraphs = bands.ravel(), np.repeat(firsts, bands.shape[1])
+            for keys, starts in (of_paragraphs, banding.window_bands(words)):
+                rows, places = _locate(words, starts)
+                yield keys, ids[rows], places
 
-    passages = _repeated_windows(suspects, banding.min_words, found["bytes"] // TYPICAL_WORD_BYTES)
-    passages = passages.join(checkpoint(suspects.select("text_row", "text_hash")), "text_row")
-    columns = "doc_id", "text_hash", "start", "end"
-    paragraphs = _repeated_paragraphs(suspects, banding)
-    return copies.union(passages.select(*columns)).union(paragraphs.select(*columns))
+    # A paragraph has its bands, and the least hash of a window changes five times over its length.
+    keys_per_word = (banding.shape()[0] + 5) / banding.min_words
+    shared = shared_token_counts(texts, band_keys, math.ceil(word_count * keys_per_word))
+    return shared.select(F.col("owner").alias("doc_id"), "places")
 
 
-def _copied_texts(texts: DataFrame, banding: Banding) -> tuple[DataFrame, int]:
-    """Return the spans of whole texts that repeat an earlier one, and the number of band keys."""
+def _locate(words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the row of each of some words, and its place: the number of its stretch, modulo 64."""
+    rows = words.text_of(starts)
+    return rows, (starts - words.bounds[rows]) // STRETCH_WORDS % 64
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in text_slices(batches):
-            words = Words.of(batch["text"])
-            long = np.flatnonzero(words.counts >= banding.min_words)
-            yield {
-                "doc_id": batch["doc_id"].take(long),
-                "text_hash": batch["text_hash"].take(long),
-                "start": words.starts[words.bounds[long]] - words.origins[long],
-                "end": words.ends[words.bounds[long + 1] - 1] - words.origins[long],
-                "words": words.counts[long],
-            }
 
-    schema = "doc_id long, text_hash long, start long, end long, words long"
-    described, found = checkpoint_and_measure(
-        map_batches(texts.withColumn("text_hash", text_hash()), describe, schema),
-        words=F.sum("words"),
-    )
-    same_text = ["text_hash", "end", "words"]
-    copied = (
-        described.groupBy(*same_text)
-        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        .where("first_id < last_id")
-    )
-    copies = lookup_join(described, copied, same_text).where("doc_id > first_id")
-    # A paragraph has its bands, and the least hash of a window changes four times over its length.
-    keys_per_word = (banding.shape()[0] + 4) / banding.min_words
-    spans = copies.select("doc_id", "text_hash", "start", "end").distinct()
-    return checkpoint(spans), math.ceil((found["words"] or 0) * keys_per_word)
+def _collides(batch: pa.RecordBatch, words: Words, starts: np.ndarray) -> np.ndarray:
+    rows, places = _locate(words, starts)
+    return (batch["places"].to_numpy()[rows] >> places & 1).astype(bool)
 
 
 def _repeated_paragraphs(suspects: DataFrame, banding: Banding) -> DataFrame:
@@ -196,41 +204,39 @@ def _repeated_paragraphs(suspects: DataFrame, banding: Banding) -> DataFrame:
         for batch in text_slices(batches):
             words = Words.of(batch["text"])
             firsts, lengths = banding.paragraphs(words)
-            texts = words.text_of(firsts)
-            shingles, bounds = words.shingle_sets(banding.shingle_words, firsts, lengths)
-            digests = [xxhash.xxh3_64_intdigest(shingles[a:b]) for a, b in pairwise(bounds)]
+            collides = _collides(batch, words, firsts)
+            firsts, lengths = firsts[collides], lengths[collides]
+            rows = words.text_of(firsts)
+            extents = zip(words.starts[firsts], words.ends[firsts + lengths - 1], strict=True)
+            spelled = [words.folded[start:end] for start, end in extents]
+            nodes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)
             yield {
-                "doc_id": batch["doc_id"].take(texts),
-                "text_hash": batch["text_hash"].take(texts),
-                "start": words.starts[firsts] - words.origins[texts],
-                "end": words.ends[firsts + lengths - 1] - words.origins[texts],
-                "node": np.array(digests, np.uint64).view(np.int64),
-                "shingles": as_lists(shingles, bounds),
+                "doc_id": batch["doc_id"].take(rows),
+                "variant": batch["variant"].take(rows),
+                "start": firsts - words.bounds[rows],
+                "end": firsts - words.bounds[rows] + lengths,
+                "node": nodes.view(np.int64),
+                "text": spelled,
             }
 
-    schema = "doc_id long, text_hash long, start long, end long, node long, shingles array<long>"
+    schema = "doc_id long, variant int, start long, end long, node long, text binary"
     paragraphs = checkpoint(map_batches(suspects, split, schema))
-    sets = checkpoint(paragraphs.select("node", "shingles").distinct())
-    clustered = with_root(paragraphs.drop("shingles"), _cluster(sets, banding), "node", "cluster")
-    keepers = (
-        clustered.groupBy("cluster")
-        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        .where("first_id < last_id")
-    )
-    return lookup_join(clustered, keepers, ["cluster"]).where("doc_id > first_id")
+    roots = _cluster(checkpoint(paragraphs.select("node", "text").distinct()), banding)
+    clustered = with_root(paragraphs.drop("text"), roots, "node", "cluster")
+    return _with_first_id(clustered, ["cluster"]).where("doc_id > first_id")
 
 
-def _cluster(sets: DataFrame, banding: Banding) -> DataFrame:
-    """Return the components (``node``, ``root``) of sets that collide and are verified as similar.
+def _cluster(paragraphs: DataFrame, banding: Banding) -> DataFrame:
+    """Return the components (``node``, ``root``) of texts that collide and are verified as similar.
 
     A bucket too large for one cell is first linked cell by cell. If that leaves it in several
     components, all but its largest then visit each of its cells, so no collision goes unexamined.
     """
-    threshold = exact_threshold(banding.threshold)
+    similarity = exact_threshold(banding.threshold), banding.shingle_words
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            shingles, bounds = from_lists(batch["shingles"])
+        for batch in text_slices(batches):
+            shingles, bounds = Words.of(batch["text"]).shingle_sets(banding.shingle_words)
             bands = banding.paragraph_bands(shingles, bounds)
             yield {
                 "block": bands.ravel().view(np.int64),
@@ -238,9 +244,12 @@ def _cluster(sets: DataFrame, banding: Banding) -> DataFrame:
                 "size": np.repeat(np.diff(bounds), bands.shape[1]),
             }
 
-    members = checkpoint(cut_into_cells(map_batches(sets, band, "block long, node long, size int")))
-    within_cells = link_cells(sets, members.withColumn("label", F.col("node")), threshold)
+    buckets = map_batches(paragraphs, band, "block long, node long, size int")
+    members, found = checkpoint_and_measure(cut_into_cells(buckets), slices=F.max("slices"))
+    within_cells = link_cells(paragraphs, members.withColumn("label", F.col("node")), *similarity)
     roots = checkpoint(connected_components(within_cells))
+    if (found["slices"] or 1) == 1:
+        return roots
 
     divided = with_root(members.where("slices > 1"), roots, "node", "label")
     largest = (
@@ -257,56 +266,67 @@ def _cluster(sets: DataFrame, banding: Banding) -> DataFrame:
     )
     if not found["count"]:
         return roots
-    merged = connected_components(link_cells(sets, divided, threshold, visitors))
+    merged = connected_components(link_cells(paragraphs, divided, *similarity, visitors))
     return with_root(roots, merged, "root", "root").select("node", "root").union(merged)
 
 
-def _repeated_windows(suspects: DataFrame, width: int, word_count: int) -> DataFrame:
-    """Return the stretches covered by windows of ``width`` words that an earlier document has."""
+def _repeated_windows(suspects: DataFrame, banding: Banding) -> DataFrame:
+    """Return the spans covered by windows that an earlier document has word for word."""
+    width = banding.min_words
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in text_slices(batches):
             words = Words.of(batch["text"])
-            firsts, counts = words.window_starts(width)
-            origins = np.repeat(words.origins[:-1], counts)
-            yield records(
-                _WINDOW,
-                words.rolling.of(firsts, width),
-                np.repeat(batch["doc_id"].to_numpy(), counts),
-                np.repeat(batch["text_row"].to_numpy(), counts),
-                words.starts[firsts] - origins,
-                words.ends[firsts + width - 1] - origins,
-            )
-
-    return settle_by_token(suspects, windows, _later_windows, _WINDOW, _SPAN, word_count)
-
-
-def _later_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keep each window's occurrences in its earliest document, and join the others into spans."""
-    starts, lengths = token_runs(windows["token"])
-    earliest = np.repeat(np.minimum.reduceat(windows["doc_id"], starts), lengths)
-    is_later = windows["doc_id"] > earliest
-    later = windows[is_later]
-    later = later.take(np.lexsort((later["start"], later["text_row"])))
-    opens = np.ones(len(later), bool)
-    opens[1:] = (np.diff(later["text_row"]) != 0) | (later["start"][1:] > later["end"][:-1])
-    first, last = later[opens], later[np.roll(opens, -1)]
-    spans = records(_SPAN, first["doc_id"], first["text_row"], first["start"], last["end"])
-    return windows[~is_later], spans
-
-
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Remove sorted byte ranges from texts, and restate the merged ranges in code points."""
+            starts, _ = words.window_starts(width)
+            starts = starts[_collides(batch, words, starts)]
+            rows = words.text_of(starts)
+            text = (batch[name].to_numpy()[rows] for name in ("doc_id", "variant"))
+            yield records(_WINDOW, words.rolling.of(starts, width), *text, starts - words.bounds[rows])
+
+    def keep_earliest(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keep each window's occurrences in its earliest document, and join the rest into spans."""
+        starts, lengths = token_runs(found["token"])
+        is_later = found["doc_id"] > np.repeat(np.minimum.reduceat(found["doc_id"], starts), lengths)
+        later = found[is_later]
+        order = np.lexsort((later["start"], later["variant"], later["doc_id"]))
+        ids, variants, firsts = (later[name][order] for name in ("doc_id", "variant", "start"))
+        opens = np.ones(len(later), bool)
+        opens[1:] = (np.diff(ids) != 0) | (np.diff(variants) != 0) | (np.diff(firsts) >= width)
+        ends = firsts[np.roll(opens, -1)] + width
+        return found[~is_later], records(_SPAN, ids[opens], variants[opens], firsts[opens], ends)
+
+    word_count = (suspects.agg(F.sum("length")).first()[0] or 0) // TYPICAL_WORD_BYTES
+    return settle_by_token(suspects, windows, keep_earliest, _WINDOW, _SPAN, word_count)
+
+
+def _merged(spans: pa.ListArray) -> pa.ListArray:
+    """Join the spans of each sorted list that overlap."""
+    counts = spans.value_lengths().to_numpy()
+    rows = np.repeat(np.arange(len(spans)), counts) * (END_OF_TEXT + 1)
+    starts, ends = (rows + field.to_numpy() for field in spans.flatten().flatten())
+    reached = np.maximum.accumulate(ends)
+    opens = starts >= np.concatenate([[0], reached[:-1]])
+    fields = (starts - rows)[opens], (reached - rows)[np.roll(opens, -1)]
+    bounds = bounds_of(opens)[bounds_of(counts)].astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["start", "end"]))
+
+
+def _cut(min_words: int, texts: pa.Array, spans: pa.Array) -> list[dict]:
+    """Remove spans of words from texts, and restate the spans in code points."""
     edits = []
-    for text, ranges in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist(), strict=True):
-        kept, removed, done, position = [], [], 0, 0
-        for span in ranges or ():
-            if span["start"] > done or not removed:
-                kept.append(text[done : span["start"]].decode(errors="replace"))
-                done, position = span["start"], position + len(kept[-1])
-                removed.append({"start": position})
-            position += len(text[done : span["end"]].decode(errors="replace"))
-            done, removed[-1]["end"] = max(done, span["end"]), position
-        rest = "".join(kept) + text[done:].decode(errors="replace") if ranges else None
-        edits.append({"text": rest, "spans": removed})
-    return pa.array(edits, _EDIT)
+    for first, last in slice_bounds(texts):
+        words = Words.of(texts[first:last])
+        for row, cuts in enumerate(spans[first:last].to_pylist()):
+            if words.counts[row] < min_words:
+                edits.append({"text": None, "spans": []})
+                continue
+            base, borders = words.bounds[row], [words.origins[row]]
+            for cut in cuts:
+                end = min(cut["end"], words.counts[row])
+                borders += [words.starts[base + cut["start"]], words.ends[base + end - 1]]
+            borders.append(words.origins[row + 1] - 1)
+            parts = [words.raw[a:b].decode(errors="replace") for a, b in pairwise(borders)]
+            reached = list(accumulate(map(len, parts)))
+            removed = [{"start": a, "end": b} for a, b in zip(reached[0::2], reached[1::2])]
+            edits.append({"text": "".join(parts[0::2]), "spans": removed})
+    return edits

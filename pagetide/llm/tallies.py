@@ -22,8 +22,8 @@ CHUNK_ENTRIES = 2**20
 BUCKETS_PER_PARTITION = 2
 MIN_BUCKETS = 64
 
-_HOLDING = np.dtype([("token", "<u8"), ("owner", "<i8"), ("is_shared", "?")])
-_CREDIT = np.dtype([("owner", "<i8"), ("shared", "<i8")])
+_HOLDING = np.dtype([("token", "<u8"), ("owner", "<i8"), ("place", "u1"), ("is_shared", "?")])
+_CREDIT = np.dtype([("owner", "<i8"), ("shared", "<i8"), ("places", "<i8")])
 
 Extract = Callable[[Iterator[pa.RecordBatch]], Iterable]
 
@@ -97,18 +97,22 @@ def settle_by_token(
 def shared_token_counts(rows: DataFrame, extract: Extract, token_count: int) -> DataFrame:
     """Count for each ``owner`` its distinct tokens that another owner has too, as ``shared``.
 
-    ``extract`` makes pairs of arrays, tokens and their owners, from batches of ``rows``. Tokens are
-    shortened, so about one in a thousand passes for shared by accident: a count may be too high,
-    but never too low. Owners that share nothing are left out.
+    ``extract`` makes three arrays from batches of ``rows``: tokens, their owners, and their places
+    from 0 to 63. The result's ``places`` has a bit set for each place with a shared token.
+
+    Tokens are shortened, so up to one in a thousand passes for shared by accident: a count may be
+    too high, but never too low. Owners that share nothing are left out.
     """
     spare_bits = np.uint64(max(64 - token_count.bit_length() - 10, 0) // 8 * 8)
 
     def holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for tokens, owners in extract(batches):
-            yield records(_HOLDING, tokens >> spare_bits << spare_bits, owners, False)
+        for tokens, owners, places in extract(batches):
+            yield records(_HOLDING, tokens >> spare_bits << spare_bits, owners, places, False)
 
     credits = settle_by_token(rows, holdings, _credit_sharers, _HOLDING, _CREDIT, token_count)
-    return credits.groupBy("owner").agg(F.sum("shared").alias("shared"))
+    return credits.groupBy("owner").agg(
+        F.sum("shared").alias("shared"), F.bit_or("places").alias("places")
+    )
 
 
 def _credit_sharers(holdings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,8 +122,11 @@ def _credit_sharers(holdings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     has_other_owner = owners != np.repeat(owners[starts], lengths)
     pending = holdings.take(starts)
     pending["is_shared"] = np.logical_or.reduceat(has_other_owner | was_shared, starts)
-    credited = owners[np.repeat(pending["is_shared"], lengths) & ~was_shared]
-    return pending, records(_CREDIT, *np.unique(credited, return_counts=True))
+    credited = holdings[np.repeat(pending["is_shared"], lengths) & ~was_shared]
+    sharers, which, counts = np.unique(credited["owner"], return_inverse=True, return_counts=True)
+    places = np.zeros(len(sharers), np.int64)
+    np.bitwise_or.at(places, which, 1 << credited["place"].astype(np.int64))
+    return pending, records(_CREDIT, sharers, counts, places)
 
 
 def _chunks(arrays: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:

@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from pagetide.session import new_folder
 
@@ -54,7 +54,10 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable], schema: str
 ) -> DataFrame:
-    """Run ``work`` on the batches of each partition. It yields columns by name, or lists of rows."""
+    """Run ``work`` on the batches of each partition.
+
+    It yields batches, columns by name, or lists of rows.
+    """
     ship_library(rows.sparkSession)
     result = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -62,8 +65,10 @@ def map_batches(
         for made in work(batch for batch in batches if batch.num_rows):
             if isinstance(made, dict):
                 yield pa.RecordBatch.from_pydict(made, schema=result)
-            else:
+            elif isinstance(made, list):
                 yield pa.RecordBatch.from_pylist(made, schema=result)
+            else:
+                yield made
 
     return rows.mapInArrow(run, schema)
 
@@ -73,9 +78,10 @@ def array_function(
 ) -> Callable[..., Column]:
     """Turn a function of Arrow arrays into one of columns."""
     ship_library(spark)
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(*arrays: pa.Array) -> pa.Array:
-        return pa.array(work(*arrays))
+        return pa.array(work(*arrays), arrow_type)
 
     return F.arrow_udf(run, result_type)
 

@@ -58,7 +58,7 @@ def test_shared_tokens_are_counted_across_tasks_and_never_too_low(spark):
 
     def extract(batches):
         for batch in batches:
-            yield mix(batch["token"].to_numpy().view(np.uint64)), batch["owner"].to_numpy()
+            yield mix(batch["token"].to_numpy().view(np.uint64)), batch["owner"].to_numpy(), 0
 
     counted = dict(tallies.shared_token_counts(rows, extract, len(held)).collect())
     holders = Counter(token for token, _ in held)
