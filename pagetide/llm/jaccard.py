@@ -24,18 +24,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetide.llm.components import roots_of, with_root
 from pagetide.llm.documents import chosen_texts, text_hash, texts_of, with_finding
-from pagetide.llm.linking import (
-    cut_into_cells,
-    exact_threshold,
-    link_cells,
-    with_root,
-    with_shingles,
-)
+from pagetide.llm.linking import cut_into_cells, exact_threshold, link_cells, with_shingles
 from pagetide.llm.tallies import shared_token_counts
 from pagetide.llm.tasks import as_lists, map_batches, text_slices
 from pagetide.llm.words import Words, bounds_of, group_sums, min_hashes, mix
-from pagetide.operators.graphs import connected_components
 from pagetide.operators.joins import lookup_join
 from pagetide.session import checkpoint, checkpoint_and_measure
 
@@ -110,10 +104,10 @@ def _components(docs: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     members, sets = _candidate_sets(docs, threshold, width)
     homes = cut_into_cells(sets.select("node", "size", F.explode("homes").alias("block")))
     at_home = link_cells(sets, homes.withColumn("label", F.col("node")), threshold, width)
-    roots = checkpoint(connected_components(at_home.select("a", "b").union(_id_links(members))))
+    roots = roots_of(at_home.select("a", "b").union(_id_links(members)))
 
     undecided = _undecided(sets, roots, threshold, width)
-    merged = connected_components(_links_across_labels(undecided, threshold, width))
+    merged = roots_of(_links_across_labels(undecided, threshold, width))
     return with_root(with_root(members, roots, "node", "label"), merged, "label", "component_id")
 
 

@@ -63,12 +63,6 @@ def cell_of(slice_number: Column) -> Column:
     return F.xxhash64("block", slice_number.cast("long"))
 
 
-def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
-    """Add as ``name`` the root of ``node``; a node that ``roots`` doesn't list is its own."""
-    joined = lookup_join(rows, roots.toDF(node, "_root"), [node], "left")
-    return joined.withColumn(name, F.coalesce("_root", node)).drop("_root")
-
-
 def link_cells(
     texts: DataFrame,
     members: DataFrame,

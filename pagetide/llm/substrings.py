@@ -23,12 +23,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetide.llm.components import roots_of, with_root
 from pagetide.llm.documents import chosen_texts, spare_name, text_hash, texts_of, with_finding
-from pagetide.llm.linking import cell_of, cut_into_cells, exact_threshold, link_cells, with_root
+from pagetide.llm.linking import cell_of, cut_into_cells, exact_threshold, link_cells
 from pagetide.llm.tallies import records, settle_by_token, shared_token_counts, token_runs
 from pagetide.llm.tasks import array_function, map_batches, slice_bounds, text_slices
 from pagetide.llm.words import Words, bounds_of, min_hashes, mix
-from pagetide.operators.graphs import connected_components
 from pagetide.operators.joins import lookup_join
 from pagetide.session import checkpoint, checkpoint_and_measure
 
@@ -247,7 +247,7 @@ def _cluster(paragraphs: DataFrame, banding: Banding) -> DataFrame:
     buckets = map_batches(paragraphs, band, "block long, node long, size int")
     members, found = checkpoint_and_measure(cut_into_cells(buckets), slices=F.max("slices"))
     within_cells = link_cells(paragraphs, members.withColumn("label", F.col("node")), *similarity)
-    roots = checkpoint(connected_components(within_cells))
+    roots = roots_of(within_cells)
     if (found["slices"] or 1) == 1:
         return roots
 
@@ -266,7 +266,7 @@ def _cluster(paragraphs: DataFrame, banding: Banding) -> DataFrame:
     )
     if not found["count"]:
         return roots
-    merged = connected_components(link_cells(paragraphs, divided, *similarity, visitors))
+    merged = roots_of(link_cells(paragraphs, divided, *similarity, visitors))
     return with_root(roots, merged, "root", "root").select("node", "root").union(merged)
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.tasks import map_batches, sorted_groups
+from pagetide.llm.tasks import chunks_of, map_batches, sorted_groups
 from pagetide.session import shuffle_partitions
 
 # The entries that a task sorts at once, before the shuffle and after it.
@@ -64,7 +64,7 @@ def settle_by_token(
         return settle(entries.take(np.argsort(entries["token"])))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for chunk in _chunks(extract(batches)):
+        for chunk in chunks_of(extract(batches), CHUNK_ENTRIES):
             pending, found = settled(chunk)
             bucket_of = pending["token"] // np.uint64(2**64 // buckets + 1)
             starts, _ = token_runs(bucket_of)
@@ -129,18 +129,6 @@ def _credit_sharers(holdings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pending, records(_CREDIT, sharers, counts, places)
 
 
-def _chunks(arrays: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
-    chunk, size = [], 0
-    for array in arrays:
-        chunk.append(array)
-        size += len(array)
-        if size >= CHUNK_ENTRIES:
-            yield chunk
-            chunk, size = [], 0
-    if size:
-        yield chunk
-
-
 def _pack(entries: np.ndarray) -> bytes:
     """Lay out the first bytes of all records, then the second ones, which compresses far better."""
     return entries.view(np.uint8).reshape(-1, entries.itemsize).T.tobytes()

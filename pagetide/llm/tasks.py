@@ -108,6 +108,19 @@ def text_slices(
             yield batch[start:end]
 
 
+def chunks_of(arrays: Iterable[np.ndarray], size: int) -> Iterator[list[np.ndarray]]:
+    """Gather arrays into non-empty chunks of about ``size`` entries."""
+    chunk, entries = [], 0
+    for array in arrays:
+        chunk.append(array)
+        entries += len(array)
+        if entries >= size:
+            yield chunk
+            chunk, entries = [], 0
+    if entries:
+        yield chunk
+
+
 def sorted_groups(
     batches: Iterable[pa.RecordBatch], column: str
 ) -> Iterator[tuple[object, Iterator[pa.RecordBatch]]]:
