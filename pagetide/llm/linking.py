@@ -22,9 +22,10 @@ from pagetide.llm.words import Words
 from pagetide.operators.joins import lookup_join
 from pagetide.session import shuffle_partitions
 
-# On average, a cell holds no more than this many sets and this many shingles.
+# On average, a cell holds no more than this many sets, shingles and visitors.
 CELL_SETS = 256
 CELL_SHINGLES = 2**20
+CELL_VISITORS = 256
 LINKS_PER_BATCH = 10_000
 
 
@@ -75,16 +76,14 @@ def link_cells(
 
     ``texts`` holds the ``text`` of each ``node``, which takes half the shuffle space of its shingles.
     ``members`` and ``visitors`` put nodes into cells (``cell``, ``node``, ``label``). The visitors
-    of a cell are streamed past its members; without a table of visitors, the members are compared
+    of a cell are compared with its members; without a table of visitors, the members are compared
     with each other. Nodes with the same label count as connected. Only links that connect something
     new are returned, unless ``every_link`` is set.
     """
     columns = "cell", "node", "label"
     placed = members.select(*columns, F.lit(False).alias("visits"))
-    if visitors is not None:
-        visited = placed.join(visitors, "cell", "semi")
-        placed = visited.union(visitors.select(*columns, F.lit(True)))
-    among_members = visitors is None
+    if not (among_members := visitors is None):
+        placed = _with_visitors(placed, visitors.select(*columns, F.lit(True).alias("visits")))
 
     def links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         shingled = (with_shingles(batch, shingle_words) for batch in text_slices(batches))
@@ -115,6 +114,19 @@ def with_shingles(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     return batch.append_column("shingles", shingles).drop_columns("text")
 
 
+def _with_visitors(members: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Keep the cells that have visitors, and copy a cell for every ``CELL_VISITORS`` of them."""
+    copies = visitors.groupBy("cell").agg(F.ceil(F.count("*") / CELL_VISITORS).alias("copies"))
+    own_copy = F.array(F.pmod(F.xxhash64("node"), "copies"))
+    numbers = F.when(F.col("visits"), own_copy).otherwise(F.sequence(F.lit(0), F.col("copies") - 1))
+    return (
+        lookup_join(members.union(visitors), copies, ["cell"])
+        .withColumn("copy", F.explode(numbers))
+        .withColumn("cell", F.xxhash64("cell", "copy"))
+        .drop("copies", "copy")
+    )
+
+
 def _labelled_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         shingles, bounds = from_lists(batch["shingles"])
