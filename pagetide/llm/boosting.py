@@ -14,7 +14,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete binary trees of one depth, a row each; node ``n`` leads to ``2n + 1`` and ``2n + 2``.
+    """Complete binary trees, a row each, in which node ``n`` leads to ``2n + 1`` and ``2n + 2``.
 
     A row of features goes right where its value of ``features[tree, node]`` exceeds the threshold.
     A node that was not worth splitting has an infinite one.

@@ -55,7 +55,7 @@ def with_finding(
 def chosen_texts(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     """Checkpoint each ``chosen`` row (``doc_id``, ``text_hash``, ``rows``) with its ``text``, once.
 
-    ``rows`` says how often the text is there under that id, so that only repeated rows are shuffled.
+    ``rows`` says how often the text occurs under that id, so that only repeated rows are shuffled.
     """
     chosen, found = checkpoint_and_measure(chosen, repeated=F.count_if(F.col("rows") > 1))
 

@@ -117,7 +117,9 @@ def _least_overlap(threshold: Fraction) -> Column:
     return F.expr(f"(size * {top} + {bottom - 1}) DIV {bottom}")
 
 
-def _candidate_sets(docs: DataFrame, threshold: Fraction, width: int) -> tuple[DataFrame, DataFrame]:
+def _candidate_sets(
+    docs: DataFrame, threshold: Fraction, width: int
+) -> tuple[DataFrame, DataFrame]:
     """Return each row's ``node``, and the ``text`` and ``homes`` of nodes that may have a partner.
 
     A set is ruled out once more than ``1 - threshold`` of its shingles prove unique. To prove that
@@ -238,14 +240,14 @@ def _links_across_labels(
     postings = shingled.select(*numbers, F.explode("shingles").alias("shingle"))
     listings = checkpoint(
         postings.groupBy("shingle", "cell").agg(
-            F.min("rank").alias("bottom"), F.max("rank").alias("top")
+            F.min("rank").alias("low"), F.max("rank").alias("top")
         )
     )
     contested = (
         listings.groupBy("shingle")
-        .agg(F.min("bottom").alias("bottom"), F.max("top").alias("top"), F.count("*").alias("cells"))
-        .where("bottom < top")
-        .drop("bottom")
+        .agg(F.min("low").alias("low"), F.max("top").alias("top"), F.count("*").alias("cells"))
+        .where("low < top")
+        .drop("low")
     )
     widespread_first = Window.partitionBy(*own).orderBy(F.desc("cells"), "shingle")
     visitors = (

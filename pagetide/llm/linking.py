@@ -74,7 +74,7 @@ def link_cells(
 ) -> DataFrame:
     """Return links (``a``, ``b``, ``jaccard``) between the labels of similar sets.
 
-    ``texts`` holds the ``text`` of each ``node``, which takes half the shuffle space of its shingles.
+    ``texts`` holds the ``text`` of each ``node``, which shuffles at half the size of its shingles.
     ``members`` and ``visitors`` put nodes into cells (``cell``, ``node``, ``label``). The visitors
     of a cell are compared with its members; without a table of visitors, the members are compared
     with each other. Nodes with the same label count as connected. Only links that connect something

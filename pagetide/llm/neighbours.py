@@ -247,7 +247,7 @@ class _Scorer:
         self._columns = _matrix(points["embedding"], dimensions).T.copy()
         self._radius = np.linalg.norm(self._columns, axis=0).max()
 
-    def best(self, queries: pa.RecordBatch, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, dict]]:
+    def best(self, queries: pa.RecordBatch, k: int) -> Iterator[tuple]:
         """Yield the ``k`` best points of each query: both row numbers, and the result columns.
 
         A matrix product picks them. Its rounding depends on the shape of the matrices, so their

@@ -93,7 +93,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def assemble_sequences(
     placed: DataFrame, capacity: int = CAPACITY, pad_id: int = PAD_ID
 ) -> DataFrame:
-    """Join placed pieces into ``token_ids`` per ``sequence_id``, of which ``length`` are no padding.
+    """Join placed pieces into ``token_ids`` per ``sequence_id``, ``length`` of them unpadded.
 
     A sequence is padded to ``capacity`` unless its length is a power of two, which batches as it
     is. ``pieces`` lists where each document begins, for attention masks.
@@ -104,7 +104,7 @@ def assemble_sequences(
     )
     length = F.col("length")
     padded_length = F.when(length.bitwiseAND(length - 1) == 0, length).otherwise(capacity)
-    ids = F.aggregate(F.col("pieces.token_ids"), F.lit(b""), lambda done, more: F.concat(done, more))
+    ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda done, more: F.concat(done, more))
     padding = F.lit(np.array(pad_id, TOKEN).tobytes())
     return gathered.select(
         "sequence_id",

@@ -40,7 +40,7 @@ SHORT_LINE_WORDS = 3
 
 
 def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
-    """Return each statistic for all of the texts. All are finite, and 0 for a null or empty text."""
+    """Return each statistic for all the texts. All are finite, and 0 for a null or empty text."""
     words = Words.of(texts)
     raw = np.frombuffer(words.raw, np.uint8)
     sizes = np.diff(words.origins) - 1

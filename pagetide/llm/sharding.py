@@ -92,15 +92,14 @@ def shard_rows(
         .withColumn(part, _interval_of(spark, splitters.keys, F.col(order)))
         .repartitionById(parts, part)
         .join(F.broadcast(carries), part)
-        .withColumns(
-            {"shard": F.floor(F.col(part) / per_shard).cast("int"), "slot": F.col(before) + place - 1}
-        )
+        .withColumn("shard", F.floor(F.col(part) / per_shard).cast("int"))
+        .withColumn("slot", F.col(before) + place - 1)
         .drop(order, part, before)
     )
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write the result of ``shard_rows`` as Parquet, a subfolder per shard, with no more shuffling."""
+    """Write the result of ``shard_rows`` as Parquet, a subfolder per shard, without a shuffle."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
@@ -134,7 +133,7 @@ def find_splitters(weights: DataFrame, targets: np.ndarray, leeway: np.ndarray)
 def _spread(lows: np.ndarray, highs: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """Cut each range into steps. Python's integers are used, since a range may exceed 63 bits."""
     ranges = zip(lows.tolist(), highs.tolist(), steps.tolist(), strict=True)
-    cuts = [low + (high - low) * i // count for low, high, count in ranges for i in range(count + 1)]
+    cuts = [low + (high - low) * i // n for low, high, n in ranges for i in range(n + 1)]
     return np.unique(np.array(cuts, np.int64))
 
 

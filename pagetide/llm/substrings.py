@@ -127,7 +127,7 @@ def remove_repeats(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
 
 
 def _repeated_spans(docs: DataFrame, banding: Banding) -> DataFrame:
-    """Return for each ``doc_id`` and ``text_hash`` with repeats the ``spans`` of words to remove."""
+    """Return for each ``doc_id`` and ``text_hash`` with repeats the ``spans`` of words to cut."""
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     described = texts.select("doc_id", text_hash().alias("text_hash"), F.octet_length("text"))
     variant = F.row_number().over(Window.partitionBy("doc_id").orderBy("text_hash"))
@@ -281,12 +281,14 @@ def _repeated_windows(suspects: DataFrame, banding: Banding) -> DataFrame:
             starts = starts[_collides(batch, words, starts)]
             rows = words.text_of(starts)
             text = (batch[name].to_numpy()[rows] for name in ("doc_id", "variant"))
-            yield records(_WINDOW, words.rolling.of(starts, width), *text, starts - words.bounds[rows])
+            hashes = words.rolling.of(starts, width)
+            yield records(_WINDOW, hashes, *text, starts - words.bounds[rows])
 
     def keep_earliest(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Keep each window's occurrences in its earliest document, and join the rest into spans."""
         starts, lengths = token_runs(found["token"])
-        is_later = found["doc_id"] > np.repeat(np.minimum.reduceat(found["doc_id"], starts), lengths)
+        earliest = np.minimum.reduceat(found["doc_id"], starts)
+        is_later = found["doc_id"] > np.repeat(earliest, lengths)
         later = found[is_later]
         order = np.lexsort((later["start"], later["variant"], later["doc_id"]))
         ids, variants, firsts = (later[name][order] for name in ("doc_id", "variant", "start"))

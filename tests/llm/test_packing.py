@@ -45,7 +45,7 @@ def filled_lengths(pieces):
     return list(filled.values())
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_NAME, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize("name, by_word", [(TOKENIZER_NAME, True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_agrees_with_the_tokenizer_even_with_a_tiny_memory(name, by_word):
     definition = (Path(os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
     encoder, tokenizer = Encoder(definition, slots=16, room=200), Tokenizer.from_str(definition)

@@ -58,7 +58,8 @@ def test_held_out_labels_are_predicted_and_never_learned_from(spark, sample_dir,
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
 
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
-    changes = {"labels": {"quality": flipped}, "documents": {"lang": F.lit(""), "source": F.lit("")}}
+    blanked = {"lang": F.lit(""), "source": F.lit("")}
+    changes = {"labels": {"quality": flipped}, "documents": blanked}
     for name, changed in changes.items():
         table = read_corpus_table(spark, sample_dir, name).withColumns(changed)
         table.write.parquet(f"{tmp_path}/{name}.parquet")

@@ -92,7 +92,8 @@ def test_bands_are_tuned_to_the_wanted_recall(threshold):
     banding = Banding(threshold=threshold)
     bands, rows = banding.shape()
     assert bands * rows <= banding.max_hashes
-    assert (1 - threshold**rows) ** bands <= 1 - banding.recall < (1 - threshold**rows) ** (bands - 1)
+    band_misses = 1 - threshold**rows
+    assert band_misses**bands <= 1 - banding.recall < band_misses ** (bands - 1)
 
 
 def test_a_recall_out_of_reach_is_refused():

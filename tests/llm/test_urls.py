@@ -7,7 +7,12 @@ import pytest
 from pagetide.llm.urls import fit_url_model, judge_urls
 from tests.llm.support import assert_clashes_kept, prose, with_clashes
 
-RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+RULES = {
+    "net/": "block",
+    "example.net/en/": "allow",
+    "example.com/de/": "block",
+    "org/fr/": "allow",
+}
 
 
 def table(spark, rows):
@@ -41,7 +46,7 @@ def test_unseen_sites_are_judged_rightly(spark):
 def test_the_longest_fitting_rule_decides(spark, blank_model):
     long_path = "/" + "x" * 1_200_000
     expected = {
-        "http://A.Example.NET/en/Page?x=/": ("a.example.net", "/en/Page", "example.net/en/", "allow"),
+        "http://A.Example.NET/en/P?x=/": ("a.example.net", "/en/P", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://net/#a": ("net", "/", "net/", "block"),

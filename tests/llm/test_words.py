@@ -15,7 +15,8 @@ from pagetide.llm.words import Words, mix
 from tests.llm.support import shingles_of, words_of
 
 PIECES = ["a", "A", "é", "É", " ", " ", "\n", "\t", "\x00", "\u00a0", "b" * 7, "c" * 31]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1)
+TEXT = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
+TEXTS = st.lists(st.none() | TEXT, min_size=1)
 
 
 @settings(deadline=None, derandomize=True, database=None)
