@@ -112,7 +112,7 @@ def domain_suggestions(
 def unusual_creators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the accounts that depart most from their domain's norm.
 
-    This points moderators to spammers and runaway scripts. Every account that is three deviations or
-    more from the norm is listed, with the trait that stands out most.
+    This points moderators to spammers and runaway scripts. Every account that is three deviations
+    or more from the norm is listed, with the trait that stands out most.
     """
     return outliers.unusual_creators(read_table(spark, data_dir, "page_creations"))

@@ -28,8 +28,8 @@ from pagetide.upkeep.settling import settle
 def settle_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report on a copy of the serving tables, take in the late writes, and settle the store.
 
-    One row per report entry that was stored before or after, with both counts. A report whose window
-    has become empty is ``withdrawn``, and ``title_bytes`` measures a user's corrected titles.
+    One row per report entry that was stored before or after, with both counts. A report whose
+    window has become empty is ``withdrawn``. ``title_bytes`` measures a user's corrected titles.
     """
     location = new_folder(spark, "settling")
     serving, reports = _copied_store(spark, data_dir, location), ReportStore(spark, location)
@@ -69,7 +69,7 @@ def expire_store(
         "cold": {name: table.read() for name, table in cold_tables(spark, cold).items()},
         "store": {name: dated_rows(store, name) for name in store.tables},
     }
-    rows = stack({place: stack(tables, "table_name") for place, tables in places.items()}, "held_in")
+    rows = stack({place: stack(held, "table_name") for place, held in places.items()}, "held_in")
     return rows.select("table_name", *SERVED_COLUMNS, "dated_at", "held_in")
 
 

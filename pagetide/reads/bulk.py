@@ -141,7 +141,8 @@ def report_answers(requests: DataFrame, runs: DataFrame, store: ReportStore) ->
         )
         .drop("request_id")
     )
-    return lookup_join(asked, answers, question).select("request_id", "endpoint", *counts, "entries")
+    answered = lookup_join(asked, answers, question)
+    return answered.select("request_id", "endpoint", *counts, "entries")
 
 
 def range_totals(requests: DataFrame, user_time_table: DataFrame) -> DataFrame:

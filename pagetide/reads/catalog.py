@@ -39,7 +39,9 @@ def page_catalog(read_table: Callable[[str], DataFrame]) -> DataFrame:
     single user created its id at its time, else by "id" if no other page has its id. Otherwise the
     store can't tell, and it is matched by "none".
     """
-    listed = stack({name: read_table(name) for name in ("domain_table", "page_time_table")}, "table")
+    listed = read_table("page_time_table").unionByName(
+        read_table("domain_table"), allowMissingColumns=True
+    )
     pages = checkpoint(
         listed.where(filled(*PAGE))
         .groupBy(*PAGE)

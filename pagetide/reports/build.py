@@ -54,7 +54,7 @@ def user_statistics(activity: DataFrame, hours: int, ends: Ends = None) -> DataF
     """Return one row per window, listing its top creators in order, with all their sorted titles.
 
     An entry bears the user's latest name. Counts are ranked first, and only the leaders' titles are
-    fetched. Those are gathered and sorted once per hour, and a window merges the lists of its hours.
+    fetched. Those are gathered and sorted once per hour, and a window merges its hours' lists.
     """
     leader_hours, size = _leader_hours(activity, hours, ends)
     rows = lookup_join(_hourly_rows(activity, hours, ends), leader_hours, USER_HOUR, "semi", size)
@@ -78,8 +78,8 @@ def user_statistics(activity: DataFrame, hours: int, ends: Ends = None) -> DataF
 
 def _leader_hours(activity: DataFrame, hours: int, ends: Ends) -> tuple[DataFrame, int]:
     """Return each window's top creators once for every ``hour`` of it, and their size in bytes."""
-    has_page = F.isnotnull("page_id").cast("int")
-    counts = window_totals(activity, "rev_timestamp", "user_id", hours, ends, created_pages=has_page)
+    pages = F.isnotnull("page_id").cast("int")
+    counts = window_totals(activity, "rev_timestamp", "user_id", hours, ends, created_pages=pages)
     leaders, found = checkpoint_and_measure(top_creators(counts, *WINDOW))
     each_hour = F.array(*(F.col("start_hour") + F.lit(hour * HOUR) for hour in range(hours)))
     return leaders.withColumn("hour", F.explode(each_hour)), found["bytes"] * hours

@@ -29,7 +29,8 @@ FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
-    return spark.read.schema(_schema_of(spark, data_dir, name)).parquet(f"{data_dir}/{name}.parquet")
+    schema = _schema_of(spark, data_dir, name)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -28,7 +28,7 @@ LARGER_THAN_ANY_FILE = 2**40
 
 
 def stream_captures(spark: SparkSession, folder: str, newline: str = "\n") -> DataFrame:
-    """Read the captures that are below ``folder``, or land there later, as a stream of feed records.
+    """Read the captures that are below ``folder``, or land there later, as a stream of records.
 
     ``received_at`` is the UTC time in the capture's name, or else the time at which it was saved.
     ``seq`` orders events by that and then by their position in the file; files of the same time
@@ -63,7 +63,7 @@ def position_in_capture(seq: Column) -> Column:
 
 
 def _session_without_splits(spark: SparkSession) -> SparkSession:
-    """Return a session that deals whole files to its tasks. A text reader has no option for that."""
+    """Return a session that deals whole files to its tasks. No reader option does that."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", LARGER_THAN_ANY_FILE)
     session.conf.set("spark.sql.files.openCostInBytes", LARGER_THAN_ANY_FILE)

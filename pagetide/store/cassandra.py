@@ -73,7 +73,7 @@ class CassandraTable:
     def read_at(self, hours: Hours) -> DataFrame:
         """Return the rows of some hours, from a table whose key begins with a whole hour.
 
-        The stored column is compared as it is, which lets the connector fetch just those partitions.
+        The stored column is compared as it is, so the connector fetches just those partitions.
         """
         time = self.spec.key[0]
         if isinstance(hours, HourTable):

@@ -48,7 +48,8 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         self.spec = spec
-        self._derived = {DAY_COLUMN: DATE, HOUR_COLUMN: LONG} if spec.by_day else {BUCKET_COLUMN: INT}
+        periods = {DAY_COLUMN: DATE, HOUR_COLUMN: LONG}
+        self._derived = periods if spec.by_day else {BUCKET_COLUMN: INT}
         part = list(self._derived)[:1]
         logged = extend(spec.schema, seq=LONG, **self._derived)
         folded = extend(logged, outcome=TEXT)
@@ -121,10 +122,12 @@ class KeyedTable:
         unwanted, found = checkpoint_and_measure(unwanted)
 
         def matched(folders: Iterable[str], how: str) -> DataFrame:
-            return lookup_join(self._stored(folders), unwanted, unwanted.columns, how, found["bytes"])
+            rows = self._stored(folders)
+            return lookup_join(rows, unwanted, unwanted.columns, how, found["bytes"])
 
         if touched := self._snapshots.parts_holding(matched(state.stored.values(), "semi")):
-            self._save(_as_stored(matched(state.folders(touched), "anti")), state.end, parts=touched)
+            kept = matched(state.folders(touched), "anti")
+            self._save(_as_stored(kept), state.end, parts=touched)
 
     def read(self) -> DataFrame:
         """Return the table, with the columns ``day`` and ``epoch_hour`` if it is split by day.
@@ -141,7 +144,7 @@ class KeyedTable:
     def read_last_day(self) -> DataFrame:
         """Return the rows of the latest day of a table that is split by day."""
         state = self._state()
-        parts = [*state.stored, *(day for write in state.pending for day in self._log.parts_of(write))]
+        parts = [*state.stored, *self._logged_days(state.pending)]
         last = max((part.removeprefix(f"{DAY_COLUMN}=") for part in parts), default=None)
         return self.read().where(F.col(DAY_COLUMN) == F.lit(last).cast(DATE))
 
@@ -206,6 +209,9 @@ class KeyedTable:
     def _logged(self, writes: Sequence[Write]) -> DataFrame:
         return self._log.read_folders([write.folder for write in writes])
 
+    def _logged_days(self, writes: Sequence[Write]) -> set[str]:
+        return {day for write in writes for day in self._log.parts_of(write)}
+
     def _fold(self, versions: DataFrame) -> DataFrame:
         """Every column but a version's own follows from the key, and so can be grouped by."""
         own = {*self.spec.schema.names, "seq", "write"}
@@ -247,7 +253,7 @@ class KeyedTable:
             return self._fold(logged)
 
         if self.spec.by_day:
-            days = {day for write in state.pending for day in self._log.parts_of(write)}
+            days = self._logged_days(state.pending)
             touched = self._stored(state.folders(days))
             others = self._stored(state.folders(state.stored.keys() - days))
         else:

@@ -31,7 +31,7 @@ def derived_columns(spec: TableSpec) -> dict[str, Column]:
 def in_day_slices(
     rows: DataFrame, spec: TableSpec, fold: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
-    """Shuffle ``rows`` once, into even slices of a day's consecutive hours, and ``fold`` them there.
+    """Shuffle ``rows`` once, into even slices of each day's hours, and ``fold`` them there.
 
     Every day gets few files, and a busy hour is shared out by a hash of the key. The versions of a
     hot key would fill a slice of their own, so they are left to the fold's usual shuffle, which

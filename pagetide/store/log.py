@@ -95,7 +95,8 @@ class WriteLog:
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """Return the rows below some of the log's folders, with the number of their ``write``."""
-        reader = self._spark.read.schema(extend(self.folder.stored_schema(self._schema), write=TEXT))
+        schema = self.folder.stored_schema(self._schema)
+        reader = self._spark.read.schema(extend(schema, write=TEXT))
         if folders:
             reader = reader.option("basePath", self.folder.location)
         number = F.substring_index("write", "-", 1).cast("long").alias("write")

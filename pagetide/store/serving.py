@@ -51,7 +51,7 @@ class ServingStore:
     def require_seq(self, job: str) -> None:
         """Refuse a ``job`` that writes old events, unless the tables let the newer event win."""
         if self._keyspace:
-            raise ValueError(f"{job} could undo newer rows in Cassandra, where the later write wins")
+            raise ValueError(f"{job} could undo newer rows in Cassandra, which keeps no seq")
 
     def load(self, contents: Mapping[str, DataFrame]) -> None:
         """Start tables on Parquet from existing rows, given by table name."""

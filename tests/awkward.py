@@ -124,7 +124,8 @@ def _late_writes(dice, stored_pages):
     """New events of 7 March, and writes that take the bot flag off every page of the day before."""
     events = (dice.event() for _ in range(200))
     writes = [event for event in events if (event["rev_timestamp"] or at("07")).day == 7]
-    writes += [page | {"user_is_bot": None} for page in stored_pages if page["rev_timestamp"].day < 7]
+    earlier = (page for page in stored_pages if page["rev_timestamp"].day < 7)
+    writes += [page | {"user_is_bot": None} for page in earlier]
     numbered = [{**write, "seq": seq} for write, seq in zip(writes, dice.rising(len(writes)))]
     return numbered + dice.sample(numbered, 10)
 

@@ -125,7 +125,8 @@ def test_a_batch_repeated_after_very_many_writes_counts_once(spark, tmp_path):
     log = WriteLog(spark, str(tmp_path), record(id=LONG))
     log.append(spark.range(3), "job-0")
     for number in range(2, 302):
-        empty_write = tmp_path / Write(number, f"{'job' if number < 152 else 'other'}-{number}").folder
+        job = "job" if number < 152 else "other"
+        empty_write = tmp_path / Write(number, f"{job}-{number}").folder
         empty_write.mkdir()
         (empty_write / "_SUCCESS").touch()
     log.append(spark.range(3), "job-0")

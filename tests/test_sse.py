@@ -54,7 +54,7 @@ def test_events_are_read_as_the_standard_says(read_captures, newline):
 
 
 def test_every_event_of_a_large_file_gets_its_own_seq_in_file_order(spark, read_captures):
-    text = "".join(f'id: [{{"offset": 5}}]\ndata: {number % 50_000}\n\n' for number in range(100_000))
+    text = "".join(f'id: [{{"offset": 5}}]\ndata: {n % 50_000}\n\n' for n in range(100_000))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
         records = sorted(read_captures({"feed.txt": text}).select("seq", "data").collect())
     assert len({record.seq for record in records}) == 100_000

@@ -4,14 +4,24 @@ import shutil
 from datetime import datetime
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
+from pagetide.plans.definitions import sql_definition
+from pagetide.plans.upkeep import expire_store
 from pagetide.reports.jobs import ReportJob
 from pagetide.reports.store import ReportStore
 from pagetide.session import run_together
+from pagetide.sources.landing import LandingFolder
+from pagetide.store.folders import ScratchFolder
+from pagetide.store.history import EventHistory
+from pagetide.store.keyed import KeyedTable
 from pagetide.store.serving import ServingStore
+from pagetide.streaming.ingest import start_ingest
+from pagetide.upkeep.erasure import erase
+from pagetide.upkeep.recovery import recover_page_ids
 from pagetide.upkeep.settling import settle, superseded_folders
-from tests.support import at, bag, frame
+from tests.support import at, bag, data_files, duck, frame, payload, topic_record, write_file
 
 
 @pytest.fixture
@@ -73,3 +83,87 @@ def test_settling_by_days_leaves_open_windows_and_unsplit_tables_alone(
     assert compacted == {"page_time_table", "user_time_table"}
     totals = ReportStore(spark, str(tmp_path / "store")).totals()
     assert {row.end_hour.hour for row in totals.collect()} == {11, 12}
+
+
+def stop_once(monkeypatch, method, table):
+    """Have a method of one table fail the first time that it is called."""
+    original, failures = getattr(KeyedTable, method), [OSError("made-up outage")]
+
+    def failing(self, *arguments, **options):
+        if self.spec.name == table and failures:
+            raise failures.pop()
+        return original(self, *arguments, **options)
+
+    monkeypatch.setattr(KeyedTable, method, failing)
+
+
+@pytest.mark.parametrize("table", ["user_table", "page_time_table"])
+def test_an_expiry_that_stops_midway_loses_and_doubles_no_row(
+    spark, awkward_dir, tmp_path, monkeypatch, table
+):
+    cut = "2025-03-07 12:00"
+    stop_once(monkeypatch, "remove", table)
+    with pytest.raises(OSError, match="made-up outage"):
+        expire_store(spark, awkward_dir, cut, str(tmp_path))
+    statement = sql_definition("expire_store").replace("2025-03-06", cut)
+    expected = duck(awkward_dir).sql(statement).fetchall()
+    assert len({(row[0], row[-1]) for row in expected}) == 10
+    assert bag(expire_store(spark, awkward_dir, cut, str(tmp_path))) == bag(expected)
+
+
+def test_a_repaired_event_replaces_itself_but_no_newer_one(spark, serving, tmp_path):
+    values = [
+        payload(page_id="007", page_title="Repaired"),
+        payload(page_id=7, user_id=None, page_title="Newer"),
+        payload(page_id="8", user_id=None, domain=None),
+        payload(page_id="9\n", user_id=None),
+    ]
+    write_file(tmp_path / "log", "topic_records", map(topic_record, count(), values))
+    records = LandingFolder(str(tmp_path / "log")).stream(spark)
+    start_ingest(records, serving, str(tmp_path / "progress")).awaitTermination()
+
+    assert recover_page_ids(serving) == 2
+    assert bag(serving.read("page_table")) == bag([(7, "Newer"), (8, "Title")])
+    assert serving.read("user_time_table").first().page_id == 7
+    still_faulty = serving.quarantined().select("seq", "reason")
+    assert bag(still_faulty) == bag([(2, "no_domain"), (3, "no_page_id")])
+    files = data_files(tmp_path)
+    assert recover_page_ids(serving) == 0
+    assert data_files(tmp_path) == files
+
+
+def test_no_file_names_an_erased_account_once_the_listed_folders_are_gone(
+    spark, serving, tmp_path, monkeypatch
+):
+    location = str(tmp_path / "store")
+    history, reports = EventHistory(spark, location), ReportStore(spark, location)
+    made = [(1, "Erased", "05 10:00"), (1, "Erased", "07 10:00"), (2, "Kept", "07 10:00")]
+    rows = [
+        (seq, at(time), "a", *user, False, seq, "T", at(time))
+        for seq, (*user, time) in enumerate(made)
+    ]
+    events = frame(spark, "page_creations", rows)
+    history.put(events)
+    run_together(spark, serving.upserts(events))
+    ReportJob(reports, serving.read).rebuild()
+    accounts = spark.createDataFrame([(1,), (None,)], "user_id int")
+
+    stop_once(monkeypatch, "upsert", "user_stats")
+    with pytest.raises(OSError, match="made-up outage"):
+        erase(accounts, location)
+    for folder in erase(accounts, location):
+        shutil.rmtree(folder)
+
+    files = data_files(location)
+    assert not any("Erased" in str(pq.ParquetFile(file).read().to_pylist()) for file in files)
+    assert bag(history.read().select("user_id")) == {(None,): 2, (2,): 1}
+    assert bag(reports.read("user_stats").select("statistics.user_id")) == {((2,),): 6}
+    assert erase(accounts, location) == []
+    assert data_files(location) == files
+
+
+def test_a_scratch_folder_discards_nothing_outside_itself(spark, tmp_path):
+    scratch = ScratchFolder(spark, "test")
+    for path in (str(tmp_path), f"{scratch.location}/../other"):
+        with pytest.raises(ValueError, match="not made by this run"):
+            scratch.discard(path)
