@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.llm.bloom import BloomFilter
 from pagetide.llm.documents import text_hash, texts_of, with_finding
 from pagetide.llm.tasks import as_lists, from_lists, map_batches, text_slices
 from pagetide.llm.tiling import greedy_tiles
@@ -25,8 +26,6 @@ from pagetide.session import checkpoint_and_measure
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
-# The filter has a 64-bit block per seed, up to 32 MB. Beyond that it only lets more seeds through.
-MAX_FILTER_BLOCKS = 2**22
 # A seed that this many items have, such as the wording of a template, is not worth joining.
 TEMPLATE_ITEMS = 16
 # A document meets its candidate items in rows of about this many words at most.
@@ -86,7 +85,7 @@ def _matches(
 
     texts = texts_of(docs)
     items, word_count = _split_items(benchmark, min_match)
-    hits = _seed_hits(texts, _seed_filter(items, word_count), min_match)
+    hits = _seed_hits(texts, BloomFilter(items.select(F.explode("seeds")), word_count), min_match)
     pairs = _promising_pairs(hits, items, min_coverage, min_match)
     portion = F.pmod("item", F.lit(word_count // ITEM_WORDS_PER_ROW + 1))
     candidates = (
@@ -131,39 +130,15 @@ def _split_items(benchmark: DataFrame, min_match: int) -> tuple[DataFrame, int]:
     return items, found["words"] or 0
 
 
-def _filter_bits(seeds: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return each seed's block of the filter, and its three bits there."""
-    one, six_bits = np.uint64(1), np.uint64(63)
-    first, second, third = (one << (seeds >> np.uint64(at) & six_bits) for at in (46, 52, 58))
-    return (seeds & np.uint64(blocks - 1)).view(np.int64), first | second | third
-
-
-def _seed_filter(items: DataFrame, seed_count: int) -> np.ndarray:
-    blocks = min(2 ** seed_count.bit_length(), MAX_FILTER_BLOCKS)
-
-    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            block, bits = _filter_bits(from_lists(batch["seeds"])[0], blocks)
-            yield {"block": block, "bits": bits.view(np.int64)}
-
-    bits = map_batches(items.select("seeds"), set_bits, "block long, bits long")
-    filled = bits.groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table = np.zeros(blocks, np.int64)
-    table[filled["block"].to_numpy()] = filled["bits"].to_numpy()
-    return table.view(np.uint64)
-
-
-def _seed_hits(texts: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
+def _seed_hits(texts: DataFrame, seed_filter: BloomFilter, min_match: int) -> DataFrame:
     """Return the distinct seeds of each document that pass the filter."""
-    shared = texts.sparkSession.sparkContext.broadcast(seed_filter)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in text_slices(batches):
             words = _plain_words(batch["text"])
             starts, counts = words.window_starts(min_match)
             seeds = words.rolling.windows(min_match)[starts]
-            block, bits = _filter_bits(seeds, len(shared.value))
-            passes = shared.value[block] & bits == bits
+            passes = seed_filter.may_hold(seeds)
             per_text = bounds_of(group_sums(passes, bounds_of(counts)))
             hits, bounds = distinct_per_group(seeds[passes], per_text)
             rows = np.repeat(np.arange(len(batch)), np.diff(bounds))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.llm.bloom import USEFUL_VALUES, BloomFilter
+from pagetide.llm.tasks import array_function
 from pagetide.operators.joins import BROADCAST_BYTES
 from pagetide.session import checkpoint, checkpoint_and_measure
 
@@ -30,13 +32,27 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` and mark them for broadcast if their measured size allows it.
+def join_by_id(
+    docs: DataFrame, others: DataFrame, ids: Column, on: Column | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join a corpus to ``others``, which concern the documents with their ``ids``, moving little.
 
-    Larger ones are joined by a shuffle, whose skewed partitions adaptive execution splits.
+    If ``others`` measure small, they are broadcast. If not, a Bloom filter of their ids keeps most
+    other documents out of the shuffle, unless they are too many even for that. ``how`` is inner,
+    left or anti.
     """
-    rows, found = checkpoint_and_measure(rows)
-    return F.broadcast(rows) if found["bytes"] <= BROADCAST_BYTES else rows
+    others, found = checkpoint_and_measure(others)
+    if found["bytes"] <= BROADCAST_BYTES:
+        return docs.join(F.broadcast(others), on, how)
+    if found["count"] > USEFUL_VALUES:
+        return docs.join(others, on, how)
+    known = BloomFilter(others.select(F.xxhash64(ids)), found["count"])
+    may_hold = array_function(docs.sparkSession, known.may_hold, "boolean")
+    may_match = may_hold(F.xxhash64(F.col("doc_id").cast("long")))
+    joined = docs.where(may_match).join(others, on, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(docs.where(~may_match), allowMissingColumns=True)
 
 
 def with_finding(
@@ -49,7 +65,7 @@ def with_finding(
     key, name = spare_name(docs, "key"), spare_name(docs, "finding")
     found = findings.select(F.struct("doc_id", "text_hash").alias(key), finding.alias(name))
     own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"))
-    return docs.join(broadcast_if_small(found), own == F.col(key), how).drop(key), name
+    return join_by_id(docs, found, F.col(key)["doc_id"], own == F.col(key), how).drop(key), name
 
 
 def chosen_texts(texts: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -57,13 +73,10 @@ def chosen_texts(texts: DataFrame, chosen: DataFrame) -> DataFrame:
 
     ``rows`` says how often the text occurs under that id, so that only repeated rows are shuffled.
     """
-    chosen, found = checkpoint_and_measure(chosen, repeated=F.count_if(F.col("rows") > 1))
-
-    def fetched(keys: DataFrame) -> DataFrame:
-        keys = F.broadcast(keys) if found["bytes"] <= BROADCAST_BYTES else keys
-        return texts.withColumn("text_hash", text_hash()).join(keys, ["doc_id", "text_hash"])
-
-    rows = fetched(chosen.where("rows = 1"))
-    if found["repeated"]:
-        rows = rows.union(fetched(chosen.where("rows > 1")).distinct())
-    return checkpoint(rows.drop("rows"))
+    hashed = texts.withColumn("text_hash", text_hash())
+    fetched, found = checkpoint_and_measure(
+        join_by_id(hashed, chosen, F.col("doc_id"), ["doc_id", "text_hash"]), most=F.max("rows")
+    )
+    if (found["most"] or 1) > 1:
+        fetched = checkpoint(fetched.where("rows = 1").union(fetched.where("rows > 1").distinct()))
+    return fetched.drop("rows")

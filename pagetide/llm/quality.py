@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.llm.boosting import Boosting, Forest
-from pagetide.llm.documents import broadcast_if_small, texts_of
+from pagetide.llm.documents import join_by_id, texts_of
 from pagetide.llm.sampling import bounded_sample
 from pagetide.llm.tasks import array_function, map_batches, slice_bounds, text_slices
 from pagetide.llm.words import Words, bounds_of, distinct_per_group, group_sums
@@ -99,14 +99,14 @@ def fit_quality_model(
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.avg("quality").alias("label"))
     )
-    chosen = broadcast_if_small(bounded_sample(per_id, F.xxhash64("doc_id"), max_examples))
+    chosen = bounded_sample(per_id, F.xxhash64("doc_id"), max_examples)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in text_slices(batches):
             features = list(_features(batch["text"]))
             yield {"doc_id": batch["doc_id"], "label": batch["label"], "features": features}
 
-    labelled = texts_of(docs).join(chosen, "doc_id")
+    labelled = join_by_id(texts_of(docs), chosen, F.col("doc_id"), ["doc_id"])
     described = map_batches(labelled, describe, "doc_id long, label double, features array<double>")
     # An id may stand for any number of rows, so the bound is applied once more.
     sample = bounded_sample(described.distinct(), F.xxhash64("doc_id", "features"), max_examples)

@@ -77,7 +77,7 @@ def test_reordered_and_respelled_items_are_found_but_a_quotation_is_not(spark):
 
 
 def test_templates_a_full_filter_and_shuffled_joins_lose_no_match(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_BLOCKS", 1)
+    monkeypatch.setattr("pagetide.llm.bloom.MAX_BLOCKS", 1)
     monkeypatch.setattr(decontamination, "ITEM_WORDS_PER_ROW", 100)
     monkeypatch.setattr("pagetide.llm.documents.BROADCAST_BYTES", 0)
     monkeypatch.setattr("pagetide.operators.joins.BROADCAST_BYTES", 0)
