@@ -3,6 +3,7 @@
 Documents are rows with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
 - a null text counts as empty, and a text is processed whole, however long it is;
+- bytes that are no UTF-8 are read as U+FFFD;
 - repeated rows are separate documents that get the same answer;
 - further columns pass through, except that a result column replaces one of the same name;
 - an empty table gives an empty result with the usual columns.

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.documents import spare_name, text_hash, texts_of, with_finding
+from pagetide.llm.documents import readable, spare_name, text_hash, texts_of, with_finding
 from pagetide.llm.tasks import array_function, map_batches, text_slices
 from pagetide.operators.joins import lookup_join
 from pagetide.session import checkpoint
@@ -89,7 +89,7 @@ def redact_secrets(
     redacted = array_function(docs.sparkSession, _redact, "string")
     edit = spare_name(marked, "edit")
     return (
-        marked.withColumn(edit, redacted(F.when(F.isnotnull(found), F.col("text")), found))
+        marked.withColumn(edit, redacted(F.when(F.isnotnull(found), readable("text")), found))
         .withColumn("text", F.coalesce(edit, "text"))
         .drop(found, edit)
     )

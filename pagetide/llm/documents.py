@@ -11,16 +11,21 @@ from pagetide.operators.joins import BROADCAST_BYTES
 from pagetide.session import checkpoint, checkpoint_and_measure
 
 
+def readable(column: str) -> Column:
+    """Return a column as text that Python can decode: bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(column).cast("string"))
+
+
 def texts_of(docs: DataFrame, **further: Column) -> DataFrame:
     """Return ``doc_id``, ``text`` and ``further``, so that no other column gets in the way."""
     named = (column.alias(name) for name, column in further.items())
-    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
-    return docs.select(doc_id.alias("doc_id"), text.alias("text"), *named)
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(doc_id, readable("text").alias("text"), *named)
 
 
 def text_hash() -> Column:
     """Return a hash of ``text``, which tells apart different rows that share a ``doc_id``."""
-    return F.xxhash64(F.col("text").cast("string"))
+    return F.xxhash64(readable("text"))
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

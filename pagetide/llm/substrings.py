@@ -24,7 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.llm.components import roots_of, with_root
-from pagetide.llm.documents import chosen_texts, spare_name, text_hash, texts_of, with_finding
+from pagetide.llm.documents import (
+    chosen_texts,
+    readable,
+    spare_name,
+    text_hash,
+    texts_of,
+    with_finding,
+)
 from pagetide.llm.linking import cell_of, cut_into_cells, exact_threshold, link_cells
 from pagetide.llm.tallies import records, settle_by_token, shared_token_counts, token_runs
 from pagetide.llm.tasks import array_function, map_batches, slice_bounds, text_slices
@@ -114,7 +121,7 @@ def remove_repeats(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     removed = F.col(edit)["spans"]
     length = F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     return (
-        marked.withColumn(edit, edited(F.when(F.isnotnull(cuts), F.col("text")), cuts))
+        marked.withColumn(edit, edited(F.when(F.isnotnull(cuts), readable("text")), cuts))
         .withColumns(
             {
                 "text": F.coalesce(F.col(edit)["text"], "text"),

@@ -39,7 +39,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
-    location = f"{new_folder(spark, 'code')}/{_PACKAGE.name}-sources.zip"
+    location = f"{new_folder(spark, _PACKAGE.name)}.zip"
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     stream = files.create(path)
