@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.llm.credentials import redact_secrets
+from pagetide.llm.credentials import MARKER, redact_secrets
 from pagetide.llm.decontamination import drop_contaminated
 from pagetide.llm.jaccard import drop_near_duplicates
 from pagetide.llm.packing import place_pieces
@@ -38,9 +38,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker, keeping every row, and bring ``n_chars`` up to date."""
-    length = F.coalesce(F.length("text").cast("long"), "n_chars")
-    return redact_secrets(docs).withColumn("n_chars", length)
+    """Replace secrets by a marker, keeping every row, and correct ``n_chars`` where one went."""
+    length = F.when(F.col("text").contains(MARKER), F.length("text"))
+    return redact_secrets(docs).withColumn("n_chars", length.otherwise(F.col("n_chars")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
