@@ -28,7 +28,7 @@ class BloomFilter:
                 block, bits = _bits_of(batch[0].to_numpy(), blocks)
                 yield {"block": block, "bits": bits}
 
-        bits = map_batches(hashes, set_bits, "block long, bits long")
+        bits = map_batches(hashes.toDF("hash"), set_bits, "block long, bits long")
         filled = bits.groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
         table = np.zeros(blocks, np.int64)
         table[filled["block"].to_numpy()] = filled["bits"].to_numpy()
