@@ -22,6 +22,7 @@ CHUNK_ENTRIES = 2**20
 BUCKETS_PER_PARTITION = 2
 MIN_BUCKETS = 64
 
+_COMPARED_BITS = np.uint64(2**64 - 2**16)
 _HOLDING = np.dtype([("token", "<u8"), ("owner", "<i8"), ("place", "u1"), ("is_shared", "?")])
 _CREDIT = np.dtype([("owner", "<i8"), ("shared", "<i8"), ("places", "<i8")])
 
@@ -100,14 +101,13 @@ def shared_token_counts(rows: DataFrame, extract: Extract, token_count: int) ->
     ``extract`` makes three arrays from batches of ``rows``: tokens, their owners, and their places
     from 0 to 63. The result's ``places`` has a bit set for each place with a shared token.
 
-    Tokens are shortened, so up to one in a thousand passes for shared by accident: a count may be
-    too high, but never too low. Owners that share nothing are left out.
+    Tokens are compared by their high 48 bits. One that an owner has in several tasks may be counted
+    for each, so a count is an upper bound. Owners that share nothing are left out.
     """
-    spare_bits = np.uint64(max(64 - token_count.bit_length() - 10, 0) // 8 * 8)
 
     def holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for tokens, owners, places in extract(batches):
-            yield records(_HOLDING, tokens >> spare_bits << spare_bits, owners, places, False)
+            yield records(_HOLDING, tokens & _COMPARED_BITS, owners, places, False)
 
     credits = settle_by_token(rows, holdings, _credit_sharers, _HOLDING, _CREDIT, token_count)
     return credits.groupBy("owner").agg(
@@ -116,17 +116,30 @@ def shared_token_counts(rows: DataFrame, extract: Extract, token_count: int) ->
 
 
 def _credit_sharers(holdings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Credit each owner of a shared token, and keep one entry per token, marked if it is shared."""
+    """Credit each owner of a shared token, and keep of such a token one entry that marks it so."""
+    holdings = _distinct(holdings)
     starts, lengths = token_runs(holdings["token"])
     owners, was_shared = holdings["owner"], holdings["is_shared"]
     has_other_owner = owners != np.repeat(owners[starts], lengths)
-    pending = holdings.take(starts)
-    pending["is_shared"] = np.logical_or.reduceat(has_other_owner | was_shared, starts)
-    credited = holdings[np.repeat(pending["is_shared"], lengths) & ~was_shared]
+    is_shared = np.repeat(np.logical_or.reduceat(has_other_owner | was_shared, starts), lengths)
+    credited = holdings[is_shared & ~was_shared]
+
+    holdings["is_shared"], stays = is_shared, ~is_shared
+    stays[starts] = True
     sharers, which, counts = np.unique(credited["owner"], return_inverse=True, return_counts=True)
     places = np.zeros(len(sharers), np.int64)
     np.bitwise_or.at(places, which, 1 << credited["place"].astype(np.int64))
-    return pending, records(_CREDIT, sharers, counts, places)
+    return holdings[stays], records(_CREDIT, sharers, counts, places)
+
+
+def _distinct(holdings: np.ndarray) -> np.ndarray:
+    """Drop the repeats among entries that are sorted by token."""
+    _, lengths = token_runs(holdings["token"])
+    several = np.flatnonzero(np.repeat(lengths > 1, lengths))
+    fields = [holdings[name][several] for name in reversed(_HOLDING.names)]
+    order = np.lexsort(fields)
+    repeats = np.logical_and.reduce([field[order[1:]] == field[order[:-1]] for field in fields])
+    return np.delete(holdings, several[order[1:][repeats]])
 
 
 def _pack(entries: np.ndarray) -> bytes:

@@ -1,7 +1,7 @@
 """Word hashing and the counting of shared hashes, against plain Python."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -51,18 +51,24 @@ def test_a_group_may_span_batches():
     assert sizes == {1: 2, 2: 3, 3: 1}
 
 
-def test_shared_tokens_are_counted_across_tasks_and_never_too_low(spark):
+def test_shared_tokens_are_counted_and_placed_across_tasks(spark):
     dice = random.Random(1)
-    held = {(0, owner) for owner in range(100)}
-    held |= {(dice.randrange(20_000), dice.randrange(300)) for _ in range(9_000)}
-    rows = spark.createDataFrame(list(held), "token long, owner long")
+    held = {(0, owner, 63) for owner in range(100)}
+    held |= {(dice.randrange(20_000), dice.randrange(300), 1) for _ in range(9_000)}
+    # The first task sees a token twice with one owner, and only the last sees another owner.
+    held = [(-1, 0, 2), (-1, 0, 3), (-1, 0, 3), *held, (-1, 1, 4)]
+    rows = spark.createDataFrame(held, "token long, owner long, place long")
 
     def extract(batches):
-        for batch in batches:
-            yield mix(batch["token"].to_numpy().view(np.uint64)), batch["owner"].to_numpy(), 0
-
-    counted = dict(tallies.shared_token_counts(rows, extract, len(held)).collect())
-    holders = Counter(token for token, _ in held)
-    exact = Counter(owner for token, owner in held if holders[token] > 1)
-    assert all(counted[owner] >= count for owner, count in exact.items())
-    assert sum(counted.values()) <= exact.total() + 0.002 * len(held)
+        for tokens, owners, places in (map(np.asarray, batch.columns) for batch in batches):
+            yield mix(tokens.view(np.uint64)), owners, places
+
+    holders = Counter(token for token, _ in {entry[:2] for entry in held})
+    expected = defaultdict(list)
+    for token, owner, place in set(held):
+        if holders[token] > 1:
+            expected[owner].append(1 << place)
+    counted = tallies.shared_token_counts(rows, extract, len(held)).collect()
+    assert {row.owner: (row.shared, row.places % 2**64) for row in counted} == {
+        owner: (len(bits), sum(set(bits))) for owner, bits in expected.items()
+    }
