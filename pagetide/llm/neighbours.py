@@ -34,7 +34,7 @@ _TIE_BITS = 63 - AXES * BITS_PER_AXIS
 
 @dataclass(frozen=True)
 class CurveSearch:
-    """The settings of a search. The sample sizes bound all that reaches the driver."""
+    """The settings of a search. The sample sizes bound all that is collected."""
 
     curves: int = 4
     recall: float = 0.96

@@ -90,7 +90,7 @@ def fit_quality_model(
 ) -> Forest:
     """Learn from the ``labels`` (``doc_id``, ``quality`` 0 or 1) of at most ``max_examples`` texts.
 
-    Which ones is decided by a hash of the id, and only their statistics reach the driver. A label
+    Which ones is decided by a hash of the id, and only their statistics are collected. A label
     with a null or without a document is ignored, and several for one id are averaged. Without any,
     the model scores every text 0.5.
     """

@@ -21,9 +21,9 @@ TOLERANCE = 0.001
 # A shard is sorted in parts of about this size, so that a few large shards still use every core.
 PART_BYTES = 256 * 2**20
 PART_TOLERANCE = 0.1
-# These bound the splitters and the histogram that the driver holds.
+# These bound the splitters and the histogram, which are collected.
 MAX_PARTS = 2**19
-PROBES_PER_ROUND = 2**20
+PROBES_PER_PASS = 2**20
 MAX_PROBES_PER_SPLITTER = 64
 _ID_BITS = 20
 
@@ -106,7 +106,7 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 def find_splitters(weights: DataFrame, targets: np.ndarray, leeway: np.ndarray) -> Splitters:
     """Find keys below which the ``size`` of ``weights`` is within ``leeway`` of each target.
 
-    Every round counts the rows between the probes. A target that is not yet met gets new probes,
+    Every pass counts the rows between the probes. A target that is not yet met gets new probes,
     evenly spaced between the least and the greatest key of the interval that it falls into.
     """
     keys, rows_below = np.zeros((2, len(targets)), np.int64)
@@ -125,7 +125,7 @@ def find_splitters(weights: DataFrame, targets: np.ndarray, leeway: np.ndarray)
         goes_on = (np.minimum(under, over) > leeway[unmet]) & (least[at] < greatest[at])
         unmet = unmet[goes_on]
         intervals, held = np.unique(at[goes_on], return_counts=True)
-        each = min(max(PROBES_PER_ROUND // max(len(unmet), 1), 2), MAX_PROBES_PER_SPLITTER)
+        each = min(max(PROBES_PER_PASS // max(len(unmet), 1), 2), MAX_PROBES_PER_SPLITTER)
         probes = _spread(least[intervals], greatest[intervals] + 1, held * each)
     return Splitters(np.maximum.accumulate(keys), rows_below)
 

@@ -87,7 +87,7 @@ def array_function(
 
 
 def small_table(spark: SparkSession, rows: list[tuple], names: Sequence[str]) -> DataFrame:
-    """Return rows of integers that were worked out on the driver as a table."""
+    """Return a bounded list of rows of integers as a table."""
     columns = np.array(rows, np.int64).reshape(-1, len(names)).T
     return spark.createDataFrame(pa.table(list(columns), names=list(names)))
 
