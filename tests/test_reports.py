@@ -3,7 +3,9 @@
 import pytest
 
 from pagetide.operators import windows
+from pagetide.operators.periods import between
 from pagetide.plans import reports as plans
+from pagetide.reads.bulk import report_answers
 from pagetide.reports import recent
 from pagetide.reports.jobs import ReportJob
 from pagetide.reports.store import DOMAIN_STATS, REPORT_HOURS, USER_STATS, ReportStore
@@ -136,6 +138,21 @@ def test_the_recent_period_is_six_hours_that_leave_out_the_latest(as_of):
     assert recent.recent_period(as_of) == (at("07 08:00"), at("07 14:00"))
 
 
+def test_a_request_is_given_just_what_the_recent_read_of_its_time_returns(spark, awkward_dir):
+    as_of = at("07 15:37")
+    requests, runs, store = plans._with_requested_reports(spark, awkward_dir)
+    in_that_hour = between(requests, "requested_at", at("07 15:00"), at("07 15:59"))
+    answered = report_answers(in_that_hour, runs, store)
+    answers = dict(answered.select("endpoint", "entries").collect())
+
+    reads = {"created_pages_statistics": recent.domain_stats, "bots_statistics": recent.bot_stats}
+    for endpoint, read in reads.items():
+        listed = [(row[0], *entry) for row in read(store, as_of).collect() for entry in row[2]]
+        assert listed and bag((*entry[:2], entry[-1]) for entry in answers[endpoint]) == bag(listed)
+    users = recent.top_users(store, as_of).select("user_id", "user_name", "created_pages")
+    assert bag(entry[2:] for entry in answers["top_users_statistics"]) == bag(users)
+
+
 def test_recent_reads_pick_their_reports_from_a_full_store(spark, tmp_path):
     reports = Reports(spark, tmp_path)
     for hour in ("07", "08", "11", "13", "14"):
