@@ -21,12 +21,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.components import roots_of, with_root
+from pagetide.llm.count_tree import reaches
 from pagetide.llm.documents import chosen_texts, text_hash, texts_of, with_finding
-from pagetide.llm.linking import cut_into_cells, exact_threshold, link_cells, with_shingles
+from pagetide.llm.linking import cut_into_cells, exact_threshold, link_cells
+from pagetide.llm.routing import links_across_labels, with_foreign_shingles, with_rank
 from pagetide.llm.tallies import shared_token_counts
 from pagetide.llm.tasks import as_lists, map_batches, text_slices
 from pagetide.llm.words import Words, bounds_of, group_sums, min_hashes, mix
@@ -95,8 +97,8 @@ def jaccard_pairs(
     """
     exact = exact_threshold(threshold)
     members, sets = _candidate_sets(docs, exact, shingle_words)
-    alone = sets.withColumns({"label": F.col("node"), "rank": F.col("node")})
-    pairs = _links_across_labels(alone, exact, shingle_words, every_link=True).where("a < b")
+    alone = sets.selectExpr("*", "node AS label", "node AS rank", "homes[0] AS block")
+    pairs = links_across_labels(alone, exact, shingle_words, every_link=True).where("a < b")
     return pairs, members.select("doc_id", F.col("node").alias("representative"))
 
 
@@ -106,17 +108,12 @@ def _components(docs: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     at_home = link_cells(sets, homes.withColumn("label", F.col("node")), threshold, width)
     roots = roots_of(at_home.select("a", "b").union(_id_links(members)))
 
-    undecided = _undecided(sets, roots, threshold, width)
-    merged = roots_of(_links_across_labels(undecided, threshold, width))
+    labelled = with_root(sets.withColumn("block", F.col("homes")[0]), roots, "node", "label")
+    undecided = checkpoint(with_foreign_shingles(labelled, threshold, width))
+    merged = roots_of(links_across_labels(with_rank(undecided), threshold, width))
     return with_root(with_root(members, roots, "node", "label"), merged, "label", "component_id")
 
 
-def _least_overlap(threshold: Fraction) -> Column:
-    """Return how many shingles a set of ``size`` has in common with any partner."""
-    top, bottom = threshold.as_integer_ratio()
-    return F.expr(f"(size * {top} + {bottom - 1}) DIV {bottom}")
-
-
 def _candidate_sets(
     docs: DataFrame, threshold: Fraction, width: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -174,11 +171,11 @@ def _candidate_sets(
 
     identified = texts.where("doc_id IS NOT NULL")
     shared = shared_token_counts(identified, looked_up, found["looked_up"] or 0)
-    unique = F.col("looked_up") - F.coalesce("shared", F.lit(0))
+    not_unique = F.col("size") - F.col("looked_up") + F.coalesce("shared", F.lit(0))
     candidates = (
         members.where(takes_part & (F.col("node") == F.col("doc_id")))
         .join(shared, F.col("doc_id") == F.col("owner"), "left")
-        .where(F.col("size") - unique >= _least_overlap(threshold))
+        .where(reaches(threshold, not_unique, F.col("size"), not_unique))
         .groupBy("doc_id", "text_hash", "size", "homes")
         .agg(F.count("*").alias("rows"))
     )
@@ -193,72 +190,3 @@ def _id_links(members: DataFrame) -> DataFrame:
         .where("b < last")
     )
     return lookup_join(members, ambiguous, ["doc_id"]).select(F.col("node").alias("a"), "b")
-
-
-def _undecided(sets: DataFrame, roots: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """Return the sets whose component has enough shingles in common with other components.
-
-    ``label`` is the component, and ``rank`` orders components roughly by size.
-    """
-
-    def holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in text_slices(batches):
-            shingles, bounds = Words.of(batch["text"]).shingle_sets(width)
-            yield shingles, np.repeat(batch["label"].to_numpy(), np.diff(bounds)), 0
-
-    labelled = with_root(sets, roots, "node", "label")
-    shingle_count = sets.agg(F.sum("size")).first()[0] or 0
-    shared = shared_token_counts(labelled.select("label", "text"), holdings, shingle_count)
-    sizes = roots.groupBy(F.col("root").alias("owner")).count()
-    magnitude = F.floor(F.log2(F.coalesce("count", F.lit(0)) + 1))
-    rank = F.shiftleft(magnitude, 56) + F.shiftrightunsigned(F.xxhash64("owner"), 8)
-    components = shared.join(sizes, "owner", "left").select(
-        F.col("owner").alias("label"), "shared", rank.alias("rank")
-    )
-    joined = lookup_join(labelled, components, ["label"])
-    return checkpoint(joined.where(F.col("shared") >= _least_overlap(threshold)))
-
-
-def _links_across_labels(
-    sets: DataFrame, threshold: Fraction, width: int, every_link: bool = False
-) -> DataFrame:
-    """Find the links between sets of different labels, missing none that would connect two.
-
-    A set looks only for partners of a higher ``rank``, so the members of the largest group stay
-    where they are. A partner has at least ``_least_overlap`` of its shingles. It therefore has one
-    of those that remain when one fewer than that many, the most widespread, are set aside.
-    """
-    homes = sets.select("node", "label", "size", "text_hash", F.col("homes")[0].alias("block"))
-    members = checkpoint(cut_into_cells(homes, keep_lone=True))
-    own = ["node", "text_hash"]
-    numbers = [*own, "label", "rank", "size", "cell"]
-    shingled = map_batches(
-        lookup_join(sets, members.select(*own, "cell"), own).select(*numbers, "text"),
-        lambda batches: (with_shingles(batch, width) for batch in text_slices(batches)),
-        ", ".join([*(f"{name} long" for name in numbers), "shingles array<long>"]),
-    )
-    postings = shingled.select(*numbers, F.explode("shingles").alias("shingle"))
-    listings = checkpoint(
-        postings.groupBy("shingle", "cell").agg(
-            F.min("rank").alias("low"), F.max("rank").alias("top")
-        )
-    )
-    contested = (
-        listings.groupBy("shingle")
-        .agg(F.min("low").alias("low"), F.max("top").alias("top"), F.count("*").alias("cells"))
-        .where("low < top")
-        .drop("low")
-    )
-    widespread_first = Window.partitionBy(*own).orderBy(F.desc("cells"), "shingle")
-    visitors = (
-        lookup_join(postings.drop("cell"), contested, ["shingle"])
-        .where("top > rank")
-        .withColumn("place", F.row_number().over(widespread_first))
-        .where(F.col("place") >= _least_overlap(threshold))
-        .select("node", "label", "rank", "shingle")
-        .join(listings, "shingle")
-        .where("top > rank")
-        .select("cell", "node", "label")
-        .distinct()
-    )
-    return link_cells(sets, members, threshold, width, checkpoint(visitors), every_link)

@@ -13,7 +13,7 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.count_tree import CountTree, reaches
@@ -27,6 +27,7 @@ CELL_SETS = 256
 CELL_SHINGLES = 2**20
 CELL_VISITORS = 256
 LINKS_PER_BATCH = 10_000
+LINK = "a long, b long, jaccard double"
 
 
 def exact_threshold(threshold: float) -> Fraction:
@@ -56,12 +57,8 @@ def cut_into_cells(memberships: DataFrame, keep_lone: bool = False) -> DataFrame
             .agg(F.min("block").alias("block"))
         )
     placed = lookup_join(memberships, blocks.select("block", "slices"), ["block"])
-    return placed.withColumn("cell", cell_of(F.pmod(F.xxhash64("block", "node"), "slices")))
-
-
-def cell_of(slice_number: Column) -> Column:
-    """Return the cell that is a certain slice of ``block``."""
-    return F.xxhash64("block", slice_number.cast("long"))
+    own_slice = F.pmod(F.xxhash64("block", "node"), "slices")
+    return placed.withColumn("cell", F.xxhash64("block", own_slice))
 
 
 def link_cells(
@@ -105,7 +102,7 @@ def link_cells(
     filled = lookup_join(texts.select("node", "text"), placed, ["node"])
     gathered = filled.repartition(shuffle_partitions(texts.sparkSession), "cell")
     in_order = gathered.sortWithinPartitions("cell", "visits", "node")
-    return map_batches(in_order, in_batches, "a long, b long, jaccard double")
+    return map_batches(in_order, in_batches, LINK)
 
 
 def with_shingles(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:

@@ -32,7 +32,8 @@ from pagetide.llm.documents import (
     texts_of,
     with_finding,
 )
-from pagetide.llm.linking import cell_of, cut_into_cells, exact_threshold, link_cells
+from pagetide.llm.linking import cut_into_cells, exact_threshold, link_cells
+from pagetide.llm.routing import links_across_labels, with_rank
 from pagetide.llm.tallies import records, settle_by_token, shared_token_counts, token_runs
 from pagetide.llm.tasks import array_function, map_batches, slice_bounds, text_slices
 from pagetide.llm.words import Words, bounds_of, min_hashes, mix
@@ -236,8 +237,8 @@ def _repeated_paragraphs(suspects: DataFrame, banding: Banding) -> DataFrame:
 def _cluster(paragraphs: DataFrame, banding: Banding) -> DataFrame:
     """Return the components (``node``, ``root``) of texts that collide and are verified as similar.
 
-    A bucket too large for one cell is first linked cell by cell. If that leaves it in several
-    components, all but its largest then visit each of its cells, so no collision goes unexamined.
+    A bucket too large for one cell is first linked cell by cell. Whichever of its members that
+    leaves apart are then decided exactly, so no collision goes unexamined.
     """
     similarity = exact_threshold(banding.threshold), banding.shingle_words
 
@@ -251,29 +252,16 @@ def _cluster(paragraphs: DataFrame, banding: Banding) -> DataFrame:
                 "size": np.repeat(np.diff(bounds), bands.shape[1]),
             }
 
-    buckets = map_batches(paragraphs, band, "block long, node long, size int")
+    buckets = map_batches(paragraphs, band, "block long, node long, size long")
     members, found = checkpoint_and_measure(cut_into_cells(buckets), slices=F.max("slices"))
     within_cells = link_cells(paragraphs, members.withColumn("label", F.col("node")), *similarity)
     roots = roots_of(within_cells)
     if (found["slices"] or 1) == 1:
         return roots
 
-    divided = with_root(members.where("slices > 1"), roots, "node", "label")
-    largest = (
-        divided.groupBy("block", "label")
-        .count()
-        .groupBy("block")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-    )
-    visitors, found = checkpoint_and_measure(
-        lookup_join(divided, largest, ["block"])
-        .where("label != largest")
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .select(cell_of(F.col("slice")).alias("cell"), "node", "label")
-    )
-    if not found["count"]:
-        return roots
-    merged = roots_of(link_cells(paragraphs, divided, *similarity, visitors))
+    divided = members.where("slices > 1").groupBy("node", "size").agg(F.min("block").alias("block"))
+    sets = checkpoint(with_root(divided, roots, "node", "label").join(paragraphs, "node"))
+    merged = roots_of(links_across_labels(with_rank(sets), *similarity))
     return with_root(roots, merged, "root", "root").select("node", "root").union(merged)
 
 
