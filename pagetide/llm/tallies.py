@@ -7,6 +7,7 @@ sends the rest as one packed value per range of hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -14,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.tasks import chunks_of, map_batches, sorted_groups
+from pagetide.llm.tasks import chunks_of, dealt_in_turn, map_batches, sorted_groups
 from pagetide.session import shuffle_partitions
 
 # The entries that a task sorts at once, before the shuffle and after it.
 CHUNK_ENTRIES = 2**20
-BUCKETS_PER_PARTITION = 2
 MIN_BUCKETS = 64
 
 _COMPARED_BITS = np.uint64(2**64 - 2**16)
@@ -58,7 +58,8 @@ def settle_by_token(
     meet the entries of other tasks, and its ``finding`` records, whose fields are integers.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    buckets = max(MIN_BUCKETS, BUCKETS_PER_PARTITION * tasks, -(-entry_count // CHUNK_ENTRIES))
+    per_task = math.ceil(max(MIN_BUCKETS, entry_count / CHUNK_ENTRIES) / tasks)
+    buckets = per_task * tasks
 
     def settled(arrays: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         entries = np.concatenate(arrays)
@@ -91,7 +92,7 @@ def settle_by_token(
             yield {name: found[name].astype(np.int64) for name in finding.names}
 
     sent = map_batches(rows, send, "bucket long, entries binary, found binary")
-    gathered = sent.repartition(tasks, "bucket").sortWithinPartitions("bucket")
+    gathered = dealt_in_turn(sent, "bucket")
     return map_batches(gathered, receive, ", ".join(f"{name} long" for name in finding.names))
 
 

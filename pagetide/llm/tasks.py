@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from pagetide.session import new_folder
+from pagetide.session import new_folder, shuffle_partitions
 
 # Text is handled in slices of this size, which keeps the arrays made from it in the CPU's cache.
 SLICE_BYTES = 2**20
@@ -86,6 +86,16 @@ def array_function(
     return F.arrow_udf(run, result_type)
 
 
+def dealt_in_turn(rows: DataFrame, number: str, *then_by: str) -> DataFrame:
+    """Gather rows by an integer column, sorted by it and ``then_by`` within each partition.
+
+    Consecutive numbers go to consecutive partitions. Hashing would give some several, others none.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    gathered = rows.repartitionById(tasks, F.pmod(number, F.lit(tasks)).cast("int"))
+    return gathered.sortWithinPartitions(number, *then_by)
+
+
 def small_table(spark: SparkSession, rows: list[tuple], names: Sequence[str]) -> DataFrame:
     """Return a bounded list of rows of integers as a table."""
     columns = np.array(rows, np.int64).reshape(-1, len(names)).T
