@@ -24,7 +24,7 @@ WITH dated AS (
     ) AS dated_at
     FROM user_table own
 )
-SELECT
+SELECT DISTINCT
     table_name, domain, user_id, user_text, page_id, rev_timestamp, page_title, user_is_bot,
     dated_at, if(dated_at < TIMESTAMP '2025-03-06', 'cold', 'store') AS held_in
 FROM dated

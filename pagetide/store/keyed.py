@@ -62,9 +62,9 @@ class KeyedTable:
         return self
 
     def load(self, rows: DataFrame) -> None:
-        """Start the table from ``rows``, one per key, unless it has a snapshot already."""
+        """Start the table from ``rows``, keeping one per key, unless it has a snapshot already."""
         if self._snapshots.latest() is None:
-            self._save(self._storable(rows, with_seq=False), reach=0)
+            self._save(self._oldest_versions(rows), reach=0, has_versions=True)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, all that the table holds."""
@@ -88,8 +88,7 @@ class KeyedTable:
         if state.pending:
             versions = versions.unionByName(self._logged(state.pending))
         if start_from is not None and state.reach is None:
-            oldest = self._storable(start_from, with_seq=False).withColumn("write", F.lit(0))
-            versions = versions.unionByName(oldest)
+            versions = versions.unionByName(self._oldest_versions(start_from))
         snapshot = self._fold_in(versions, state, state.end)
 
         columns = [*self.spec.key, *self.spec.values, "outcome"]
@@ -201,6 +200,9 @@ class KeyedTable:
         kept = rows.where(filled(*self.spec.key)).select(*self.spec.schema.names, seq.alias("seq"))
         return kept.withColumns(derived_columns(self.spec))
 
+    def _oldest_versions(self, rows: DataFrame) -> DataFrame:
+        return self._storable(rows, with_seq=False).withColumn("write", F.lit(0))
+
     def _stored(self, folders: Iterable[str]) -> DataFrame:
         """Return rows of the snapshot, as versions whose ``write`` is 0."""
         rows = self._snapshots.read_folders(list(folders))

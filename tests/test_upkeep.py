@@ -167,3 +167,10 @@ def test_a_scratch_folder_discards_nothing_outside_itself(spark, tmp_path):
     for path in (str(tmp_path), f"{scratch.location}/../other"):
         with pytest.raises(ValueError, match="not made by this run"):
             scratch.discard(path)
+
+
+def test_a_repeated_row_is_loaded_once(spark, tmp_path):
+    pages = [("a.example", 1), ("a.example", 1), ("b.example", 1)]
+    store = ServingStore(spark, str(tmp_path)).create()
+    store.load({"domain_table": spark.createDataFrame(pages, "domain string, page_id long")})
+    assert bag(store.read("domain_table")) == bag(pages[1:])
