@@ -28,7 +28,7 @@ from pagetide.operators.joins import lookup_join
 from pagetide.operators.ranking import top_per_group
 from pagetide.session import checkpoint_and_measure, shuffle_partitions
 
-QUERIES_PER_PRODUCT = 256
+SCORES_PER_PRODUCT = 2**22
 _TIE_BITS = 63 - AXES * BITS_PER_AXIS
 
 
@@ -41,6 +41,8 @@ class CurveSearch:
     # A range has about this many vectors, and a curve at least so many ranges if it can fill them.
     range_rows: int = 4096
     min_ranges: int = 32
+    # A task holds about this many bytes of vectors at most. No result depends on it.
+    tile_bytes: int = 2**26
     # Vectors that scale the grids, keys that place the ranges, and queries that size the windows.
     sampled_vectors: int = 2048
     sampled_keys: int = 2**20
@@ -66,6 +68,31 @@ class _Index:
         return np.column_stack([np.searchsorted(cuts, keys, side="right") for cuts, keys in pairs])
 
 
+@dataclass(frozen=True)
+class _Tiling:
+    """How the ranges of a curve are grouped into tiles, each of which fits a task.
+
+    A tile has ``span`` consecutive ranges, or one of the ``slices`` of a range that is too large.
+    """
+
+    ranges: int
+    span: int
+    slices: int
+
+    @classmethod
+    def fit(cls, index: _Index, rows: int, tile_bytes: int, tasks: int) -> _Tiling:
+        """Make tiles as large as memory allows, but leave one for each of the ``tasks``."""
+        curves, ranges = len(index.borders), index.borders.shape[1] + 1
+        room = max(1, tile_bytes // (8 * index.dimensions))
+        span = max(1, min(room * ranges // rows, curves * ranges // tasks))
+        return cls(ranges, span, slices=-(-rows // (room * ranges)))
+
+    def first_tile(self, places: np.ndarray) -> np.ndarray:
+        """Return the tile, or the first slice, of range numbers with a column for each curve."""
+        origins = np.arange(places.shape[1]) * -(-self.ranges // self.span)
+        return (origins + places.clip(0, self.ranges - 1) // self.span) * self.slices
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 20, search: CurveSearch = CurveSearch()
 ) -> DataFrame:
@@ -92,8 +119,9 @@ def nearest_neighbours(
     index = vectors.sparkSession.sparkContext.broadcast(_fit_index(points, found, k + 1, search))
     trial = bounded_sample(questions, F.col("hash"), search.sampled_queries, asked["count"])
     reach = _least_reach(points, trial, index, k + 1, search.recall)
-    slices = -(-found["count"] // (search.range_rows * (index.value.borders.shape[1] + 1)))
-    answers = _best_of(_search_windows(points, questions, index, reach, slices, k + 1), k + 1)
+    tasks = shuffle_partitions(vectors.sparkSession)
+    tiling = _Tiling.fit(index.value, found["count"], search.tile_bytes, tasks)
+    answers = _best_of(_search_windows(points, questions, index, reach, tiling, k + 1), k + 1)
 
     lists = answers.groupBy("hash").agg(F.collect_set(F.struct("ids", "score")).alias("found"))
     candidates = (
@@ -171,46 +199,53 @@ def _least_reach(
 
 
 def _search_windows(
-    points: DataFrame, questions: DataFrame, index: Broadcast, reach: int, slices: int, k: int
+    points: DataFrame, questions: DataFrame, index: Broadcast, reach: int, tiling: _Tiling, k: int
 ) -> DataFrame:
-    """Return the ``k`` best points of each tile for every query that visits it.
+    """Return each query's ``k`` best points in every tile that its windows reach into.
 
-    A tile is one of the ``slices`` of a range. Its points are held, and its queries are streamed.
+    A tile's points are held and its queries are streamed. A query travels once to a tile, however
+    many of the ranges there lie in its window, and is scored against those ranges only.
     """
-    curves, per_curve = len(index.value.borders), index.value.borders.shape[1] + 1
-    origins = np.arange(curves) * per_curve
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            if are_queries := "ids" not in batch.schema.names:
-                homes = index.value.ranges_of(batch, are_queries)
-                firsts = (origins + np.maximum(homes - reach, 0)) * slices
-                ends = (origins + np.minimum(homes + reach + 1, per_curve)) * slices
+            are_queries = "ids" not in batch.schema.names
+            homes = index.value.ranges_of(batch, are_queries)
+            if are_queries:
+                firsts = tiling.first_tile(homes - reach)
+                lasts = tiling.first_tile(homes + reach) + tiling.slices - 1
             else:
-                own_slice = (batch["hash"].to_numpy() >> _TIE_BITS) % slices
-                firsts = (origins + index.value.ranges_of(batch)) * slices + own_slice[:, None]
-                ends = firsts + 1
-            rows = batch.take(np.repeat(np.arange(len(batch)), curves))
+                own_slice = (batch["hash"].to_numpy() >> _TIE_BITS) % tiling.slices
+                firsts = lasts = tiling.first_tile(homes) + own_slice[:, None]
+            rows = batch.take(np.repeat(np.arange(len(batch)), homes.shape[1]))
             yield {
                 "first": firsts.ravel(),
-                "last": ends.ravel() - 1,
+                "last": lasts.ravel(),
+                "home": homes.ravel(),
                 "hash": rows["hash"],
                 "embedding": rows["embedding"],
                 "ids": pa.nulls(len(rows)) if are_queries else rows["ids"],
             }
 
+    def score_tile(rows: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        sides = sorted_groups(rows, "is_query")
+        lacks_points, parts = next(sides)
+        if lacks_points:
+            return
+        held = pa.concat_batches(list(parts))
+        scorer, places = _Scorer(held, index.value.dimensions), held["home"].to_numpy()
+        for home, visitors in sorted_groups((part for _, side in sides for part in side), "home"):
+            start, end = np.searchsorted(places, [home - reach, home + reach + 1])
+            for queries in visitors if start < end else ():
+                yield from (match for _, _, match in scorer.best(queries, k, start, end))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for _, rows in sorted_groups(batches, "tile"):
-            scorer = None
-            for are_queries, parts in sorted_groups(rows, "is_query"):
-                if not are_queries:
-                    scorer = _Scorer(pa.concat_batches(list(parts)), index.value.dimensions)
-                elif scorer is not None:
-                    yield from (match for part in parts for _, _, match in scorer.best(part, k))
+            yield from score_tile(rows)
 
     def dealt(rows: DataFrame) -> DataFrame:
         vector = rows.schema["embedding"].dataType.simpleString()
-        schema = f"first long, last long, hash long, embedding {vector}, ids array<long>"
+        schema = f"first long, last long, home long, hash long, embedding {vector}, ids array<long>"
         return map_batches(rows, deal, schema)
 
     tiles = (
@@ -219,7 +254,7 @@ def _search_windows(
         .withColumns({"tile": F.explode(F.sequence("first", "last")), "is_query": F.isnull("ids")})
         .drop("first", "last")
         .repartitionByRange(shuffle_partitions(points.sparkSession), "tile")
-        .sortWithinPartitions("tile", "is_query")
+        .sortWithinPartitions("tile", "is_query", "home")
     )
     return map_batches(tiles, score, "hash long, ids array<long>, score double")
 
@@ -247,20 +282,24 @@ class _Scorer:
         self._columns = _matrix(points["embedding"], dimensions).T.copy()
         self._radius = np.linalg.norm(self._columns, axis=0).max()
 
-    def best(self, queries: pa.RecordBatch, k: int) -> Iterator[tuple]:
-        """Yield the ``k`` best points of each query: both row numbers, and the result columns.
+    def best(
+        self, queries: pa.RecordBatch, k: int, first: int = 0, end: int | None = None
+    ) -> Iterator[tuple]:
+        """Yield each query's ``k`` best points of ``first:end``: both row numbers, and the result.
 
         A matrix product picks them. Its rounding depends on the shape of the matrices, so their
         scores are then summed again in the order of the components, which is the same in any tile.
         """
-        dimensions, size = self._columns.shape
-        for start in range(0, len(queries), QUERIES_PER_PRODUCT):
-            asked = _matrix(queries["embedding"][start : start + QUERIES_PER_PRODUCT], dimensions)
-            rough = asked @ self._columns
+        window = self._columns[:, first:end]
+        dimensions, size = window.shape
+        step = max(1, SCORES_PER_PRODUCT // size)
+        for start in range(0, len(queries), step):
+            asked = _matrix(queries["embedding"][start : start + step], dimensions)
+            rough = asked @ window
             rounding = 1e-12 * self._radius * np.linalg.norm(asked, axis=1)
             cutoffs = np.partition(rough, -min(k, size), axis=1)[:, -min(k, size)] - rounding
             query, point = np.nonzero(rough >= cutoffs[:, None])
-            scores = np.zeros(len(query))
+            point, scores = first + point, np.zeros(len(query))
             for ours, theirs in zip(asked.T, self._columns, strict=True):
                 scores += ours[query] * theirs[point]
             order = np.lexsort((self._lowest_ids[point], -scores, query))

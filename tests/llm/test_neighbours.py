@@ -71,10 +71,19 @@ def test_unequal_lengths_a_crowd_of_copies_and_sliced_ranges_keep_the_recall(spa
     dice = np.random.default_rng(1)
     vectors = dice.normal(size=(4000, 16)) * dice.lognormal(sigma=0.4, size=(4000, 1))
     vectors[::3] = 2 * vectors[0]
-    found = search_every_twentieth(spark, vectors, range_rows=50, sampled_keys=600)
+    found = search_every_twentieth(spark, vectors, range_rows=50, sampled_keys=600, tile_bytes=6400)
     assert recall_of(found, vectors) >= 0.9
 
 
+def test_the_size_of_the_tiles_changes_no_answer(spark):
+    vectors = np.random.default_rng(2).normal(size=(2000, 16))
+    sliced, few_ranges, many_ranges = (
+        bag(search_every_twentieth(spark, vectors, tile_bytes=rows * 16 * 8))
+        for rows in (25, 200, 10**6)
+    )
+    assert sliced == few_ranges == many_ranges
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     nan, infinite = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [infinite, 1.0]]
