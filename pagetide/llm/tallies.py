@@ -2,16 +2,21 @@
 
 As Spark rows, such hashes would take several times the corpus in shuffle space. Here each task
 first settles what it can see for itself, which leaves one entry per hash however common it is, and
-sends the rest as one packed value per range of hashes.
+sends the rest as one packed parcel per bucket, a range of hashes that fits a task.
+
+A large corpus has so many buckets that a parcel would hold a single entry. Its entries therefore
+travel in hops: first to any bucket of the right wide range, and from there, repacked, to their own.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +26,13 @@ from pagetide.session import shuffle_partitions
 # The entries that a task sorts at once, before the shuffle and after it.
 CHUNK_ENTRIES = 2**20
 MIN_BUCKETS = 64
+# The most parcels that are made of one chunk. Two hops then serve 2**44 entries.
+FAN_OUT = 2**12
 
 _COMPARED_BITS = np.uint64(2**64 - 2**16)
 _HOLDING = np.dtype([("token", "<u8"), ("owner", "<i8"), ("place", "u1"), ("is_shared", "?")])
 _CREDIT = np.dtype([("owner", "<i8"), ("shared", "<i8"), ("places", "<i8")])
+_PARCEL = "bucket long, entries binary, found binary"
 
 Extract = Callable[[Iterator[pa.RecordBatch]], Iterable]
 
@@ -60,40 +68,48 @@ def settle_by_token(
     tasks = shuffle_partitions(rows.sparkSession)
     per_task = math.ceil(max(MIN_BUCKETS, entry_count / CHUNK_ENTRIES) / tasks)
     buckets = per_task * tasks
+    # Over how many buckets the entries of a parcel may range, hop by hop.
+    spans = [1]
+    while spans[0] * FAN_OUT < buckets:
+        spans.insert(0, spans[0] * FAN_OUT)
 
     def settled(arrays: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         entries = np.concatenate(arrays)
         return settle(entries.take(np.argsort(entries["token"])))
 
+    def settled_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, parts in sorted_groups(batches, "bucket"):
+            arrived, findings, waiting = [], [], 0
+            for parcel in (parcel for part in parts for parcel in part.to_pylist()):
+                arrived.append(_unpack(parcel["entries"], entry))
+                findings.append(_unpack(parcel["found"], finding))
+                waiting += len(arrived[-1])
+                if waiting > 2 * CHUNK_ENTRIES:
+                    pending, found = settled(arrived)
+                    arrived, waiting = [pending], 0
+                    findings.append(found)
+            pending, found = settled(arrived)
+            yield pending, np.concatenate([*findings, found])
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for chunk in chunks_of(extract(batches), CHUNK_ENTRIES):
-            pending, found = settled(chunk)
-            bucket_of = pending["token"] // np.uint64(2**64 // buckets + 1)
-            starts, _ = token_runs(bucket_of)
-            yield {
-                "bucket": bucket_of[starts].astype(np.int64),
-                "entries": [_pack(part) for part in np.split(pending, starts[1:])],
-                "found": [_pack(part) for part in np.array_split(found, len(starts))],
-            }
+            yield _parcels(*settled(chunk), buckets, spans[0])
+
+    def forward(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for pending, found in settled_buckets(batches):
+            yield _parcels(pending, found, buckets, span)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for _, parts in sorted_groups(batches, "bucket"):
-            arrived, findings, waiting = [], [], 0
-            for part in parts:
-                for row in part.to_pylist():
-                    arrived.append(_unpack(row["entries"], entry))
-                    findings.append(_unpack(row["found"], finding))
-                    waiting += len(arrived[-1])
-                    if waiting > 2 * CHUNK_ENTRIES:
-                        pending, found = settled(arrived)
-                        arrived, waiting = [pending], 0
-                        findings.append(found)
-            found = np.concatenate([*findings, settled(arrived)[1]])
+        for _, found in settled_buckets(batches):
             yield {name: found[name].astype(np.int64) for name in finding.names}
 
-    sent = map_batches(rows, send, "bucket long, entries binary, found binary")
-    gathered = dealt_in_turn(sent, "bucket")
-    return map_batches(gathered, receive, ", ".join(f"{name} long" for name in finding.names))
+    sent = map_batches(rows, send, _PARCEL)
+    for span in spans[1:]:
+        # Sorted in full, so that a retried task repacks the same parcels in the same way.
+        gathered = dealt_in_turn(sent, "bucket", "entries", "found")
+        sent = map_batches(gathered, partial(forward, span), _PARCEL)
+    schema = ", ".join(f"{name} long" for name in finding.names)
+    return map_batches(dealt_in_turn(sent, "bucket"), receive, schema)
 
 
 def shared_token_counts(rows: DataFrame, extract: Extract, token_count: int) -> DataFrame:
@@ -143,6 +159,22 @@ def _distinct(holdings: np.ndarray) -> np.ndarray:
     return np.delete(holdings, several[order[1:][repeats]])
 
 
+def _parcels(pending: np.ndarray, found: np.ndarray, buckets: int, span: int) -> dict:
+    """Pack sorted entries by ranges of ``span`` buckets, each with a share of what was ``found``.
+
+    A parcel goes to one bucket of its range, drawn by a hash of all the entries.
+    """
+    own_buckets = (pending["token"] // np.uint64(2**64 // buckets + 1)).astype(np.int64)
+    starts, _ = token_runs(own_buckets // span)
+    firsts = own_buckets[starts] // span * span
+    draw = xxhash.xxh3_64_intdigest(pending.view(np.uint8)) >> 1
+    return {
+        "bucket": firsts + draw % np.minimum(span, buckets - firsts),
+        "entries": [_pack(part) for part in np.split(pending, starts[1:])],
+        "found": [_pack(part) for part in np.array_split(found, len(starts))],
+    }
+
+
 def _pack(entries: np.ndarray) -> bytes:
     """Lay out the first bytes of all records, then the second ones, which compresses far better."""
     return entries.view(np.uint8).reshape(-1, entries.itemsize).T.tobytes()
