@@ -131,7 +131,10 @@ def _split_items(benchmark: DataFrame, min_match: int) -> tuple[DataFrame, int]:
 
 
 def _seed_hits(texts: DataFrame, seed_filter: BloomFilter, min_match: int) -> DataFrame:
-    """Return the distinct seeds of each document that pass the filter."""
+    """Return the distinct seeds of each document that pass the filter.
+
+    ``seeded`` counts the document's words in any such seed, which no tiling can exceed.
+    """
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in text_slices(batches):
@@ -142,14 +145,16 @@ def _seed_hits(texts: DataFrame, seed_filter: BloomFilter, min_match: int) -> Da
             per_text = bounds_of(group_sums(passes, bounds_of(counts)))
             hits, bounds = distinct_per_group(seeds[passes], per_text)
             rows = np.repeat(np.arange(len(batch)), np.diff(bounds))
+            to_next = np.diff(starts[passes], append=len(words.hashes))
             yield {
                 "doc_id": batch["doc_id"].take(rows),
                 "text_hash": batch["text_hash"].take(rows),
                 "seed": hits.view(np.int64),
+                "seeded": group_sums(np.minimum(to_next, min_match), per_text)[rows],
             }
 
     keyed = texts.withColumn("text_hash", text_hash())
-    return map_batches(keyed, probe, "doc_id long, text_hash long, seed long")
+    return map_batches(keyed, probe, "doc_id long, text_hash long, seed long, seeded long")
 
 
 def _promising_pairs(
@@ -159,6 +164,7 @@ def _promising_pairs(
 
     Template seeds would pair many documents with many items. Where they cannot cover enough of an
     item by themselves, they stay out of the join and every document is credited with their words.
+    Where they can, a document with a mere phrase of the template has too few seeded words to pair.
     """
     seeds = items.select(
         "item", F.size("words").alias("size"), F.posexplode("seeds").alias("start", "seed")
@@ -184,6 +190,7 @@ def _promising_pairs(
     )
     return (
         lookup_join(hits, joinable, ["seed"])
+        .where(F.col("seeded") / F.col("size") >= min_coverage)
         .withColumn("word", touched)
         .groupBy("doc_id", "text_hash", "item", "size", "credit")
         .agg(F.size(F.collect_set("word")).alias("touched"))

@@ -117,3 +117,21 @@ def test_odd_rows_go_only_if_their_own_text_leaks(spark):
 @pytest.mark.parametrize(("docs", "bench"), [([], [prose(1, 9)]), ([prose(1, 9)], [])])
 def test_an_empty_table_gives_no_match(spark, docs, bench):
     assert benchmark_matches(documents(spark, docs), items(spark, bench)).collect() == []
+
+
+def test_a_phrase_of_a_long_template_pairs_a_document_with_no_item(spark, monkeypatch):
+    paired, pair = [], decontamination._promising_pairs
+
+    def watched(*arguments):
+        paired.append(pair(*arguments))
+        return paired[-1]
+
+    monkeypatch.setattr(decontamination, "_promising_pairs", watched)
+    template = prose(0, 19).split()
+    bench = [" ".join([*template, prose(n, 21)]) for n in range(1, 31)]
+    # This one runs on into an item's own words, so with the template's credit it would be enough.
+    straddling = " ".join(bench[0].split()[16:22])
+    docs = [" ".join(template[:6]), straddling, bench[7]]
+    found = benchmark_matches(documents(spark, docs), items(spark, bench))
+    assert bag(found.select("doc_id", "item_id")) == bag([(2, 7)])
+    assert [row.doc_id for row in paired[0].collect()] == [2]
