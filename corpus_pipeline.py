@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pagetide.llm.credentials import MARKER, redact_secrets
 from pagetide.llm.decontamination import drop_contaminated
 from pagetide.llm.jaccard import drop_near_duplicates
-from pagetide.llm.packing import place_pieces
-from pagetide.llm.plans import checksummed_pieces, quality_model, read_corpus_table
+from pagetide.llm.plans import checksummed_packing, quality_model, read_corpus_table
 from pagetide.llm.quality import drop_low_quality
 from pagetide.session import build_session, spill
 
@@ -45,7 +44,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return the pieces of all documents, each with its tokens and its place in a sequence."""
-    return place_pieces(checksummed_pieces(docs))
+    return checksummed_packing(docs, "token_ids")
 
 
 STAGES = [

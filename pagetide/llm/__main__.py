@@ -60,8 +60,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = packing.CAPACITY) -> DataFrame:
     """Tokenize documents and pack them into padded sequences."""
-    placed = packing.place_pieces(packing.cut_pieces(docs, tokenizer, capacity), capacity)
-    return packing.assemble_sequences(placed, capacity)
+    return packing.assemble_sequences(packing.pack_documents(docs, tokenizer, capacity), capacity)
 
 
 def shard(docs: DataFrame, output: str, shards: int = 16) -> None:

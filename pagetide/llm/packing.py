@@ -1,6 +1,6 @@
 """Packing tokenized documents into training sequences of a fixed length, by minimum bin slack.
 
-    sequences = assemble_sequences(place_pieces(cut_pieces(docs, tokenizer_file)))
+    sequences = assemble_sequences(pack_documents(docs, tokenizer_file))
 
 The packing is planned on the histogram of piece lengths, which has at most ``capacity`` entries
 whatever the size of the corpus. The pieces then find their places in one shuffle.
@@ -9,7 +9,8 @@ whatever the size of the corpus. The pieces then find their places in one shuffl
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.llm.documents import spare_name, texts_of
-from pagetide.llm.slack import Pattern, minimum_slack_patterns
+from pagetide.llm.slack import Pattern, minimum_slack_patterns, patterns_with_cuts
 from pagetide.llm.tasks import map_batches, small_table, text_slices
 from pagetide.llm.tokens import TOKEN, encoder_for
 from pagetide.llm.words import bounds_of, ranges
@@ -27,10 +28,38 @@ from pagetide.session import shuffle_partitions, spill
 CAPACITY = 2048
 END_ID = 1
 PAD_ID = 0
+MAX_PADDING = 0.01
 # The pieces of a common length are numbered in stripes, each a small part of a partition.
 STRIPES_PER_PARTITION = 8
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = CAPACITY,
+    max_padding: float = MAX_PADDING,
+    end_id: int = END_ID,
+    payload: Sequence[Column | str] = ("doc_tokens", "token_ids"),
+) -> DataFrame:
+    """Return the pieces of all documents, each with its ``sequence_id`` and ``offset``.
+
+    Rows are treated as in ``cut_pieces`` and placed as in ``place_pieces``; an empty table gives no
+    piece. Documents stay whole where they fit, unless padding would then exceed ``max_padding``, as
+    when many fill just over half a sequence. In that case those of the awkward lengths are cut,
+    which takes a second scan of the texts.
+
+    ``payload`` is what a piece carries besides ``doc_id``, ``start`` and ``length``: columns of
+    ``cut_pieces``, or expressions of them. Only that is stored and shuffled.
+    """
+    pieces = cut_pieces(docs, tokenizer_file, capacity, end_id)
+    columns = "doc_id", "start", "length", *payload
+    stored = spill(pieces.select(*columns))
+    patterns, cuts = patterns_with_cuts(_histogram(stored), capacity, max_padding)
+    if cuts:
+        stored = spill(_cut_further(pieces, cuts).select(*columns))
+    return _place(stored, patterns)
+
+
 def cut_pieces(
     docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID
 ) -> DataFrame:
@@ -71,23 +100,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Sequences are numbered from 0 and filled from offset 0 without a gap. Those with the longest
     pieces come first, so shuffle them before training. Further columns pass through.
     """
-    spark = pieces.sparkSession
-    pieces = spill(pieces)
-    histogram = dict(pieces.groupBy("length").count().collect())
-    patterns = minimum_slack_patterns(histogram, capacity)
-    rank, slot = spare_name(pieces, "rank"), spare_name(pieces, "slot")
-    names = "length", "first_rank", "end_rank", "first_sequence", "per_sequence", "offset"
-    slots = small_table(spark, list(_slots(patterns)), names).select(F.struct("*").alias(slot))
-
-    held, past_first = F.col(slot), F.col(rank) - F.col(slot).first_rank
-    fits = (F.col("length") == held["length"]) & (past_first >= 0) & (F.col(rank) < held.end_rank)
-    repeat = F.call_function("div", past_first, held.per_sequence)
-    place = {
-        "sequence_id": held.first_sequence + repeat,
-        "offset": held.offset + past_first % held.per_sequence * F.col("length"),
-    }
-    ranked = _rank_within_length(pieces, histogram, rank)
-    return ranked.join(F.broadcast(slots), fits).withColumns(place).drop(rank, slot)
+    stored = spill(pieces)
+    return _place(stored, minimum_slack_patterns(_histogram(stored), capacity))
 
 
 def assemble_sequences(
@@ -114,6 +128,48 @@ def assemble_sequences(
     )
 
 
+def _histogram(pieces: DataFrame) -> dict[int, int]:
+    return dict(pieces.groupBy("length").count().collect())
+
+
+def _cut_further(pieces: DataFrame, cuts: dict[int, list[int]]) -> DataFrame:
+    """Replace each piece whose length is among the ``cuts`` by parts of the listed lengths."""
+    listed = [
+        (length, end - part, part)
+        for length, parts in cuts.items()
+        for part, end in zip(parts, accumulate(parts), strict=True)
+    ]
+    parts = small_table(pieces.sparkSession, listed, ["length", "skipped", "part"])
+    skipped, part = F.coalesce("skipped", F.lit(0)), F.coalesce("part", "length")
+    first_byte, size = ((tokens * TOKEN.itemsize).cast("int") for tokens in (skipped, part))
+    return pieces.join(F.broadcast(parts), "length", "left").withColumns(
+        {
+            "start": F.col("start") + skipped,
+            "length": part,
+            "token_ids": F.substr("token_ids", first_byte + 1, size),
+        }
+    )
+
+
+def _place(pieces: DataFrame, patterns: list[Pattern]) -> DataFrame:
+    """Deal stored pieces to the windows of ``patterns``, which hold just their lengths."""
+    listed = list(_slots(patterns))
+    histogram = {length: end_rank for length, _, end_rank, *_ in listed}
+    rank, slot = spare_name(pieces, "rank"), spare_name(pieces, "slot")
+    names = "length", "first_rank", "end_rank", "first_sequence", "per_sequence", "offset"
+    slots = small_table(pieces.sparkSession, listed, names).select(F.struct("*").alias(slot))
+
+    held, past_first = F.col(slot), F.col(rank) - F.col(slot).first_rank
+    fits = (F.col("length") == held["length"]) & (past_first >= 0) & (F.col(rank) < held.end_rank)
+    repeat = F.call_function("div", past_first, held.per_sequence)
+    place = {
+        "sequence_id": held.first_sequence + repeat,
+        "offset": held.offset + past_first % held.per_sequence * F.col("length"),
+    }
+    ranked = _rank_within_length(pieces, histogram, rank)
+    return ranked.join(F.broadcast(slots), fits).withColumns(place).drop(rank, slot)
+
+
 def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """Deal the ranks of each length to the patterns that hold it, in order."""
     dealt, sequence = Counter(), 0

@@ -12,7 +12,7 @@ from pagetide.llm.credentials import BASE_PATTERNS, find_secrets
 from pagetide.llm.decontamination import benchmark_matches
 from pagetide.llm.jaccard import jaccard_components
 from pagetide.llm.neighbours import nearest_neighbours
-from pagetide.llm.packing import cut_pieces, place_pieces
+from pagetide.llm.packing import pack_documents
 from pagetide.llm.quality import MIN_SCORE, fit_quality_model, quality_score
 from pagetide.llm.sharding import shard_rows, text_size
 from pagetide.llm.substrings import remove_repeats
@@ -53,20 +53,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_matches(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
-def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Cut documents into pieces with an ``ids_crc32``. The tokenizer is in ``TOKENIZER_DIR``."""
+def checksummed_packing(
+    docs: DataFrame, *further: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack documents into pieces with an ``ids_crc32``. The tokenizer is in ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    pieces = cut_pieces(docs, os.path.join(folder, TOKENIZER_NAME))
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "token_ids")
+    payload = F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", *further
+    return pack_documents(docs, os.path.join(folder, TOKENIZER_NAME), payload=payload)
 
 
 def packing_manifest(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Return where each piece of each document lies in sequences of 2048 tokens."""
-    pieces = checksummed_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
-    return place_pieces(pieces.drop("token_ids"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return checksummed_packing(docs, tokenizer_dir=tokenizer_dir)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,39 @@ class Pattern(NamedTuple):
     counts: dict[int, int]
     repeats: int
 
+    @property
+    def filled(self) -> int:
+        """The summed length of the pieces in one window."""
+        return sum(length * count for length, count in self.counts.items())
+
+
+def patterns_with_cuts(
+    histogram: Mapping[int, int], capacity: int, max_padding: float
+) -> tuple[list[Pattern], dict[int, list[int]]]:
+    """Pack by minimum slack, and say into which parts some lengths had to be cut for that.
+
+    Nothing is cut if the padding is at most ``max_padding`` of all windows, besides one window.
+    Otherwise the lengths in badly filled windows give up a head of a half, a quarter and so on of
+    the capacity. Such heads fill windows among themselves, and the short rests go into the gaps.
+    """
+    heads = [capacity >> halvings for halvings in range(capacity.bit_length())]
+    total = sum(length * count for length, count in histogram.items())
+    well_filled = (1 - max_padding) * capacity
+    parts, pieces = {length: [length] for length in histogram}, Counter(histogram)
+    while True:
+        patterns = minimum_slack_patterns(pieces, capacity)
+        loose = {length for one in patterns if one.filled < well_filled for length in one.counts}
+        awkward = loose.difference(heads)
+        if not awkward or (sum(one.repeats for one in patterns) - 1) * well_filled <= total:
+            return patterns, {length: cut for length, cut in parts.items() if len(cut) > 1}
+        for length, cut in parts.items():
+            if (rest := cut[-1]) in awkward:
+                head = next(size for size in heads if size < rest)
+                cut[-1:] = head, rest - head
+                pieces[rest] -= histogram[length]
+                pieces[head] += histogram[length]
+                pieces[rest - head] += histogram[length]
+
 
 def minimum_slack_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Pack ``histogram[length]`` pieces of each length, from 1 to ``capacity``, into windows.

@@ -14,9 +14,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from pagetide.llm.packing import assemble_sequences, cut_pieces, place_pieces
+from pagetide.llm.packing import assemble_sequences, cut_pieces, pack_documents, place_pieces
 from pagetide.llm.plans import TOKENIZER_NAME, packing_manifest
-from pagetide.llm.slack import fullest_multiset, minimum_slack_patterns
+from pagetide.llm.slack import fullest_multiset, minimum_slack_patterns, patterns_with_cuts
 from pagetide.llm.tokens import TOKEN, Encoder
 from tests.llm.support import assert_clashes_kept, documents, odd_rows, prose, run_sql, with_clashes
 from tests.support import bag
@@ -81,6 +81,45 @@ def test_a_plan_for_billions_of_pieces_is_small_and_places_each_once():
     assert tokens / (2048 * sum(repeats for _, repeats in patterns)) > 0.999
 
 
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.dictionaries(st.integers(1, 256), st.integers(1, 10**6), max_size=6))
+def test_cuts_bring_the_padding_of_any_lengths_within_the_limit(histogram):
+    patterns, cuts = patterns_with_cuts(histogram, 256, 0.01)
+    made, placed = Counter(), Counter()
+    for length, count in histogram.items():
+        assert sum(cuts.get(length, [length])) == length
+        for part in cuts.get(length, [length]):
+            made[part] += count
+    for pattern in patterns:
+        assert pattern.filled <= 256
+        placed.update({part: count * pattern.repeats for part, count in pattern.counts.items()})
+    assert placed == made
+    tokens = sum(length * count for length, count in histogram.items())
+    assert (sum(pattern.repeats for pattern in patterns) - 1) * 256 * 0.99 <= tokens
+
+
+def test_only_lengths_that_leave_gaps_are_cut():
+    assert patterns_with_cuts({1100: 1000, 1500: 70, 548: 70}, 2048, 0.01)[1] == {1100: [1024, 76]}
+    assert patterns_with_cuts({1100: 1000}, 2048, 0.5)[1] == {}
+    assert patterns_with_cuts({1100: 1}, 2048, 0.01)[1] == {}
+
+
+def test_many_copies_of_just_over_half_a_sequence_leave_no_gaps(spark, tokenizer_file, ids_of):
+    copied = " ".join(str(number % 10) for number in range(70))
+    rows = [*enumerate([copied] * 600, 1000), *odd_rows()[:-2]]
+    placed = pack_documents(with_clashes(documents(spark, rows)), tokenizer_file, 128)
+    sequences = assemble_sequences(placed, 128).collect()
+    read_back = bag(
+        (piece.doc_id, piece.start + place, token)
+        for sequence in sequences
+        for ids in [np.frombuffer(sequence.token_ids, TOKEN).tolist()]
+        for piece in sequence.pieces
+        for place, token in enumerate(ids[piece.offset :][: piece.length])
+    )
+    assert read_back == bag((key, *one) for key, text in rows for one in enumerate(ids_of(text)))
+    assert read_back.total() / (128 * (len(sequences) - 1)) >= 0.99
+
+
 def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, sample_dir, ids_of):
     pieces = packing_manifest(spark, sample_dir).collect()
     expected = [
@@ -128,6 +167,7 @@ def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark, tokenize
 def test_an_empty_table_gives_no_sequence(spark, tokenizer_file):
     placed = place_pieces(cut_pieces(documents(spark, []), tokenizer_file))
     assert assemble_sequences(placed).collect() == []
+    assert pack_documents(documents(spark, []), tokenizer_file).collect() == []
 
 
 def test_a_piece_beyond_the_capacity_is_refused(spark, tokenizer_file):
