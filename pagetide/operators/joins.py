@@ -54,8 +54,9 @@ def salted_join(
     Adaptive skew handling is no substitute: it leaves a join alone when the lookup is an aggregate
     on the key. If the counted ``fact_rows`` are few, only the lookup rows they need are shuffled.
 
-    The salt is a hash of the row, so a retried task sends each row where it went before. Key
-    columns must have the same types on both sides. ``how`` is inner, left, semi or anti.
+    The salt is a hash of the row and the partition that it comes from. So even identical rows are
+    spread, and a retried task sends each row where it went before. Key columns must have the same
+    types on both sides. ``how`` is inner, left, semi or anti.
     """
     if fact_rows is not None:
         lookup = rows_that_may_match(lookup, facts, on, fact_rows)
@@ -64,7 +65,7 @@ def salted_join(
         return facts.join(lookup, list(on), how)
 
     slices = min(SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession), MAX_SALTS)
-    salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(slices))).otherwise(0)
+    salt = F.when(is_hot, F.pmod(F.hash("*", F.spark_partition_id()), F.lit(slices))).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))
     return (
         facts.withColumn("_salt", salt)

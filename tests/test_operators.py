@@ -51,6 +51,14 @@ def test_a_lookup_too_large_to_broadcast_has_its_common_key_spread_out(spark, fa
     assert max(per_task.values()) < 0.2 * per_task.total()
 
 
+def test_identical_rows_of_a_common_key_are_spread_out_too(spark, lookup):
+    copies = spark.range(8000, numPartitions=32).selectExpr("id DIV 8000 AS key")
+    with temporary_settings(spark, NO_BROADCAST):
+        per_task = bag(joins.salted_join(copies, lookup, ["key"]).select(F.spark_partition_id()))
+    assert per_task.total() == 8000
+    assert max(per_task.values()) < 0.3 * per_task.total()
+
+
 def test_narrowing_a_table_keeps_every_match_and_broadcasts_only_few_keys(facts, lookup):
     narrowed = joins.rows_that_may_match(facts, lookup, ["key"], 300)
     assert bag(narrowed.select("id")) == bag(facts.join(lookup, "key").select("id"))
