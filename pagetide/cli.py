@@ -40,6 +40,7 @@ OPTIONS = {
     "--cassandra": {"metavar": "HOSTS", "help": "keep the tables in Cassandra instead"},
     "--keyspace": {"default": "pagetide", "help": "Cassandra keyspace (default: %(default)s)"},
     "--archive": {"required": True, "help": "folder of the archive"},
+    "--with-archive": {"metavar": "ARCHIVE", "help": "folder of an archive to erase from too"},
     "--cold": {"required": True, "help": "folder of the expired rows"},
     "--accounts": {"required": True, "help": "Parquet table with a column user_id"},
     "--since": {"type": date.fromisoformat, "help": "first day of creation to take"},
@@ -79,7 +80,7 @@ JOBS = {
     commands.settle: ["--store", "--as-of", "--days-only"],
     commands.expire: ["cut", "--store", "--cold"],
     commands.recover: ["--store"],
-    commands.erase: ["--accounts", "--store"],
+    commands.erase: ["--accounts", "--store", "--with-archive"],
     commands.superseded: ["--store"],
 }
 REPORT_READS = (recent.domain_stats, recent.bot_stats, recent.top_users)

@@ -121,9 +121,9 @@ def recover(spark: SparkSession, given: Namespace) -> None:
 
 
 def erase(spark: SparkSession, given: Namespace) -> None:
-    """Erase accounts from a store, and list the outdated folders that must then be removed."""
-    for folder in erasure.erase(spark.read.parquet(given.accounts), given.store):
-        print(folder)
+    """Erase accounts from a store, and list the outdated paths that must then be removed."""
+    for path in erasure.erase(spark.read.parquet(given.accounts), given.store, given.with_archive):
+        print(path)
 
 
 def superseded(spark: SparkSession, given: Namespace) -> None:

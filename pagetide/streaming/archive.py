@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.functions.times import parse_event_time
 from pagetide.operators.decode import flat_columns, with_event
-from pagetide.schemas import DATE, EVENT, FLAG, LONG, extend
+from pagetide.schemas import DATE, EVENT, FLAG, LONG, TEXT, extend
 from pagetide.session import run_together
 from pagetide.store.folders import Folder
+from pagetide.store.log import Snapshots
 from pagetide.store.serving import ServingStore
 from pagetide.streaming import runner
 from pagetide.tables import SERVED_COLUMNS
@@ -30,6 +32,9 @@ class EventArchive:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._events = Folder(spark, f"{location}/events")
+        self._edited = Snapshots(
+            spark, f"{location}/edited", extend(ARCHIVED_EVENT, file=TEXT), ["file"]
+        )
         self._progress = f"{location}/progress"
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -76,6 +81,40 @@ class EventArchive:
             )
         )
 
+    def edit(
+        self, pick: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Pass through ``change`` the files that hold any event which ``pick`` keeps.
+
+        The stream lists its own files, so an edited copy is put beside them and read instead.
+        """
+        events = self._read_with_file()
+        if parts := self._edited.parts_holding(pick(events)):
+            self._edited.append(change(events.where(_is_from(parts))))
+
+    def superseded(self) -> list[str]:
+        """List the files and folders that an edit has replaced and that are still there."""
+        edited = self._edited.current()
+        streamed = (path.split("/")[-3:] for path in self._read_streamed().inputFiles())
+        replaced = ("/".join(steps) for steps in streamed if f"file={steps[-1]}" in edited)
+        left = (f"{self._events.location}/{file}" for file in replaced if self._events.exists(file))
+        return [*left, *self._edited.superseded()]
+
     def _read_all(self) -> DataFrame:
+        return self._read_with_file().drop("file")
+
+    def _read_with_file(self) -> DataFrame:
+        events = self._read_streamed().withColumn("file", F.col("_metadata.file_name"))
+        if not (edited := self._edited.current()):
+            return events
+        # Spark applies this filter to its list of files, so the replaced ones may be gone.
+        copies = self._edited.read_folders(list(edited.values())).drop("write")
+        return events.where(~_is_from(edited)).unionByName(copies)
+
+    def _read_streamed(self) -> DataFrame:
         schema = self._events.stored_schema(ARCHIVED_EVENT)
         return self._spark.read.schema(schema).parquet(self._events.location)
+
+
+def _is_from(parts: Iterable[str]) -> Column:
+    return F.col("file").isin([part.removeprefix("file=") for part in parts])

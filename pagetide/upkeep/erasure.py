@@ -15,20 +15,22 @@ from pagetide.reports.store import USER_STATS, ReportStore, entries_of
 from pagetide.session import checkpoint_and_measure, run_together
 from pagetide.store.history import EventHistory
 from pagetide.store.serving import ServingStore
+from pagetide.streaming.archive import EventArchive
 
 USER_TABLES = ("user_table", "user_time_table")
 PERSONAL_COLUMNS = ("user_id", "user_text", "performer")
 
 
-def erase(accounts: DataFrame, location: str) -> list[str]:
-    """Erase each ``user_id`` of ``accounts`` from the store, and return the folders to destroy.
+def erase(accounts: DataFrame, location: str, archive_location: str | None = None) -> list[str]:
+    """Erase each ``user_id`` of ``accounts`` from the store, and return the paths to destroy.
 
-    Their rows leave both user tables, and their events stay without saying whose they are. Reports
+    Their rows leave both user tables. Their events, in the store and in the daily archive if one is
+    named, stay without saying whose they are, so a replay doesn't bring the accounts back. Reports
     that listed them are built again, so that others move up, or withdrawn if nobody is left. Only
-    the days and buckets that held them are rewritten, and erasing again changes nothing.
+    the days, buckets and files that held them are rewritten, and erasing again changes nothing.
 
-    Nothing reads the returned folders any more, but older versions of the rows lie in them until
-    the caller removes them. The quarantine, the archive and the live views are not searched.
+    Nothing reads the returned paths any more, but older versions of the rows lie there until the
+    caller removes them. The quarantine and the live views are not searched.
     """
     spark = accounts.sparkSession
     serving, history = ServingStore(spark, location), EventHistory(spark, location)
@@ -42,7 +44,8 @@ def erase(accounts: DataFrame, location: str) -> list[str]:
 
     def anonymous(events: DataFrame) -> DataFrame:
         erased = ids.withColumn("is_erased", F.lit(True))
-        kept = {name: F.when(F.isnull("is_erased"), F.col(name)) for name in PERSONAL_COLUMNS}
+        personal = (name for name in PERSONAL_COLUMNS if name in events.columns)
+        kept = {name: F.when(F.isnull("is_erased"), F.col(name)) for name in personal}
         return lookup_join(events, erased, ["user_id"], "left", found["bytes"]).withColumns(kept)
 
     tables = [serving.tables[name] for name in USER_TABLES]
@@ -54,4 +57,12 @@ def erase(accounts: DataFrame, location: str) -> list[str]:
     job.correct(lambda report: listing_them.select(*WINDOW).distinct())
     reports.tables[USER_STATS].retire_log()
     holders = [*tables, history, reports.tables[USER_STATS]]
-    return [folder for holder in holders for folder in holder.superseded()]
+    if archive_location:
+        archive = EventArchive(spark, archive_location)
+        archive.edit(lambda rows: theirs(_with_id(rows)), lambda rows: anonymous(_with_id(rows)))
+        holders.append(archive)
+    return [path for holder in holders for path in holder.superseded()]
+
+
+def _with_id(archived: DataFrame) -> DataFrame:
+    return archived.withColumn("user_id", F.col("performer.user_id"))

@@ -3,6 +3,7 @@
 import shutil
 from datetime import datetime
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,7 @@ from pagetide.store.folders import ScratchFolder
 from pagetide.store.history import EventHistory
 from pagetide.store.keyed import KeyedTable
 from pagetide.store.serving import ServingStore
+from pagetide.streaming.archive import EventArchive
 from pagetide.streaming.ingest import start_ingest
 from pagetide.upkeep.erasure import erase
 from pagetide.upkeep.recovery import recover_page_ids
@@ -162,6 +164,32 @@ def test_no_file_names_an_erased_account_once_the_listed_folders_are_gone(
     assert data_files(location) == files
 
 
+def test_a_replay_does_not_bring_back_accounts_erased_from_the_archive(spark, serving, tmp_path):
+    made = [(1, "Erased", 5), (2, "ErasedLater", 5), (3, "Kept", 5), (3, "Kept", 6)]
+    values = [
+        payload(page_id, "a.example", user_id, name, rev_timestamp=f"2025-03-0{day}T10:00:00Z")
+        for page_id, (user_id, name, day) in enumerate(made)
+    ]
+    write_file(tmp_path / "log", "topic_records", map(topic_record, count(), values))
+    locations = str(tmp_path / "store"), str(tmp_path / "archive")
+    archive = EventArchive(spark, locations[1])
+    archive.start(LandingFolder(str(tmp_path / "log")).stream(spark)).awaitTermination()
+
+    (streamed,) = erase(spark.createDataFrame([(1,)], "user_id long"), *locations)
+    assert "rev_date=2025-03-05" in streamed
+    Path(streamed).unlink()
+    for folder in erase(spark.createDataFrame([(1,), (2,)], "user_id long"), *locations):
+        shutil.rmtree(folder)
+
+    files = [path for path in data_files(locations[1]) if Path(path).is_file()]
+    assert len(files) == 2
+    assert not any("Erased" in str(pq.ParquetFile(file).read().to_pylist()) for file in files)
+    assert archive.superseded() == []
+    archive.replay(serving)
+    assert bag(serving.read("user_table").select("user_id", "page_id")) == bag([(3, 2), (3, 3)])
+    assert serving.read("page_table").count() == 4
+
+
 def test_a_scratch_folder_discards_nothing_outside_itself(spark, tmp_path):
     scratch = ScratchFolder(spark, "test")
     for path in (str(tmp_path), f"{scratch.location}/../other"):
