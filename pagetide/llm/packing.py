@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pagetide.llm.documents import spare_name, texts_of
 from pagetide.llm.slack import Pattern, minimum_slack_patterns, patterns_with_cuts
 from pagetide.llm.tasks import map_batches, small_table, text_slices
-from pagetide.llm.tokens import TOKEN, encoder_for
+from pagetide.llm.tokens import TOKEN, Encoder, encoder_for
 from pagetide.llm.words import bounds_of, ranges
 from pagetide.session import shuffle_partitions, spill
 
@@ -72,23 +72,26 @@ def cut_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
+    def pieces_of(batch: pa.RecordBatch, encoder: Encoder) -> dict:
+        ids, bounds = encoder.encode(batch["text"])
+        ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+        counts = -(-totals // capacity)
+        rows = np.repeat(np.arange(len(batch)), counts)
+        starts = ranges(np.zeros_like(counts), counts) * capacity
+        lengths = np.minimum(totals[rows] - starts, capacity)
+        offsets = (bounds_of(lengths) * TOKEN.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        return {
+            "doc_id": batch["doc_id"].take(rows),
+            "start": starts,
+            "length": lengths,
+            "doc_tokens": totals[rows],
+            "token_ids": pa.Array.from_buffers(pa.binary(), len(rows), buffers),
+        }
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in text_slices(batches):
-            ids, bounds = encoder_for(shared.value).encode(batch["text"])
-            ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
-            counts = -(-totals // capacity)
-            rows = np.repeat(np.arange(len(batch)), counts)
-            starts = ranges(np.zeros_like(counts), counts) * capacity
-            lengths = np.minimum(totals[rows] - starts, capacity)
-            offsets = (bounds_of(lengths) * TOKEN.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
-            yield {
-                "doc_id": batch["doc_id"].take(rows),
-                "start": starts,
-                "length": lengths,
-                "doc_tokens": totals[rows],
-                "token_ids": pa.Array.from_buffers(pa.binary(), len(rows), buffers),
-            }
+        with encoder_for(shared.value) as encoder:
+            yield from (pieces_of(batch, encoder) for batch in text_slices(batches))
 
     schema = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
     return map_batches(texts_of(docs), cut, schema)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -61,7 +63,7 @@ def map_batches(
     ship_library(rows.sparkSession)
     result = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for made in work(batch for batch in batches if batch.num_rows):
             if isinstance(made, dict):
                 yield pa.RecordBatch.from_pydict(made, schema=result)
@@ -70,9 +72,20 @@ def map_batches(
             else:
                 yield made
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from converted(batches)
+        _release_freed_memory()
+
     return rows.mapInArrow(run, schema)
 
 
+def _release_freed_memory() -> None:
+    """Give freed memory back to the system, or each idle worker would keep its greatest size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def array_function(
     spark: SparkSession, work: Callable[..., object], result_type: str
 ) -> Callable[..., Column]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -12,9 +14,9 @@ from tokenizers import Tokenizer
 from pagetide.llm.words import KEEP_CASE, Words, bounds_of, ranges
 
 TOKEN = np.dtype("<u4")
-# Together, these bound a worker's memory of words at about 130 MB.
-CACHE_SLOTS = 2**22
-CACHE_TOKENS = 2**24
+# Together, these bound a worker's memory of words at 32 MB, or 48 MB with ids beyond 16 bits.
+CACHE_SLOTS = 2**20
+CACHE_TOKENS = 2**23
 WORDS_PER_CALL = 4096
 # Text on which a tokenizer shows whether white space matters to it.
 _PROBE = " It's  a\ttest,\r\n\nof 12 3 wörds . ́x\v\fΟΔΟΣ <|endoftext|> end "
@@ -28,17 +30,26 @@ class Encoder:
     """
 
     def __init__(self, definition: str, slots: int = CACHE_SLOTS, room: int = CACHE_TOKENS) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self.drops_white_space = whole == self._encode_apart(_PROBE.split())[0].tolist()
         self._keys = np.zeros(slots, np.uint64)
         self._starts = np.zeros(slots, np.uint32)
         self._counts = np.zeros(slots, np.uint32)
-        self._pool = np.empty(room, TOKEN)
+        self._pool = np.empty(room, np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
         self._room, self._used = room, 0
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def unload(self) -> None:
+        """Free the tokenizer until it is needed again. The remembered words stay."""
+        vars(self).pop("_tokenizer", None)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, and the bounds of each text's. Null is empty."""
         if self.drops_white_space:
@@ -66,12 +77,12 @@ class Encoder:
         kept = new[np.unique(slots[new], return_index=True)[1]]
         self._keys[slots[kept]] = words.hashes[kept]
         self._starts[slots[kept]], self._counts[slots[kept]] = starts[kept], counts[kept]
-        return self._pool[ranges(starts, counts)], bounds_of(counts)[words.bounds]
+        return self._pool[ranges(starts, counts)].astype(TOKEN), bounds_of(counts)[words.bounds]
 
     def _store(self, ids: np.ndarray) -> int:
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._pool):
-            self._pool = np.concatenate([self._pool[:start], ids])
+            self._pool = np.concatenate([self._pool[:start], ids.astype(self._pool.dtype)])
         else:
             self._pool[start : self._used] = ids
         return start
@@ -88,7 +99,19 @@ class Encoder:
         return np.array(ids, TOKEN), counts
 
 
+@contextmanager
+def encoder_for(definition: str) -> Iterator[Encoder]:
+    """Lend out this process's encoder for a tokenizer's JSON, so that later tasks reuse its words.
+
+    Workers outlive their tasks, so only the words are kept in between, and not the tokenizer.
+    """
+    encoder = _kept_encoder(definition)
+    try:
+        yield encoder
+    finally:
+        encoder.unload()
+
+
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """Return this process's encoder for a tokenizer's JSON, so that later tasks reuse its words."""
+def _kept_encoder(definition: str) -> Encoder:
     return Encoder(definition)

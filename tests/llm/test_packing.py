@@ -59,6 +59,14 @@ def test_the_encoder_agrees_with_the_tokenizer_even_with_a_tiny_memory(name, by_
         assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 
 
+def test_an_unloaded_encoder_goes_on_with_known_and_new_words(tokenizer_file, ids_of):
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    for text in (prose(1, 50), prose(1, 100)):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tobytes() == np.array(ids_of(text)[:-1], TOKEN).tobytes()
+        encoder.unload()
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(HISTOGRAMS, st.integers(0, 60))
 def test_no_choice_of_pieces_fills_a_window_better(available, room):
