@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pagetide.llm import records
 from pagetide.llm.markup import Page, read_page
 from pagetide.llm.records import RECORD_END, Malformed, Message
-from pagetide.llm.tasks import SLICE_BYTES, map_batches, text_slices
+from pagetide.llm.tasks import SLICE_BYTES, array_function, map_batches, text_slices
 
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 DERIVED = (
@@ -80,10 +80,30 @@ def derive_records(archive: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
 
 
 def write_archives(derived: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write derived records as WARC files, in a subfolder for each ``warc_type``."""
-    without_end = F.substr("record", F.lit(1), F.octet_length("record") - len(RECORD_END))
-    written = derived.where("record IS NOT NULL").select("warc_type", without_end.cast("string"))
-    written.write.partitionBy("warc_type").text(folder, compression, lineSep=RECORD_END.decode())
+    """Write derived records as WARC files, in a subfolder for each ``warc_type``.
+
+    ``compression`` is "gzip" or "none". Each record is gzipped by itself, as the standard advises,
+    so that it can be read from its offset. Spark names the files ``part-*.txt`` either way.
+    """
+    if compression not in ("gzip", "none"):
+        raise ValueError("The compression must be gzip or none")
+    rows, ending = derived.where("record IS NOT NULL").select("warc_type", "record"), RECORD_END
+    if compression == "gzip":
+        members = array_function(derived.sparkSession, _gzip_members, "binary")
+        rows, ending = rows.withColumn("record", members("record")), b"\0"
+    # The text writer puts a separator after each row, so it is left to supply the common ending.
+    without_end = F.substr("record", F.lit(1), F.octet_length("record") - len(ending))
+    written = rows.select("warc_type", without_end.cast("string"))
+    written.write.partitionBy("warc_type").text(folder, "none", lineSep=ending.decode())
+
+
+def _gzip_members(plain: pa.Array) -> list[bytes]:
+    """Gzip each record so that it ends in a zero byte.
+
+    The last byte is the highest of the length. From 16 MB on, an empty member has to follow.
+    """
+    members = (gzip.compress(record.as_py(), compresslevel=6, mtime=0) for record in plain)
+    return [member + gzip.compress(b"", mtime=0) if member[-1] else member for member in members]
 
 
 def _split_archive(content: pa.Buffer) -> Iterator[bytes | None]:

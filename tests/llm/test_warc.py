@@ -139,6 +139,20 @@ def test_records_survive_a_round_trip_through_files(spark, tmp_path, compression
     assert bag(read_back.select("record")) == bag(derived.select("record"))
 
 
+def test_every_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    sources = [response(0, b"short"), response(1, b"long" * 2**22), response(2, b"")]
+    rows = archive(spark, [*sources, None]).selectExpr("'response' AS warc_type", "record")
+    write_archives(rows.coalesce(1), str(tmp_path / "written"))
+    [file] = (tmp_path / "written").glob("*/part-*")
+    rest, members = file.read_bytes(), []
+    while rest:
+        inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(inflater.decompress(rest))
+        assert inflater.eof
+        rest = inflater.unused_data
+    assert sorted(filter(None, members)) == sorted(sources)
+
+
 def test_a_file_that_breaks_off_keeps_its_earlier_records(spark, tmp_path):
     first, second = response(0, b"whole"), response(1, prose(1, 99).encode())
     (tmp_path / "plain.warc").write_bytes(first + second[:-50])
