@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import cached_property, lru_cache
 from itertools import chain
 
@@ -17,26 +19,39 @@ TOKEN = np.dtype("<u4")
 # Together, these bound a worker's memory of words at 32 MB, or 48 MB with ids beyond 16 bits.
 CACHE_SLOTS = 2**20
 CACHE_TOKENS = 2**23
-WORDS_PER_CALL = 4096
+WORDS_PER_CALL = 256
+# Punctuation that ends a clause.
+MARKS = ".,;:!?"
 # Text on which a tokenizer shows whether white space matters to it.
 _PROBE = " It's  a\ttest,\r\n\nof 12 3 wörds . ́x\v\fΟΔΟΣ <|endoftext|> end "
+_IS_MARK = np.isin(np.arange(256), list(MARKS.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 class Encoder:
     """Gives the same ids as the tokenizer does without special tokens added.
 
     If the tokenizer drops white space, a word's ids don't depend on its neighbours. They are then
-    remembered, and most of a corpus is encoded by array lookups.
+    remembered, and most of a corpus is encoded by array lookups. If it also parts a final mark from
+    its word, "word." needs no entry besides those of "word" and ".".
     """
 
     def __init__(self, definition: str, slots: int = CACHE_SLOTS, room: int = CACHE_TOKENS) -> None:
         self._definition = definition
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self.drops_white_space = whole == self._encode_apart(_PROBE.split())[0].tolist()
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        marked = [word + mark for word in ("a", "Mr", "it's", "etc") for mark in MARKS]
+        probe = Words.of(pa.array([" ".join([_PROBE, *marked, *added])]), KEEP_CASE)
+        self.drops_white_space = self._agrees_on(probe)
+        self.parts_marks = self._agrees_on(_with_marks_apart(probe))
+
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
         self._keys = np.zeros(slots, np.uint64)
         self._starts = np.zeros(slots, np.uint32)
         self._counts = np.zeros(slots, np.uint32)
-        self._pool = np.empty(room, np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
+        self._pool = np.empty(room, np.min_scalar_type(len(self._ends_word) - 1))
         self._room, self._used = room, 0
 
     @cached_property
@@ -53,11 +68,17 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, and the bounds of each text's. Null is empty."""
         if self.drops_white_space:
-            return self._encode_by_word(Words.of(texts, KEEP_CASE))
+            words = Words.of(texts, KEEP_CASE)
+            return self._encode_by_word(_with_marks_apart(words) if self.parts_marks else words)
         encode = self._tokenizer.encode
         lists = [encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
         return np.fromiter(chain(*lists), TOKEN), bounds_of([len(ids) for ids in lists])
 
+    def _agrees_on(self, words: Words) -> bool:
+        """Tell whether one text gets the same ids whole as word by word."""
+        whole = self._tokenizer.encode(words.raw.decode(), add_special_tokens=False).ids
+        return whole == self._encode_apart(_spelled(words, slice(None)))[0].tolist()
+
     def _encode_by_word(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         if self._used >= self._room:
             self._keys[:], self._used = 0, 0
@@ -67,11 +88,8 @@ class Encoder:
         missed = np.flatnonzero(self._keys[slots] != words.hashes)
         _, first, which = np.unique(words.hashes[missed], return_index=True, return_inverse=True)
         new = missed[first]
-        spans = zip(words.starts[new].tolist(), words.ends[new].tolist(), strict=True)
-        spelled = [words.raw[start:end].decode(errors="replace") for start, end in spans]
-        ids, new_counts = self._encode_apart(spelled)
-        starts[missed] = self._store(ids) + bounds_of(new_counts)[which]
-        counts[missed] = new_counts[which]
+        new_starts, new_counts = self._learn(_spelled(words, new))
+        starts[missed], counts[missed] = new_starts[which], new_counts[which]
 
         # Of several new words with one slot, a single one is remembered.
         kept = new[np.unique(slots[new], return_index=True)[1]]
@@ -79,6 +97,20 @@ class Encoder:
         self._starts[slots[kept]], self._counts[slots[kept]] = starts[kept], counts[kept]
         return self._pool[ranges(starts, counts)].astype(TOKEN), bounds_of(counts)[words.bounds]
 
+    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Put the ids of some words into the pool; return where each word's start, and how many."""
+        is_plain = np.fromiter(map(str.isalpha, words), bool) & self._ends_word.any()
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids, (starts, counts) = [np.zeros(0, TOKEN)], np.zeros((2, len(words)), np.int64)
+        for numbers, encode in ((plain, self._encode_letters), (other, self._encode_apart)):
+            for first in range(0, len(numbers), WORDS_PER_CALL):
+                some = numbers[first : first + WORDS_PER_CALL]
+                their_ids, counts[some] = encode([words[number] for number in some.tolist()])
+                ids.append(their_ids)
+        order = np.concatenate([plain, other])
+        starts[order] = self._store(np.concatenate(ids)) + bounds_of(counts[order])[:-1]
+        return starts, counts
+
     def _store(self, ids: np.ndarray) -> int:
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._pool):
@@ -89,14 +121,35 @@ class Encoder:
 
     def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of words that are each encoded alone, and how many each word has."""
-        ids, counts = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            owners = np.array(encoded.word_ids, np.int64)
-            counts[start : start + len(some)] = np.bincount(owners, minlength=len(some))
-        return np.array(ids, TOKEN), counts
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoded.word_ids, np.int64)
+        return np.array(encoded.ids, TOKEN), np.bincount(owners, minlength=len(words))
+
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Do the same for words of letters only, as one text, which takes half the time.
+
+        Each has at least one token that ends a word. Unless some have more, those are the borders.
+        """
+        [encoded] = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoded.ids, TOKEN)
+        ends = np.flatnonzero(self._ends_word[ids])
+        if len(ends) != len(words):
+            return self._encode_apart(words)
+        return ids, np.diff(ends, prepend=-1)
+
+
+def _spelled(words: Words, chosen: np.ndarray | slice) -> list[str]:
+    spans = zip(words.starts[chosen].tolist(), words.ends[chosen].tolist(), strict=True)
+    return [words.raw[start:end].decode(errors="replace") for start, end in spans]
+
+
+def _with_marks_apart(words: Words) -> Words:
+    """Where a word ends in an ASCII letter and a mark, make the mark a word of its own."""
+    raw, last = np.frombuffer(words.raw, np.uint8), words.ends - 1
+    marked = np.flatnonzero(_IS_MARK[raw[last]] & _IS_LETTER[raw[last - 1]])
+    starts = np.insert(words.starts, marked + 1, last[marked])
+    ends = np.insert(words.ends, marked, last[marked])
+    return replace(words, starts=starts, ends=ends, bounds=np.searchsorted(starts, words.origins))
 
 
 @contextmanager

@@ -59,6 +59,16 @@ def test_the_encoder_agrees_with_the_tokenizer_even_with_a_tiny_memory(name, by_
         assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 
 
+def test_final_marks_and_letters_that_split_a_word_keep_their_ids(tokenizer_file, ids_of):
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    stems = ["", "a", "It's", "x'", "İstanbul", "ΟΔΟΣ", "ǰ", "क़लम", "中文", "a1", "<|endoftext|>"]
+    endings = ["", *".,;:!?", "..", "?!", ".a", ".\u0301", ";\u00a0"]
+    texts = [" ".join(stem + ending for stem in stems) for ending in endings]
+    ids, bounds = encoder.encode(pa.array(texts))
+    assert encoder.parts_marks
+    assert [[*ids[a:b].tolist(), 1] for a, b in pairwise(bounds)] == list(map(ids_of, texts))
+
+
 def test_an_unloaded_encoder_goes_on_with_known_and_new_words(tokenizer_file, ids_of):
     encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     for text in (prose(1, 50), prose(1, 100)):
