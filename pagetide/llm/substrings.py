@@ -1,12 +1,14 @@
 """Removing repeated paragraphs and passages from a corpus, by MinHash banding.
 
 Paragraphs whose MinHash bands collide are verified by their exact Jaccard similarity and clustered
-into components, and only the earliest document of a component keeps its paragraph.
-
-Comparing paragraphs cannot reveal a passage that was pasted into the middle of one, or that runs
-over several short ones. Every window of ``min_words`` words therefore has a band too, of a single
-MinHash value. Neighbouring windows mostly share it, so few keys cover a text. Windows are verified
-by equality.
+into components. Outside the earliest document of its component a paragraph is a repeat, however
+short it is. Adjacent repeats go if they have ``min_words`` words together, so an edited passage of
+short paragraphs is cut while a lone licence line stays.
+
+Comparing paragraphs cannot reveal a passage that was pasted into the middle of one, or whose lines
+were broken anew. Every window of ``min_words`` words therefore has a band too, of a single MinHash
+value. Neighbouring windows mostly share it, so few keys cover a text. Windows are verified by
+equality.
 """
 
 from __future__ import annotations
@@ -44,6 +46,8 @@ from pagetide.session import checkpoint, checkpoint_and_measure
 TYPICAL_WORD_BYTES = 6
 # Collisions are noted per stretch of this many words, and only those stretches are looked at again.
 STRETCH_WORDS = 64
+# Each kind of collision has its own places, so a common line doesn't draw in the windows around it.
+PARAGRAPH_PLACES, WINDOW_PLACES = range(32), range(32, 64)
 END_OF_TEXT = 2**31 - 1
 
 # ``variant`` tells apart the texts of one id. ``start`` and ``end`` count words.
@@ -57,8 +61,9 @@ _EDIT = f"text string, spans {_SPANS}"
 class Banding:
     """What counts as a repeat, and how paragraphs are hashed to find it.
 
-    A paragraph is a line of at least ``min_words`` words. Two with a Jaccard similarity of exactly
-    ``threshold`` collide with a chance of at least ``recall``, and more similar ones more surely.
+    A paragraph is a line with any words. Two with a Jaccard similarity of exactly ``threshold``
+    collide with a chance of at least ``recall``, and more similar ones more surely. No cut is
+    shorter than ``min_words`` words.
     """
 
     min_words: int = 50
@@ -79,8 +84,8 @@ class Banding:
     def paragraphs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Return the first word and the length of each paragraph."""
         lengths = np.diff(words.line_bounds)
-        is_long = lengths >= self.min_words
-        return words.line_bounds[:-1][is_long], lengths[is_long]
+        has_words = lengths > 0
+        return words.line_bounds[:-1][has_words], lengths[has_words]
 
     def paragraph_bands(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Return a row of band keys for each set of shingles."""
@@ -108,10 +113,11 @@ class Banding:
 def remove_repeats(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     """Cut from each text what a document with a lower id has too, and keep every row.
 
-    A paragraph goes if it is connected to an earlier document's by similar paragraphs. A run of at
-    least ``min_words`` words goes if an earlier document has the same words, whatever their spacing
-    and ASCII case. Repeats within a document stay. ``removed_spans`` lists the cuts (``start``,
-    ``end``) in code points of the original text, and ``removed_chars`` is their total length.
+    A run of at least ``min_words`` words goes if it is made of paragraphs that are each connected
+    to an earlier document's by similar paragraphs, or if an earlier document has the same words,
+    whatever their spacing and ASCII case. Repeats within a document stay. ``removed_spans`` lists
+    the cuts (``start``, ``end``) in code points of the original text, and ``removed_chars`` is
+    their total length.
 
     Null texts stay null, and rows without an id take no part. Rows that share an id count as one
     document, so they cut nothing from each other.
@@ -137,21 +143,24 @@ def remove_repeats(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
 def _repeated_spans(docs: DataFrame, banding: Banding) -> DataFrame:
     """Return for each ``doc_id`` and ``text_hash`` with repeats the ``spans`` of words to cut."""
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    described = texts.select("doc_id", text_hash().alias("text_hash"), F.octet_length("text"))
+    lines = F.regexp_count("text", F.lit("\n")) + 1
+    described = texts.select("doc_id", text_hash(), F.octet_length("text"), lines)
     variant = F.row_number().over(Window.partitionBy("doc_id").orderBy("text_hash"))
     keys, found = checkpoint_and_measure(
-        described.toDF("doc_id", "text_hash", "length")
-        .groupBy("doc_id", "text_hash", "length")
+        described.toDF("doc_id", "text_hash", "length", "lines")
+        .groupBy("doc_id", "text_hash", "length", "lines")
         .agg(F.count("*").alias("rows"))
         .withColumn("variant", variant),
         length=F.sum("length"),
+        lines=F.sum("lines"),
     )
     # A copy of an earlier text goes whole, and needs no closer look.
-    keys = _with_first_id(keys, ["text_hash", "length"])
+    keys = _with_first_id(keys.drop("lines"), ["text_hash", "length"])
     whole = {"start": F.lit(0), "end": F.lit(END_OF_TEXT)}
     copies = keys.where("doc_id > first_id").withColumns(whole)
 
-    colliding = _collisions(texts, banding, (found["length"] or 0) // TYPICAL_WORD_BYTES)
+    word_count = (found["length"] or 0) // TYPICAL_WORD_BYTES
+    colliding = _collisions(texts, banding, word_count, found["lines"] or 0)
     suspects = chosen_texts(texts, keys.where("doc_id = first_id").join(colliding, "doc_id"))
     repeats = copies, _repeated_paragraphs(suspects, banding), _repeated_windows(suspects, banding)
     listed = (
@@ -174,7 +183,7 @@ def _with_first_id(rows: DataFrame, group: list[str]) -> DataFrame:
     return joined.withColumn("first_id", F.coalesce("first_id", "doc_id"))
 
 
-def _collisions(texts: DataFrame, banding: Banding, word_count: int) -> DataFrame:
+def _collisions(texts: DataFrame, banding: Banding, word_count: int, line_count: int) -> DataFrame:
     """Return each ``doc_id`` that shares a band key with another, and the ``places`` of those."""
 
     def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -183,36 +192,37 @@ def _collisions(texts: DataFrame, banding: Banding, word_count: int) -> DataFram
             firsts, lengths = banding.paragraphs(words)
             sets = words.shingle_sets(banding.shingle_words, firsts, lengths)
             bands = banding.paragraph_bands(*sets)
-            of_paragraphs = bands.ravel(), np.repeat(firsts, bands.shape[1])
-            for keys, starts in (of_paragraphs, banding.window_bands(words)):
-                rows, places = _locate(words, starts)
+            of_paragraphs = bands.ravel(), np.repeat(firsts, bands.shape[1]), PARAGRAPH_PLACES
+            of_windows = *banding.window_bands(words), WINDOW_PLACES
+            for keys, starts, among in (of_paragraphs, of_windows):
+                rows, places = _locate(words, starts, among)
                 yield keys, ids[rows], places
 
     # A paragraph has its bands, and the least hash of a window changes five times over its length.
-    keys_per_word = (banding.shape()[0] + 5) / banding.min_words
-    shared = shared_token_counts(texts, band_keys, math.ceil(word_count * keys_per_word))
+    key_count = line_count * banding.shape()[0] + math.ceil(word_count * 5 / banding.min_words)
+    shared = shared_token_counts(texts, band_keys, key_count)
     return shared.select(F.col("owner").alias("doc_id"), "places")
 
 
-def _locate(words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the row of each of some words, and its place: the number of its stretch, modulo 64."""
+def _locate(words: Words, starts: np.ndarray, among: range) -> tuple[np.ndarray, np.ndarray]:
+    """Return the row and place of some words. Stretches take turns ``among`` the given places."""
     rows = words.text_of(starts)
-    return rows, (starts - words.bounds[rows]) // STRETCH_WORDS % 64
+    return rows, among.start + (starts - words.bounds[rows]) // STRETCH_WORDS % len(among)
 
 
-def _collides(batch: pa.RecordBatch, words: Words, starts: np.ndarray) -> np.ndarray:
-    rows, places = _locate(words, starts)
+def _collides(batch: pa.RecordBatch, words: Words, starts: np.ndarray, among: range) -> np.ndarray:
+    rows, places = _locate(words, starts, among)
     return (batch["places"].to_numpy()[rows] >> places & 1).astype(bool)
 
 
 def _repeated_paragraphs(suspects: DataFrame, banding: Banding) -> DataFrame:
-    """Return the paragraphs whose component reaches into a document with a lower id."""
+    """Return the long runs of paragraphs whose components reach into documents with lower ids."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in text_slices(batches):
             words = Words.of(batch["text"])
             firsts, lengths = banding.paragraphs(words)
-            collides = _collides(batch, words, firsts)
+            collides = _collides(batch, words, firsts, PARAGRAPH_PLACES)
             firsts, lengths = firsts[collides], lengths[collides]
             rows = words.text_of(firsts)
             extents = zip(words.starts[firsts], words.ends[firsts + lengths - 1], strict=True)
@@ -231,7 +241,21 @@ def _repeated_paragraphs(suspects: DataFrame, banding: Banding) -> DataFrame:
     paragraphs = checkpoint(map_batches(suspects, split, schema))
     roots = _cluster(checkpoint(paragraphs.select("node", "text").distinct()), banding)
     clustered = with_root(paragraphs.drop("text"), roots, "node", "cluster")
-    return _with_first_id(clustered, ["cluster"]).where("doc_id > first_id")
+    repeats = _with_first_id(clustered, ["cluster"]).where("doc_id > first_id")
+    return _long_runs(repeats, banding.min_words)
+
+
+def _long_runs(paragraphs: DataFrame, min_words: int) -> DataFrame:
+    """Join adjacent paragraphs into spans, and keep those of at least ``min_words`` words."""
+    length = F.col("end") - F.col("start")
+    covered = F.sum(length).over(Window.partitionBy("doc_id", "variant").orderBy("start"))
+    # The number of words left out so far stays the same along a run, and grows between two.
+    return (
+        paragraphs.withColumn("left_out", F.col("end") - covered)
+        .groupBy("doc_id", "variant", "left_out")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .where(length >= min_words)
+    )
 
 
 def _cluster(paragraphs: DataFrame, banding: Banding) -> DataFrame:
@@ -273,7 +297,7 @@ def _repeated_windows(suspects: DataFrame, banding: Banding) -> DataFrame:
         for batch in text_slices(batches):
             words = Words.of(batch["text"])
             starts, _ = words.window_starts(width)
-            starts = starts[_collides(batch, words, starts)]
+            starts = starts[_collides(batch, words, starts, WINDOW_PLACES)]
             rows = words.text_of(starts)
             text = (batch[name].to_numpy()[rows] for name in ("doc_id", "variant"))
             hashes = words.rolling.of(starts, width)

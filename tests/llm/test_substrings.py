@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import groupby
 
 import pytest
 
@@ -35,11 +36,12 @@ def cuts_by_brute_force(texts, width=50):
             if first_holder.setdefault(tuple(words[start : start + width]), number) < number:
                 cuts[number].update(range(places[start][0], places[start + width - 1][1]))
         for line in re.finditer(rf"{WORD}([^\n]*{WORD})?", text):
-            if len(words_of(line[0])) >= width:
-                paragraphs[number, *line.span()] = shingles_of(line[0])
-    for (number, *span), kept in lowest_reachable(paragraphs, similar_pairs(paragraphs)).items():
-        if kept[0] < number:
-            cuts[number].update(range(*span))
+            paragraphs[number, *line.span()] = shingles_of(line[0])
+    kept = lowest_reachable(paragraphs, similar_pairs(paragraphs))
+    for (number, repeats), run in groupby(paragraphs, lambda key: (key[0], kept[key][0] < key[0])):
+        _, starts, ends = zip(*run)
+        if repeats and len(words_of(texts[number][starts[0] : ends[-1]])) >= width:
+            cuts[number].update(range(starts[0], ends[-1]))
     return cuts
 
 
@@ -68,6 +70,25 @@ def test_exactly_the_repeats_go_however_buckets_are_cut(spark, texts, monkeypatc
     assert_as_brute_force(remove_repeats(documents(spark, texts)), texts)
 
 
+def test_an_edited_passage_of_short_paragraphs_goes_from_fifty_words_on(spark):
+    def passage(seed, last_words, ending):
+        """No 50 words in a row are the same under another ending."""
+        first, heading, last = prose(seed, 23), prose(seed + 1, 2), prose(seed + 2, last_words - 1)
+        return f"{first} {ending}\n\n{heading}\n{last} {ending}"
+
+    licence, notice = prose(30, 30), prose(31, 30)
+    texts = [
+        "\n".join([passage(10, 24, "old"), passage(20, 23, "old"), licence, notice]),
+        "\n".join(["before", passage(10, 24, "new"), "after", licence]),
+        "\n".join([prose(32, 9), passage(20, 23, "new")]),
+        "\n".join([licence, "between", notice]),
+    ]
+    result = remove_repeats(documents(spark, texts))
+    expected = [texts[0], f"before\n\nafter\n{licence}", *texts[2:]]
+    assert bag(result.select("doc_id", "text")) == bag(enumerate(expected))
+    assert_as_brute_force(result, texts)
+
+
 def test_the_sample_corpus_loses_exactly_its_repeats(spark, captures):
     data_dir = str(captures / "sf0.001")
     texts = [text for (text,) in run_sql(data_dir, "SELECT text FROM documents ORDER BY doc_id")]
