@@ -1,8 +1,8 @@
 """Finding secrets, and telling live ones from examples by who has them across the corpus.
 
 A credential that works belongs to somebody, so it appears with one owner, if in many of their
-repositories. A value from a manual or a test appears with many owners. Only hashes of the values
-are shuffled or returned.
+repositories. A value from a manual or a test appears with many owners, and in different texts. Only
+hashes of the values are shuffled or returned.
 """
 
 from __future__ import annotations
@@ -25,15 +25,14 @@ from pagetide.llm.tasks import array_function, map_batches, text_slices
 from pagetide.operators.joins import lookup_join
 from pagetide.session import checkpoint
 
-# Patterns whose matches are always reported. The first group of each is the secret.
+# Assignments, access keys and long hex strings. The first group of each is the secret.
 BASE_PATTERNS = {
     "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
     r"([A-Za-z0-9+/_.=-]+)",
     "access": r"(AKIA[A-Z0-9]{12,})",
     "hex": r"([0-9a-f]{32,})",
 }
-# Patterns that match harmless text too, and are reported only where ownership says they are live:
-# tokens with a vendor's prefix, bearer tokens, and passwords in URLs.
+# Tokens with a vendor's prefix, bearer tokens, and passwords in URLs.
 FURTHER_PATTERNS = {
     "vendor": r"\b((?:gh[opsu]_|glpat-|xox[abp]-|sk[-_]|AIza)[A-Za-z0-9_-]{16,})",
     "bearer": r"Bearer +([A-Za-z0-9+/_.=-]{16,})",
@@ -56,6 +55,9 @@ class Ownership:
     A value is an "example" if it has at least ``example_owners`` owners and is in at least
     ``example_repositories`` repositories. Any other is "live" if it has ``min_entropy`` bits per
     character and is no placeholder, and "weak" if not. Null is one owner, or one repository.
+
+    Equal texts count as one repository: a value has no more repositories than there are different
+    texts that hold it. So a leak doesn't become an example by being copied.
     """
 
     owner: str = "source"
@@ -99,7 +101,7 @@ def _findings(docs: DataFrame, ownership: Ownership) -> DataFrame:
     """Return the sorted ``secrets`` of each ``doc_id`` and ``text_hash`` that has any."""
     candidates = checkpoint(_candidates(docs, ownership))
     # Each step is combined within the tasks, so a value in a third of all rows is no burden.
-    spread = (
+    holders = (
         candidates.select("sha256", "owner", "repository")
         .distinct()
         .groupBy("sha256", "owner")
@@ -107,6 +109,10 @@ def _findings(docs: DataFrame, ownership: Ownership) -> DataFrame:
         .groupBy("sha256")
         .agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))
     )
+    texts = candidates.groupBy("sha256").agg(F.count_distinct("text_hash").alias("texts"))
+    spread = holders.join(texts, "sha256").select(
+        "sha256", "owners", F.least("repositories", "texts").alias("repositories")
+    )
     is_example = (F.col("owners") >= ownership.example_owners) & (
         F.col("repositories") >= ownership.example_repositories
     )
@@ -119,7 +125,6 @@ def _findings(docs: DataFrame, ownership: Ownership) -> DataFrame:
     return (
         lookup_join(candidates, spread, ["sha256"])
         .withColumn("verdict", verdict)
-        .where(F.col("kind").isin(*BASE_PATTERNS) | (F.col("verdict") == "live"))
         .groupBy("doc_id", "text_hash")
         .agg(F.transform(in_order, lambda one: one.dropFields("precedence")).alias("secrets"))
     )
