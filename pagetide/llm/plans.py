@@ -113,8 +113,9 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each document's counts and spans of secrets, with its ``source`` as the owner.
 
-    ``base_sha256`` digests the spans of the base patterns. ``spans`` also has one of the kind
-    "live" for every secret that belongs to few owners and looks real.
+    ``base_sha256`` digests the spans of the base patterns. Each is a whole match, so that of an
+    assignment begins at its keyword. ``spans`` also has one of the kind "live" for the value of
+    every secret that belongs to few owners and looks real.
     """
 
     def having(field: str, *values: str) -> Column:
@@ -122,8 +123,9 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def spans(findings: Column, added_as: str | None = None) -> Column:
         def span(one: Column, place: Column) -> Column:
-            text = F.concat_ws(":", F.lit(added_as) if added_as else one.kind, one.start, one.end)
-            order = F.array(one.start, F.lit(int(bool(added_as))), one.end if added_as else place)
+            kind, start = (F.lit(added_as), one.start) if added_as else (one.kind, one.match_start)
+            text = F.concat_ws(":", kind, start, one.end)
+            order = F.array(start, F.lit(int(bool(added_as))), one.end if added_as else place)
             return F.struct(order.alias("order"), text.alias("text"))
 
         return F.array_distinct(F.transform(findings, span))
