@@ -19,7 +19,7 @@ from pagetide.llm.linking import LINK, cut_into_cells, link_cells, with_shingles
 from pagetide.llm.tallies import shared_token_counts
 from pagetide.llm.tasks import map_batches, text_slices
 from pagetide.llm.words import Words
-from pagetide.operators.joins import lookup_join
+from pagetide.operators.joins import has_hot_key, lookup_join, rows_that_may_match
 from pagetide.session import checkpoint, checkpoint_and_measure
 
 
@@ -57,28 +57,32 @@ def links_across_labels(
     whose number is a large enough overlap for the smallest set that has them.
     """
     members = checkpoint(cut_into_cells(sets, keep_lone=True))
-    numbers = ["node", "text_hash", "label", "rank", "size", "cell"]
+    numbers = ["node", "label", "rank", "size", "cell"]
     shingled = map_batches(
-        members.withColumn("text_hash", F.xxhash64("text")).select(*numbers, "text"),
+        members.select(*numbers, "text"),
         lambda batches: (with_shingles(batch, width) for batch in text_slices(batches)),
         ", ".join([*(f"{name} long" for name in numbers), "shingles array<long>"]),
     )
-    postings = shingled.select(*numbers, F.explode("shingles").alias("shingle"))
+    postings = checkpoint(shingled).select(*numbers, F.explode("shingles").alias("shingle"))
 
-    extremes = F.min("low").alias("low"), F.max("top").alias("top"), F.min("least").alias("least")
-    held = postings.selectExpr("shingle", "cell", "rank AS low", "rank AS top", "size AS least")
-    listings = checkpoint(held.groupBy("shingle", "cell").agg(*extremes))
-    spread = listings.groupBy("shingle").agg(*extremes, F.count("*").alias("cells"))
-    widespread_first = Window.partitionBy("node", "text_hash").orderBy(F.desc("cells"), "shingle")
+    # Sets with the same node and size are numbered together, which only makes them follow more.
+    widespread_first = Window.partitionBy("node", "size").orderBy(F.desc("cells"), "shingle")
     number = F.col("number")
     is_enough = reaches(threshold, number, F.col("size"), F.greatest("least", number))
-    visitors, found = checkpoint_and_measure(
-        lookup_join(postings.drop("cell"), spread.where("low < top").drop("low"), ["shingle"])
+    followed, found = checkpoint_and_measure(
+        _with_spread(postings)
         .where("top > rank")
         .withColumn("number", F.row_number().over(widespread_first).cast("long"))
         .where(is_enough)
         .select("node", "label", "rank", "size", "number", "shingle")
-        .join(listings, "shingle")
+    )
+    listings = (
+        rows_that_may_match(postings, followed, ["shingle"], found["count"])
+        .groupBy("shingle", "cell")
+        .agg(F.max("rank").alias("top"), F.min("size").alias("least"))
+    )
+    visitors, found = checkpoint_and_measure(
+        followed.join(listings, "shingle")
         .where((F.col("top") > F.col("rank")) & is_enough)
         .select("cell", "node", "label")
         .distinct()
@@ -86,3 +90,29 @@ def links_across_labels(
     if not found["count"]:
         return sets.sparkSession.createDataFrame([], LINK)
     return link_cells(members, members, threshold, width, visitors, every_link)
+
+
+def _with_spread(postings: DataFrame) -> DataFrame:
+    """Add the ``top`` rank, ``least`` size and number of ``cells`` of the sets with a ``shingle``.
+
+    Most shingles have very few sets, so a table of these figures would be nearly as long as the
+    postings. A window gets them in one shuffle. Only the commonest shingles, whose postings would
+    crowd a task, are aggregated and joined back, and those postings stay where they are.
+    """
+    extremes = {"top": F.max("rank"), "least": F.min("size")}
+    same_shingle = Window.partitionBy("shingle")
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn("cells", F.dense_rank().over(same_shingle.orderBy("cell")))
+        figures = {**extremes, "cells": F.max("cells")}
+        return numbered.withColumns({name: one.over(same_shingle) for name, one in figures.items()})
+
+    is_hot = has_hot_key(postings, ["shingle"])
+    if is_hot is None:
+        return by_window(postings)
+    hot = postings.where(is_hot)
+    spread = hot.groupBy("shingle").agg(
+        *(one.alias(name) for name, one in extremes.items()),
+        F.count_distinct("cell").alias("cells"),
+    )
+    return by_window(postings.where(~is_hot)).unionByName(lookup_join(hot, spread, ["shingle"]))

@@ -5,10 +5,12 @@ import uuid
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pagetide.plans.definitions import sql_definition
@@ -110,6 +112,28 @@ def rows_scanned(rows):
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
+def rows_shuffled(job):
+    """Run the DataFrame that ``job`` makes, and count the rows that it and its checkpoints move."""
+
+    def written(step):
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return written(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return written(step.plan())
+        inputs = step.children()
+        earlier = sum(written(inputs.apply(n)) for n in range(inputs.size()))
+        if step.nodeName() != "Exchange":
+            return earlier
+        return earlier + step.metrics().apply("shuffleRecordsWritten").value()
+
+    real = DataFrame.checkpoint
+    with mock.patch.object(DataFrame, "checkpoint", autospec=True, side_effect=real) as checkpoint:
+        result = job()
+    result.collect()
+    frames = [*(call.args[0] for call in checkpoint.call_args_list), result]
+    return sum(written(rows._jdf.queryExecution().executedPlan()) for rows in frames)
+
+
 def data_files(folder):
     """Return the Parquet files below ``folder``."""
     return set(Path(folder).rglob("*.parquet"))
