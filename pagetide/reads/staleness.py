Count items between requests before the running totals of lookup_staleness

Symptom: lookup_staleness wrote and read 90 MB of shuffle for 0.07 GB of input.
Evidence: Every item put two rows on the timeline, and those 1.6 million rows, with nested struct keys, were shuffled to be grouped (24 MB), summed by chunk (9 MB) and accumulated (31 MB), all to answer 77,000 requests.
Fix: Items are counted up to the next request in one shuffle by question and chunk of time, so only those counts get running totals. A question is one text key, and writes after its last request are dropped before the items are shuffled. Crowded ticks are added up first, and nothing new is broadcast.
Effect: at 1 GB of input CPU 851 -> 665 s, shuffle 1.07 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 247 MB; at 6 GB of input CPU 3522 -> 2343 s, shuffle 12.39 -> 9.57 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.27 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 1040 -> 570 MB; with hot keys, at 1 GB of input CPU 764 -> 687 s, shuffle 1.04 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 247 MB.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import instant
-from pagetide.operators.joins import lookup_join
+from pagetide.operators.joins import has_hot_key, lookup_join
 from pagetide.operators.latest import filled
 from pagetide.operators.ordered import even_chunks, with_running_figures
 from pagetide.operators.stacking import stack
@@ -21,6 +21,10 @@ LOOKUPS = {
     PAGES_OF_USER: ("user_id", "page_id"),
     PAGE_BY_ID: ("page_id", "page_id"),
 }
+# The question of a request that lacks its parameter. No write bears on it.
+NO_QUESTION = ""
+# An item is known once it is pending or seen.
+STATES = ("seen", "known")
 
 
 def lookup_staleness(requests: DataFrame, creations: DataFrame) -> DataFrame:
@@ -30,70 +34,102 @@ def lookup_staleness(requests: DataFrame, creations: DataFrame) -> DataFrame:
     seen. Each question's items and requests are laid on one timeline, whose running totals are the
     answers, so the work grows with requests plus writes and not with their product.
     """
-    question = F.coalesce(*(F.when(F.col("endpoint") == name, _question(name)) for name in LOOKUPS))
+    by_endpoint = (F.when(F.col("endpoint") == name, _question(name)) for name in LOOKUPS)
+    question = F.coalesce(*by_endpoint, F.lit(NO_QUESTION))
     asked = requests.where(F.col("endpoint").isin(*LOOKUPS)).select(
         "request_id", "endpoint", question.alias("question"), _tick("requested_at").alias("tick")
     )
-    questions, found = checkpoint_and_measure(asked.select("question").distinct())
+    questions, found = checkpoint_and_measure(
+        asked.groupBy("question").agg(F.max("tick").alias("last_asked"))
+    )
 
-    def matching(writes: DataFrame) -> DataFrame:
-        return lookup_join(writes, questions, ["question"], "semi", found["bytes"])
+    def matching(writes: DataFrame, since: str) -> DataFrame:
+        joined = lookup_join(writes, questions, ["question"], "inner", found["bytes"])
+        return joined.where(F.col(since) <= F.col("last_asked"))
 
     writes = creations.where(filled("page_id"))
     arrived, created = _tick("arrived_at"), _tick("rev_timestamp")
     answering = F.inline(F.array_compact(F.array(*map(_answered_by_write, LOOKUPS))))
+    times = arrived.alias("seen"), F.least(arrived, created).alias("known")
     items = (
-        matching(writes.select(answering, arrived.alias("seen"), created.alias("created")))
-        .groupBy("question", "item")
-        .agg(F.min("seen").alias("seen"), F.min(F.least("seen", "created")).alias("known"))
+        matching(writes.select(answering, *times), since="known")
+        .groupBy("question", "item_domain", "item_page")
+        .agg(*(F.min(state).alias(state) for state in STATES))
     )
     version = F.struct("seq", "page_title").alias("version")
     titles = writes.select(_question(PAGE_BY_ID).alias("question"), arrived.alias("tick"), version)
-    marks = {
-        "item": items.unpivot("question", ["seen", "known"], "becomes", "tick"),
-        "title": matching(titles),
-        "request": asked.select("question", "tick"),
-    }
-    timeline = checkpoint(
-        stack(marks, "mark")
+    versions = (
+        matching(titles, since="tick")
         .groupBy("question", "tick")
-        .agg(
-            *(F.count_if(F.col("becomes") == state).alias(state) for state in ("seen", "known")),
-            F.max("version").alias("version"),
-            F.bool_or(F.col("mark") == "request").alias("is_asked"),
-        )
+        .agg(F.max("version").alias("version"))
     )
+    counts = _new_items_by_request(items, asked)
+    timeline = checkpoint(counts.unionByName(versions, allowMissingColumns=True))
     chunk = even_chunks(timeline, "tick")
     states = with_running_figures(
         timeline, ["question"], "tick", chunk, seen=F.sum, known=F.sum, version=F.max
     )
-    return lookup_join(asked, states.where("is_asked"), ["question", "tick"]).select(
-        "request_id",
-        "endpoint",
+    answers = states.where("is_asked").select(
+        "question",
+        "tick",
         F.col("seen").alias("seen_items"),
         (F.col("known") - F.col("seen")).alias("pending_items"),
         F.col("version.page_title").alias("seen_title"),
     )
+    return lookup_join(asked, answers, ["question", "tick"]).drop("question", "tick")
 
 
-def _tick(time: str) -> Column:
-    return F.unix_micros(instant(time))
+def _new_items_by_request(items: DataFrame, asked: DataFrame) -> DataFrame:
+    """Count per ``question`` and ``tick`` the items that become ``seen`` and ``known``.
+
+    No answer tells when between two requests that happened. So it is counted at the next request
+    in the same chunk of time, or else at the chunk's end. In place of two rows per item, that
+    leaves one per request, with ``is_asked``, and one per chunk.
+    """
+    parts = {
+        "item": items.unpivot("question", list(STATES), "becomes", "tick"),
+        "request": asked.select("question", "tick"),
+    }
+    changes = (F.when(F.col("becomes") == state, 1).otherwise(0).alias(state) for state in STATES)
+    is_asked = (F.col("mark") == "request").alias("is_asked")
+    marks = checkpoint(stack(parts, "mark").select("question", "tick", *changes, is_asked))
+    chunk = even_chunks(marks, "tick")
+    totals = [F.sum(state).alias(state) for state in STATES]
+    totals.append(F.bool_or("is_asked").alias("is_asked"))
+
+    # Chunks can't part the marks of one tick, so where those are many they are added up first.
+    if (is_hot := has_hot_key(marks, ["question", "tick"])) is not None:
+        crowded = marks.where(is_hot).groupBy("question", "tick").agg(*totals)
+        marks = marks.where(~is_hot).unionByName(crowded)
+
+    later = Window.partitionBy("question", "chunk").orderBy(F.desc("tick"))
+    next_request = F.min(F.when(F.col("is_asked"), F.col("tick"))).over(later)
+    return (
+        marks.withColumn("chunk", chunk)
+        .withColumn("tick", F.coalesce(next_request, F.max("tick").over(later)))
+        .groupBy("question", "chunk", "tick")
+        .agg(*totals)
+        .drop("chunk")
+    )
 
 
-def _value(column: str | None) -> Column:
-    """Give a domain, an id or nothing the same type."""
-    text = F.col(column) if column == "domain" else F.lit(None).cast(TEXT)
-    number = F.col(column) if column in ("user_id", "page_id") else F.lit(None).cast(LONG)
-    return F.struct(text.alias("text"), number.alias("number"))
+def _tick(time: str) -> Column:
+    return F.unix_micros(instant(time))
 
 
 def _question(endpoint: str) -> Column:
-    kind = F.lit(list(LOOKUPS).index(endpoint))
-    return F.struct(kind.alias("kind"), _value(LOOKUPS[endpoint][0]).alias("parameter"))
+    """Return a lookup's number and parameter as one text, or null if the parameter is null."""
+    parameter, _ = LOOKUPS[endpoint]
+    kind = F.lit(f"{list(LOOKUPS).index(endpoint)}:")
+    return F.concat(kind, F.col(parameter).cast(TEXT)) if parameter else kind
 
 
 def _answered_by_write(endpoint: str) -> Column:
     """Return the question that a write bears on and its item there, or null if it lacks either."""
     parameter, item = LOOKUPS[endpoint]
-    answer = F.struct(_question(endpoint).alias("question"), _value(item).alias("item"))
+    answer = F.struct(
+        _question(endpoint).alias("question"),
+        (F.col(item) if item == "domain" else F.lit(None).cast(TEXT)).alias("item_domain"),
+        (F.col(item) if item == "page_id" else F.lit(None).cast(LONG)).alias("item_page"),
+    )
     return F.when(filled(parameter or item, item), answer)
