@@ -82,26 +82,31 @@ def top_humans(user_time_table: DataFrame, page_time_table: DataFrame) -> DataFr
 
 
 def profiles(creations: DataFrame) -> DataFrame:
-    """Summarise each registered creator: volume, reach, active days, latest name, main domain."""
+    """Summarise each registered creator: volume, reach, active days, latest name, main domain.
+
+    A page goes into two subtotals of its user, one for its domain and one for its date. Dates are
+    only counted, so their rows leave all else null, where grouping sets would shuffle it twice.
+    """
+    details = "domain", "user_text", "user_is_bot", "rev_timestamp", "seq"
     naming = F.when(F.isnotnull("user_text"), F.struct("rev_timestamp", "seq", "user_text"))
     subtotals = (
         current_pages(creations, "user_id", "user_text", "user_is_bot", "rev_timestamp", "seq")
         .where(filled("user_id", "rev_timestamp"))
-        .withColumn("date", F.to_date("rev_timestamp"))
-        .groupingSets([["user_id", "domain"], ["user_id", "date"]], "user_id", "domain", "date")
+        .withColumn("date", F.explode(F.array(F.lit(None), F.to_date("rev_timestamp"))))
+        .withColumns({name: F.when(F.isnull("date"), F.col(name)) for name in details})
+        .groupBy("user_id", "domain", "date")
         .agg(
-            F.count("*").alias("pages"),
+            F.count("domain").alias("pages"),
             F.min("rev_timestamp").alias("first_at"),
             F.max("rev_timestamp").alias("last_at"),
             F.count_if("user_is_bot").alias("bot_pages"),
             F.max(naming).alias("naming"),
         )
     )
-    of_domain = F.isnotnull("domain")
-    busiest_first = F.when(of_domain, F.struct(-F.col("pages"), "domain"))
+    busiest_first = F.when(F.isnotnull("domain"), F.struct(-F.col("pages"), "domain"))
     return subtotals.groupBy("user_id").agg(
         F.max("naming")["user_text"].alias("latest_name"),
-        F.sum(F.when(of_domain, F.col("pages"))).alias("created_pages"),
+        F.sum("pages").alias("created_pages"),
         F.count("domain").cast("int").alias("domain_count"),
         F.count("date").cast("int").alias("active_days"),
         F.min("first_at").alias("first_at"),

@@ -114,7 +114,15 @@ def rows_scanned(rows):
 
 def rows_shuffled(job):
     """Run the DataFrame that ``job`` makes, and count the rows that it and its checkpoints move."""
+    return _shuffled(job, "shuffleRecordsWritten")
 
+
+def bytes_shuffled(job):
+    """Like ``rows_shuffled``, but return the size of those rows before compression."""
+    return _shuffled(job, "dataSize")
+
+
+def _shuffled(job, metric):
     def written(step):
         if step.nodeName() == "AdaptiveSparkPlan":
             return written(step.executedPlan())
@@ -124,7 +132,7 @@ def rows_shuffled(job):
         earlier = sum(written(inputs.apply(n)) for n in range(inputs.size()))
         if step.nodeName() != "Exchange":
             return earlier
-        return earlier + step.metrics().apply("shuffleRecordsWritten").value()
+        return earlier + step.metrics().apply(metric).value()
 
     real = DataFrame.checkpoint
     with mock.patch.object(DataFrame, "checkpoint", autospec=True, side_effect=real) as checkpoint:
